@@ -14,7 +14,8 @@ HOT_KEY_MINIMUM_SETTING = "spark.flowscope.hotKeyRows"
 _DEFAULT_BROADCAST_BYTES = 32 * 2**20
 _DEFAULT_HOT_KEY_ROWS = 50_000
 _SAMPLED_ROWS_PER_HOT_KEY = 500
-_MAX_SALTS = 2_048
+_SALTS_PER_TASK = 16
+_MAX_SALTS = 4_096
 _BYTES_PER_FIELD = 16
 
 
@@ -43,7 +44,7 @@ class SkewedRows:
         self._rows = rows
         self._on = list(on)
         self._key_hash = f"xxhash64({', '.join(on)})"
-        self._salts = min(task_count(rows.sparkSession), _MAX_SALTS)
+        self._tasks = task_count(rows.sparkSession)
         self._hot_hashes: list[int] | None = None
 
     def join(self, lookup: DataFrame, how: str = "inner", size: int | None = None) -> DataFrame:
@@ -69,7 +70,7 @@ class SkewedRows:
         if not self._hot_hashes:
             return self._rows.join(lookup.hint("shuffle_hash"), self._on, how)
         is_hot = f"{self._key_hash} IN ({', '.join(map(str, self._hot_hashes))})"
-        salts = f"if({is_hot}, {self._salts}, 1)"
+        salts = f"if({is_hot}, {min(_SALTS_PER_TASK * self._tasks, _MAX_SALTS)}, 1)"
         salted = self._rows.selectExpr("*", f"int(pmod(xxhash64(*), {salts})) AS _salt")
         copies = lookup.selectExpr("*", f"explode(sequence(0, {salts} - 1)) AS _salt")
         return salted.join(copies.hint("shuffle_hash"), [*self._on, "_salt"], how).drop("_salt")
@@ -81,7 +82,7 @@ class SkewedRows:
         fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / minimum)
         sample = self._rows.selectExpr(f"{self._key_hash} AS key").sample(fraction, seed=0)
         counts = sample.groupBy("key").count()
-        task_share = counts.selectExpr(f"sum(count) / {self._salts}").scalar()
+        task_share = counts.selectExpr(f"sum(count) / {self._tasks}").scalar()
         hot = counts.where(F.col("count") > F.greatest(task_share, F.lit(minimum * fraction)))
         return sorted(row.key for row in hot.collect())
 

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from flowscope.functions.columns import named, text_literal
 from flowscope.operators.totals import directional_totals
 from flowscope.sources.archive import FILE_KEY, archive_file_names, scan_flows_csv
-from flowscope.sources.job_store import JobStore, Table
+from flowscope.sources.job_store import Commit, JobStore, Table
 from flowscope.sources.tables import replace_partitions
 
 TOTALS = Table(
@@ -39,7 +39,12 @@ def merge_archive_totals(spark: SparkSession, input_path: str, output_path: str)
         with store.next_step() as step:
             step.replace(TOTALS, _merge_file(step.before.read(TOTALS), archive, file_name))
             step.counters["files"] = [*step.counters.get("files", []), file_name]
-    return store.latest().read(TOTALS)
+    return read_merged_totals(spark, output_path)
+
+
+def read_merged_totals(spark: SparkSession, output_path: str) -> DataFrame:
+    """The device totals as of the last file that was merged completely."""
+    return Commit(spark, output_path).read(TOTALS)
 
 
 def _merge_file(stored: DataFrame, archive: DataFrame, file_name: str) -> DataFrame:

@@ -12,6 +12,8 @@ SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Every micro-batch repeats the same plans, which hold more generated classes than the default.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the Python call site of every column costs more than planning a small batch.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
