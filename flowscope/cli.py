@@ -17,14 +17,17 @@ from flowscope.plans.reports import (
 )
 from flowscope.queries.catalog import ANALYSES
 from flowscope.session import build_session
+from flowscope.sources.job_store import Commit
 from flowscope.sources.tables import replace_table
 from flowscope.streaming.activity import DeviceSessions, HourlyTotals
 from flowscope.streaming.adaptive_shedding import AdaptiveShedding
 from flowscope.streaming.ingest import DropRepeats, FeedHealth, FlowIngest
+from flowscope.streaming.job import StreamJob
 from flowscope.streaming.leaders import ApproxHeavyHitters, DecayedTopK
 from flowscope.streaming.live_monitor import LiveMonitor
 from flowscope.streaming.one_time_alerts import ClosedHourAlerts, QuotaAlerts
 from flowscope.streaming.shedding import BudgetShedding, ReservoirMonitor, SystematicMonitor
+from flowscope.streaming.time_windows import TimeWindowMonitor
 
 BATCH_JOBS = {
     "static-report": publish_static_report,
@@ -37,6 +40,7 @@ BATCH_JOBS = {
 
 STREAM_JOBS = {
     "live-monitor": LiveMonitor,
+    "time-window-monitor": TimeWindowMonitor,
     "systematic-monitor": SystematicMonitor,
     "reservoir-monitor": ReservoirMonitor,
     "budget-shedding": BudgetShedding,
@@ -55,13 +59,19 @@ STREAM_JOBS = {
 
 def build_parser() -> argparse.ArgumentParser:
     """The parser for all subcommands."""
-    parser = argparse.ArgumentParser(prog="flowscope", description="Network-flow analytics on Spark")
+    parser = argparse.ArgumentParser("flowscope", description="Network-flow analytics on Spark")
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
     commands.add_parser("list", help="List the ready-made analyses.")
-    analyse = commands.add_parser("analyse", help="Run a ready-made analysis on a folder of tables.")
+
+    analyse = commands.add_parser("analyse", help="Run a ready-made analysis.")
     analyse.add_argument("name", choices=ANALYSES, metavar="NAME")
     analyse.add_argument("input_path", help="folder that holds flows.parquet and the other tables")
     analyse.add_argument("output_path", nargs="?", help="folder to write to; else print a preview")
+    analyse.set_defaults(action=_run_analysis)
+
+    folders = commands.add_parser("folders", help="List a job's current and superseded folders.")
+    folders.add_argument("output_path")
+    folders.set_defaults(action=_list_folders)
 
     for name, job in (BATCH_JOBS | STREAM_JOBS).items():
         purpose = inspect.getdoc(job)
@@ -71,36 +81,12 @@ def build_parser() -> argparse.ArgumentParser:
         for setting in _settings_of(job):
             _add_option(command, setting)
         if name in STREAM_JOBS:
-            command.add_argument("--files-per-batch", type=int, help="default: all that are waiting")
-            command.add_argument(
-                "--follow", type=int, metavar="SECONDS", help="keep polling; default: catch up, stop"
-            )
+            command.add_argument("--files-per-batch", type=int, help="default: all that wait")
+            command.add_argument("--follow", type=int, metavar="SECONDS", help="keep polling")
+        command.set_defaults(action=_run_job, job=job)
     return parser
 
 
-def run(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    """Run the analysis or job that parsed ``arguments`` name."""
-    if arguments.command == "analyse":
-        result = ANALYSES[arguments.name](spark, arguments.input_path)
-        if arguments.output_path:
-            replace_table(result, arguments.output_path, arguments.name)
-        else:
-            result.show(truncate=False)
-        return
-
-    job = (BATCH_JOBS | STREAM_JOBS)[arguments.command]
-    settings = {setting.name: getattr(arguments, setting.name) for setting in _settings_of(job)}
-    if arguments.command in BATCH_JOBS:
-        job(spark, arguments.input_path, arguments.output_path, **settings)
-        return
-
-    stream = job(spark, arguments.input_path, arguments.output_path, **settings)
-    if arguments.follow is None:
-        stream.catch_up(arguments.files_per_batch)
-    else:
-        stream.start(arguments.follow, arguments.files_per_batch).awaitTermination()
-
-
 def main(argv: Sequence[str] | None = None) -> None:
     """Parse the command line and run it in a new session."""
     parser = build_parser()
@@ -111,13 +97,40 @@ def main(argv: Sequence[str] | None = None) -> None:
         return
     spark = build_session(f"flowscope {arguments.command}")
     try:
-        run(spark, arguments)
+        arguments.action(spark, arguments)
     except ValueError as refusal:
         parser.exit(2, f"flowscope: {refusal}\n")
     finally:
         spark.stop()
 
 
+def _run_analysis(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    result = ANALYSES[arguments.name](spark, arguments.input_path)
+    if arguments.output_path:
+        replace_table(result, arguments.output_path, arguments.name)
+    else:
+        result.show(truncate=False)
+
+
+def _list_folders(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    commit = Commit(spark, arguments.output_path)
+    for path in commit.current_paths():
+        print("current", path)
+    for path in commit.superseded_paths():
+        print("superseded", path)
+
+
+def _run_job(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    settings = {one.name: getattr(arguments, one.name) for one in _settings_of(arguments.job)}
+    outcome = arguments.job(spark, arguments.input_path, arguments.output_path, **settings)
+    if not isinstance(outcome, StreamJob):
+        return
+    if arguments.follow is None:
+        outcome.catch_up(arguments.files_per_batch)
+    else:
+        outcome.start(arguments.follow, arguments.files_per_batch).awaitTermination()
+
+
 def _settings_of(job: Callable) -> list[inspect.Parameter]:
     parameters = inspect.signature(job).parameters.values()
     return [parameter for parameter in parameters if parameter.kind is parameter.KEYWORD_ONLY]

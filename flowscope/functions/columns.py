@@ -1,6 +1,7 @@
 """Bridges from SQL text and Python values to columns."""
 
 import json
+from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -27,6 +28,11 @@ def double_literal(number: float) -> str:
     return f"double('{float(number)!r}')"
 
 
+def integer_array(numbers: Iterable[int]) -> str:
+    """A few integers as a SQL array."""
+    return f"array({', '.join(str(int(number)) for number in numbers)})"
+
+
 def constant(value: list | dict, data_type: str) -> Column:
     """A nested constant, which Spark folds into a single literal however long it is."""
     return F.from_json(F.lit(json.dumps(value)), data_type)

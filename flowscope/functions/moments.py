@@ -5,41 +5,57 @@ beside four equal ones lies exactly two deviations out. Floating point would set
 the order of summation, so the moments are kept as integers and every threshold is turned into a
 *cutoff*: the least integer that passes it.
 
-The expressions read three columns: ``value_count``, ``value_sum`` and ``square_sum``.
+The moments are the columns ``value_count``, ``value_sum`` and ``square_sum``. The threshold
+expressions read those and the columns that :func:`with_statistics` adds.
 """
 
 from fractions import Fraction
 
+from pyspark.sql import DataFrame
+
 from flowscope.functions.columns import double_literal
 
+_HALF_BITS = 21
+
 
 def square(value: str) -> str:
     """The square of a 64-bit integer, as a decimal wide enough for any of them."""
-    return f"(cast({value} AS DECIMAL(19, 0)) * cast({value} AS DECIMAL(19, 0)))"
+    return f"({_wide(value)} * {value})"
 
 
-def moments_of(value: str) -> dict[str, str]:
-    """The aggregates that give the three columns. Nulls are skipped."""
-    return {
-        "value_count": f"count({value})",
-        "value_sum": f"sum({value})",
-        "square_sum": f"sum({square(value)})",
-    }
+def moments_of(value: str, max_flows: int | None = None) -> dict[str, str]:
+    """The aggregates that give the moments. Nulls are skipped.
 
+    If the values are totals over a known ``max_flows`` of under a million, their squares are summed
+    by halves in 64-bit integers, which cannot overflow then and are much faster than decimals.
+    """
+    squares = f"sum({square(value)})"
+    if max_flows is not None and max_flows < 2 ** (_HALF_BITS - 1):
+        high, low = f"shiftright({value}, {_HALF_BITS})", f"({value} & {2**_HALF_BITS - 1})"
+        squares = (
+            f"{_wide(f'sum({high} * {high})')} * {4**_HALF_BITS}"
+            f" + {_wide(f'sum({high} * {low})')} * {2 * 2**_HALF_BITS} + sum({low} * {low})"
+        )
+    return {"value_count": f"count({value})", "value_sum": f"sum({value})", "square_sum": squares}
 
-# The population variance times the squared count: an integer, or null beyond 38 digits.
-SCALED_VARIANCE = f"(try_multiply(square_sum, value_count) - {square('value_sum')})"
-_NEAR_SCALED_VARIANCE = "greatest(double(square_sum) * value_count - pow(value_sum, 2), 0D)"
 
-MEAN = "try_divide(value_sum, value_count)"
-STDDEV = (
-    f"try_divide(sqrt(coalesce(double({SCALED_VARIANCE}), {_NEAR_SCALED_VARIANCE})), value_count)"
-)
+def with_statistics(moments: DataFrame) -> DataFrame:
+    """Add ``mean``, the population ``stddev`` and ``spread``.
+
+    ``spread`` is the variance times the squared count: an exact integer, or null beyond 38 digits.
+    """
+    spread = f"try_multiply(square_sum, value_count) - {square('value_sum')} AS spread"
+    near_spread = "greatest(double(square_sum) * value_count - pow(value_sum, 2), 0D)"
+    return moments.selectExpr("*", spread).selectExpr(
+        "*",
+        "try_divide(value_sum, value_count) AS mean",
+        f"try_divide(sqrt(coalesce(double(spread), {near_spread})), value_count) AS stddev",
+    )
 
 
 def outlier_threshold(deviations: float) -> str:
-    """The mean plus ``deviations`` population standard deviations, as a double."""
-    return f"({MEAN} + {double_literal(deviations)} * {STDDEV})"
+    """The mean plus ``deviations`` standard deviations, as a double."""
+    return f"(mean + {double_literal(deviations)} * stddev)"
 
 
 def is_outlier(value: str, deviations: float, inclusive: bool = False) -> str:
@@ -50,9 +66,9 @@ def is_outlier(value: str, deviations: float, inclusive: bool = False) -> str:
     """
     above = ">=" if inclusive else ">"
     ratio = Fraction(deviations).limit_denominator(10**6)
-    excess = f"(cast({value} AS DECIMAL(19, 0)) * value_count - value_sum)"
+    excess = f"({_wide(value)} * value_count - value_sum)"
     left = f"try_multiply(try_multiply({excess}, abs({excess})), {ratio.denominator**2})"
-    right = f"try_multiply({SCALED_VARIANCE}, {ratio.numerator * abs(ratio.numerator)})"
+    right = f"try_multiply(spread, {ratio.numerator * abs(ratio.numerator)})"
     return f"coalesce({left} {above} {right}, {value} {above} {outlier_threshold(deviations)})"
 
 
@@ -68,6 +84,10 @@ def share_cutoff(share: float | Fraction) -> str:
     A float is multiplied in double precision, a ``Fraction`` exactly.
     """
     if isinstance(share, Fraction):
-        product = f"(cast(value_sum AS DECIMAL(19, 0)) * {share.numerator})"
+        product = f"({_wide('value_sum')} * {share.numerator})"
         return f"(({product} + pmod(-{product}, {share.denominator})) div {share.denominator})"
     return f"ceil({double_literal(share)} * value_sum)"
+
+
+def _wide(integer: str) -> str:
+    return f"cast({integer} AS DECIMAL(19, 0))"

@@ -1,7 +1,6 @@
 """Strict conversion of text fields to integers.
 
-A pattern guards each cast: a cast alone would accept control characters as padding, and it is
-slow when it fails.
+A pattern guards each cast, because a cast alone accepts any control character as padding.
 """
 
 

@@ -6,30 +6,35 @@ from pyspark.sql import DataFrame
 
 from flowscope.functions.columns import named
 from flowscope.functions.draws import random_key
-from flowscope.graph.contraction import Contraction
+from flowscope.graph.contraction import Contraction, relabel
 from flowscope.graph.links import answered_contacts, link_nodes, number_nodes, ordinary_devices
 from flowscope.sources.scratch import LoopTable, checkpoint
 
+# An order that is kept for a few passes collapses a star at once; a new one only halves it.
+_PASSES_PER_ORDER = 3
+
 
 def device_components(flows: DataFrame, devices: DataFrame) -> DataFrame:
     """Each ordinary listed device with its connected ``component`` and that one's size.
 
-    In every pass each node takes the label of whichever neighbour, or itself, comes first in a
-    fresh random order. That shrinks any graph by a constant factor in expectation, so even a long
-    chain takes logarithmically many passes (Bögeholz, Brand and Todor, 2020).
+    In every pass each node points at whichever neighbour, or itself, comes first in a random order,
+    and joins the node that this one points at. A new order shrinks any graph by a constant factor
+    in expectation, so even a long chain takes logarithmically many passes (Bögeholz, Brand and
+    Todor, "In-database connected component analysis", 2020).
     """
     nodes = number_nodes(ordinary_devices(devices))
     contraction = Contraction(nodes)
     table = LoopTable(flows.sparkSession, "components")
     links = link_nodes(answered_contacts(flows), nodes)
-    for seed in count():
+    for pass_no in count():
         undirected = links.where("a <> b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
         links = table.replace(undirected.distinct())
         choices = links.selectExpr("stack(4, a, b, b, a, a, a, b, b) AS (node, choice)")
-        first_choice = f"min_by(choice, {random_key('choice', seed)})"
-        moves = checkpoint(choices.groupBy("node").agg(*named(label=first_choice)))
-        move_count = moves.count()
-        if not move_count:
+        first_choice = f"min_by(choice, {random_key('choice', pass_no // _PASSES_PER_ORDER)})"
+        pointers = checkpoint(choices.groupBy("node").agg(*named(label=first_choice)))
+        node_count = pointers.count()
+        if not node_count:
             break
-        links = contraction.merge(links, moves, move_count)
+        moves = checkpoint(relabel(pointers, "label", pointers, node_count))
+        links = contraction.merge(links, moves, node_count)
     return contraction.groups("component")

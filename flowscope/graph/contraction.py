@@ -15,9 +15,9 @@ class Contraction:
         self._passes: list[tuple[DataFrame, int]] = []
 
     def merge(self, links: DataFrame, moves: DataFrame, move_count: int) -> DataFrame:
-        """Relabel the links' ends by ``moves``, a checkpoint of each linked ``node``'s ``label``."""
+        """Relabel the links' ends by a checkpoint of each linked ``node`` and its ``label``."""
         self._passes.append((moves, move_count))
-        return _relabel(_relabel(links, "a", moves, move_count), "b", moves, move_count)
+        return relabel(relabel(links, "a", moves, move_count), "b", moves, move_count)
 
     def groups(self, name: str) -> DataFrame:
         """Each ``device`` with its group's least device as ``name``, and ``<name>_size``.
@@ -29,14 +29,15 @@ class Contraction:
         if self._passes:
             later, later_count = self._passes[-1]
             for moves, move_count in reversed(self._passes[:-1]):
-                later, later_count = _relabel(moves, "label", later, later_count), move_count
-            labelled = checkpoint(_relabel(labelled, "label", later, later_count))
+                later, later_count = relabel(moves, "label", later, later_count), move_count
+            labelled = checkpoint(relabel(labelled, "label", later, later_count))
         figures = {name: "min(device)", f"{name}_size": "count(*)"}
         summary = labelled.groupBy("label").agg(*named(**figures))
         return join_lookup(labelled, summary, "label").selectExpr("device", *figures)
 
 
-def _relabel(rows: DataFrame, column: str, moves: DataFrame, move_count: int) -> DataFrame:
+def relabel(rows: DataFrame, column: str, moves: DataFrame, move_count: int) -> DataFrame:
+    """Replace the nodes in ``column`` by their labels, where ``moves`` has one."""
     lookup = moves.selectExpr(f"node AS {column}", "label AS moved_to")
     joined = join_lookup(rows, lookup, column, "left", numeric_size(lookup, move_count))
     return joined.selectExpr(

@@ -12,8 +12,8 @@ def hostile_reach(flows: DataFrame, labels: DataFrame, devices: DataFrame) -> Da
     """Each ordinary listed device that could have been reached, and when it was first exposed.
 
     A device is exposed when it sends a flow that an analyst judged hostile, or answers a flow from
-    a device that is exposed by then. Each pass follows only the devices whose time has just moved
-    forward, and passes go on until there are none.
+    a device that is exposed by then. Each pass follows only the devices whose time has just become
+    earlier, and passes go on until there are none.
     """
     spark = flows.sparkSession
     timed = flows.where(not_null("flow_time"))
@@ -25,7 +25,7 @@ def hostile_reach(flows: DataFrame, labels: DataFrame, devices: DataFrame) -> Da
     exposed = table.replace(
         timed.join(labels.where("is_hostile").select("flow_id").distinct(), "flow_id", "left_semi")
         .groupBy(*named(device="src_device"))
-        .agg(*named(exposed_at="min(flow_time)"))
+        .agg(*named(exposed_at="bigint(min(flow_time))"))
         .join(nodes, "device")
         .selectExpr("node", "exposed_at", "true AS changed")
     )
@@ -33,7 +33,7 @@ def hostile_reach(flows: DataFrame, labels: DataFrame, devices: DataFrame) -> Da
         frontier = exposed.where("changed").selectExpr("node AS a", "exposed_at")
         frontier_size = numeric_size(frontier, frontier.count())
         if not frontier_size:
-            return exposed.join(nodes, "node").selectExpr("device", "bigint(exposed_at) AS exposed_at")
+            return exposed.join(nodes, "node").select("device", "exposed_at")
         onward = contacts.join(frontier, size=frontier_size).where("flow_time >= exposed_at")
         exposed = table.replace(_earliest(exposed, onward.selectExpr("b AS node", "flow_time")))
 

@@ -1,13 +1,15 @@
 """Weighted PageRank: how much of the network's traffic leads to each device."""
 
+import math
+
 from pyspark.sql import DataFrame
 
 from flowscope.functions.columns import double_literal, named
-from flowscope.graph.links import devices_on, packet_edges
+from flowscope.graph.links import devices_on, link_nodes, number_nodes, packet_edges
 from flowscope.operators.joins import SkewedRows, join_lookup
 from flowscope.sources.scratch import LoopTable, checkpoint
 
-_HOPS_PER_SAVE = 7
+_HOPS_PER_SAVE = 10
 
 
 def device_traffic_rank(
@@ -22,44 +24,48 @@ def device_traffic_rank(
     if not 0 <= damping < 1:
         raise ValueError(f"damping must be at least 0 and below 1, not {damping}")
     spark = flows.sparkSession
-    routes = LoopTable(spark, "routes").replace(_routes(checkpoint(packet_edges(flows)), damping))
-    outgoing = SkewedRows(routes, "device")
+    edges = checkpoint(packet_edges(flows))
+    nodes = number_nodes(devices_on(edges))
+    routes = SkewedRows(LoopTable(spark, "routes").replace(_routes(edges, nodes, damping)), "node")
     table = LoopTable(spark, "rank")
-    state = routes.where("device = target").selectExpr(
-        "device", "1D AS arriving", "1D AS score", "1D AS aged_score"
-    )
-    hops = 0
+    state = table.replace(nodes.selectExpr("node", "1D AS arriving", "1D AS score", "1D AS aged"))
+    hops, more_hops = 0, _HOPS_PER_SAVE
     while True:
-        for hops in range(hops + 1, hops + 1 + _HOPS_PER_SAVE):
-            state = _hop(outgoing.shuffle_join(state), hops)
+        for _ in range(more_hops):
+            state = _hop(routes.shuffle_join(state))
+        hops += more_hops
         state = table.replace(state)
-        total, growth, age = state.selectExpr(
-            "sum(score)", "max(arriving / (score - arriving))", "max(aged_score / score)"
+        total, growth, path_length = state.selectExpr(
+            "coalesce(sum(score), 1)",
+            "coalesce(max(arriving / (score - arriving)), 0)",
+            f"coalesce(max({hops + 2} - aged / score), 0)",
         ).first()
         # If no score grew by more than `growth` in the last hop, all later hops together add at
-        # most growth / (1 - growth * hops) times the device's score weighted by path length.
-        if total is None or growth * age <= tolerance * (1 - growth * hops):
-            return state.selectExpr("device", f"score / {double_literal(total or 1)} AS score")
+        # most growth / (1 - growth * hops) times a device's score times its mean path length.
+        times_too_large = growth * (path_length / tolerance + hops)
+        if times_too_large <= 1:
+            score = f"score / {double_literal(total)} AS score"
+            return nodes.join(state, "node").selectExpr("device", score)
+        more_hops = min(math.ceil(-math.log(times_too_large, damping)), _HOPS_PER_SAVE)
 
 
-def _routes(edges: DataFrame, damping: float) -> DataFrame:
-    """The share that each device hands to each target.
+def _routes(edges: DataFrame, nodes: DataFrame, damping: float) -> DataFrame:
+    """The share that each node hands to each target.
 
-    Every device also has an empty route to itself, on which its score travels. A hop is then one
+    Every node also has an empty route to itself, on which its score travels. A hop is then one
     join and one aggregation, with no second join to add the score back.
     """
     sent = edges.groupBy("src_device").agg(*named(sent="sum(packets)"))
+    links = link_nodes(join_lookup(edges, sent, "src_device"), nodes)
     share = f"{double_literal(damping)} * packets / sent AS share"
-    onward = join_lookup(edges, sent, "src_device")
-    own = devices_on(edges).selectExpr("device", "device AS target", "0D AS share")
-    return own.unionByName(onward.selectExpr("src_device AS device", "dst_device AS target", share))
+    own = nodes.selectExpr("node", "node AS target", "0D AS share")
+    return own.unionByName(links.selectExpr("a AS node", "b AS target", share))
 
 
-def _hop(loaded_routes: DataFrame, hop: int) -> DataFrame:
+def _hop(loaded_routes: DataFrame) -> DataFrame:
+    """``aged`` adds up the score after every hop, and so tells how long ago the score arrived."""
     arriving = "sum(arriving * share)"
-    figures = named(
-        arriving=arriving,
-        score=f"sum(if(device = target, score, 0)) + {arriving}",
-        aged_score=f"sum(if(device = target, aged_score, 0)) + {hop + 1} * {arriving}",
-    )
-    return loaded_routes.groupBy("target").agg(*figures).withColumnRenamed("target", "device")
+    score = f"sum(score) FILTER (WHERE node = target) + {arriving}"
+    aged = f"sum(aged) FILTER (WHERE node = target) + {score}"
+    figures = named(arriving=arriving, score=score, aged=aged)
+    return loaded_routes.groupBy("target").agg(*figures).withColumnRenamed("target", "node")

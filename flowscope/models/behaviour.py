@@ -83,15 +83,12 @@ def device_clusters(flows: DataFrame, k: int = 5, tolerance: float = 0.02) -> Da
             break
         else:
             previous, centres = centres, means
-    return _assign(devices, previous, "cluster_id").selectExpr("src_device", "flow_count", "cluster_id")
+    return _assign(devices, previous, "cluster_id").select("src_device", "flow_count", "cluster_id")
 
 
 def _assign(devices: DataFrame, centres: Sequence[Sequence[float]], name: str) -> DataFrame:
     """Add the index of the nearest centre as ``name``, and its squared distance."""
-    distances = (
-        " + ".join(f"pow({feature} - centres[{index}][{axis}], 2)" for axis, feature in enumerate(FEATURES))
-        for index in range(len(centres))
-    )
+    distances = [_squared_distance(f"centres[{index}]") for index in range(len(centres))]
     return (
         devices.withColumn("centres", constant(centres, "ARRAY<ARRAY<DOUBLE>>"))
         .selectExpr("*", f"cast(array({', '.join(distances)}) AS ARRAY<DOUBLE>) AS distances")
@@ -101,3 +98,7 @@ def _assign(devices: DataFrame, centres: Sequence[Sequence[float]], name: str) -
             f"array_min(distances) AS {name}_distance",
         )
     )
+
+
+def _squared_distance(centre: str) -> str:
+    return " + ".join(f"pow({name} - {centre}[{axis}], 2)" for axis, name in enumerate(FEATURES))

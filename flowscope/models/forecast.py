@@ -28,16 +28,18 @@ def hourly_flow_forecast(flows: DataFrame, devices: DataFrame) -> DataFrame:
     days of the same kind (weekday or weekend) count most. A small site's daily shape is noisy, so
     it is drawn towards the network's.
     """
+    spark = flows.sparkSession
     counts = checkpoint(_site_hours(flows, devices))
     active_hours = dict(counts.groupBy("day").agg(F.count_distinct("hour")).collect())
     covered = [day for day, hours in active_hours.items() if hours >= _MIN_ACTIVE_HOURS]
     if not covered:
-        return constant_table(flows.sparkSession, [], _FORECAST_SCHEMA)
+        return constant_table(spark, [], _FORECAST_SCHEMA)
     target = max(covered)
     history = [day for day in covered if day < target] or [d for d in active_hours if d < target]
-    weights = constant_table(flows.sparkSession, _weights(history, target), "day INT, weight DOUBLE")
+    weights = constant_table(spark, _weights(history, target), "day INT, weight DOUBLE")
 
-    every_hour = counts.select("site").distinct().selectExpr("*", "explode(sequence(0, 23)) AS hour")
+    sites = counts.select("site").distinct()
+    every_hour = sites.selectExpr("*", "explode(sequence(0, 23)) AS hour")
     profiles = (
         counts.join(F.broadcast(weights), "day", "left")
         .unionByName(every_hour, allowMissingColumns=True)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from flowscope.functions.columns import double_literal, named, not_null
 from flowscope.functions.parsing import bare_int
+from flowscope.operators.joins import join_lookup, numeric_size
 from flowscope.operators.ranks import ExactRanks
 from flowscope.session import task_count
 from flowscope.sources.scratch import checkpoint
@@ -39,18 +40,16 @@ def hostile_flow_classifier(
     """
     measures = ", ".join(f"coalesce(double({measure}), -1D)" for measure in _MEASURES)
     described = flows.selectExpr("flow_id", f"array({measures}) AS measures")
-    verdicts = labels.where(not_null("is_hostile")).groupBy("flow_id")
-    labelled = checkpoint(
-        described.join(verdicts.agg(*named(label="double(bool_or(is_hostile))")), "flow_id")
-    )
+    decided = labels.where(not_null("is_hostile"))
+    verdicts = decided.groupBy("flow_id").agg(*named(label="double(bool_or(is_hostile))"))
+    labelled = checkpoint(join_lookup(described, verdicts, "flow_id"))
     ids = ExactRanks(labelled, "flow_id")
     last_trained = ids.value_at(ids.count - ids.count // hold_out_part) if ids.count else 0
 
     held_out = labelled.where(f"flow_id > {last_trained}").selectExpr("flow_id", "true AS held_out")
     scored = _fit_and_score(labelled.where(f"flow_id <= {last_trained}"), described, seed)
-    return scored.join(held_out, "flow_id", "left").selectExpr(
-        "flow_id", "held_out IS NOT NULL AS held_out", "score"
-    )
+    flagged = join_lookup(scored, held_out, "flow_id", "left", numeric_size(held_out, ids.count))
+    return flagged.selectExpr("flow_id", "held_out IS NOT NULL AS held_out", "score")
 
 
 def _fit_and_score(training: DataFrame, described: DataFrame, seed: int) -> DataFrame:
@@ -59,9 +58,10 @@ def _fit_and_score(training: DataFrame, described: DataFrame, seed: int) -> Data
         return described.selectExpr("flow_id", f"{double_literal(hostile_share)} AS score")
 
     # The forest draws its samples by position, so a fixed layout makes the fit repeatable.
-    laid_out = training.repartition(task_count(training.sparkSession), "flow_id")
+    dealt = training.repartition(task_count(training.sparkSession), "flow_id")
+    laid_out = checkpoint(dealt.sortWithinPartitions("flow_id"))
     features = array_to_vector(F.col("measures")).alias("features")
     forest = RandomForestClassifier(numTrees=20, maxDepth=8, minInstancesPerNode=2, seed=seed)
-    model = forest.fit(checkpoint(laid_out.sortWithinPartitions("flow_id")).select("label", features))
+    model = forest.fit(laid_out.select("label", features))
     scored = model.transform(described.select("flow_id", features))
     return scored.select("flow_id", vector_to_array(F.col("probability"))[1].alias("score"))

@@ -10,19 +10,22 @@ from flowscope.operators.ordering import count_marked
 from flowscope.sources.scratch import checkpoint
 
 _HABIT_BUCKETS = 2**14
-_HAS_ROLE = "device_role IS NOT NULL"
 
 
-def device_role_classifier(flows: DataFrame, devices: DataFrame, hold_out_every: int = 5) -> DataFrame:
+def device_role_classifier(
+    flows: DataFrame, devices: DataFrame, hold_out_every: int = 5
+) -> DataFrame:
     """A ``predicted_role`` for each listed device that sends, by naive Bayes over its habits.
 
     Every ``hold_out_every``-th device with a known role, in name order, is ``held_out`` of the
     training, so that its listed role can measure the accuracy.
     """
     senders = checkpoint(devices.select("device", "device_role").join(_habits(flows), "device"))
-    numbered = count_marked(checkpoint(senders.orderBy("device")), _HAS_ROLE, "position", "known_no")
-    split = numbered.selectExpr("*", f"{_HAS_ROLE} AND known_no % {hold_out_every} = 0 AS held_out")
-    training = split.where(f"{_HAS_ROLE} AND NOT held_out")
+    by_name = checkpoint(senders.orderBy("device"))
+    known, unknown = count_marked(by_name, not_null("device_role"), "position", "known_no")
+    known = known.selectExpr("*", f"known_no % {hold_out_every} = 0 AS held_out")
+    split = known.unionByName(unknown.selectExpr("*", "false AS held_out"))
+    training = known.where("NOT held_out")
     if training.isEmpty():
         return split.selectExpr("device", "held_out", "string(NULL) AS predicted_role")
 

@@ -9,7 +9,7 @@ from flowscope.operators.ordering import top_per_group
 from flowscope.operators.totals import device_totals, with_packets
 
 _SERVICE = ("protocol", "dst_port")
-_DRILLDOWN_DIMENSIONS = ("dst_device", "dst_port", "protocol")
+_DIMENSIONS = ("dst_device", "dst_port", "protocol")
 
 
 def service_top_devices(flows: DataFrame, k: int = 3) -> DataFrame:
@@ -22,7 +22,9 @@ def service_top_devices(flows: DataFrame, k: int = 3) -> DataFrame:
 def top_conversations(flows: DataFrame, k: int = 100) -> DataFrame:
     """The ``k`` pairs of devices that exchange the most packets, with each direction's part."""
     a_opens = "src_device < dst_device"
-    pair = named(device_a="least(src_device, dst_device)", device_b="greatest(src_device, dst_device)")
+    pair = named(
+        device_a="least(src_device, dst_device)", device_b="greatest(src_device, dst_device)"
+    )
     figures = named(
         flow_count="count(*)",
         packets_a_to_b=f"sum(coalesce(if({a_opens}, src_packets, dst_packets), 0))",
@@ -40,11 +42,11 @@ def heavy_hitter_drilldown(flows: DataFrame, share: float = 0.1, k: int = 5) ->
     broadcast.
     """
     heavy = alerts(device_totals(flows), Monitors(HeavyHitters(share))).select("src_device")
-    sized = with_packets(flows).selectExpr("flow_id", "src_device", "packets", *_DRILLDOWN_DIMENSIONS)
-    pairs = ", ".join(f"'{name}', string({name})" for name in _DRILLDOWN_DIMENSIONS)
+    sized = with_packets(flows).selectExpr("flow_id", "src_device", "packets", *_DIMENSIONS)
+    pairs = ", ".join(f"'{name}', string({name})" for name in _DIMENSIONS)
     items = (
         join_lookup(sized, heavy, "src_device", "left_semi")
-        .selectExpr("*", f"stack({len(_DRILLDOWN_DIMENSIONS)}, {pairs}) AS (dimension, item)")
+        .selectExpr("*", f"stack({len(_DIMENSIONS)}, {pairs}) AS (dimension, item)")
         .where(not_null("item"))
         .groupBy("src_device", "dimension", "item")
         .agg(*named(packets="sum(packets)"))

@@ -11,14 +11,13 @@ from functools import reduce
 from pyspark.sql import DataFrame
 
 from flowscope.functions.columns import named, not_null
-from flowscope.functions.moments import square
+from flowscope.functions.moments import square, with_statistics
 from flowscope.operators.joins import join_lookup, numeric_size
 from flowscope.operators.monitors import Monitors, by_total, label_selected
 from flowscope.operators.ordering import running_sums, top_per_group
 from flowscope.operators.shortlist import shortlist_spans
 from flowscope.operators.totals import project_traffic
 from flowscope.operators.windows import EACH_WINDOW_OF_SPAN, WindowedFlows
-from flowscope.session import task_count
 from flowscope.sources.scratch import checkpoint
 
 
@@ -27,14 +26,9 @@ def cumulative_totals(windowed: WindowedFlows) -> DataFrame:
     ids = windowed.window_ids
     entering = project_traffic(windowed.flows, f"{windowed.entry_window} AS window_id")
     covered = entering.where(f"{not_null('src_device')} AND window_id < {ids.stop}")
-    additions = (
-        _with_block(covered, ids)
-        .repartition("src_device", "block")
-        .groupBy("src_device", "block", "window_id")
-        .agg(*named(src_added="sum(src_packets)", dst_added="sum(dst_packets)"))
-    )
-    sums = {"src_sum": "src_added", "dst_sum": "dst_added"}
-    return running_sums(additions, ["src_device"], "window_id", sums).selectExpr(
+    sums = {"src_sum": "src_packets", "dst_sum": "dst_packets"}
+    levels = running_sums(covered, ["src_device"], "window_id", sums, windowed.window_block)
+    return levels.where("next_window_id IS DISTINCT FROM window_id").selectExpr(
         "src_device",
         "window_id AS first_window_id",
         f"coalesce(next_window_id, {ids.stop}) - 1 AS last_window_id",
@@ -43,7 +37,7 @@ def cumulative_totals(windowed: WindowedFlows) -> DataFrame:
 
 
 def cumulative_places(windowed: WindowedFlows, k: int) -> DataFrame:
-    """The ``k`` devices with the largest all-history totals in each window, with their ``place``."""
+    """The ``k`` largest all-history totals in each window, each with its ``place``."""
     spans = checkpoint(cumulative_totals(windowed))
     return _places(shortlist_spans(spans, windowed.window_ids, k), k)
 
@@ -56,7 +50,8 @@ def cumulative_alerts(windowed: WindowedFlows, monitors: Monitors) -> DataFrame:
 
     ids = windowed.window_ids
     spans = checkpoint(cumulative_totals(windowed))
-    cutoffs = checkpoint(_window_moments(spans, ids).select("window_id", *named(**monitors.cutoffs)))
+    statistics = with_statistics(_window_moments(spans, windowed))
+    cutoffs = checkpoint(statistics.select("window_id", *named(**monitors.cutoffs)))
     lowest = cutoffs.selectExpr("window_id", f"{monitors.lowest_cutoff} AS cutoff")
     shortlist = shortlist_spans(spans, ids, monitors.depth, lowest)
 
@@ -69,13 +64,9 @@ def cumulative_alerts(windowed: WindowedFlows, monitors: Monitors) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
-def _with_block(rows: DataFrame, ids: range) -> DataFrame:
-    length = len(ids) // task_count(rows.sparkSession) + 1
-    return rows.selectExpr("*", f"(window_id - {ids.start}) div {length} AS block")
-
-
-def _window_moments(spans: DataFrame, ids: range) -> DataFrame:
+def _window_moments(spans: DataFrame, windowed: WindowedFlows) -> DataFrame:
     """Count, sum and sum of squares of the totals that hold in each window."""
+    ids = windowed.window_ids
     changes = spans.where(not_null("total_packets")).selectExpr(
         "stack(2, first_window_id, 1L, last_window_id + 1, -1L) AS (window_id, sign)",
         "total_packets",
@@ -91,7 +82,7 @@ def _window_moments(spans: DataFrame, ids: range) -> DataFrame:
         )
     )
     sums = {"value_count": "count_change", "value_sum": "sum_change", "square_sum": "square_change"}
-    return running_sums(_with_block(per_window, ids), [], "window_id", sums)
+    return running_sums(per_window, [], "window_id", sums, windowed.window_block)
 
 
 def _expand(spans: DataFrame) -> DataFrame:

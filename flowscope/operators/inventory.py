@@ -29,7 +29,11 @@ def site_traffic_rollup(flows: DataFrame, devices: DataFrame) -> DataFrame:
         "packets",
         *named(site=f"coalesce(site, {_OUTSIDE})", subnet=f"coalesce(subnet, {_OUTSIDE})"),
     )
-    figures = {"device_count": "count(*)", "flow_count": "sum(flow_count)", "packets": "sum(packets)"}
+    figures = {
+        "device_count": "count(*)",
+        "flow_count": "sum(flow_count)",
+        "packets": "sum(packets)",
+    }
     tiers = placed.rollup("site", "subnet").agg(*named(**figures))
     return tiers.where("device_count > 0").selectExpr(
         "if(site IS NULL, 'network', if(subnet IS NULL, 'site', 'subnet')) AS tier",

@@ -5,14 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flowscope.session import task_count
+from flowscope.session import broadcast_bytes, hot_key_rows, task_count
 from flowscope.sources.scratch import checkpoint
 
-BROADCAST_LIMIT_SETTING = "spark.flowscope.broadcastBytes"
-HOT_KEY_MINIMUM_SETTING = "spark.flowscope.hotKeyRows"
-
-_DEFAULT_BROADCAST_BYTES = 32 * 2**20
-_DEFAULT_HOT_KEY_ROWS = 50_000
 _SAMPLED_ROWS_PER_HOT_KEY = 500
 _SALTS_PER_TASK = 16
 _MAX_SALTS = 4_096
@@ -31,12 +26,6 @@ def measure_size(table: DataFrame) -> int:
     return table.selectExpr(f"coalesce(sum({' + '.join(parts)}), 0)").first()[0]
 
 
-def fits_broadcast(table: DataFrame, size: int) -> bool:
-    """Whether a table of ``size`` bytes may be sent to every executor."""
-    limit = table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(_DEFAULT_BROADCAST_BYTES))
-    return size <= int(limit)
-
-
 class SkewedRows:
     """Rows that are joined, perhaps many times, to lookups with at most one row per key."""
 
@@ -55,7 +44,7 @@ class SkewedRows:
         if size is None:
             lookup = checkpoint(lookup)
             size = measure_size(lookup)
-        if fits_broadcast(lookup, size):
+        if size <= broadcast_bytes(lookup.sparkSession):
             return self._rows.join(F.broadcast(lookup), self._on, how)
         return self.shuffle_join(lookup, how)
 
@@ -77,8 +66,7 @@ class SkewedRows:
 
     def _find_hot_hashes(self) -> list[int]:
         """Keys with more than one task's share of a sample, and so fewer than there are tasks."""
-        conf = self._rows.sparkSession.conf
-        minimum = int(conf.get(HOT_KEY_MINIMUM_SETTING, str(_DEFAULT_HOT_KEY_ROWS)))
+        minimum = hot_key_rows(self._rows.sparkSession)
         fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / minimum)
         sample = self._rows.selectExpr(f"{self._key_hash} AS key").sample(fraction, seed=0)
         counts = sample.groupBy("key").count()

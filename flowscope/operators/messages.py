@@ -97,5 +97,5 @@ def reject_counts(judged: DataFrame) -> DataFrame:
 
 def number_messages(messages: DataFrame) -> DataFrame:
     """Each ``msg_id`` with its position among all messages, ``seq``, and valid ones, ``ord``."""
-    numbered = count_marked(judge_in_order(messages, "msg_id"), IS_VALID, "seq", "ord")
-    return numbered.selectExpr("msg_id", "seq", f"if({IS_VALID}, ord, NULL) AS ord")
+    valid, rejected = count_marked(judge_in_order(messages, "msg_id"), IS_VALID, "seq", "ord")
+    return valid.drop("reason").unionByName(rejected.selectExpr("msg_id", "seq", "NULL AS ord"))

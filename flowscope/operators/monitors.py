@@ -15,7 +15,7 @@ from flowscope.functions.columns import named, not_null, text_literal
 from flowscope.functions.moments import outlier_cutoff, share_cutoff
 from flowscope.operators.joins import attach_summary
 from flowscope.operators.ordering import top_per_group
-from flowscope.operators.totals import total_moments
+from flowscope.operators.totals import total_statistics
 from flowscope.sources.scratch import checkpoint
 
 
@@ -28,7 +28,7 @@ class HeavyHitters:
 
     @property
     def cutoff(self) -> str:
-        """The least total selected, as an expression over the scope's moments."""
+        """The least total selected, as an expression over the scope's statistics."""
         return share_cutoff(self.share)
 
 
@@ -42,7 +42,7 @@ class Outliers:
 
     @property
     def cutoff(self) -> str:
-        """The least total selected, as an expression over the scope's moments."""
+        """The least total selected, as an expression over the scope's statistics."""
         return outlier_cutoff(self.deviations, self.inclusive)
 
 
@@ -60,9 +60,9 @@ Monitor = HeavyHitters | Outliers | TopK
 class Monitors:
     """Any number of monitors, evaluated together on one set of statistics and one ranking.
 
-    ``cutoffs`` maps a column name to its expression over a scope's moments. The two kinds of tests
-    map a monitor's name to a condition on those columns and on ``place``. ``depth`` is the number
-    of places that must be ranked.
+    ``cutoffs`` maps a column name to its expression over a scope's statistics. The two kinds of
+    tests map a monitor's name to a condition on those columns and on ``place``. ``depth`` is the
+    number of places that must be ranked.
     """
 
     def __init__(self, *monitors: Monitor):
@@ -129,7 +129,7 @@ def alerts(
         totals = checkpoint(totals)
     parts = []
     if monitors.cutoffs:
-        cutoffs = total_moments(totals, by).select(*by, *named(**monitors.cutoffs))
+        cutoffs = total_statistics(totals, by).select(*by, *named(**monitors.cutoffs))
         judged = attach_summary(totals, cutoffs, by, few_scopes)
         parts.append(label_selected(judged, monitors.threshold_tests, by, key))
     if monitors.depth:

@@ -39,18 +39,20 @@ def number_rows(ordered: DataFrame, name: str = "ord", start: int = 1) -> Number
     return Numbered(ordered.withColumn(name, _position(counts, start)), sum(counts))
 
 
-def count_marked(ordered: DataFrame, mark: str, position: str, marked_so_far: str) -> DataFrame:
+def count_marked(
+    ordered: DataFrame, mark: str, position: str, marked_so_far: str
+) -> tuple[DataFrame, DataFrame]:
     """Give each row of a sorted checkpoint its position and the count of marked rows up to it.
 
-    ``mark`` is a condition that is never null. Marked and other rows are numbered apart, which
-    gives the running count without another shuffle.
+    ``mark`` is a condition that is never null. The marked rows and the others are numbered, and
+    returned, apart, which gives the running count without another shuffle.
     """
     unmarked = f"NOT ({mark})"
     all_counts, marked_counts, other_counts = _partition_counts(ordered, "true", mark, unmarked)
     numbered = ordered.withColumn(position, _position(all_counts))
     marked = numbered.where(mark).withColumn(marked_so_far, _position(marked_counts))
-    before_others = F.col(position) - _position(other_counts)
-    return marked.unionByName(numbered.where(unmarked).withColumn(marked_so_far, before_others))
+    not_others = F.col(position) - _position(other_counts)
+    return marked, numbered.where(unmarked).withColumn(marked_so_far, not_others)
 
 
 def _partition_counts(ordered: DataFrame, *conditions: str) -> list[list[int]]:
@@ -68,37 +70,41 @@ def _position(counts: Sequence[int], start: int = 1) -> Column:
 
 
 def running_sums(
-    rows: DataFrame, by: Sequence[str], order: str, sums: Mapping[str, str]
+    rows: DataFrame, by: Sequence[str], order: str, sums: Mapping[str, str], block: str | None
 ) -> DataFrame:
-    """Add running sums per ``by`` group, and the group's next ``order`` value as ``next_<order>``.
+    """Add running sums per ``by`` group, and the next row's ``order`` value as ``next_<order>``.
 
     ``sums`` maps each new column to the one it adds up; like ``sum``, it is null until it meets a
-    value. ``rows`` needs a ``block`` column that rises with ``order`` and has about as many values
-    as there are tasks. Sums run within a block, and one row per block carries them onwards, so a
-    hot group is spread over as many tasks as it has blocks.
+    value. ``block`` is an expression that rises with ``order`` and has about as many values as
+    there are tasks. Sums run within a block, and one row per block carries them onwards, so a hot
+    group is spread over as many tasks as it has blocks. ``None`` promises that groups are small.
     """
-    keys = [*by, "block"]
-    in_block = f"PARTITION BY {', '.join(keys)} ORDER BY {order}"
-    over_blocks = f"{_partition_clause(by)} ORDER BY block"
+    following = f"next_{order}"
+    keys = [*by, "_block"] if block else by
+    blocked = rows.selectExpr("*", f"{block} AS _block") if block else rows
+    in_block = f"{_partition_clause(keys)} ORDER BY {order}"
     so_far = f"OVER ({in_block} ROWS UNBOUNDED PRECEDING)"
-    before = f"OVER ({over_blocks} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-
-    local = rows.selectExpr(
+    local = blocked.selectExpr(
         "*",
-        f"lead({order}) OVER ({in_block}) AS _local_next",
-        *(f"sum({source}) {so_far} AS _local_{name}" for name, source in sums.items()),
+        f"lead({order}) OVER ({in_block}) AS {following}",
+        *(f"sum({source}) {so_far} AS {name}" for name, source in sums.items()),
     )
+    if not block:
+        return local
+
+    over_blocks = f"{_partition_clause(by)} ORDER BY _block"
+    before = f"OVER ({over_blocks} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
     block_sums = {name: f"sum({source})" for name, source in sums.items()}
-    blocks = rows.groupBy(*keys).agg(*named(_first=f"min({order})", **block_sums))
+    blocks = blocked.groupBy(*keys).agg(*named(_first=f"min({order})", **block_sums))
     carried = blocks.selectExpr(
         *keys,
         f"lead(_first) OVER ({over_blocks}) AS _later_first",
-        *(f"sum({name}) {before} AS _carried_{name}" for name in sums),
+        *(f"sum({name}) {before} AS _carry_{name}" for name in sums),
     )
     return local.join(carried.hint("merge"), keys, "left").selectExpr(
         *rows.columns,
-        f"coalesce(_local_next, _later_first) AS next_{order}",
-        *(f"coalesce(_carried_{n} + _local_{n}, _carried_{n}, _local_{n}) AS {n}" for n in sums),
+        f"coalesce({following}, _later_first) AS {following}",
+        *(f"coalesce(_carry_{name} + {name}, _carry_{name}, {name}) AS {name}" for name in sums),
     )
 
 

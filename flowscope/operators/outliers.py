@@ -12,10 +12,11 @@ from flowscope.functions.moments import (
     outlier_cutoff,
     outlier_threshold,
     square,
+    with_statistics,
 )
 from flowscope.operators.joins import attach_summary
 from flowscope.operators.ranks import ExactRanks
-from flowscope.operators.totals import total_moments
+from flowscope.operators.totals import total_statistics
 from flowscope.sources.scratch import checkpoint
 
 
@@ -23,7 +24,7 @@ def peer_group_outliers(totals: DataFrame, devices: DataFrame, deviations: float
     """Devices whose total is an outlier among the listed devices of the same role."""
     roles = devices.where(not_null("device_role")).selectExpr("device AS src_device", "device_role")
     peers = checkpoint(roles.join(totals.where(not_null("total_packets")), "src_device"))
-    norms = total_moments(peers, ["device_role"]).select(
+    norms = total_statistics(peers, ["device_role"]).select(
         "device_role",
         *named(
             peer_count="value_count",
@@ -57,17 +58,13 @@ def own_history_outliers(
         name: f"{moment} {until(1)} - coalesce({moment} {until(lookback_hours + 1)}, 0)"
         for name, moment in {**moments_of("packets"), "square_sum": "sum(squared)"}.items()
     }
-    busy = f"value_count >= {min_hours} AND packets * value_count > value_sum"
-    return (
-        hourly.selectExpr("*", f"{square('packets')} AS squared")
-        .select("*", *named(**baseline))
-        .where(f"if({busy}, {is_outlier('packets', deviations)}, false)")
-        .selectExpr(
-            *hourly.columns,
-            "value_count AS baseline_hours",
-            f"{outlier_threshold(deviations)} AS threshold",
-        )
+    squared = hourly.selectExpr("*", f"{square('packets')} AS squared")
+    above_mean = squared.select("*", *named(**baseline)).where(
+        f"value_count >= {min_hours} AND packets * value_count > value_sum"
     )
+    figures = named(baseline_hours="value_count", threshold=outlier_threshold(deviations))
+    outliers = with_statistics(above_mean).where(is_outlier("packets", deviations))
+    return outliers.select(*hourly.columns, *figures)
 
 
 def robust_outliers(totals: DataFrame, deviations: float = 20) -> DataFrame:
@@ -97,16 +94,17 @@ def peel_outliers(totals: DataFrame, deviations: float = 5) -> DataFrame:
     thresholds: list[float] = []
     remaining = known
     while True:
-        found = remaining.agg(*figures).select("largest", *verdict).collect()[0]
+        found = with_statistics(remaining.agg(*figures)).select("largest", *verdict).collect()[0]
         if found.cutoff is None or found.largest < found.cutoff:
             break
         cutoffs.append(found.cutoff)
         thresholds.append(found.threshold)
         remaining = known.where(f"total_packets < {found.cutoff}")
 
-    survived = F.filter(constant(cutoffs, "ARRAY<BIGINT>"), lambda c: c > F.col("total_packets"))
+    # Cutoffs only fall, so a device survived as many passes as there are cutoffs above it.
+    above = F.filter(constant(cutoffs, "ARRAY<BIGINT>"), lambda cut: cut > F.col("total_packets"))
     return (
         known.where(f"total_packets >= {cutoffs[-1]}" if cutoffs else "false")
-        .withColumn("round_no", F.size(survived) + 1)
-        .withColumn("threshold", F.get(constant(thresholds, "ARRAY<DOUBLE>"), F.col("round_no") - 1))
+        .withColumn("round_no", F.size(above) + 1)
+        .withColumn("threshold", F.get(constant(thresholds, "ARRAY<DOUBLE>"), F.size(above)))
     )

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from flowscope.functions.clock import FLOW_DAY, FLOW_HOUR
 from flowscope.functions.columns import double_literal, named, not_null
-from flowscope.functions.moments import MEAN, SCALED_VARIANCE, STDDEV, square
+from flowscope.functions.moments import square, with_statistics
 
 _PAIR = ("src_device", "dst_device")
 
@@ -65,7 +65,7 @@ def periodic_pairs(
         )
     )
     limit = max_jitter**2
-    steady = f"{SCALED_VARIANCE} * {limit.denominator} <= {square('value_sum')} * {limit.numerator}"
-    return gaps.where(f"value_count + 1 >= {min_contacts} AND {steady}").select(
-        *_PAIR, *named(contact_count="value_count + 1", mean_gap=MEAN, stddev_gap=STDDEV)
-    )
+    steady = f"spread * {limit.denominator} <= {square('value_sum')} * {limit.numerator}"
+    frequent = with_statistics(gaps.where(f"value_count + 1 >= {min_contacts}"))
+    figures = named(contact_count="value_count + 1", mean_gap="mean", stddev_gap="stddev")
+    return frequent.where(steady).select(*_PAIR, *figures)

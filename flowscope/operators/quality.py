@@ -13,7 +13,9 @@ def range_check_loss(messages: DataFrame) -> DataFrame:
     """Per device, the packets kept and those lost because some *other* integer passes 32 bits."""
     usable = drop_malformed(parse_flows(messages)).where(fit_32_bits("src_packets", "dst_packets"))
     judged = usable.selectExpr(
-        "src_device", "src_packets + dst_packets AS packets", f"{fit_32_bits(*INTEGER_FIELDS)} AS kept"
+        "src_device",
+        "src_packets + dst_packets AS packets",
+        f"{fit_32_bits(*INTEGER_FIELDS)} AS kept",
     )
     return judged.groupBy("src_device").agg(
         *named(
@@ -49,11 +51,11 @@ def csv_field_quality(text_fields: DataFrame) -> DataFrame:
     """Per archive file and field, how many values are missing and how many are unreadable."""
     counts = []
     for number, name in enumerate(FIELDS, start=1):
-        invalid = f"{name} <> '' AND {bare_int(name)} IS NULL" if name in INTEGER_FIELDS else "false"
+        value = bare_int(name) if name in INTEGER_FIELDS else name
         counts.append(
             f"""struct({number} AS field_no, count(*) AS line_count,
                        count_if(coalesce({name}, '') = '') AS missing_count,
-                       count_if({invalid}) AS invalid_count)"""
+                       count_if({name} <> '' AND {value} IS NULL) AS invalid_count)"""
         )
     files = text_fields.groupBy("file_name").agg(*named(fields=f"array({', '.join(counts)})"))
     return files.selectExpr("file_name", "inline(fields)")

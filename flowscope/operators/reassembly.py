@@ -8,6 +8,7 @@ travels: to the last earlier message of the connection that has one, its *opener
 from pyspark.sql import DataFrame
 
 from flowscope.functions.columns import named
+from flowscope.operators.joins import SkewedRows
 from flowscope.operators.messages import filter_counter_range, parse_records
 from flowscope.operators.ordering import count_marked, running_sums
 from flowscope.schema import FIELDS
@@ -19,16 +20,16 @@ _MESSAGES_PER_BLOCK = 100_000
 
 
 def reassemble_messages(messages: DataFrame) -> DataFrame:
-    """Every valid record, with the ``msg_id`` that opens it and its ``record_no`` in that message."""
+    """Every valid record, with the ``msg_id`` that opens it and its ``record_no`` there."""
     filled = messages.where("payload <> ''").selectExpr("connection_id", "msg_id", "payload")
     ordered = checkpoint(filled.orderBy("connection_id", "msg_id"))
-    numbered = count_marked(ordered, _OPENS, "position", "opener_no")
+    openers, others = count_marked(ordered, _OPENS, "position", "opener_no")
 
     # The first piece is the text before the first mark; only the last piece can be continued.
     continued = "if(record_no = size(pieces) - 1, concat_ws('', piece, continuation), piece)"
     records = (
-        numbered.where(_OPENS)
-        .join(_continuations(numbered).hint("shuffle_hash"), list(_OPENER), "left")
+        SkewedRows(openers, *_OPENER)
+        .join(_continuations(openers.unionByName(others)), "left")
         .selectExpr("msg_id", "continuation", "split(payload, '#+') AS pieces")
         .selectExpr("*", "posexplode(pieces) AS (record_no, piece)")
         .where("record_no > 0")
@@ -47,13 +48,13 @@ def _continuations(numbered: DataFrame) -> DataFrame:
         "connection_id",
         f"opener_no - if({_OPENS}, 1, 0) AS opener_no",
         "position",
-        f"position div {_MESSAGES_PER_BLOCK} AS block",
         "substring_index(payload, '#', 1) AS head",
     )
     counted = heads.selectExpr("*", "length(head) - length(replace(head, ',')) AS commas")
+    block = f"position div {_MESSAGES_PER_BLOCK}"
     in_order = "sort_array(collect_list(struct(position, head))).head"
     return (
-        running_sums(counted, _OPENER, "position", {"commas_so_far": "commas"})
+        running_sums(checkpoint(counted), _OPENER, "position", {"commas_so_far": "commas"}, block)
         .where(f"commas_so_far - commas < {len(FIELDS)}")
         .groupBy(*_OPENER)
         .agg(*named(continuation=f"array_join({in_order}, '')"))

@@ -23,7 +23,8 @@ def heavy_hitter_episodes(windowed: WindowedFlows, share: float = 0.1) -> DataFr
 
 def top_k_tenures(windowed: WindowedFlows, k: int = 3) -> DataFrame:
     """One row per all-history top place and run of windows in which one device holds it."""
-    runs = _window_runs(cumulative_places(windowed, k), ["src_device", "place"], windowed.window_ids)
+    places = cumulative_places(windowed, k)
+    runs = _window_runs(places, ["src_device", "place"], windowed.window_ids)
     return runs.selectExpr("place", "first_window_id", "last_window_id", "src_device")
 
 

@@ -61,7 +61,7 @@ def per_device_reservoir(flows: DataFrame, size: int = 20, seed: int = 42) -> Da
 
 
 def size_weighted_sample(flows: DataFrame, threshold: int = 10_000, seed: int = 42) -> DataFrame:
-    """Keep a flow with probability ``packets / threshold``; a small one then counts as ``threshold``.
+    """Keep a flow with probability ``packets / threshold``, and count it as no less than that.
 
     This is threshold sampling (Duffield, Lund and Thorup, 2005). Any sum of ``estimated_packets``
     is unbiased, and the largest flows add no variance because they are always kept.

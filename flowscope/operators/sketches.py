@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowscope.functions.clock import DAY, FLOW_DATE, FLOW_HOUR, HOUR
-from flowscope.functions.columns import double_literal, named, not_null
+from flowscope.functions.columns import double_literal, integer_array, named, not_null
 from flowscope.functions.counters import FLOW_PACKETS
 from flowscope.operators.joins import attach_summary, join_lookup, numeric_size
 from flowscope.operators.totals import with_packets
@@ -57,7 +57,7 @@ def approx_device_peers(flows: DataFrame) -> DataFrame:
 def approx_flow_size_quantiles(
     flows: DataFrame, percents: Sequence[int] = (50, 90, 99), accuracy: int = 4_000
 ) -> DataFrame:
-    """Packets per flow at each percentile per protocol, with a rank error below ``1 / accuracy``."""
+    """Percentiles of packets per flow, by protocol, with a rank error below ``1 / accuracy``."""
     shares = ", ".join(double_literal(percent / 100) for percent in percents)
     quantiles = f"percentile_approx({FLOW_PACKETS}, array({shares}), {accuracy})"
     return (
@@ -65,9 +65,7 @@ def approx_flow_size_quantiles(
         .groupBy("protocol")
         .agg(*named(flow_count="count(*)", quantiles=quantiles))
         .selectExpr("*", "posexplode(quantiles) AS (index, packets)")
-        .selectExpr(
-            "protocol", f"array({', '.join(map(str, percents))})[index] AS pct", "flow_count", "packets"
-        )
+        .selectExpr("protocol", f"{integer_array(percents)}[index] AS pct", "flow_count", "packets")
     )
 
 
@@ -83,7 +81,7 @@ class CountMin:
     depth: int = 5
 
     def summarise_days(self, flows: DataFrame) -> DataFrame:
-        """One sketch per ``flow_date``: at most ``width * depth`` rows of ``cell`` and ``packets``."""
+        """Per ``flow_date``, at most ``width * depth`` rows of ``cell`` and ``packets``."""
         packets = named(packets="sum(packets)")
         return (
             with_packets(flows.where(not_null("flow_time", "src_device")))

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 
 from flowscope.functions.columns import named, not_null
 from flowscope.functions.counters import FLOW_PACKETS
-from flowscope.functions.moments import moments_of
+from flowscope.functions.moments import moments_of, with_statistics
 from flowscope.operators.monitors import Monitors, by_total, label_selected
 from flowscope.operators.totals import project_traffic
 from flowscope.operators.windows import EACH_WINDOW_OF_SPAN, WindowedFlows
@@ -30,9 +30,10 @@ def sliding_totals(windowed: WindowedFlows) -> DataFrame:
 def sliding_alerts(windowed: WindowedFlows, monitors: Monitors) -> DataFrame:
     """Run the monitors on the sliding scope of every window."""
     spans = _spans(windowed)
+    bars = _bars_by_block(spans, windowed.shape.size, monitors)
     own_entry = "bars[int(window_id - bars[0].window_id)]"
     judged = (
-        spans.join(_bars_by_block(spans, monitors).hint("shuffle_hash"), "block")
+        spans.join(bars.hint("shuffle_hash"), "block")
         .selectExpr("*", EACH_WINDOW_OF_SPAN)
         .selectExpr("*", *(f"{own_entry}.{name} AS {name}" for name in ["bar", *monitors.cutoffs]))
         .where("if(bar IS NULL, src_device IS NOT NULL, total_packets >= bar)")
@@ -60,7 +61,9 @@ def _spans(windowed: WindowedFlows) -> DataFrame:
         f"""stack(2, greatest(enters, block * {length}), 1L,
                      least(leaves, (block + 1) * {length}), -1L) AS (first_window_id, sign)""",
     )
-    in_order = "PARTITION BY src_device, block ORDER BY first_window_id"
+    # The leading number lets the sort settle most comparisons without looking at the names.
+    group = "shiftleft(block, 32) + hash(src_device), block, src_device"
+    in_order = f"PARTITION BY {group} ORDER BY first_window_id"
     so_far = f"OVER ({in_order} ROWS UNBOUNDED PRECEDING)"
     levels = changes.selectExpr(
         "block",
@@ -82,14 +85,14 @@ def _spans(windowed: WindowedFlows) -> DataFrame:
     )
 
 
-def _bars_by_block(spans: DataFrame, monitors: Monitors) -> DataFrame:
+def _bars_by_block(spans: DataFrame, window_size: int, monitors: Monitors) -> DataFrame:
     """Per block, an array with each window's cutoffs and the ``bar`` below which none is selected.
 
     For the ranking, devices are hashed into lanes. The best totals of k lanes belong to k different
     devices, so the k-th of them is never above the window's k-th total, and it takes no sort. With
     fewer than k lanes filled, the bar is null. Joining by block alone avoids a second shuffle.
     """
-    aggregates = moments_of("total_packets")
+    aggregates = moments_of("total_packets", max_flows=window_size)
     bar = monitors.lowest_cutoff
     lanes = min(monitors.depth + 3, _MAX_LANES)
     if monitors.depth:
@@ -97,11 +100,14 @@ def _bars_by_block(spans: DataFrame, monitors: Monitors) -> DataFrame:
         aggregates["rank_bar"] = f"get(sort_array(array({bests}), false), {monitors.depth - 1})"
         bar = f"if(rank_bar IS NULL, NULL, least(rank_bar, {bar}))"
     entry = f"struct({', '.join(['window_id', f'{bar} AS bar', *monitors.cutoffs])})"
-    return (
+    windows = (
         spans.selectExpr("*", f"pmod(hash(src_device), {lanes}) AS lane")
         .selectExpr("*", EACH_WINDOW_OF_SPAN)
         .groupBy("window_id", "block")
         .agg(*named(**aggregates))
+    )
+    return (
+        with_statistics(windows)
         .select("*", *named(**monitors.cutoffs))
         .selectExpr("block", f"{entry} AS entry")
         .groupBy("block")

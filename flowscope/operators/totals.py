@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 
 from flowscope.functions.columns import named, not_null
 from flowscope.functions.counters import FLOW_PACKETS, TOTAL_PACKETS
-from flowscope.functions.moments import MEAN, STDDEV, moments_of
+from flowscope.functions.moments import moments_of, with_statistics
 from flowscope.operators.joins import attach_summary
 from flowscope.operators.ranks import ExactRanks
 from flowscope.schema import TRAFFIC_FIELDS
@@ -49,15 +49,15 @@ def fold_traffic(flows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return flows.where(not_null("src_device")).groupBy(*by, "src_device").agg(*sums)
 
 
-def total_moments(totals: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Count, sum and sum of squares of each scope's non-null totals."""
-    return totals.groupBy(*by).agg(*named(**moments_of("total_packets")))
+def total_statistics(totals: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The exact moments of each scope's non-null totals, and the statistics that follow."""
+    return with_statistics(totals.groupBy(*by).agg(*named(**moments_of("total_packets"))))
 
 
 def population_stats(totals: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Sum, mean and population standard deviation of each scope's non-null totals."""
-    figures = named(grand_total="value_sum", mean_total=MEAN, stddev_total=STDDEV)
-    return total_moments(totals, by).select(*by, *figures)
+    figures = named(grand_total="value_sum", mean_total="mean", stddev_total="stddev")
+    return total_statistics(totals, by).select(*by, *figures)
 
 
 def with_population_stats(totals: DataFrame, by: Sequence[str] = ()) -> DataFrame:

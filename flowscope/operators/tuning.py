@@ -2,14 +2,14 @@
 
 from collections import defaultdict
 from collections.abc import Sequence
-from dataclasses import replace
+from dataclasses import astuple, replace
 from fractions import Fraction
 from functools import reduce
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from flowscope.functions.columns import double_literal, named, not_null
+from flowscope.functions.columns import integer_array, named, not_null
 from flowscope.functions.draws import random_key
 from flowscope.operators.monitors import HeavyHitters, Monitor, Monitors, Outliers, TopK, alerts
 from flowscope.operators.ordering import Numbered, top_per_group
@@ -27,14 +27,14 @@ _SETTING_ALERTS_SCHEMA = (
 
 
 def threshold_sweep(totals: DataFrame) -> DataFrame:
-    """The devices and packets that each monitor selects at each position of its dashboard slider."""
+    """The devices and packets that each monitor selects at each position of its slider."""
     sliders: list[tuple[int, Monitor]] = [
         *((tenths, HeavyHitters(Fraction(tenths, 10))) for tenths in range(11)),
         *((k, TopK(k)) for k in range(1, 6)),
         *((deviations, Outliers(deviations)) for deviations in range(11)),
     ]
     labels = [
-        {"label": repr(monitor), "monitor": monitor.name, "setting": setting}
+        {"label": _label(monitor), "monitor": monitor.name, "setting": setting}
         for setting, monitor in sliders
     ]
     monitors = _labelled([monitor for _, monitor in sliders])
@@ -81,28 +81,32 @@ def _replay_settings(numbered: Numbered, shape: WindowShape, settings: Sequence[
     ]
     users = constant_table(
         numbered.rows.sparkSession,
-        [{"label": repr(m), "setting_id": setting_id, "monitor": m.name} for setting_id, m in uses],
+        [{"label": _label(used), "setting_id": user, "monitor": used.name} for user, used in uses],
         "label STRING, setting_id BIGINT, monitor STRING",
     )
     counts = (
-        sliding_alerts(WindowedFlows.of(numbered, shape), _labelled([m for _, m in uses]))
+        sliding_alerts(WindowedFlows.of(numbered, shape), _labelled([used for _, used in uses]))
         .groupBy("src_device", *named(label="monitor"))
         .agg(*named(window_count="count(*)", first_window_id="min(window_id)"))
     )
     return F.broadcast(users).join(counts, "label").drop("label")
 
 
+def _label(monitor: Monitor) -> str:
+    """A name that tells monitors of one kind apart by their settings."""
+    return "/".join(map(str, astuple(monitor)))
+
+
 def _labelled(monitors: Sequence[Monitor]) -> Monitors:
-    """The distinct monitors, each named by its ``repr`` so that those of one kind stay apart."""
-    return Monitors(*(replace(monitor, name=repr(monitor)) for monitor in dict.fromkeys(monitors)))
+    return Monitors(*(replace(one, name=_label(one)) for one in dict.fromkeys(monitors)))
 
 
 def systematic_accuracy(
     flows: DataFrame, monitors: Monitors, intervals: Sequence[int] = (2, 10, 100)
 ) -> DataFrame:
     """How many devices each monitor selects on all flows, on every n-th flow, and on both."""
-    scopes = ", ".join(str(interval) for interval in sorted({1, *intervals}))
-    samples = number_traffic(flows).rows.selectExpr("*", f"explode(array({scopes})) AS every")
+    each_scope = f"explode({integer_array({1, *intervals})}) AS every"
+    samples = number_traffic(flows).rows.selectExpr("*", each_scope)
     totals = device_totals(samples.where("ord % every = 0"), ["every"])
     verdicts = (
         alerts(totals, monitors, ["every"], few_scopes=True)
@@ -116,10 +120,9 @@ def systematic_accuracy(
     )
     on_all = "array_contains(selected_at, 1)"
     on_sample = "array_contains(selected_at, sample_interval)"
-    each_interval = f"explode(array({', '.join(map(str, sorted(set(intervals))))}))"
     return (
         verdicts.unionByName(unselected)
-        .selectExpr("*", f"{each_interval} AS sample_interval")
+        .selectExpr("*", f"explode({integer_array(set(intervals))}) AS sample_interval")
         .groupBy("sample_interval", "monitor")
         .agg(
             *named(
@@ -141,7 +144,7 @@ def reservoir_estimates(
     sized = with_packets(flows).selectExpr("flow_id", "src_device", "packets")
     sums = sized.where(not_null("src_device")).groupBy("src_device")
     heavy = alerts(sums.agg(*named(total_packets="sum(packets)")), Monitors(HeavyHitters(share)))
-    each_size = f"explode(array({', '.join(map(str, sorted(set(sizes))))})) AS sample_size"
+    each_size = f"explode({integer_array(set(sizes))}) AS sample_size"
 
     largest = reservoir_sample(sized, max(sizes), seed)
     drawn = (

@@ -13,11 +13,12 @@ from pyspark.sql import DataFrame
 
 from flowscope.operators.ordering import Numbered, with_ordinal
 from flowscope.operators.totals import project_traffic
+from flowscope.session import hot_key_rows, task_count
 
 EACH_WINDOW_OF_SPAN = "explode(sequence(first_window_id, last_window_id)) AS window_id"
 
 _FLOWS_PER_TASK = 1_000_000
-_FLOWS_WORTH_A_TASK = 5_000
+_FLOWS_WORTH_A_TASK = 10_000
 
 
 @dataclass(frozen=True)
@@ -63,12 +64,26 @@ class WindowedFlows:
         """The first window that has slid past a flow, or that is no longer reported."""
         return f"least((ord - 1) div {self.shape.slide} + 1, {self.window_ids.stop})"
 
+    @property
+    def flow_count(self) -> int:
+        """How many flows lie in the sliding scopes of the reported windows, at most."""
+        return len(self.window_ids) * self.shape.slide + self.shape.size
+
     @property
     def partitions(self) -> int:
         """Tasks for work on these flows, whose cost the small size of their rows understates."""
-        flow_count = len(self.window_ids) * self.shape.slide + self.shape.size
         cores = self.flows.sparkSession.sparkContext.defaultParallelism
-        return max(min(cores, flow_count // _FLOWS_WORTH_A_TASK), flow_count // _FLOWS_PER_TASK, 1)
+        busy = min(cores, self.flow_count // _FLOWS_WORTH_A_TASK)
+        return max(busy, self.flow_count // _FLOWS_PER_TASK, 1)
+
+    @property
+    def window_block(self) -> str | None:
+        """One range of ``window_id`` per task, or ``None`` if a third of the flows is not many."""
+        spark = self.flows.sparkSession
+        if self.flow_count <= 3 * hot_key_rows(spark):
+            return None
+        length = len(self.window_ids) // task_count(spark) + 1
+        return f"(window_id - {self.window_ids.start}) div {length}"
 
 
 def number_traffic(flows: DataFrame) -> Numbered:

@@ -73,13 +73,18 @@ def publish_daily_report(
     monitors = three_monitors(share, k, deviations)
     flows = read_flows(spark, input_path)
     if dates:
-        starts = [(day - date(1970, 1, 1)).days * DAY for day in dates]
-        flows = flows.where(" OR ".join(f"flow_time >= {s} AND flow_time < {s + DAY}" for s in starts))
+        flows = flows.where(" OR ".join(_is_on(day) for day in dates))
     report = alerts(daily_totals(flows), monitors, ["flow_date"], few_scopes=True)
     if dates:
+        # Spark replaces only the dates that it has rows for; the others are emptied here.
         report = checkpoint(report)
         reported = {row.flow_date for row in report.select("flow_date").distinct().collect()}
-        # Spark replaces only the dates that it has rows for.
+        no_rows = report.drop("flow_date").limit(0)
         for day in set(dates) - reported:
-            replace_table(report.drop("flow_date").limit(0), output_path, f"{REPORT}/flow_date={day}")
+            replace_table(no_rows, output_path, f"{REPORT}/flow_date={day}")
     return replace_partitions(report, output_path, REPORT, "flow_date")
+
+
+def _is_on(day: date) -> str:
+    midnight = (day - date(1970, 1, 1)).days * DAY
+    return f"(flow_time >= {midnight} AND flow_time < {midnight + DAY})"

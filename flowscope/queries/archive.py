@@ -1,4 +1,4 @@
-"""The CSV archive. Its lines are kept as a table, and restored to files for the jobs that read those."""
+"""The CSV archive. Its lines are kept as a table, and restored to files for the jobs."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -69,7 +69,8 @@ def csv_field_quality(spark: SparkSession, folder: str) -> DataFrame:
 CSV_FIELD_QUALITY_SQL = f"""
     SELECT file_name, field_no::INT AS field_no, count(*) AS line_count,
            count(*) FILTER (parts[field_no] IS NULL) AS missing_count,
-           count(parts[field_no]) FILTER (field_no NOT IN (3, 4, 6, 7)
-                                          AND {_integer("parts[field_no]")} IS NULL) AS invalid_count
+           count(parts[field_no])
+               FILTER (field_no NOT IN (3, 4, 6, 7) AND {_integer("parts[field_no]")} IS NULL)
+               AS invalid_count
     FROM (SELECT *, unnest(range(1, 12)) AS field_no FROM {_SPLIT_LINES})
     GROUP BY file_name, field_no"""

@@ -20,13 +20,13 @@ SERVICE_TOP_DEVICES_SQL = f"""
 
 
 def top_conversations(spark: SparkSession, folder: str) -> DataFrame:
-    """The hundred pairs of devices that exchange the most packets, whichever end opens the flows."""
+    """The hundred pairs of devices that exchange the most packets, in both directions."""
     return breakdowns.top_conversations(read_table(spark, folder, "flows"))
 
 
 TOP_CONVERSATIONS_SQL = """
-    SELECT row_number() OVER (ORDER BY packets_a_to_b + packets_b_to_a DESC, device_a, device_b)::INT
-           AS place, *
+    SELECT row_number() OVER (
+               ORDER BY packets_a_to_b + packets_b_to_a DESC, device_a, device_b)::INT AS place, *
     FROM (SELECT device_a, device_b, count(*) AS flow_count,
                  coalesce(sum(forth), 0)::BIGINT AS packets_a_to_b,
                  coalesce(sum(back), 0)::BIGINT AS packets_b_to_a

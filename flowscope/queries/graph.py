@@ -8,7 +8,8 @@ from flowscope.sources.tables import read_table, read_tables
 _ORDINARY_DEVICES = "(SELECT device FROM devices WHERE device_role IS DISTINCT FROM 'core')"
 _CONTACTS = f"""(
     SELECT DISTINCT src_device, dst_device, flow_time FROM flows
-    WHERE dst_packets > 0 AND src_device IN {_ORDINARY_DEVICES} AND dst_device IN {_ORDINARY_DEVICES})"""
+    WHERE dst_packets > 0
+      AND src_device IN {_ORDINARY_DEVICES} AND dst_device IN {_ORDINARY_DEVICES})"""
 
 
 def device_components(spark: SparkSession, folder: str) -> DataFrame:

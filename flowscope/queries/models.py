@@ -23,9 +23,10 @@ def device_role_classifier(spark: SparkSession, folder: str) -> DataFrame:
 
 def hostile_flow_classifier(spark: SparkSession, folder: str) -> DataFrame:
     """Score every flow by its likeness to those that analysts found hostile."""
-    return hostile_flows.hostile_flow_classifier(*read_tables(spark, folder, "flows", "flow_labels"))
+    flows, labels = read_tables(spark, folder, "flows", "flow_labels")
+    return hostile_flows.hostile_flow_classifier(flows, labels)
 
 
 def hourly_flow_forecast(spark: SparkSession, folder: str) -> DataFrame:
-    """Each site's hourly flow count on the latest full day, beside its forecast from the days before."""
+    """Each site's hourly flow count on the latest full day, beside its forecast."""
     return forecast.hourly_flow_forecast(*read_tables(spark, folder, "flows", "devices"))

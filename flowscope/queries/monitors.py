@@ -84,7 +84,9 @@ def daily_report(spark: SparkSession, folder: str) -> DataFrame:
     return reports.publish_daily_report(spark, table_path(folder, "flows"), output_path)
 
 
-DAILY_REPORT_SQL = sql.report(sql.totals(sql.TIMED_FLOWS, ["flow_date"]), 0.1, 3, 20, by=["flow_date"])
+DAILY_REPORT_SQL = sql.report(
+    sql.totals(sql.TIMED_FLOWS, ["flow_date"]), 0.1, 3, 20, by=["flow_date"]
+)
 
 
 def time_window_monitor(spark: SparkSession, folder: str) -> DataFrame:
@@ -122,11 +124,13 @@ THRESHOLD_SWEEP_SQL = f"""
 
 def peer_group_outliers(spark: SparkSession, folder: str) -> DataFrame:
     """Outliers among devices of the same role, so that busy servers don't hide a busy printer."""
-    return outliers.peer_group_outliers(_totals(spark, folder), read_table(spark, folder, "devices"))
+    devices = read_table(spark, folder, "devices")
+    return outliers.peer_group_outliers(_totals(spark, folder), devices)
 
 
 _PEERS = f"""(
-    SELECT * FROM {sql.totals()} JOIN devices ON device = src_device WHERE device_role IS NOT NULL)"""
+    SELECT * FROM {sql.totals()} JOIN devices ON device = src_device
+    WHERE device_role IS NOT NULL)"""
 PEER_GROUP_OUTLIERS_SQL = f"""
     SELECT src_device, device_role, total_packets, n AS peer_count,
            (s + 2 * sqrt(spread)) / n AS threshold

@@ -30,7 +30,8 @@ def parsed(records: str) -> str:
         else f"parts[{index}] AS {name}"
         for index, name in enumerate(FIELDS, start=1)
     )
-    return f"(SELECT *, {fields} FROM (SELECT *, string_split(record, ',') AS parts FROM {records}))"
+    split = f"(SELECT *, string_split(record, ',') AS parts FROM {records})"
+    return f"(SELECT *, {fields} FROM {split})"
 
 
 PARSED_MESSAGES = parsed("""(
@@ -98,7 +99,8 @@ def window_totals(numbered: str, scope: str) -> str:
     reach = "ord > 10 * window_id" if scope == "sliding" else "true"
     members = f"""(
         SELECT window_id, src_device, src_packets, dst_packets
-        FROM (SELECT (ord - 100) // 10 AS window_id FROM {numbered} WHERE ord >= 100 AND ord % 10 = 0)
+        FROM (SELECT (ord - 100) // 10 AS window_id
+              FROM {numbered} WHERE ord >= 100 AND ord % 10 = 0)
         JOIN {numbered} ON ord <= 10 * window_id + 100 AND {reach})"""
     return totals(members, ["window_id"])
 

@@ -60,7 +60,8 @@ def systematic_accuracy(spark: SparkSession, folder: str) -> DataFrame:
 
 
 _SAMPLED_FLOWS = f"""(
-    FROM (SELECT *, unnest([1, 2, 10, 100]) AS step FROM {sql.NUMBERED_FLOWS}) WHERE ord % step = 0)"""
+    FROM (SELECT *, unnest([1, 2, 10, 100]) AS step FROM {sql.NUMBERED_FLOWS})
+    WHERE ord % step = 0)"""
 
 SYSTEMATIC_ACCURACY_SQL = f"""
     WITH selected AS ({sql.report(sql.totals(_SAMPLED_FLOWS, ["step"]), 0.01, 5, 1, by=["step"])}),

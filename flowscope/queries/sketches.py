@@ -9,7 +9,7 @@ from flowscope.sources.tables import read_table, table_path
 
 
 def approx_device_packets(spark: SparkSession, folder: str) -> DataFrame:
-    """Store a small summary per day, and estimate every listed device's packets from those alone."""
+    """Store a small summary per day, and estimate every listed device's packets from them."""
     output_path = scratch_folder(spark, "packet-summaries")
     store_packet_summaries(spark, table_path(folder, "flows"), output_path)
     return estimate_device_packets(read_table(spark, folder, "devices"), output_path)

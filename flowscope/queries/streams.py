@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from flowscope.queries import plain_sql as sql
+from flowscope.queries.monitors import TIME_WINDOW_MONITOR_SQL
 from flowscope.sources.tables import read_table
 from flowscope.streaming.activity import DeviceSessions, HourlyTotals
 from flowscope.streaming.adaptive_shedding import AdaptiveShedding, mean_message_rate
@@ -12,6 +13,7 @@ from flowscope.streaming.live_monitor import LiveMonitor
 from flowscope.streaming.one_time_alerts import ClosedHourAlerts, QuotaAlerts
 from flowscope.streaming.replay import replay
 from flowscope.streaming.shedding import BudgetShedding, ReservoirMonitor, SystematicMonitor
+from flowscope.streaming.time_windows import TimeWindowMonitor
 
 
 def _messages(spark: SparkSession, folder: str) -> DataFrame:
@@ -55,6 +57,16 @@ def stream_cumulative_monitor(spark: SparkSession, folder: str) -> DataFrame:
 STREAM_CUMULATIVE_MONITOR_SQL = sql.window_report(sql.VALID_MESSAGES, "cumulative")
 
 
+def stream_time_window_monitor(spark: SparkSession, folder: str) -> DataFrame:
+    """Backfill the monitors over the hour-long windows of flow time that a watermark has closed."""
+    return replay(_flows(spark, folder), TimeWindowMonitor, deliveries=1).result()
+
+
+STREAM_TIME_WINDOW_MONITOR_SQL = f"""
+    SELECT * FROM ({TIME_WINDOW_MONITOR_SQL})
+    WHERE window_start + 7200 <= (SELECT max(flow_time) FROM {sql.TIMED_FLOWS})"""
+
+
 def stream_systematic_monitor(spark: SparkSession, folder: str) -> DataFrame:
     """Keep every second message, and publish the three monitors over what is kept."""
     return replay(_messages(spark, folder), SystematicMonitor).result()
@@ -98,7 +110,8 @@ def stream_drop_repeats(spark: SparkSession, folder: str) -> DataFrame:
     return replay(_flows(spark, folder), DropRepeats).result()
 
 
-STREAM_DROP_REPEATS_SQL = f"SELECT min(flow_id) AS flow_id, {sql.ALL_FIELDS} FROM flows GROUP BY ALL"
+STREAM_DROP_REPEATS_SQL = f"""
+    SELECT min(flow_id) AS flow_id, {sql.ALL_FIELDS} FROM flows GROUP BY ALL"""
 
 
 def stream_hourly_totals(spark: SparkSession, folder: str) -> DataFrame:

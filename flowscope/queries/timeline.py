@@ -18,7 +18,8 @@ def heavy_changers(spark: SparkSession, folder: str) -> DataFrame:
 
 HEAVY_CHANGERS_SQL = f"""
     WITH daily AS (
-        SELECT flow_date, src_device, sum(packets)::BIGINT AS sent FROM {sql.TIMED_FLOWS} GROUP BY ALL)
+        SELECT flow_date, src_device, sum(packets)::BIGINT AS sent
+        FROM {sql.TIMED_FLOWS} GROUP BY ALL)
     SELECT flow_date, src_device, coalesce(sent, 0) AS packets,
            coalesce(sent_before, 0) AS previous_packets, packets - previous_packets AS packet_change
     FROM daily

@@ -85,7 +85,8 @@ def with_population_stats(spark: SparkSession, folder: str) -> DataFrame:
 
 WITH_POPULATION_STATS_SQL = f"""
     SELECT *, (sum(total_packets) OVER ())::BIGINT AS grand_total,
-           avg(total_packets) OVER () AS mean_total, stddev_pop(total_packets) OVER () AS stddev_total
+           avg(total_packets) OVER () AS mean_total,
+           stddev_pop(total_packets) OVER () AS stddev_total
     FROM {sql.totals()}"""
 
 

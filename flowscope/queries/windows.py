@@ -114,7 +114,8 @@ def heavy_hitter_episodes(spark: SparkSession, folder: str) -> DataFrame:
 HEAVY_HITTER_EPISODES_SQL = f"""
     SELECT src_device, min(window_id) AS first_window_id, max(window_id) AS last_window_id,
            max(total_packets) AS peak_packets
-    FROM (SELECT *, window_id - row_number() OVER (PARTITION BY src_device ORDER BY window_id) AS run
+    FROM (SELECT *,
+                 window_id - row_number() OVER (PARTITION BY src_device ORDER BY window_id) AS run
           FROM ({SLIDING_HEAVY_HITTERS_SQL}))
     GROUP BY src_device, run"""
 
@@ -126,15 +127,15 @@ def top_k_tenures(spark: SparkSession, folder: str) -> DataFrame:
 
 TOP_K_TENURES_SQL = f"""
     SELECT place, min(window_id) AS first_window_id, max(window_id) AS last_window_id, src_device
-    FROM (SELECT *, window_id - row_number() OVER (PARTITION BY place, src_device ORDER BY window_id)
-                 AS run
+    FROM (SELECT *, window_id - row_number()
+                    OVER (PARTITION BY place, src_device ORDER BY window_id) AS run
           FROM {sql.judged(sql.window_totals(sql.NUMBERED_FLOWS, "cumulative"), ["window_id"])}
           WHERE place <= 3)
     GROUP BY place, src_device, run"""
 
 
 def saved_settings_alerts(spark: SparkSession, folder: str) -> DataFrame:
-    """Replay history under every saved setting, and count each sliding monitor's alerts per device."""
+    """Replay history under every saved setting, and count the sliding alerts per device."""
     settings = read_table(spark, folder, "monitor_settings")
     return tuning.saved_settings_alerts(read_table(spark, folder, "flows"), settings)
 

@@ -1,9 +1,12 @@
-"""Session set-up for the command line. Library functions run on any session they are given."""
+"""Session set-up for the command line, and the settings that operators read from any session."""
 
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+BROADCAST_BYTES_SETTING = "spark.flowscope.broadcastBytes"
+HOT_KEY_ROWS_SETTING = "spark.flowscope.hotKeyRows"
+
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -27,3 +30,13 @@ def task_count(spark: SparkSession) -> int:
     """How many tasks share a shuffle, and so how many ways a hot key is worth splitting."""
     shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     return max(shuffle_partitions, spark.sparkContext.defaultParallelism)
+
+
+def broadcast_bytes(spark: SparkSession) -> int:
+    """The size up to which a measured table is sent to every executor."""
+    return int(spark.conf.get(BROADCAST_BYTES_SETTING, str(32 * 2**20)))
+
+
+def hot_key_rows(spark: SparkSession) -> int:
+    """The number of rows up to which a key is not worth splitting, whatever its share."""
+    return int(spark.conf.get(HOT_KEY_ROWS_SETTING, "100000"))

@@ -21,8 +21,9 @@ _EMPTY_KEY = "__HIVE_DEFAULT_PARTITION__"
 # Fields are read as text and typed afterwards, which tells a missing value from an invalid one.
 _TEXT_SCHEMA = ", ".join(f"{name} STRING" for name in FIELDS)
 
-# Quotes are escaped by doubling them; a backslash is ordinary text.
-_CSV_OPTIONS = {"header": "false", "mode": "PERMISSIVE", "quote": '"', "escape": '"'}
+# Quotes are escaped by doubling them, so a backslash is ordinary text. Stray log text may hold more
+# commas than Spark's default allows.
+_CSV_OPTIONS = {"header": "false", "mode": "PERMISSIVE", "escape": '"', "maxColumns": "1000000"}
 
 
 def archive_file_names(spark: SparkSession, path: str) -> list[str]:

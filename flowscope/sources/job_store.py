@@ -17,10 +17,10 @@ from dataclasses import dataclass
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from flowscope.sources.files import OwnFiles, create_text, list_names, read_text
+from flowscope.sources.files import OwnFiles, create_text, exists, list_names, read_text
+from flowscope.sources.tables import constant_table
 
 
 @dataclass(frozen=True)
@@ -67,16 +67,34 @@ class Commit:
     def read(self, table: Table, days: Collection[int] | None = None) -> DataFrame:
         """The table's committed rows; with ``days``, only those folders are listed and read."""
         root = f"{self.path}/{table.name}"
-        is_log = isinstance(table, Log)
-        folders = list_names(self.spark, root) if is_log else self.folders.get(table.name, [])
-        if days is not None:
-            wanted = set(days)
-            folders = [folder for folder in folders if _day_of(folder) in wanted]
-        reader = self.spark.read.schema(table.schema)
-        if not folders:
-            return reader.parquet().limit(0)
-        rows = reader.option("basePath", root).parquet(*(f"{root}/{name}" for name in folders))
-        return rows.where(f"step <= {self.step}").drop("step", "day")
+        if not isinstance(table, Log):
+            paths = [f"{root}/{name}" for name in _of_days(self.folders.get(table.name, []), days)]
+        elif days is None:
+            paths = [root] if exists(self.spark, root) else []
+        else:
+            paths = [f"{root}/{name}" for name in _of_days(list_names(self.spark, root), days)]
+        if not paths:
+            return constant_table(self.spark, [], table.schema).limit(0)
+        rows = self.spark.read.schema(table.schema).option("basePath", root).parquet(*paths)
+        committed = rows.where(f"step <= {self.step}") if "step" in rows.columns else rows
+        return committed.drop("step", "day")
+
+    def current_paths(self) -> list[str]:
+        """The folders that hold the replaceable tables, for any Parquet reader."""
+        return _paths_in(self.path, self.folders)
+
+    def superseded_paths(self) -> list[str]:
+        """Folders of earlier steps that no table needs any more, and that may be cleared away."""
+        superseded = []
+        for table, current in self.folders.items():
+            root = f"{self.path}/{table}"
+            for version in list_names(self.spark, root):
+                if version in current or int(version.removeprefix("step=")) >= self.step:
+                    continue
+                days = {f"{version}/{name}" for name in list_names(self.spark, f"{root}/{version}")}
+                unused = [version] if days.isdisjoint(current) else sorted(days.difference(current))
+                superseded += [f"{root}/{name}" for name in unused]
+        return superseded
 
 
 class Step:
@@ -91,10 +109,13 @@ class Step:
 
     def append(self, log: Log, rows: DataFrame) -> None:
         """Add this step's rows to a log, in place of any from an interrupted attempt."""
-        stamped = log.conform(rows).withColumn("step", F.lit(self.number))
-        writer = stamped.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer = writer.partitionBy("day", "step") if log.day else writer.partitionBy("step")
-        writer.parquet(f"{self.before.path}/{log.name}")
+        root = f"{self.before.path}/{log.name}"
+        if log.day:
+            stamped = log.conform(rows).selectExpr("*", f"{self.number} AS step")
+            writer = stamped.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+            writer.partitionBy("day", "step").parquet(root)
+        else:
+            log.conform(rows).write.mode("overwrite").parquet(f"{root}/step={self.number}")
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         """Replace a whole table, and return the rows as stored."""
@@ -147,18 +168,22 @@ class JobStore:
         commit_file = _commit_file(self._path, step.number)
         create_text(self._spark, commit_file, json.dumps(record))
         self._own_files.add(commit_file, *step.replacements)
-        self._own_files.keep_only(
-            self._paths_of(before.step, before.folders) + self._paths_of(step.number, step.folders)
-        )
-
-    def _paths_of(self, step: int, folders: Mapping[str, list[str]]) -> list[str]:
-        paths = [f"{self._path}/{table}/{name}" for table in folders for name in folders[table]]
-        return [_commit_file(self._path, step), *paths]
+        last_two = [commit_file, _commit_file(self._path, before.step)]
+        in_use = before.current_paths() + _paths_in(self._path, step.folders)
+        self._own_files.keep_only(last_two + in_use)
 
 
 def _commit_file(path: str, step: int) -> str:
     return f"{path}/_commits/{step}.json"
 
 
+def _paths_in(path: str, folders: Mapping[str, list[str]]) -> list[str]:
+    return [f"{path}/{table}/{name}" for table, names in folders.items() for name in names]
+
+
+def _of_days(folders: list[str], days: Collection[int] | None) -> list[str]:
+    return folders if days is None else [name for name in folders if _day_of(name) in days]
+
+
 def _day_of(folder: str) -> int:
     return int(folder.rpartition("day=")[2])

@@ -109,7 +109,8 @@ class AdaptiveShedding(StreamJob):
 
         rates = constant_table(self.spark, [asdict(one) for one in admissions], self.RATES.schema)
         step.append(self.RATES, rates)
-        rated = join_lookup(arrived, rates, "interval_start", size=numeric_size(rates, len(arrivals)))
+        size = numeric_size(rates, len(admissions))
+        rated = join_lookup(arrived, rates, "interval_start", size=size)
         kept = valid_flows(rated.where(f"{random_fraction('msg_id', self._seed)} < keep_rate"))
         estimates = checkpoint(
             kept.groupBy("interval_start", "backlog", "keep_rate", "src_device").agg(

@@ -5,10 +5,12 @@ from pyspark.sql import functions as F
 
 from flowscope.functions.clock import FLOW_DAY, day_number
 from flowscope.functions.columns import named
+from flowscope.operators.joins import numeric_size
 from flowscope.operators.messages import IS_REJECTED, IS_VALID, judge_in_order
 from flowscope.operators.ordering import number_rows
 from flowscope.operators.quality import feed_health
 from flowscope.schema import FIELDS, FLOW_SCHEMA, RECORD_SCHEMA
+from flowscope.session import broadcast_bytes
 from flowscope.sources.job_store import Log, Step, Table
 from flowscope.sources.scratch import checkpoint
 from flowscope.streaming.job import FLOWS, MESSAGES, StreamJob
@@ -38,17 +40,27 @@ class DropRepeats(StreamJob):
     """Keep only the first copy of each flow record, however far apart the copies arrive.
 
     The output doubles as the memory of what was seen. Copies share their ``flow_time``, so a batch
-    is compared only with the stored days that it has flows for.
+    is compared only with the stored days that it has flows for. ``dropDuplicates`` would hold all
+    history in the state store, and keep any one of a batch's copies rather than the first.
     """
 
     feed = FLOWS
     UNIQUE = Log("flows", FLOW_SCHEMA, day=f"coalesce({FLOW_DAY}, 0)")
 
     def process(self, batch: DataFrame, step: Step) -> None:
-        firsts = batch.groupBy(*FIELDS).agg(*named(flow_id="min(flow_id)"))
-        seen = step.before.read(self.UNIQUE, self.UNIQUE.days_in(batch))
-        same = F.expr(" AND ".join(f"new.{name} <=> old.{name}" for name in FIELDS))
-        step.append(self.UNIQUE, firsts.alias("new").join(seen.alias("old"), same, "left_anti"))
+        flows_by_day = dict(batch.groupBy(*named(day=self.UNIQUE.day)).count().collect())
+        seen = step.before.read(self.UNIQUE, flows_by_day).drop("flow_id")
+
+        # A small batch's fingerprints thin out the stored days before anything is shuffled.
+        fingerprint = f"xxhash64({', '.join(FIELDS)}) AS fingerprint"
+        wanted = batch.selectExpr(fingerprint)
+        if numeric_size(wanted, sum(flows_by_day.values())) <= broadcast_bytes(self.spark):
+            stamped = seen.selectExpr("*", fingerprint)
+            seen = stamped.join(F.broadcast(wanted), "fingerprint", "left_semi")
+
+        copies = batch.unionByName(seen, allowMissingColumns=True).groupBy(*FIELDS)
+        firsts = copies.agg(*named(flow_id="min(flow_id)", stored="bool_or(flow_id IS NULL)"))
+        step.append(self.UNIQUE, firsts.where("NOT stored"))
 
     def result(self) -> DataFrame:
         return self.read(self.UNIQUE)

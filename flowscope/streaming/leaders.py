@@ -40,7 +40,7 @@ class DecayedTopK(StreamJob):
         super().__init__(spark, input_path, output_path, half_life=half_life)
 
     def process(self, batch: DataFrame, step: Step) -> None:
-        counted = with_packets(batch.where(not_null("flow_time", "src_device"))).where("packets > 0")
+        counted = _counted(batch).where(not_null("flow_time"))
         latest = counted.selectExpr("max(flow_time)").first()[0]
         if latest is None:
             return
@@ -48,7 +48,8 @@ class DecayedTopK(StreamJob):
         added = counted.selectExpr("src_device", "double(packets) AS score", "flow_time AS as_of")
         faded = f"score * pow(0.5D, ({now} - as_of) / {self._half_life})"
         history = step.before.read(self.SCORES).unionByName(added).groupBy("src_device")
-        scores = step.replace(self.SCORES, history.agg(*named(score=f"sum({faded})", as_of=str(now))))
+        figures = named(score=f"sum({faded})", as_of=str(now))
+        scores = step.replace(self.SCORES, history.agg(*figures))
         step.replace(self.RANKING, top_per_group(scores, [], "score DESC, src_device", self._k))
 
     def result(self) -> DataFrame:
@@ -82,8 +83,7 @@ class ApproxHeavyHitters(StreamJob):
         super().__init__(spark, input_path, output_path, capacity=self._capacity)
 
     def process(self, batch: DataFrame, step: Step) -> None:
-        counted = with_packets(batch.where(not_null("src_device"))).where("packets > 0")
-        added = counted.selectExpr("src_device", "packets")
+        added = _counted(batch).selectExpr("src_device", "packets")
         pool = step.before.read(self.SUMMARY).unionByName(added)
         summary = step.replace(self.SUMMARY, frequent_devices(pool, self._capacity))
 
@@ -98,5 +98,9 @@ class ApproxHeavyHitters(StreamJob):
         return self.read(self.REPORT)
 
 
+def _counted(flows: DataFrame) -> DataFrame:
+    return with_packets(flows.where(not_null("src_device"))).where("packets > 0")
+
+
 def _packets_in(rows: DataFrame) -> int:
     return rows.selectExpr("coalesce(sum(packets), 0)").first()[0]

@@ -56,8 +56,8 @@ class LiveMonitor(StreamJob):
 
         seen = step.counters.get("flows", 0)
         arrived = number_rows(judged.where(IS_VALID), start=seen + 1)
-        step.counters["flows"] = seen + arrived.row_count
-        filled = range(self._shape.window_count(seen), self._shape.window_count(step.counters["flows"]))
+        flow_count = step.counters["flows"] = seen + arrived.row_count
+        filled = range(self._shape.window_count(seen), self._shape.window_count(flow_count))
 
         # At position 0, earlier traffic is in every cumulative scope and in no sliding one.
         flows = (

@@ -67,12 +67,14 @@ class ClosedHourAlerts(StreamJob):
         step.replace(self.OPEN_HOURS, traffic.where(f"hour_start > {closed_now}"))
         if closed_now > closed_before:
             totals = device_totals(traffic.where(f"hour_start <= {closed_now}"), ["hour_start"])
-            step.append(self.ALERTS, alerts(totals, self._monitors, ["hour_start"], few_scopes=True))
+            heavy = alerts(totals, self._monitors, ["hour_start"], few_scopes=True)
+            step.append(self.ALERTS, heavy)
 
     def _closings(self, first_ids: Mapping[int, int]) -> DataFrame:
-        """For each hour of the batch, the first of its flows that is late enough to close it."""
+        """Each hour of the batch, with the batch's first flow that is new enough to close it."""
         hours = sorted(first_ids)
-        first_from = [*accumulate((first_ids[hour] for hour in reversed(hours)), min)][::-1] + [None]
+        backwards = accumulate((first_ids[hour] for hour in reversed(hours)), min)
+        first_from = [*reversed(list(backwards)), None]
         closings = [
             {
                 "hour_start": hour,
@@ -117,7 +119,7 @@ class QuotaAlerts(StreamJob):
         entries = carried.unionByName(with_blocks(arrived, "flow_id"), allowMissingColumns=True)
         over_quota = f"if(used >= {self._quota}, flow_id, NULL)"
         accounts = checkpoint(
-            running_sums(entries, account, "flow_id", {"used": "packets"})
+            running_sums(entries, account, "flow_id", {"used": "packets"}, "block")
             .groupBy(*account)
             .agg(
                 *named(
@@ -130,8 +132,8 @@ class QuotaAlerts(StreamJob):
         )
         new_alerts = accounts.where("flow_id IS NOT NULL AND NOT alerted")
         step.append(self.ALERTS, new_alerts.selectExpr(*account, "flow_id", "used AS packets"))
-        usage = accounts.selectExpr(*account, "packets", "alerted OR flow_id IS NOT NULL AS alerted")
-        step.replace_days(self.USAGE, days, usage)
+        alerted = "alerted OR flow_id IS NOT NULL AS alerted"
+        step.replace_days(self.USAGE, days, accounts.selectExpr(*account, "packets", alerted))
 
     def result(self) -> DataFrame:
         return self.read(self.ALERTS)

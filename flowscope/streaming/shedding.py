@@ -152,7 +152,8 @@ class BudgetShedding(StreamJob):
             pool.selectExpr(*arrived.columns), ["hour_start"], self._budget, self._seed, "msg_id"
         )
         weight = f"message_count / least(message_count, {self._budget}) AS weight"
-        step.replace_days(self.SAMPLE, days, drawn.join(counts, "hour_start").selectExpr("*", weight))
+        weighted = drawn.join(counts, "hour_start").selectExpr("*", weight)
+        step.replace_days(self.SAMPLE, days, weighted)
 
     def result(self) -> DataFrame:
         return self.read(self.SAMPLE).drop("message_count")

@@ -27,7 +27,7 @@ def mean_and_variance(values: Sequence[int]) -> tuple[Fraction, Fraction]:
 
 
 def report(
-    device_totals: Mapping[str, int | None], share: float, k: int, deviations: float, inclusive: bool
+    device_totals: Mapping, share: float, k: int, deviations: float, inclusive: bool
 ) -> Iterator[tuple]:
     known = {name: total for name, total in device_totals.items() if total is not None}
     ranking = sorted(device_totals, key=lambda name: (name not in known, -known.get(name, 0), name))

@@ -49,8 +49,12 @@ def payload_of(record: Mapping) -> str:
 
 
 def message(msg_id: int, payload: str | None, connection_id: int = 1, second: float = 0) -> dict:
-    received_at = datetime(1970, 1, 1) + timedelta(seconds=second)
-    return dict(msg_id=msg_id, connection_id=connection_id, received_at=received_at, payload=payload)
+    return {
+        "msg_id": msg_id,
+        "connection_id": connection_id,
+        "received_at": datetime(1970, 1, 1) + timedelta(seconds=second),
+        "payload": payload,
+    }
 
 
 def device(name: str, role: str | None = None, site: str | None = "north", subnet="a") -> dict:
@@ -167,7 +171,7 @@ def odd_network() -> dict[str, list[dict]]:
     flows = odd_flows(800)
     last_id = flows[-1]["flow_id"]
     flows += [flow(last_id + n, "pc01", flow_time=7_200 + n, dst_port=str(n)) for n in range(1, 26)]
-    flows += [flow(last_id + 30 + n, "pc02", flow_time=20_000 * n - 90_000 + n % 3) for n in range(12)]
+    flows += [flow(last_id + 40 + n, "pc02", flow_time=20_000 * n + n % 3) for n in range(-5, 7)]
     devices = [
         device(
             name,

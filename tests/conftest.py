@@ -6,8 +6,7 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from flowscope.operators.joins import BROADCAST_LIMIT_SETTING, HOT_KEY_MINIMUM_SETTING
-from flowscope.session import build_session
+from flowscope.session import BROADCAST_BYTES_SETTING, HOT_KEY_ROWS_SETTING, build_session
 from tests import builders
 from tests.checks import settings
 
@@ -32,14 +31,14 @@ def spark() -> Iterator[SparkSession]:
 
 @pytest.fixture
 def as_on_a_cluster(spark) -> Iterator[None]:
-    """Make small tables take the paths of large ones: many partitions, no broadcasts, salted keys."""
+    """Make small tables take the paths of large ones: partitions, salted keys, no broadcasts."""
     with settings(
         spark,
         {
             "spark.sql.adaptive.coalescePartitions.enabled": "false",
             "spark.sql.autoBroadcastJoinThreshold": "-1",
-            BROADCAST_LIMIT_SETTING: "-1",
-            HOT_KEY_MINIMUM_SETTING: "2",
+            BROADCAST_BYTES_SETTING: "-1",
+            HOT_KEY_ROWS_SETTING: "2",
         },
     ):
         yield

@@ -8,11 +8,11 @@ from tests.builders import flow, frame, message, payload_of
 
 QUIET, BURST = 30, 1_500
 MESSAGES_PER_MINUTE = [QUIET] * 3 + [BURST] * 8 + [QUIET] * 9
+ARRIVALS = [(60 * minute, count) for minute, count in enumerate(MESSAGES_PER_MINUTE)]
 
 
 def test_the_rate_falls_with_the_backlog_and_recovers():
-    arrivals = [(60 * minute, count) for minute, count in enumerate(MESSAGES_PER_MINUTE)]
-    admissions = Backlog().admit(arrivals, capacity=5, max_delay=240)
+    admissions = Backlog().admit(ARRIVALS, capacity=5, max_delay=240)
     rates = [admission.keep_rate for admission in admissions]
     assert rates[:3] + rates[11:] == [1.0] * 12
     assert rates[3:11] == sorted(set(rates[3:11]), reverse=True)
@@ -29,7 +29,7 @@ def test_a_clock_that_runs_backwards_drains_nothing():
 
 
 def test_weighted_totals_match_the_unshed_feed(spark):
-    seconds = [60 * minute for minute, count in enumerate(MESSAGES_PER_MINUTE) for _ in range(count)]
+    seconds = [second for second, count in ARRIVALS for _ in range(count)]
     messages = [
         message(n, payload_of(flow(n, "busy" if n % 4 else "calm", 10)), second=second)
         for n, second in enumerate(seconds)

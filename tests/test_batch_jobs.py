@@ -62,6 +62,11 @@ def test_loading_a_file_again_replaces_only_its_rows(spark, archive, output, tmp
     )
 
 
+def test_a_line_of_very_many_fields_does_not_fail_the_load(spark, archive, output):
+    (archive / "day 1+%.csv").write_text("1,1,A" + ",x" * 50_000)
+    assert_rows(load_archive(spark, str(archive), str(output)).select("src_device"), [("A",)])
+
+
 def test_a_merge_reads_only_new_files_and_survives_a_stop(spark, archive, output, monkeypatch):
     first = merge_archive_totals(spark, str(archive), str(output)).collect()
     (archive / "day 1+%.csv").write_text("1,1,not read again,Z,6,p,q,1,1,1,1")

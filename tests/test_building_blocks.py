@@ -29,9 +29,10 @@ def test_positions_have_no_gaps(wild_ids, as_on_a_cluster):
 
 
 def test_marked_rows_are_counted_across_partitions(wild_ids, as_on_a_cluster):
-    counted = count_marked(checkpoint(wild_ids.orderBy("id")), "id IN (3, 4, 490)", "at", "marked")
+    ordered = checkpoint(wild_ids.orderBy("id"))
+    marked, others = count_marked(ordered, "id IN (3, 4, 490)", "at", "marked")
     so_far = accumulate(value in (3, 4, 490) for value in WILD_IDS)
-    assert_rows(counted, zip(WILD_IDS, range(1, len(WILD_IDS) + 1), map(int, so_far)))
+    assert_rows(marked.union(others), zip(WILD_IDS, range(1, len(WILD_IDS) + 1), map(int, so_far)))
 
 
 def test_ranks_are_exact_over_the_whole_range(wild_ids):
@@ -53,7 +54,7 @@ def test_running_sums_carry_over_blocks_and_nulls(spark):
     rows = [("a", 0, 1, None), ("a", 1, 12, 5), ("a", 1, 13, None), ("a", 4, 40, None)]
     rows += [("a", 5, 50, -7), ("b", 5, 51, 1)]
     table = spark.createDataFrame(rows, "key STRING, block INT, at INT, value INT")
-    summed = running_sums(table, ["key"], "at", {"so_far": "value"})
+    summed = running_sums(table, ["key"], "at", {"so_far": "value"}, "block")
     assert_rows(
         summed.select("at", "next_at", "so_far"),
         [(1, 12, None), (12, 13, 5), (13, 40, 5), (40, 50, 5), (50, None, -2), (51, None, 1)],

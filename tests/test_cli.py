@@ -2,14 +2,15 @@
 
 from datetime import date
 
-from flowscope.cli import build_parser, main, run
+from flowscope.cli import build_parser, main
 from flowscope.queries.catalog import ANALYSES
 from tests.builders import flow, frame
 from tests.checks import assert_rows
 
 
 def run_command(spark, *words) -> None:
-    run(spark, build_parser().parse_args([str(word) for word in words]))
+    arguments = build_parser().parse_args([str(word) for word in words])
+    arguments.action(spark, arguments)
 
 
 def test_every_analysis_is_listed_with_its_purpose(capsys):
@@ -20,7 +21,7 @@ def test_every_analysis_is_listed_with_its_purpose(capsys):
 
 
 def test_options_take_the_types_of_the_settings():
-    words = ["daily-report", "in", "out", "--dates", "2025-03-07", "2025-03-08", "--deviations", "2.5"]
+    words = "daily-report in out --dates 2025-03-07 2025-03-08 --deviations 2.5".split()
     arguments = build_parser().parse_args(words)
     assert arguments.dates == [date(2025, 3, 7), date(2025, 3, 8)]
     assert (arguments.deviations, arguments.k) == (2.5, 3)
@@ -32,11 +33,19 @@ def test_a_batch_job(spark, tmp_path):
     assert_rows(spark.read.parquet(str(tmp_path / "report")), [("top_k", "A", 9)])
 
 
-def test_a_stream_job(spark, tmp_path):
-    frame(spark, "flows", [flow(1, "a", 4), flow(2, "a", 4)]).write.parquet(str(tmp_path / "in"))
-    run_command(spark, "quota-alerts", tmp_path / "in", tmp_path, "--quota", 5)
+def test_a_stream_job_that_is_run_twice_and_its_folders(spark, tmp_path, capsys):
+    for flows in ([flow(0, "a", 4), flow(1, "a", 4, flow_time=-1)], [flow(2, "a", 4)]):
+        frame(spark, "flows", flows).write.mode("append").parquet(str(tmp_path / "in"))
+        run_command(spark, "quota-alerts", tmp_path / "in", tmp_path, "--quota", 5)
     assert_rows(spark.read.parquet(str(tmp_path / "alerts")).select("flow_id", "packets"), [(2, 8)])
 
+    run_command(spark, "folders", tmp_path)
+    assert capsys.readouterr().out.splitlines() == [
+        f"current {tmp_path}/usage/step=0/day=-1",
+        f"current {tmp_path}/usage/step=1/day=0",
+        f"superseded {tmp_path}/usage/step=0/day=0",
+    ]
+
 
 def test_an_analysis(spark, small_tables, tmp_path):
     run_command(spark, "analyse", "top_k_devices", small_tables, tmp_path)

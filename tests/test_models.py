@@ -39,7 +39,7 @@ def test_anomaly_scores_are_mahalanobis_distances(spark, folder):
 
 def test_clusters_are_settled_and_beat_equal_groups(spark, folder):
     names, features = feature_matrix(folder)
-    found = {row.src_device: row.cluster_id for row in models.device_clusters(spark, folder).collect()}
+    found = dict(models.device_clusters(spark, folder).drop("flow_count").collect())
     clusters = np.array([found[name] for name in names])
     assert set(clusters) == set(range(5))
     means = np.array([features[clusters == cluster].mean(axis=0) for cluster in range(5)])
@@ -59,7 +59,8 @@ def test_a_crowd_of_equal_devices_leaves_no_cluster_unused(spark, kinds):
 
 
 def test_every_fifth_known_sender_is_held_out(spark, odd_tables):
-    split = """SELECT device, device_role IS NOT NULL AND count(device_role) OVER (ORDER BY device) % 5 = 0
+    split = """SELECT device,
+                      device_role IS NOT NULL AND count(device_role) OVER (ORDER BY device) % 5 = 0
                FROM devices WHERE device IN (SELECT src_device FROM flows)"""
     roles = models.device_role_classifier(spark, odd_tables)
     assert_rows(roles.dropna().drop("predicted_role"), run_sql(odd_tables, split))
@@ -88,7 +89,8 @@ def test_every_flow_is_scored_and_the_latest_fifth_held_out(spark, odd_tables):
     split = """SELECT flow_id, coalesce(age <= labelled // 5, false) FROM flows LEFT JOIN (
                    SELECT flow_id, row_number() OVER (ORDER BY flow_id DESC) AS age,
                           count(*) OVER () AS labelled
-                   FROM flows SEMI JOIN (FROM flow_labels WHERE is_hostile IS NOT NULL) USING (flow_id)
+                   FROM flows SEMI JOIN (FROM flow_labels WHERE is_hostile IS NOT NULL)
+                   USING (flow_id)
                ) USING (flow_id)"""
     scored = models.hostile_flow_classifier(spark, odd_tables).where("score BETWEEN 0 AND 1")
     assert_rows(scored.drop("score"), run_sql(odd_tables, split))
@@ -107,11 +109,11 @@ def test_hostile_flows_score_higher_and_held_out_verdicts_are_unused(spark, medi
     assert min(margins.shape) >= 30
     assert (np.sign(margins).mean() + 1) / 2 >= 0.9
 
-    reversed_labels = [
+    opposite = [
         {"flow_id": flow_id, "is_hostile": verdict != (flow_id in held_out)}
         for flow_id, verdict in verdicts
     ]
-    assert_rows(hostile_flow_classifier(flows, frame(spark, "flow_labels", reversed_labels)), scored)
+    assert_rows(hostile_flow_classifier(flows, frame(spark, "flow_labels", opposite)), scored)
 
 
 def test_the_forecast_beats_the_mean_hour(spark, medium_tables):

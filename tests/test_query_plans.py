@@ -49,7 +49,12 @@ def test_sliding_windows_shuffle_the_numbered_flows_once(plan_of, name):
 
 @pytest.mark.parametrize(
     "name",
-    ["service_top_devices", "time_window_monitor", "heavy_hitter_drilldown", "per_device_reservoir"],
+    [
+        "service_top_devices",
+        "time_window_monitor",
+        "heavy_hitter_drilldown",
+        "per_device_reservoir",
+    ],
 )
 def test_leaders_are_cut_before_the_shuffle(plan_of, name):
     assert re.search(r"WindowGroupLimit .*Partial", plan_of(name))

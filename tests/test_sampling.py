@@ -2,6 +2,7 @@
 
 import math
 from collections import Counter, defaultdict
+from statistics import fmean
 
 import pytest
 
@@ -75,7 +76,7 @@ def test_the_seed_alone_decides_the_draw(flows, sampler, size):
 
 def test_two_seeds_overlap_as_chance_would_have_it(flows, by_id):
     size = len(by_id) // 4
-    first, second = ({r.flow_id for r in reservoir_sample(flows, size, s).collect()} for s in (1, 2))
+    first, second = (set(reservoir_sample(flows, size, seed).collect()) for seed in (1, 2))
     assert len(first & second) == pytest.approx(size / 4, abs=4 * math.sqrt(size / 4))
 
 
@@ -90,7 +91,7 @@ def test_every_device_keeps_a_weighted_sample(spark, folder, by_id, ids_by_devic
         assert row.packets == brute_force.packets(by_id[row.flow_id])
         if len(ids) > 20:
             positions.append((ids.index(row.flow_id) + 0.5) / len(ids))
-    assert sum(positions) / len(positions) == pytest.approx(0.5, abs=1.2 / math.sqrt(len(positions)))
+    assert fmean(positions) == pytest.approx(0.5, abs=1.2 / math.sqrt(len(positions)))
 
 
 def test_large_flows_are_all_kept_and_the_sum_is_unbiased(spark, folder, by_id):

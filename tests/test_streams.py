@@ -19,6 +19,7 @@ from flowscope.streaming.live_monitor import LiveMonitor
 from flowscope.streaming.one_time_alerts import ClosedHourAlerts, QuotaAlerts
 from flowscope.streaming.replay import replay
 from flowscope.streaming.shedding import BudgetShedding, ReservoirMonitor, SystematicMonitor
+from flowscope.streaming.time_windows import TimeWindowMonitor
 from tests import brute_force
 from tests.builders import flow, frame
 from tests.checks import assert_matches_sql, assert_rows, run_sql
@@ -100,7 +101,8 @@ def test_closed_hours_set_late_flows_aside_and_keep_no_totals(run_with_stops, od
     job = run_with_stops(ClosedHourAlerts)
     assert_matches_sql(job.result(), odd_tables, streams.STREAM_CLOSED_HOUR_ALERTS_SQL)
     late = """FROM flows
-              QUALIFY max(flow_time) OVER (ORDER BY flow_id) >= floor(flow_time / 3600) * 3600 + 7200"""
+              QUALIFY max(flow_time) OVER (ORDER BY flow_id)
+                      >= floor(flow_time / 3600) * 3600 + 7200"""
     assert_matches_sql(job.read(job.LATE), odd_tables, late)
     [(latest,)] = run_sql(odd_tables, "SELECT max(flow_time) FROM flows")
     assert min(row.hour_start for row in job.read(job.OPEN_HOURS).collect()) + 7_200 > latest
@@ -128,7 +130,8 @@ def test_the_reservoir_is_bounded_repeatable_and_flagged(spark, run_with_stops,
 def test_the_budget_holds_and_weights_restore_each_hour(spark, run_with_stops, odd_tables):
     sample = run_with_stops(BudgetShedding, budget=14).result()
     messages = read_table(spark, odd_tables, "flow_messages")
-    assert_rows(replay(messages, BudgetShedding, deliveries=1, budget=14).result(), sample.collect())
+    at_once = replay(messages, BudgetShedding, deliveries=1, budget=14).result()
+    assert_rows(sample, at_once.collect())
     hours = """SELECT floor(epoch(received_at) / 3600)::BIGINT * 3600, least(count(*), 14),
                       count(*) / least(count(*), 14) FROM flow_messages GROUP BY 1"""
     drawn = sample.groupBy("hour_start", "weight").count().select("hour_start", "count", "weight")
@@ -150,6 +153,14 @@ def test_approximate_heavy_hitters_keep_their_bounds_in_a_small_summary(spark):
     assert job.read(job.SUMMARY).count() <= 50
 
 
+def test_a_time_window_takes_late_flows_until_the_watermark_closes_it(spark):
+    times = [1_000, 1_140, 1_010, 1_150, 1_020, 1_300]
+    flows = [flow(n, "a", 10**n, flow_time=time) for n, time in enumerate(times)]
+    job = replay(frame(spark, "flows", flows), TimeWindowMonitor, 3, length=100, slide=100, wait=50)
+    leaders = job.result().where("monitor = 'top_k'").select("window_start", "total_packets")
+    assert_rows(leaders, [(1_000, 101), (1_100, 1_010)])
+
+
 def test_a_late_flow_joins_two_sessions_across_midnight(spark):
     times = [84_000, 87_600, 200_000, 85_800]
     flows = frame(spark, "flows", [flow(n, "a", flow_time=time) for n, time in enumerate(times)])

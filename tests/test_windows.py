@@ -7,7 +7,7 @@ from flowscope.operators.dashboard import dashboard_report
 from flowscope.operators.monitors import three_monitors
 from flowscope.operators.runs import top_k_tenures
 from flowscope.operators.shortlist import shortlist_spans
-from flowscope.operators.windows import WindowShape, in_windows
+from flowscope.operators.windows import EACH_WINDOW_OF_SPAN, WindowShape, in_windows
 from flowscope.sources.scratch import checkpoint
 from tests import brute_force
 from tests.builders import INT_MAX, INT_MIN, flow, frame, odd_flows
@@ -57,8 +57,10 @@ def test_the_shortlist_stays_short_despite_ties_and_a_dip_in_the_cutoff(spark):
     window_count = 4_000
     flows = frame(spark, "flows", [flow(n, f"pc{n}") for n in range(window_count)])
     windowed = in_windows(flows, WindowShape(1, 1))
-    cutoffs = spark.range(window_count).selectExpr("id AS window_id", "if(id = 3000, 0L, 9L) cutoff")
+    dip = "if(id = 3000, 0L, 9L) AS cutoff"
+    cutoffs = spark.range(window_count).selectExpr("id AS window_id", dip)
     spans = checkpoint(cumulative_totals(windowed))
     shortlist = shortlist_spans(spans, windowed.window_ids, 3, cutoffs)
-    assert shortlist.where("may_pass AND 3000 BETWEEN first_window_id AND last_window_id").count() == 3_001
-    assert shortlist.selectExpr("sum(last_window_id - first_window_id + 1)").first()[0] < 50 * window_count
+    expanded = shortlist.selectExpr("may_pass", EACH_WINDOW_OF_SPAN)
+    assert expanded.where("may_pass AND window_id = 3000").count() == 3_001
+    assert expanded.count() < 50 * window_count
