@@ -9,7 +9,7 @@ from flowscope.functions.columns import double_literal, named, not_null
 from flowscope.functions.parsing import bare_int
 from flowscope.operators.joins import join_lookup, numeric_size
 from flowscope.operators.ranks import ExactRanks
-from flowscope.session import task_count
+from flowscope.session import partitions_for
 from flowscope.sources.scratch import checkpoint
 
 # What a flow is judged by. Names and times are left out, since they would not carry over to the
@@ -53,12 +53,12 @@ def hostile_flow_classifier(
 
 
 def _fit_and_score(training: DataFrame, described: DataFrame, seed: int) -> DataFrame:
-    hostile_share = training.selectExpr("coalesce(avg(label), 0)").first()[0]
+    row_count, hostile_share = training.selectExpr("count(*)", "coalesce(avg(label), 0)").first()
     if hostile_share in (0, 1):
         return described.selectExpr("flow_id", f"{double_literal(hostile_share)} AS score")
 
     # The forest draws its samples by position, so a fixed layout makes the fit repeatable.
-    dealt = training.repartition(task_count(training.sparkSession), "flow_id")
+    dealt = training.repartition(partitions_for(training.sparkSession, row_count), "flow_id")
     laid_out = checkpoint(dealt.sortWithinPartitions("flow_id"))
     features = array_to_vector(F.col("measures")).alias("features")
     forest = RandomForestClassifier(numTrees=20, maxDepth=8, minInstancesPerNode=2, seed=seed)

@@ -15,6 +15,7 @@ from flowscope.functions.moments import moments_of, with_statistics
 from flowscope.operators.monitors import Monitors, by_total, label_selected
 from flowscope.operators.totals import project_traffic
 from flowscope.operators.windows import EACH_WINDOW_OF_SPAN, WindowedFlows
+from flowscope.session import partitions_for
 
 # A block covers this many window sizes, so that one flow in 32 is needed by two blocks.
 _SIZES_PER_BLOCK = 32
@@ -55,7 +56,8 @@ def _spans(windowed: WindowedFlows) -> DataFrame:
         windowed.flows, f"{windowed.entry_window} AS enters", f"{windowed.exit_window} AS leaves"
     ).where("enters < leaves")
     blocks = f"explode(sequence(enters div {length}, (leaves - 1) div {length})) AS block"
-    dealt = stays.selectExpr("*", blocks).repartition(windowed.partitions, "block")
+    partitions = partitions_for(stays.sparkSession, windowed.flow_count)
+    dealt = stays.selectExpr("*", blocks).repartition(partitions, "block")
     changes = dealt.selectExpr(
         "*",
         f"""stack(2, greatest(enters, block * {length}), 1L,

@@ -17,9 +17,6 @@ from flowscope.session import hot_key_rows, task_count
 
 EACH_WINDOW_OF_SPAN = "explode(sequence(first_window_id, last_window_id)) AS window_id"
 
-_FLOWS_PER_TASK = 1_000_000
-_FLOWS_WORTH_A_TASK = 10_000
-
 
 @dataclass(frozen=True)
 class WindowShape:
@@ -69,13 +66,6 @@ class WindowedFlows:
         """How many flows lie in the sliding scopes of the reported windows, at most."""
         return len(self.window_ids) * self.shape.slide + self.shape.size
 
-    @property
-    def partitions(self) -> int:
-        """Tasks for work on these flows, whose cost the small size of their rows understates."""
-        cores = self.flows.sparkSession.sparkContext.defaultParallelism
-        busy = min(cores, self.flow_count // _FLOWS_WORTH_A_TASK)
-        return max(busy, self.flow_count // _FLOWS_PER_TASK, 1)
-
     @property
     def window_block(self) -> str | None:
         """One range of ``window_id`` per task, or ``None`` if a third of the flows is not many."""

@@ -19,6 +19,9 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_ROWS_WORTH_A_TASK = 10_000
+_ROWS_PER_TASK = 1_000_000
+
 
 def build_session(app_name: str, overrides: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session; master, memory and shuffle width are left to ``spark-submit``."""
@@ -32,6 +35,12 @@ def task_count(spark: SparkSession) -> int:
     return max(shuffle_partitions, spark.sparkContext.defaultParallelism)
 
 
+def partitions_for(spark: SparkSession, row_count: int) -> int:
+    """Tasks for costly work on narrow rows, which sizing by bytes would give too few."""
+    busy_cores = min(spark.sparkContext.defaultParallelism, row_count // _ROWS_WORTH_A_TASK)
+    return max(busy_cores, row_count // _ROWS_PER_TASK, 1)
+
+
 def broadcast_bytes(spark: SparkSession) -> int:
     """The size up to which a measured table is sent to every executor."""
     return int(spark.conf.get(BROADCAST_BYTES_SETTING, str(32 * 2**20)))

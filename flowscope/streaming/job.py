@@ -6,6 +6,7 @@ positions, rankings or thresholds over all keys, which a streaming plan cannot c
 """
 
 from abc import ABC, abstractmethod
+from collections.abc import Callable
 from dataclasses import dataclass
 from typing import Any, ClassVar
 
@@ -43,7 +44,8 @@ class StreamJob(ABC):
     """A job that follows ``input_path`` and keeps tables under ``output_path`` current.
 
     ``settings`` are the parameters that the stored state depends on. Resuming with other values
-    raises ``ValueError``.
+    raises ``ValueError``. If ``after_batch`` is set, it is called after every commit, before the
+    job looks for more files.
     """
 
     feed: ClassVar[Feed]
@@ -54,6 +56,7 @@ class StreamJob(ABC):
         self.input_path = input_path
         self.output_path = output_path
         self.store = JobStore(spark, output_path, {"job": type(self).__name__, **settings})
+        self.after_batch: Callable[[], None] | None = None
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         """The part of the job that runs as a streaming plan, before :meth:`process`."""
@@ -100,6 +103,8 @@ class StreamJob(ABC):
         elif batch_id == committed + 1:
             with self.store.next_step() as step:
                 self.process(batch, step)
+            if self.after_batch:
+                self.after_batch()
         else:
             raise RuntimeError(
                 f"{self.output_path} is at batch {committed}, but its checkpoint is at {batch_id}"

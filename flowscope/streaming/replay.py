@@ -13,19 +13,25 @@ Job = TypeVar("Job", bound=StreamJob)
 
 
 def deliver(history: DataFrame, job: StreamJob, deliveries: int = 2) -> None:
-    """Deliver ``history`` to the job's input in consecutive ranges of ids, one batch each.
+    """Run the job while ``history`` arrives at its input in consecutive ranges of ids.
 
-    The job catches up after each delivery and resumes from its checkpoint for the next, so the
-    order does not rest on the files' modification times.
+    Each range is written between two batches, when the job is not looking for files. It thus sees
+    the ranges whole and in order, without relying on renames or modification times.
     """
-    id_column = job.feed.id_column
-    rows = history.selectExpr(*job.feed.columns)
-    cuts = [int(cut) for cut in cut_points(rows, id_column, deliveries)]
-    for low, high in pairwise([None, *cuts, None]):
-        part = rows if low is None else rows.where(f"{id_column} > {low}")
-        part = part if high is None else part.where(f"{id_column} <= {high}")
-        part.write.mode("append").parquet(job.input_path)
-        job.catch_up()
+    waiting = _id_ranges(history.selectExpr(*job.feed.columns), job.feed.id_column, deliveries)
+
+    def deliver_next() -> None:
+        if waiting:
+            waiting.pop(0).write.mode("append").parquet(job.input_path)
+
+    deliver_next()
+    job.after_batch = deliver_next
+    query = job.start(every_seconds=0)
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+        job.after_batch = None
 
 
 def replay(history: DataFrame, job_type: type[Job], deliveries: int = 2, **settings: Any) -> Job:
@@ -35,3 +41,9 @@ def replay(history: DataFrame, job_type: type[Job], deliveries: int = 2, **setti
     job = job_type(spark, f"{folder}/input", f"{folder}/output", **settings)
     deliver(history, job, deliveries)
     return job
+
+
+def _id_ranges(rows: DataFrame, id_column: str, count: int) -> list[DataFrame]:
+    cuts = [f"{id_column} <= {int(cut)}" for cut in cut_points(rows, id_column, count)]
+    bounds = pairwise(["false", *cuts, "true"])
+    return [rows.where(f"NOT ({earlier}) AND {so_far}") for earlier, so_far in bounds]

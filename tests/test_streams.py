@@ -164,8 +164,9 @@ def test_a_time_window_takes_late_flows_until_the_watermark_closes_it(spark):
 def test_a_late_flow_joins_two_sessions_across_midnight(spark):
     times = [84_000, 87_600, 200_000, 85_800]
     flows = frame(spark, "flows", [flow(n, "a", flow_time=time) for n, time in enumerate(times)])
-    sessions = replay(flows, DeviceSessions, deliveries=4).result()
-    assert_rows(sessions, [("a", 84_000, 87_600, 3, 3), ("a", 200_000, 200_000, 1, 1)])
+    job = replay(flows, DeviceSessions, deliveries=4)
+    assert job.store.latest().step == 3
+    assert_rows(job.result(), [("a", 84_000, 87_600, 3, 3), ("a", 200_000, 200_000, 1, 1)])
 
 
 @pytest.mark.parametrize(
