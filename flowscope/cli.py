@@ -6,6 +6,7 @@ from collections.abc import Callable, Sequence
 from datetime import date
 from typing import get_args, get_origin
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 from flowscope.plans.archive_jobs import load_archive, merge_archive_totals
@@ -98,7 +99,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     spark = build_session(f"flowscope {arguments.command}")
     try:
         arguments.action(spark, arguments)
-    except ValueError as refusal:
+    except (AnalysisException, ValueError) as refusal:
         parser.exit(2, f"flowscope: {refusal}\n")
     finally:
         spark.stop()

@@ -5,10 +5,10 @@ Unlike ``rand``, they come out the same under any partitioning, batching or task
 
 
 def random_key(id_column: str, seed: int) -> str:
-    """A uniform 64-bit integer. Sorting by it shuffles the rows."""
-    return f"xxhash64(bigint({int(seed)}), {id_column})"
+    """A uniform integer of 63 bits. Sorting by it shuffles the rows."""
+    return f"shiftrightunsigned(xxhash64(bigint({int(seed)}), {id_column}), 1)"
 
 
 def random_fraction(id_column: str, seed: int) -> str:
     """A uniform double in [0, 1) that rises with :func:`random_key`."""
-    return f"(shiftright({random_key(id_column, seed)}, 11) / {2**53}D + 0.5D)"
+    return f"(shiftright({random_key(id_column, seed)}, 10) / {2**53}D)"

@@ -1,6 +1,7 @@
 """Who the traffic belongs to: by service, by conversation, and within a heavy hitter."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from flowscope.functions.columns import named, not_null
 from flowscope.operators.joins import join_lookup
@@ -31,7 +32,7 @@ def top_conversations(flows: DataFrame, k: int = 100) -> DataFrame:
         packets_b_to_a=f"sum(coalesce(if({a_opens}, dst_packets, src_packets), 0))",
     )
     pairs = flows.where("src_device <> dst_device").groupBy(*pair).agg(*figures)
-    order = "packets_a_to_b + packets_b_to_a DESC, device_a, device_b"
+    order = [F.expr("packets_a_to_b + packets_b_to_a").desc(), "device_a", "device_b"]
     return top_per_group(pairs, [], order, k).selectExpr("place", *pairs.columns)
 
 
@@ -51,5 +52,5 @@ def heavy_hitter_drilldown(flows: DataFrame, share: float = 0.1, k: int = 5) ->
         .groupBy("src_device", "dimension", "item")
         .agg(*named(packets="sum(packets)"))
     )
-    leaders = top_per_group(items, ["src_device", "dimension"], "packets DESC, item", k)
+    leaders = top_per_group(items, ["src_device", "dimension"], [F.desc("packets"), "item"], k)
     return leaders.selectExpr("src_device", "dimension", "place", "item", "packets")

@@ -14,10 +14,11 @@ from flowscope.functions.columns import named, not_null
 from flowscope.functions.moments import square, with_statistics
 from flowscope.operators.joins import join_lookup, numeric_size
 from flowscope.operators.monitors import Monitors, by_total, label_selected
-from flowscope.operators.ordering import running_sums, top_per_group
+from flowscope.operators.ordering import overall_running_sums, running_sums, top_per_group
 from flowscope.operators.shortlist import shortlist_spans
 from flowscope.operators.totals import project_traffic
 from flowscope.operators.windows import EACH_WINDOW_OF_SPAN, WindowedFlows
+from flowscope.session import hot_key_rows
 from flowscope.sources.scratch import checkpoint
 
 
@@ -27,7 +28,10 @@ def cumulative_totals(windowed: WindowedFlows) -> DataFrame:
     entering = project_traffic(windowed.flows, f"{windowed.entry_window} AS window_id")
     covered = entering.where(f"{not_null('src_device')} AND window_id < {ids.stop}")
     sums = {"src_sum": "src_packets", "dst_sum": "dst_packets"}
-    levels = running_sums(covered, ["src_device"], "window_id", sums, windowed.window_block)
+    # In a small batch, not even a device with a third of the flows is worth splitting.
+    is_small = windowed.flow_count <= 3 * hot_key_rows(covered.sparkSession)
+    block = None if is_small else windowed.window_block
+    levels = running_sums(covered, ["src_device"], "window_id", sums, block)
     return levels.where("next_window_id IS DISTINCT FROM window_id").selectExpr(
         "src_device",
         "window_id AS first_window_id",
@@ -74,15 +78,13 @@ def _window_moments(spans: DataFrame, windowed: WindowedFlows) -> DataFrame:
     every_window = spans.sparkSession.range(ids.start, ids.stop)
     unchanged = every_window.selectExpr("id AS window_id", "0L AS sign", "0L AS total_packets")
     reported = changes.where(f"window_id < {ids.stop}").unionByName(unchanged)
-    per_window = reported.groupBy("window_id").agg(
-        *named(
-            count_change="sum(sign)",
-            sum_change="sum(sign * total_packets)",
-            square_change=f"sum(sign * {square('total_packets')})",
-        )
-    )
-    sums = {"value_count": "count_change", "value_sum": "sum_change", "square_sum": "square_change"}
-    return running_sums(per_window, [], "window_id", sums, windowed.window_block)
+    net_changes = {
+        "value_count": "sum(sign)",
+        "value_sum": "sum(sign * total_packets)",
+        "square_sum": f"sum(sign * {square('total_packets')})",
+    }
+    per_window = reported.groupBy("window_id").agg(*named(**net_changes))
+    return overall_running_sums(per_window, "window_id", list(net_changes), windowed.window_block)
 
 
 def _expand(spans: DataFrame) -> DataFrame:

@@ -10,11 +10,12 @@ from fractions import Fraction
 from functools import reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from flowscope.functions.columns import named, not_null, text_literal
 from flowscope.functions.moments import outlier_cutoff, share_cutoff
 from flowscope.operators.joins import attach_summary
-from flowscope.operators.ordering import top_per_group
+from flowscope.operators.ordering import Ordering, top_per_group
 from flowscope.operators.totals import total_statistics
 from flowscope.sources.scratch import checkpoint
 
@@ -96,9 +97,9 @@ def three_monitors(share: float, k: int, deviations: float, inclusive: bool = Fa
     return Monitors(HeavyHitters(share), TopK(k), Outliers(deviations, inclusive))
 
 
-def by_total(key: str = "src_device") -> str:
-    """The SQL ordering of the top-k monitor."""
-    return f"total_packets DESC NULLS LAST, {key}"
+def by_total(key: str = "src_device") -> Ordering:
+    """The order of the top-k monitor."""
+    return [F.desc_nulls_last("total_packets"), key]
 
 
 def label_selected(

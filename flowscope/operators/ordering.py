@@ -4,13 +4,15 @@ from collections.abc import Mapping, Sequence
 from itertools import accumulate
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowscope.functions.columns import constant, named
 from flowscope.session import task_count
 from flowscope.sources.scratch import checkpoint
 
+Ordering = Sequence[Column | str]
+
 # monotonically_increasing_id keeps a row's index within its partition in the lower 33 bits.
 _INDEX_IN_PARTITION = f"monotonically_increasing_id() & {2**33 - 1}"
 
@@ -82,7 +84,7 @@ def running_sums(
     following = f"next_{order}"
     keys = [*by, "_block"] if block else by
     blocked = rows.selectExpr("*", f"{block} AS _block") if block else rows
-    in_block = f"{_partition_clause(keys)} ORDER BY {order}"
+    in_block = f"PARTITION BY {', '.join(keys)} ORDER BY {order}"
     so_far = f"OVER ({in_block} ROWS UNBOUNDED PRECEDING)"
     local = blocked.selectExpr(
         "*",
@@ -92,7 +94,7 @@ def running_sums(
     if not block:
         return local
 
-    over_blocks = f"{_partition_clause(by)} ORDER BY _block"
+    over_blocks = f"PARTITION BY {', '.join(by)} ORDER BY _block"
     before = f"OVER ({over_blocks} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
     block_sums = {name: f"sum({source})" for name, source in sums.items()}
     blocks = blocked.groupBy(*keys).agg(*named(_first=f"min({order})", **block_sums))
@@ -108,23 +110,48 @@ def running_sums(
     )
 
 
-def top_per_group(rows: DataFrame, by: Sequence[str], order: str, k: int) -> DataFrame:
-    """The first ``k`` rows of each group under the SQL ordering ``order``, with their ``place``.
+def overall_running_sums(
+    rows: DataFrame, order: str, columns: Sequence[str], block: str
+) -> DataFrame:
+    """Replace integer ``columns``, which hold no nulls, by their running sums over all the rows.
+
+    ``block`` is an expression that rises with ``order`` and counts from 0 without gaps. Only each
+    block's last row is collected, to carry its sums into the later blocks.
+    """
+    in_block = f"PARTITION BY _block ORDER BY {order}"
+    local = checkpoint(
+        rows.selectExpr("*", f"int({block}) AS _block").selectExpr(
+            order,
+            "_block",
+            f"lead({order}) OVER ({in_block}) IS NULL AS _is_last",
+            *(f"sum({c}) OVER ({in_block} ROWS UNBOUNDED PRECEDING) AS {c}" for c in columns),
+        )
+    )
+    ends = sorted(local.where("_is_last").collect())
+    sums = []
+    for column in columns:
+        offsets = list(accumulate((int(end[column]) for end in ends), initial=0))
+        carried = constant(offsets, f"ARRAY<{dict(local.dtypes)[column]}>")
+        sums.append((F.col(column) + F.get(carried, "_block")).alias(column))
+    return local.select(order, *sums)
+
+
+def top_per_group(rows: DataFrame, by: Sequence[str], order: Ordering, k: int) -> DataFrame:
+    """The first ``k`` rows of each group, or without ``by`` of all rows, with their ``place``.
 
     For a small ``k`` Spark applies the limit in every task before it shuffles, so a hot group
     sends on only ``k`` rows per task. Where Spark would not, a salted first pass does the same.
     """
+    if not by:
+        first = rows.orderBy(*order).limit(k).coalesce(1).sortWithinPartitions(*order)
+        return first.selectExpr("*", f"int({_INDEX_IN_PARTITION}) + 1 AS place")
     spark = rows.sparkSession
     if k > int(spark.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
-        salt = f"pmod(xxhash64({', '.join(rows.columns)}), {task_count(spark)})"
+        salt = F.pmod(F.xxhash64(*rows.columns), task_count(spark))
         rows = _first_rows(rows, [*by, salt], order, k).drop("place")
     return _first_rows(rows, by, order, k)
 
 
-def _first_rows(rows: DataFrame, by: Sequence[str], order: str, k: int) -> DataFrame:
-    place = f"row_number() OVER ({_partition_clause(by)} ORDER BY {order}) AS place"
-    return rows.selectExpr("*", place).where(f"place <= {int(k)}")
-
-
-def _partition_clause(by: Sequence[str]) -> str:
-    return f"PARTITION BY {', '.join(by)}" if by else ""
+def _first_rows(rows: DataFrame, by: Sequence[Column | str], order: Ordering, k: int) -> DataFrame:
+    place = F.row_number().over(Window.partitionBy(*by).orderBy(*order))
+    return rows.withColumn("place", place).where(f"place <= {int(k)}")

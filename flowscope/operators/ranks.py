@@ -29,17 +29,14 @@ class ExactRanks:
 
     def value_at(self, rank: int) -> int:
         """The ``rank``-th smallest value, counting from 1."""
-        if not 1 <= rank <= self.count:
-            raise IndexError(f"rank {rank} is outside 1 to {self.count}")
-        buckets = self._coarse
-        while True:
-            for bucket in buckets:
-                if rank <= bucket.size:
-                    break
-                rank -= bucket.size
-            if bucket.low == bucket.high:
-                return bucket.low
-            buckets = self._refine(bucket.low, bucket.high)
+        bucket, rank = _locate(self._coarse, rank)
+        while bucket.low < bucket.high:
+            bucket, rank = _locate(self._refine(bucket.low, bucket.high), rank)
+        return bucket.low
+
+    def bound_at(self, rank: int) -> int:
+        """A value at or up to 0.4% above :meth:`value_at`, known without another pass."""
+        return _locate(self._coarse, rank)[0].high
 
     def doubled_median(self) -> int:
         """Twice the median, which unlike the median is always an integer."""
@@ -53,6 +50,16 @@ class ExactRanks:
         return self._finer[low, high]
 
 
+def _locate(buckets: list[Row], rank: int) -> tuple[Row, int]:
+    """The bucket that holds a rank, and the rank within it."""
+    within = rank
+    for bucket in buckets:
+        if 1 <= within <= bucket.size:
+            return bucket, within
+        within -= bucket.size
+    raise IndexError(f"there is no value of rank {rank}")
+
+
 def _histogram(values: DataFrame, bucket: str) -> list[Row]:
     figures = named(low="min(value)", high="max(value)", size="count(*)")
     buckets = values.groupBy(*named(bucket=bucket)).agg(*figures).collect()

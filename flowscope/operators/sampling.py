@@ -5,10 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flowscope.functions.columns import double_literal, named, not_null
+from flowscope.functions.columns import named, not_null
 from flowscope.functions.draws import random_fraction, random_key
 from flowscope.operators.messages import valid_flows
 from flowscope.operators.ordering import Numbered, top_per_group, with_ordinal
+from flowscope.operators.ranks import ExactRanks
 from flowscope.operators.totals import with_packets
 
 
@@ -30,13 +31,13 @@ def reservoir_sample(
 ) -> DataFrame:
     """``size`` rows drawn uniformly without replacement: those with the smallest random keys.
 
-    A filter first thins the rows to an expected ``2 * size + 200``, so that the final selection
-    does not receive ``size`` rows from every task. By the Chernoff bound, the chance that it leaves
-    too few is below ``exp(-100)``.
+    A histogram of the keys gives a bound that just enough rows meet. Without that filter, the final
+    selection would receive ``size`` rows from every task.
     """
-    fraction = (2 * size + 200) / max(rows.count(), 1)
-    thinned = rows.where(f"{random_fraction(id_column, seed)} < {double_literal(fraction)}")
-    return thinned.orderBy(F.expr(random_key(id_column, seed)), id_column).limit(size)
+    key = random_key(id_column, seed)
+    keys = ExactRanks(rows, key)
+    thinned = rows.where(f"{key} <= {keys.bound_at(size)}") if keys.count > size else rows
+    return thinned.orderBy(F.expr(key), id_column).limit(size)
 
 
 def sample_per_group(
@@ -46,7 +47,7 @@ def sample_per_group(
 
     Sampling the union of such samples gives the sample of the union.
     """
-    order = f"{random_key(id_column, seed)}, {id_column}"
+    order = [F.expr(random_key(id_column, seed)), id_column]
     return top_per_group(rows, by, order, size).drop("place")
 
 

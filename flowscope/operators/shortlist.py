@@ -105,7 +105,7 @@ def _test_ranks(pieces: DataFrame, ids: range, k: int, halvings: int) -> DataFra
         .agg(*named(handicap=f"max({_HANDICAP})", window_count=f"sum({_LENGTH})"))
         .where(f"window_count = {reported}")
     )
-    kth = top_per_group(steady, ["stretch"], "handicap, src_device", k).where(f"place = {k}")
+    kth = top_per_group(steady, ["stretch"], ["handicap", "src_device"], k).where(f"place = {k}")
     bars = kth.selectExpr("stretch", "handicap AS bar_handicap", "src_device AS bar_device")
     may_rank = f"""bar_device IS NULL OR {_HANDICAP} < bar_handicap
                    OR ({_HANDICAP} = bar_handicap AND src_device <= bar_device)"""

@@ -7,7 +7,8 @@ window and not by any device's share of the traffic.
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 from flowscope.functions.columns import named, not_null
 from flowscope.functions.counters import FLOW_PACKETS
@@ -41,8 +42,8 @@ def sliding_alerts(windowed: WindowedFlows, monitors: Monitors) -> DataFrame:
     )
     if monitors.depth:
         # What reaches the bar is the head of the window's ranking, so nothing else is sorted.
-        place = f"row_number() OVER (PARTITION BY window_id, block ORDER BY {by_total()})"
-        judged = judged.selectExpr("*", f"{place} AS place")
+        ranking = Window.partitionBy("window_id", "block").orderBy(*by_total())
+        judged = judged.withColumn("place", F.row_number().over(ranking))
     return label_selected(judged, monitors.threshold_tests | monitors.rank_tests, ["window_id"])
 
 

@@ -148,7 +148,7 @@ def reservoir_estimates(
 
     largest = reservoir_sample(sized, max(sizes), seed)
     drawn = (
-        top_per_group(largest, [], random_key("flow_id", seed), max(sizes))
+        top_per_group(largest, [], [F.expr(random_key("flow_id", seed))], max(sizes))
         .selectExpr("*", each_size)
         .where("place <= sample_size")
         .groupBy("sample_size", "src_device")

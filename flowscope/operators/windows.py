@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 
 from flowscope.operators.ordering import Numbered, with_ordinal
 from flowscope.operators.totals import project_traffic
-from flowscope.session import hot_key_rows, task_count
+from flowscope.session import task_count
 
 EACH_WINDOW_OF_SPAN = "explode(sequence(first_window_id, last_window_id)) AS window_id"
 
@@ -67,12 +67,9 @@ class WindowedFlows:
         return len(self.window_ids) * self.shape.slide + self.shape.size
 
     @property
-    def window_block(self) -> str | None:
-        """One range of ``window_id`` per task, or ``None`` if a third of the flows is not many."""
-        spark = self.flows.sparkSession
-        if self.flow_count <= 3 * hot_key_rows(spark):
-            return None
-        length = len(self.window_ids) // task_count(spark) + 1
+    def window_block(self) -> str:
+        """The number, from 0, of a ``window_id``'s range when there is one range per task."""
+        length = len(self.window_ids) // task_count(self.flows.sparkSession) + 1
         return f"(window_id - {self.window_ids.start}) div {length}"
 
 

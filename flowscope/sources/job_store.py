@@ -52,11 +52,11 @@ class Commit:
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
-        self.path = path
+        self.path = path.rstrip("/")
         names = list_names(spark, f"{path}/_commits")
         self.step = max((int(name.removesuffix(".json")) for name in names), default=-1)
         record = json.loads(read_text(spark, _commit_file(path, self.step))) if names else {}
-        self.settings: dict[str, Any] | None = record.get("settings")
+        self.settings: dict[str, Any] = record.get("settings", {})
         self.counters: dict[str, Any] = record.get("counters", {})
         self.folders: dict[str, list[str]] = record.get("folders", {})
 
@@ -143,12 +143,16 @@ class JobStore:
 
     def __init__(self, spark: SparkSession, path: str, settings: Mapping[str, Any]):
         self._spark = spark
-        self._path = path
+        self._path = path.rstrip("/")
         self._settings = json.loads(json.dumps(dict(settings)))
         self._own_files = OwnFiles(spark)
-        stored = self.latest().settings
-        if stored not in (None, self._settings):
-            raise ValueError(f"cannot resume {path} with {self._settings}: it holds {stored}")
+        changes = [
+            f"{name} was {value} and is now {self._settings.get(name)}"
+            for name, value in self.latest().settings.items()
+            if value != self._settings.get(name)
+        ]
+        if changes:
+            raise ValueError(f"cannot resume {path}: {'; '.join(changes)}")
 
     def latest(self) -> Commit:
         """The last completed step."""

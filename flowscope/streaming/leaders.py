@@ -3,6 +3,7 @@
 import math
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from flowscope.functions.clock import HOUR
 from flowscope.functions.columns import double_literal, named, not_null
@@ -50,7 +51,8 @@ class DecayedTopK(StreamJob):
         history = step.before.read(self.SCORES).unionByName(added).groupBy("src_device")
         figures = named(score=f"sum({faded})", as_of=str(now))
         scores = step.replace(self.SCORES, history.agg(*figures))
-        step.replace(self.RANKING, top_per_group(scores, [], "score DESC, src_device", self._k))
+        order = [F.desc("score"), "src_device"]
+        step.replace(self.RANKING, top_per_group(scores, [], order, self._k))
 
     def result(self) -> DataFrame:
         return self.read(self.RANKING)

@@ -37,7 +37,7 @@ class TimeWindowMonitor(StreamJob):
         deviations: float = 2,
     ):
         require_positive(length=length, slide=slide, wait=wait)
-        self._window = F.window("started_at", f"{length} seconds", f"{slide} seconds")
+        self._window = F.window("started", f"{length} seconds", f"{slide} seconds")
         self._wait = f"{wait} seconds"
         # A watermark starts at 1970, so times move on by whole slides until none can lie before it.
         self._shift = math.ceil(2**32 / slide) * slide
@@ -45,8 +45,8 @@ class TimeWindowMonitor(StreamJob):
         super().__init__(spark, input_path, output_path, length=length, slide=slide)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        timed = stream.selectExpr("*", f"timestamp_seconds(flow_time + {self._shift}) AS started_at")
-        windowed = timed.withWatermark("started_at", self._wait).withColumn("window", self._window)
+        timed = stream.selectExpr("*", f"timestamp_seconds(flow_time + {self._shift}) AS started")
+        windowed = timed.withWatermark("started", self._wait).withColumn("window", self._window)
         start = f"unix_seconds(window.start) - {self._shift} AS window_start"
         return device_totals(windowed, ["window"]).selectExpr(start, "src_device", "total_packets")
 

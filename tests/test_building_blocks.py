@@ -65,10 +65,16 @@ def test_running_sums_carry_over_blocks_and_nulls(spark):
 def test_leaders_with_and_without_sparks_group_limit(spark, threshold):
     rows = spark.range(100).selectExpr("id", "id < 2 AS rare")
     with settings(spark, {"spark.sql.optimizer.windowGroupLimitThreshold": threshold}):
-        leaders = top_per_group(rows, ["rare"], "id DESC", 3).select("id", "place")
+        leaders = top_per_group(rows, ["rare"], [F.desc("id")], 3).select("id", "place")
         assert_rows(leaders, [(99, 1), (98, 2), (97, 3), (1, 1), (0, 2)])
 
 
+@pytest.mark.parametrize("k", [3, 500])
+def test_overall_leaders_also_when_there_are_fewer_rows_than_places(spark, as_on_a_cluster, k):
+    leaders = top_per_group(spark.range(100), [], [F.desc("id")], k)
+    assert_rows(leaders, [(100 - place, place) for place in range(1, min(k, 100) + 1)])
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_salted_join_equals_a_plain_one(spark, as_on_a_cluster, how):
     rows = spark.range(900).selectExpr("id", "nullif(if(id % 3 < 2, id % 3, id), 5) AS key")
