@@ -49,6 +49,11 @@ def fold_traffic(flows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return flows.where(not_null("src_device")).groupBy(*by, "src_device").agg(*sums)
 
 
+def folded_totals(traffic: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The :func:`device_totals` of traffic that is already folded, which need no shuffle."""
+    return traffic.selectExpr(*by, "src_device", "src_packets + dst_packets AS total_packets")
+
+
 def total_statistics(totals: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The exact moments of each scope's non-null totals, and the statistics that follow."""
     return with_statistics(totals.groupBy(*by).agg(*named(**moments_of("total_packets"))))

@@ -13,7 +13,7 @@ from flowscope.operators.joins import attach_summary
 from flowscope.operators.monitors import HeavyHitters, Monitors, alerts
 from flowscope.operators.ordering import running_sums
 from flowscope.operators.ranks import with_blocks
-from flowscope.operators.totals import device_totals, fold_traffic, project_traffic
+from flowscope.operators.totals import fold_traffic, folded_totals, project_traffic
 from flowscope.schema import FLOW_SCHEMA, TRAFFIC_FIELDS, TRAFFIC_SCHEMA
 from flowscope.sources.job_store import Log, Step, Table
 from flowscope.sources.scratch import checkpoint
@@ -66,7 +66,7 @@ class ClosedHourAlerts(StreamJob):
         traffic = checkpoint(fold_traffic(pending, ["hour_start"]))
         step.replace(self.OPEN_HOURS, traffic.where(f"hour_start > {closed_now}"))
         if closed_now > closed_before:
-            totals = device_totals(traffic.where(f"hour_start <= {closed_now}"), ["hour_start"])
+            totals = folded_totals(traffic.where(f"hour_start <= {closed_now}"), ["hour_start"])
             heavy = alerts(totals, self._monitors, ["hour_start"], few_scopes=True)
             step.append(self.ALERTS, heavy)
 

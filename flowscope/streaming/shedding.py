@@ -14,7 +14,7 @@ from flowscope.operators.sampling import (
     sample_per_group,
     systematic_sample,
 )
-from flowscope.operators.totals import device_totals, fold_traffic, project_traffic
+from flowscope.operators.totals import device_totals, fold_traffic, folded_totals, project_traffic
 from flowscope.schema import RECORD_SCHEMA, REPORT_SCHEMA, TRAFFIC_SCHEMA
 from flowscope.sources.job_store import Step, Table
 from flowscope.streaming.job import MESSAGES, StreamJob, require_positive
@@ -52,7 +52,7 @@ class SystematicMonitor(StreamJob):
         kept = project_traffic(systematic_sample(arrivals.rows, self._interval))
         history = step.before.read(self.TRAFFIC).unionByName(kept)
         traffic = step.replace(self.TRAFFIC, fold_traffic(history))
-        step.replace(self.REPORT, alerts(device_totals(traffic), self._monitors))
+        step.replace(self.REPORT, alerts(folded_totals(traffic), self._monitors))
         step.counters["messages"] = seen + arrivals.row_count
 
     def result(self) -> DataFrame:

@@ -153,10 +153,14 @@ def test_approximate_heavy_hitters_keep_their_bounds_in_a_small_summary(spark):
     assert job.read(job.SUMMARY).count() <= 50
 
 
-def test_a_time_window_takes_late_flows_until_the_watermark_closes_it(spark):
+def test_a_time_window_takes_late_flows_until_the_watermark_closes_it(spark, tmp_path):
     times = [1_000, 1_140, 1_010, 1_150, 1_020, 1_300]
     flows = [flow(n, "a", 10**n, flow_time=time) for n, time in enumerate(times)]
-    job = replay(frame(spark, "flows", flows), TimeWindowMonitor, 3, length=100, slide=100, wait=50)
+    paths = (str(tmp_path / "input"), str(tmp_path / "output"))
+    job = TimeWindowMonitor(spark, *paths, length=100, slide=100, wait=50)
+    for pair in (flows[:2], flows[2:4], flows[4:]):
+        frame(spark, "flows", pair).write.mode("append").parquet(job.input_path)
+        job.catch_up()
     leaders = job.result().where("monitor = 'top_k'").select("window_start", "total_packets")
     assert_rows(leaders, [(1_000, 101), (1_100, 1_010)])
 
@@ -188,6 +192,16 @@ def test_state_is_not_resumed_under_other_settings(spark, tmp_path, job_type, ch
         job_type(spark, *paths, **changed)
 
 
+def test_output_that_is_ahead_of_its_checkpoint_is_not_written_to(spark, tmp_path):
+    job = HourlyTotals(spark, str(tmp_path / "input"), str(tmp_path / "output"))
+    for _ in range(2):
+        with job.store.next_step():
+            pass
+    frame(spark, "flows", [flow(1, "a")]).write.parquet(job.input_path)
+    with pytest.raises(StreamingQueryException, match="its checkpoint is at 0"):
+        job.catch_up()
+
+
 def test_a_started_job_picks_up_files_as_they_arrive(spark, tmp_path):
     job = QuotaAlerts(spark, str(tmp_path / "input"), str(tmp_path / "output"), quota=10)
     (tmp_path / "input").mkdir()
