@@ -9,7 +9,7 @@ from typing import get_args, get_origin
 from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
-from flowscope.plans.archive_jobs import load_archive, merge_archive_totals
+from flowscope.plans.archive_jobs import load_archive, merge_archive_totals, publish_archive_as_feed
 from flowscope.plans.packet_summaries import store_packet_summaries
 from flowscope.plans.reports import (
     publish_daily_report,
@@ -35,6 +35,7 @@ BATCH_JOBS = {
     "monitor-report": publish_monitor_report,
     "daily-report": publish_daily_report,
     "load-archive": load_archive,
+    "archive-to-feed": publish_archive_as_feed,
     "merge-totals": merge_archive_totals,
     "packet-summaries": store_packet_summaries,
 }

@@ -32,7 +32,9 @@ class SkewedRows:
     def __init__(self, rows: DataFrame, *on: str):
         self._rows = rows
         self._on = list(on)
-        self._key_hash = f"xxhash64({', '.join(on)})"
+        # Hashed in the rows' types, so that a lookup with wider or narrower keys hashes alike.
+        types = dict(rows.dtypes)
+        self._key_hash = f"xxhash64({', '.join(f'try_cast({key} AS {types[key]})' for key in on)})"
         self._tasks = task_count(rows.sparkSession)
         self._hot_hashes: list[int] | None = None
 

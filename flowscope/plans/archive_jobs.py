@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from flowscope.functions.columns import named, text_literal
 from flowscope.operators.totals import directional_totals
-from flowscope.sources.archive import FILE_KEY, archive_file_names, scan_flows_csv
+from flowscope.sources.archive import FILE_KEY, archive_file_names, scan_flows_csv, scan_lines
 from flowscope.sources.job_store import Commit, JobStore, Table
-from flowscope.sources.tables import replace_partitions
+from flowscope.sources.tables import replace_partitions, replace_table
 
 TOTALS = Table(
     "totals",
@@ -24,6 +24,16 @@ def load_archive(spark: SparkSession, input_path: str, output_path: str) -> Data
     return replace_partitions(flows, output_path, "flows", "file_key").drop("file_key")
 
 
+def publish_archive_as_feed(spark: SparkSession, input_path: str, output_path: str) -> DataFrame:
+    """Frame the archive's lines as the table ``messages``, for the live monitors to follow.
+
+    Lines keep their order and their faults, as if a collector had sent the files one by one.
+    """
+    lines = scan_lines(spark, input_path)
+    messages = lines.selectExpr("line_id AS msg_id", "concat('#', line_text) AS payload")
+    return replace_table(messages, output_path, "messages")
+
+
 def merge_archive_totals(spark: SparkSession, input_path: str, output_path: str) -> DataFrame:
     """Merge the archive files not merged yet into the stored device totals, and return those.
 

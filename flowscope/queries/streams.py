@@ -88,7 +88,9 @@ def stream_budget_shedding(spark: SparkSession, folder: str) -> DataFrame:
 def stream_adaptive_shedding(spark: SparkSession, folder: str) -> DataFrame:
     """Weighted totals per ten minutes from a monitor that can only handle the feed's mean rate."""
     messages = _messages(spark, folder)
-    return replay(messages, AdaptiveShedding, capacity=mean_message_rate(messages)).result()
+    capacity = mean_message_rate(messages)
+    job = replay(messages, AdaptiveShedding, capacity=capacity, interval=600, max_delay=2_400)
+    return job.result()
 
 
 def stream_feed_health(spark: SparkSession, folder: str) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from flowscope.functions.columns import named
 from flowscope.functions.parsing import bare_int
+from flowscope.operators.ordering import with_ordinal
 from flowscope.schema import FIELDS, INTEGER_FIELDS
 from flowscope.sources.files import list_names
 
@@ -73,6 +74,18 @@ def scan_flows_csv(spark: SparkSession, path: str) -> DataFrame:
     return typed_flows(scan_text_fields(spark, path))
 
 
+def scan_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Every ``line_text`` with its ``line_id``, counted from 1 through the files in name order."""
+    placed = spark.read.text(path).selectExpr(
+        "_metadata.file_path",
+        "_metadata.file_block_start",
+        "monotonically_increasing_id() AS read_no",
+        "value AS line_text",
+    )
+    numbered = with_ordinal(placed, ["file_path", "file_block_start", "read_no"], "line_id")
+    return numbered.rows.select("line_id", "line_text")
+
+
 def restore_archive(lines: DataFrame, path: str) -> None:
     """Turn a table of ``file_name`` and ``line_text`` back into CSV files, in a new folder."""
     files = lines.selectExpr(f"{FILE_KEY} AS file_key", "line_text")

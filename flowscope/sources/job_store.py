@@ -67,17 +67,11 @@ class Commit:
     def read(self, table: Table, days: Collection[int] | None = None) -> DataFrame:
         """The table's committed rows; with ``days``, only those folders are listed and read."""
         root = f"{self.path}/{table.name}"
-        if not isinstance(table, Log):
-            paths = [f"{root}/{name}" for name in _of_days(self.folders.get(table.name, []), days)]
-        elif days is None:
-            paths = [root] if exists(self.spark, root) else []
-        else:
-            paths = [f"{root}/{name}" for name in _of_days(list_names(self.spark, root), days)]
+        paths = self._paths_of(table, root, days)
         if not paths:
             return constant_table(self.spark, [], table.schema).limit(0)
-        rows = self.spark.read.schema(table.schema).option("basePath", root).parquet(*paths)
-        committed = rows.where(f"step <= {self.step}") if "step" in rows.columns else rows
-        return committed.drop("step", "day")
+        reader = self.spark.read.schema(f"{table.schema}, step BIGINT").option("basePath", root)
+        return reader.parquet(*paths).where(f"step <= {self.step}").drop("step", "day")
 
     def current_paths(self) -> list[str]:
         """The folders that hold the replaceable tables, for any Parquet reader."""
@@ -96,6 +90,15 @@ class Commit:
                 superseded += [f"{root}/{name}" for name in unused]
         return superseded
 
+    def _paths_of(self, table: Table, root: str, days: Collection[int] | None) -> list[str]:
+        if not isinstance(table, Log):
+            names = self.folders.get(table.name, [])
+        elif days is not None:
+            names = list_names(self.spark, root)
+        else:
+            return [root] if exists(self.spark, root) else []
+        return [f"{root}/{name}" for name in names if days is None or _day_of(name) in days]
+
 
 class Step:
     """The writes of one step. They, and changes to ``counters``, take effect together."""
@@ -185,9 +188,5 @@ def _paths_in(path: str, folders: Mapping[str, list[str]]) -> list[str]:
     return [f"{path}/{table}/{name}" for table, names in folders.items() for name in names]
 
 
-def _of_days(folders: list[str], days: Collection[int] | None) -> list[str]:
-    return folders if days is None else [name for name in folders if _day_of(name) in days]
-
-
 def _day_of(folder: str) -> int:
     return int(folder.rpartition("day=")[2])

@@ -84,14 +84,16 @@ class AdaptiveShedding(StreamJob):
         output_path: str,
         *,
         capacity: float = 2_000,
-        max_delay: int = 2_400,
-        interval: int = 600,
+        max_delay: int = 120,
+        interval: int = 30,
         seed: int = 42,
         share: float = 0.01,
         k: int = 5,
         deviations: float = 1,
     ):
-        require_positive(capacity=capacity, max_delay=max_delay, interval=interval)
+        require_positive(capacity=capacity, interval=interval)
+        if max_delay < 2 * interval:
+            raise ValueError("a max_delay below two intervals would leave the monitor idle")
         self._capacity = capacity
         self._max_delay = max_delay
         self._interval = interval

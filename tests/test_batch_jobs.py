@@ -5,7 +5,12 @@ from datetime import date
 import pytest
 
 from flowscope.functions.clock import DAY
-from flowscope.plans.archive_jobs import load_archive, merge_archive_totals, read_merged_totals
+from flowscope.plans.archive_jobs import (
+    load_archive,
+    merge_archive_totals,
+    publish_archive_as_feed,
+    read_merged_totals,
+)
 from flowscope.plans.reports import (
     publish_daily_report,
     publish_monitor_report,
@@ -14,7 +19,7 @@ from flowscope.plans.reports import (
 from flowscope.sources import job_store
 from flowscope.sources.tables import table_path
 from tests.builders import flow, write_tables
-from tests.checks import assert_rows
+from tests.checks import assert_rows, settings
 
 MONDAY = """\
 1,1,A,Z,6,p,q,10,5,1,1
@@ -67,6 +72,14 @@ def test_a_line_of_very_many_fields_does_not_fail_the_load(spark, archive, outpu
     assert_rows(load_archive(spark, str(archive), str(output)).select("src_device"), [("A",)])
 
 
+def test_the_feed_keeps_the_order_of_lines_across_files_and_splits(spark, archive, output):
+    later = [f"line {number}" for number in range(500)]
+    (archive / "day 2.csv").write_text("\n".join(later))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "400"}):
+        feed = publish_archive_as_feed(spark, str(archive), str(output))
+    assert_rows(feed, enumerate((f"#{line}" for line in MONDAY.splitlines() + later), start=1))
+
+
 def test_a_merge_reads_only_new_files_and_survives_a_stop(spark, archive, output, monkeypatch):
     first = merge_archive_totals(spark, str(archive), str(output)).collect()
     (archive / "day 1+%.csv").write_text("1,1,not read again,Z,6,p,q,1,1,1,1")

@@ -78,7 +78,7 @@ def test_overall_leaders_also_when_there_are_fewer_rows_than_places(spark, as_on
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_salted_join_equals_a_plain_one(spark, as_on_a_cluster, how):
     rows = spark.range(900).selectExpr("id", "nullif(if(id % 3 < 2, id % 3, id), 5) AS key")
-    lookup = spark.range(0, 900, 2).selectExpr("id AS key", "-id AS value")
+    lookup = spark.range(0, 900, 2).selectExpr("int(id) AS key", "-id AS value")
     assert_rows(join_lookup(rows, lookup, "key", how), rows.join(lookup, "key", how).collect())
 
 
