@@ -13,6 +13,7 @@ from flowscope.queries.feed import REJECT_COUNTS_SQL
 from flowscope.sources import job_store
 from flowscope.sources.tables import read_table, table_path
 from flowscope.streaming.activity import DeviceSessions, HourlyTotals
+from flowscope.streaming.adaptive_shedding import AdaptiveShedding
 from flowscope.streaming.ingest import DropRepeats, FeedHealth, FlowIngest
 from flowscope.streaming.leaders import ApproxHeavyHitters, DecayedTopK
 from flowscope.streaming.live_monitor import LiveMonitor
@@ -138,6 +139,21 @@ def test_the_budget_holds_and_weights_restore_each_hour(spark, run_with_stops, o
     assert_rows(drawn, run_sql(odd_tables, hours))
 
 
+def test_adaptive_shedding_counts_every_message_once(run_with_stops, odd_tables):
+    job = run_with_stops(AdaptiveShedding, capacity=0.002, interval=3_600, max_delay=14_400)
+    rates = job.read(job.RATES).selectExpr("sum(message_count)", "min(keep_rate) < 1")
+    assert_rows(rates, run_sql(odd_tables, "SELECT count(*), true FROM flow_messages"))
+    summed = job.result().groupBy("src_device").sum("estimated_packets")
+    assert_rows(job.read(job.TOTALS), summed.collect())
+
+
+def test_a_summary_with_room_for_all_devices_stays_exact(run_with_stops, odd_tables):
+    exact = f"""SELECT src_device, sum({plain_sql.PACKETS}) AS estimated_packets FROM flows
+                WHERE {plain_sql.PACKETS} > 0 AND src_device IS NOT NULL GROUP BY src_device
+                QUALIFY 100 * estimated_packets >= sum(estimated_packets) OVER ()"""
+    assert_matches_sql(run_with_stops(ApproxHeavyHitters).result(), odd_tables, exact)
+
+
 def test_approximate_heavy_hitters_keep_their_bounds_in_a_small_summary(spark):
     names = ["early"] * 700 + [f"pc{n % 900}" for n in range(5_000)] + ["late", "near"] * 500
     flows = [flow(n, name, 3 if name == "late" else 2) for n, name in enumerate(names)]
