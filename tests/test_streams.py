@@ -169,6 +169,15 @@ def test_approximate_heavy_hitters_keep_their_bounds_in_a_small_summary(spark):
     assert job.read(job.SUMMARY).count() <= 50
 
 
+def test_stops_do_not_change_the_time_windows(spark, run_with_stops, tmp_path):
+    stopped = run_with_stops(TimeWindowMonitor)
+    undisturbed = TimeWindowMonitor(spark, stopped.input_path, str(tmp_path / "undisturbed"))
+    undisturbed.catch_up(files_per_batch=1)
+    expected = undisturbed.result().collect()
+    assert expected
+    assert_rows(stopped.result(), expected)
+
+
 def test_a_time_window_takes_late_flows_until_the_watermark_closes_it(spark, tmp_path):
     times = [1_000, 1_140, 1_010, 1_150, 1_020, 1_300]
     flows = [flow(n, "a", 10**n, flow_time=time) for n, time in enumerate(times)]
