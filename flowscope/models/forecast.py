@@ -55,7 +55,7 @@ def hourly_flow_forecast(flows: DataFrame, devices: DataFrame) -> DataFrame:
     daily = "sum(usual) OVER (PARTITION BY site)"
     network_shape = "coalesce(try_divide(network, sum(network) OVER (PARTITION BY site)), 0)"
     shape = f"(usual + {_EVEN_TRUST_FLOWS} * {network_shape}) / ({daily} + {_EVEN_TRUST_FLOWS})"
-    return attach_summary(profiles, network, ["hour"], few_groups=True).selectExpr(
+    return attach_summary(profiles, network, ["hour"]).selectExpr(
         "site",
         f"bigint({target * DAY}) + hour * {HOUR} AS hour_start",
         "actual_flows",

@@ -96,7 +96,7 @@ def external_bandwidth_hitters(
         .agg(*named(external_bytes="sum(bytes)"))
     )
     hours = used.groupBy("hour_start").agg(*named(hour_bytes="sum(external_bytes)"))
-    return attach_summary(used, hours, ["hour_start"], few_groups=True).where(
+    return attach_summary(used, hours, ["hour_start"]).where(
         f"external_bytes > 0 AND external_bytes >= {double_literal(share)} * hour_bytes"
     )
 

@@ -2,8 +2,9 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from flowscope.session import broadcast_bytes, hot_key_rows, task_count
 from flowscope.sources.scratch import checkpoint
@@ -20,10 +21,21 @@ def numeric_size(table: DataFrame, row_count: int) -> int:
 
 
 def measure_size(table: DataFrame) -> int:
-    """An upper bound on the bytes in a flat table, found by reading it. Zero means no rows."""
-    texts = [name for name, kind in table.dtypes if kind == "string"]
-    parts = [f"{numeric_size(table, 1)}L", *(f"coalesce(octet_length({n}), 0)" for n in texts)]
-    return table.selectExpr(f"coalesce(sum({' + '.join(parts)}), 0)").first()[0]
+    """An upper bound on the bytes in a table, found by reading it. Zero means no rows."""
+    row_size = _size_of(F.struct("*"), table.schema)
+    return table.select(F.sum(row_size)).first()[0] or 0
+
+
+def _size_of(value: Column, kind: DataType) -> Column:
+    fixed = F.lit(_BYTES_PER_FIELD).cast("bigint")
+    if isinstance(kind, StringType | BinaryType):
+        return fixed + F.zeroifnull(F.octet_length(value))
+    if isinstance(kind, StructType):
+        return sum(_size_of(value[field.name], field.dataType) for field in kind)
+    if isinstance(kind, ArrayType):
+        size = F.aggregate(value, fixed, lambda size, item: size + _size_of(item, kind.elementType))
+        return F.coalesce(size, fixed)
+    return fixed
 
 
 class SkewedRows:
@@ -54,17 +66,18 @@ class SkewedRows:
         """Spread each hot key's rows over all tasks, and copy its lookup row to each of them.
 
         The salt is a hash of the whole row, which a retried task reproduces. Rows should
-        therefore differ: aggregate them first, or keep their id.
+        therefore differ: aggregate them first, or keep their id. The kind of join is left to
+        Spark, because a forced hash join could not spill a large lookup.
         """
         if self._hot_hashes is None:
             self._hot_hashes = self._find_hot_hashes()
         if not self._hot_hashes:
-            return self._rows.join(lookup.hint("shuffle_hash"), self._on, how)
+            return self._rows.join(lookup, self._on, how)
         is_hot = f"{self._key_hash} IN ({', '.join(map(str, self._hot_hashes))})"
         salts = f"if({is_hot}, {min(_SALTS_PER_TASK * self._tasks, _MAX_SALTS)}, 1)"
         salted = self._rows.selectExpr("*", f"int(pmod(xxhash64(*), {salts})) AS _salt")
         copies = lookup.selectExpr("*", f"explode(sequence(0, {salts} - 1)) AS _salt")
-        return salted.join(copies.hint("shuffle_hash"), [*self._on, "_salt"], how).drop("_salt")
+        return salted.join(copies, [*self._on, "_salt"], how).drop("_salt")
 
     def _find_hot_hashes(self) -> list[int]:
         """Keys with more than one task's share of a sample, and so fewer than there are tasks."""
@@ -84,18 +97,13 @@ def join_lookup(
     return SkewedRows(rows, on).join(lookup, how, size)
 
 
-def attach_summary(
-    rows: DataFrame, summary: DataFrame, by: Sequence[str] = (), few_groups: bool = False
-) -> DataFrame:
+def attach_summary(rows: DataFrame, summary: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Put the columns of a summary, which has one row per ``by`` group, on its group's rows.
 
-    Without ``by`` the single row travels as a scalar subquery. ``few_groups`` is the caller's
-    promise that groups are bounded whatever the data's size, as the days or hours of a 32-bit
-    clock are. Any other summary is measured before it is joined.
+    Without ``by`` the single row travels as a scalar subquery. Any other summary is measured
+    before it is joined.
     """
     if not by:
         # Through a generator, or Catalyst would copy the subquery into every use of a column.
         return rows.select("*", F.inline(summary.selectExpr("array(struct(*))").scalar()))
-    if few_groups:
-        return rows.join(F.broadcast(summary), list(by))
     return SkewedRows(rows, *by).join(summary)

@@ -113,25 +113,20 @@ def label_selected(
 
 
 def alerts(
-    totals: DataFrame,
-    monitors: Monitors,
-    by: Sequence[str] = (),
-    key: str = "src_device",
-    few_scopes: bool = False,
+    totals: DataFrame, monitors: Monitors, by: Sequence[str] = (), key: str = "src_device"
 ) -> DataFrame:
     """Run the monitors on each scope: one row of ``by``, ``monitor``, ``key``, ``total_packets``.
 
     A scope may hold any number of devices: its moments and its leaders are both reduced within
-    tasks first. Rows with a null ``by`` column belong to no scope. ``few_scopes`` is the promise
-    that :func:`~flowscope.operators.joins.attach_summary` describes.
+    tasks first. Rows with a null ``by`` column belong to no scope.
     """
     totals = totals.where(not_null(*by))
-    if by and not few_scopes:
+    if by:
         totals = checkpoint(totals)
     parts = []
     if monitors.cutoffs:
         cutoffs = total_statistics(totals, by).select(*by, *named(**monitors.cutoffs))
-        judged = attach_summary(totals, cutoffs, by, few_scopes)
+        judged = attach_summary(totals, cutoffs, by)
         parts.append(label_selected(judged, monitors.threshold_tests, by, key))
     if monitors.depth:
         leaders = top_per_group(totals, by, by_total(key), monitors.depth)

@@ -57,7 +57,7 @@ def heavy_changers(flows: DataFrame, share: float = 0.01) -> DataFrame:
     )
     is_heavy = f"abs(packet_change) >= {double_literal(share)} * all_changes"
     return (
-        attach_summary(changes, dates, ["flow_date"], few_groups=True)
+        attach_summary(changes, dates, ["flow_date"])
         .where(f"comparable AND packet_change <> 0 AND {is_heavy}")
         .selectExpr(
             "flow_date",

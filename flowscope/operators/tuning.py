@@ -109,7 +109,7 @@ def systematic_accuracy(
     samples = number_traffic(flows).rows.selectExpr("*", each_scope)
     totals = device_totals(samples.where("ord % every = 0"), ["every"])
     verdicts = (
-        alerts(totals, monitors, ["every"], few_scopes=True)
+        alerts(totals, monitors, ["every"])
         .groupBy("monitor", "src_device")
         .agg(*named(selected_at="collect_set(every)"))
     )

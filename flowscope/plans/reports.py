@@ -74,7 +74,7 @@ def publish_daily_report(
     flows = read_flows(spark, input_path)
     if dates:
         flows = flows.where(" OR ".join(_is_on(day) for day in dates))
-    report = alerts(daily_totals(flows), monitors, ["flow_date"], few_scopes=True)
+    report = alerts(daily_totals(flows), monitors, ["flow_date"])
     if dates:
         # Spark replaces only the dates that it has rows for; the others are emptied here.
         report = checkpoint(report)

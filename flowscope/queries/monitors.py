@@ -93,7 +93,7 @@ def time_window_monitor(spark: SparkSession, folder: str) -> DataFrame:
     """The three monitors over the last hour of flow time, every ten minutes."""
     totals = time_window_totals(read_table(spark, folder, "flows"))
     monitors = three_monitors(share=0.1, k=3, deviations=2, inclusive=True)
-    return alerts(totals, monitors, ["window_start"], few_scopes=True)
+    return alerts(totals, monitors, ["window_start"])
 
 
 _FLOWS_IN_TIME_WINDOWS = f"""(

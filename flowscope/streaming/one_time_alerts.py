@@ -57,7 +57,7 @@ class ClosedHourAlerts(StreamJob):
         closed_now = max([closed_before, *(hour - self._closing_delay for hour in first_ids)])
         step.counters["last_closed_hour"] = closed_now
 
-        judged = attach_summary(timed, self._closings(first_ids), ["hour_start"], few_groups=True)
+        judged = attach_summary(timed, self._closings(first_ids), ["hour_start"])
         is_late = f"(hour_start <= {closed_before} OR flow_id > closing_id)"
         step.append(self.LATE, judged.where(is_late))
 
@@ -67,7 +67,7 @@ class ClosedHourAlerts(StreamJob):
         step.replace(self.OPEN_HOURS, traffic.where(f"hour_start > {closed_now}"))
         if closed_now > closed_before:
             totals = folded_totals(traffic.where(f"hour_start <= {closed_now}"), ["hour_start"])
-            heavy = alerts(totals, self._monitors, ["hour_start"], few_scopes=True)
+            heavy = alerts(totals, self._monitors, ["hour_start"])
             step.append(self.ALERTS, heavy)
 
     def _closings(self, first_ids: Mapping[int, int]) -> DataFrame:
