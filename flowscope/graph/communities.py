@@ -9,30 +9,30 @@ from flowscope.operators.joins import join_lookup, numeric_size
 from flowscope.sources.scratch import LoopTable, checkpoint
 
 
-def device_communities(flows: DataFrame, tolerance: float = 1e-4) -> DataFrame:
+def device_communities(flows: DataFrame) -> DataFrame:
     """Each device that exchanges packets with another, its ``community`` and that one's size.
 
     Communities are merged greedily by modularity: two gain from merging if they exchange more
     than their volumes would give by chance, which keeps the busiest hubs from absorbing everything.
-    All communities choose at once in each pass, until a pass gains less than ``tolerance``. Each
-    community is connected.
+    All communities choose at once in each pass, until no two gain from merging. Each community
+    is connected.
     """
     edges = checkpoint(packet_edges(flows))
     nodes = number_nodes(devices_on(edges))
     node_count = nodes.count()
     all_volume = edges.selectExpr("coalesce(2 * sum(packets), 1)").first()[0]
-    contraction = Contraction(nodes)
+    contraction = Contraction()
     table = LoopTable(flows.sparkSession, "communities")
     both_ways = "stack(2, a, b, packets, b, a, packets) AS (a, b, packets)"
     links = link_nodes(edges, nodes).selectExpr(both_ways)
     while True:
         links = table.replace(links.groupBy("a", "b").agg(*named(packets="sum(packets)")))
         moves = checkpoint(_best_moves(links, node_count, all_volume))
-        merged, gain = moves.where("label <> node").selectExpr("count(*)", "sum(gain)").first()
-        links = contraction.merge(links, moves.drop("gain"), node_count)
+        merged = moves.where("label <> node").count()
+        if not merged:
+            return contraction.groups(nodes, "community")
+        links = contraction.merge(links, moves, node_count)
         node_count -= merged
-        if not merged or 2 * gain / all_volume < tolerance:
-            return contraction.groups("community")
 
 
 def _best_moves(links: DataFrame, node_count: int, all_volume: int) -> DataFrame:
@@ -46,9 +46,9 @@ def _best_moves(links: DataFrame, node_count: int, all_volume: int) -> DataFrame
         links.selectExpr("*", f"packets - double(volume_a) * volume_b / {all_volume} AS gain")
         .groupBy("a", "volume_a")
         .agg(*named(best="max(struct(gain, volume_b, b)) FILTER (WHERE gain > 0 AND a <> b)"))
-        .selectExpr("a AS node", f"if({partner_is_larger}, best.b, NULL) AS wish", "best.gain")
+        .selectExpr("a AS node", f"if({partner_is_larger}, best.b, NULL) AS wish")
     )
     staying = wishes.where("wish IS NULL").selectExpr("node AS wish", "true AS granted")
     return join_lookup(wishes, staying, "wish", "left", size).selectExpr(
-        "node", "if(granted, wish, node) AS label", "gain"
+        "node", "if(granted, wish, node) AS label"
     )

@@ -15,17 +15,22 @@ _PASSES_PER_ORDER = 3
 
 
 def device_components(flows: DataFrame, devices: DataFrame) -> DataFrame:
-    """Each ordinary listed device with its connected ``component`` and that one's size.
+    """Each ordinary listed device with its connected ``component`` and that one's size."""
+    nodes = number_nodes(ordinary_devices(devices))
+    links = link_nodes(answered_contacts(flows), nodes)
+    return connected_components(links).groups(nodes, "component")
+
+
+def connected_components(links: DataFrame) -> Contraction:
+    """Merge all nodes that the links between ``a`` and ``b`` connect.
 
     In every pass each node points at whichever neighbour, or itself, comes first in a random order,
     and joins the node that this one points at. A new order shrinks any graph by a constant factor
     in expectation, so even a long chain takes logarithmically many passes (Bögeholz, Brand and
     Todor, "In-database connected component analysis", 2020).
     """
-    nodes = number_nodes(ordinary_devices(devices))
-    contraction = Contraction(nodes)
-    table = LoopTable(flows.sparkSession, "components")
-    links = link_nodes(answered_contacts(flows), nodes)
+    contraction = Contraction()
+    table = LoopTable(links.sparkSession, "components")
     for pass_no in count():
         undirected = links.where("a <> b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
         links = table.replace(undirected.distinct())
@@ -37,4 +42,4 @@ def device_components(flows: DataFrame, devices: DataFrame) -> DataFrame:
             break
         moves = checkpoint(relabel(pointers, "label", pointers, node_count))
         links = contraction.merge(links, moves, node_count)
-    return contraction.groups("component")
+    return contraction

@@ -8,10 +8,9 @@ from flowscope.sources.scratch import checkpoint
 
 
 class Contraction:
-    """The merges made so far among numbered ``nodes``. A group goes by one member's number."""
+    """The merges made so far among nodes of fixed width. A group's label is one of its nodes."""
 
-    def __init__(self, nodes: DataFrame):
-        self._nodes = nodes
+    def __init__(self):
         self._passes: list[tuple[DataFrame, int]] = []
 
     def merge(self, links: DataFrame, moves: DataFrame, move_count: int) -> DataFrame:
@@ -19,18 +18,22 @@ class Contraction:
         self._passes.append((moves, move_count))
         return relabel(relabel(links, "a", moves, move_count), "b", moves, move_count)
 
-    def groups(self, name: str) -> DataFrame:
-        """Each ``device`` with its group's least device as ``name``, and ``<name>_size``.
+    def label(self, rows: DataFrame, column: str) -> DataFrame:
+        """Replace the nodes in ``column`` by the labels of their groups.
 
         The passes are composed from the last to the first, so each is joined only to the next,
         which is smaller.
         """
-        labelled = self._nodes.selectExpr("device", "node AS label")
-        if self._passes:
-            later, later_count = self._passes[-1]
-            for moves, move_count in reversed(self._passes[:-1]):
-                later, later_count = relabel(moves, "label", later, later_count), move_count
-            labelled = checkpoint(relabel(labelled, "label", later, later_count))
+        if not self._passes:
+            return rows
+        later, later_count = self._passes[-1]
+        for moves, move_count in reversed(self._passes[:-1]):
+            later, later_count = relabel(moves, "label", later, later_count), move_count
+        return relabel(rows, column, later, later_count)
+
+    def groups(self, nodes: DataFrame, name: str) -> DataFrame:
+        """Each ``device`` of ``nodes``, its group's least device as ``name``, and ``<name>_size``."""
+        labelled = checkpoint(self.label(nodes.selectExpr("device", "node AS label"), "label"))
         figures = {name: "min(device)", f"{name}_size": "count(*)"}
         summary = labelled.groupBy("label").agg(*named(**figures))
         return join_lookup(labelled, summary, "label").selectExpr("device", *figures)

@@ -109,6 +109,18 @@ def test_planted_communities_are_recovered(spark, as_on_a_cluster):
     assert_rows(communities, [(name, team[0], 6) for team in teams for name in team])
 
 
+def test_one_giant_flow_does_not_break_other_communities_apart(spark):
+    teams = [[f"{team}{n:02}" for n in range(16)] for team in "abcd"]
+    flows = [
+        flow(0, team[i], 100 - (i ^ j).bit_length(), 0, dst_device=team[j])
+        for team in teams
+        for i, j in combinations(range(16), 2)
+    ]
+    flows.append(flow(0, "x", 2_000_000_000, 0, dst_device="y"))
+    expected = [(name, team[0], len(team)) for team in [*teams, ["x", "y"]] for name in team]
+    assert_rows(device_communities(frame(spark, "flows", flows)), expected)
+
+
 def test_communities_keep_most_of_a_weeks_packets_inside(spark, medium_tables):
     flows = read_table(spark, medium_tables, "flows")
     community = {row.device: row.community for row in device_communities(flows).collect()}
