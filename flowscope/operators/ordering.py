@@ -71,6 +71,19 @@ def _position(counts: Sequence[int], start: int = 1) -> Column:
     return F.get(offsets, F.spark_partition_id()) + F.expr(_INDEX_IN_PARTITION)
 
 
+def with_offsets(rows: DataFrame, order_by: Sequence[str], size: str, name: str) -> DataFrame:
+    """Add ``name``: the sum of ``size`` over the rows before, by the unique key ``order_by``.
+
+    Sums run within the ranges of a sort, and only one total per range is collected.
+    """
+    ranges = checkpoint(rows.orderBy(*order_by)).withColumn("_range", F.spark_partition_id())
+    totals = dict(ranges.groupBy("_range").sum(size).collect())
+    sizes = (totals.get(index, 0) for index in range(max(totals, default=0)))
+    before = F.get(constant(list(accumulate(sizes, initial=0)), "ARRAY<BIGINT>"), "_range")
+    so_far = F.sum(size).over(Window.partitionBy("_range").orderBy(*order_by))
+    return ranges.withColumn(name, before + so_far - F.col(size)).drop("_range")
+
+
 def running_sums(
     rows: DataFrame, by: Sequence[str], order: str, sums: Mapping[str, str], block: str | None
 ) -> DataFrame:

@@ -1,6 +1,7 @@
 """Session set-up for the command line, and the settings that operators read from any session."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -29,6 +30,22 @@ def build_session(app_name: str, overrides: Mapping[str, str] | None = None) ->
     return SparkSession.builder.appName(app_name).config(map=settings).getOrCreate()
 
 
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Session settings that hold for one block."""
+    before = {key: spark.conf.get(key, None) for key in values}
+    for key, value in values.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
 def task_count(spark: SparkSession) -> int:
     """How many tasks share a shuffle, and so how many ways a hot key is worth splitting."""
     shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -7,8 +7,12 @@ import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
 
+from flowscope.session import settings
 from flowscope.sources.files import OwnFiles, make_temporary_folder
 
+# Without it, shuffle files stay on the executors' disks until the JVM next collects its garbage.
+_FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a local session may go without one."""
@@ -35,6 +39,19 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def write_new(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
+    """Write bulky ``rows`` as Parquet to a ``path`` that does not exist yet, and read them back."""
+    spark = rows.sparkSession
+    with settings(spark, _FREE_SHUFFLE_FILES):
+        rows.write.parquet(path, partitionBy=list(partition_by), compression="zstd")
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def stored(rows: DataFrame, purpose: str) -> DataFrame:
+    """Compute ``rows`` now. Unlike a checkpoint, the copy is compressed and read by column."""
+    return write_new(rows, f"{scratch_folder(rows.sparkSession, purpose)}/rows")
+
+
 class LoopTable:
     """The changing table of an iterative job.
 

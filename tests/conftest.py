@@ -6,9 +6,8 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from flowscope.session import BROADCAST_BYTES_SETTING, HOT_KEY_ROWS_SETTING, build_session
+from flowscope.session import BROADCAST_BYTES_SETTING, HOT_KEY_ROWS_SETTING, build_session, settings
 from tests import builders
-from tests.checks import settings
 
 
 @pytest.fixture(scope="session")
@@ -45,13 +44,20 @@ def as_on_a_cluster(spark) -> Iterator[None]:
 
 
 @pytest.fixture(scope="session")
-def small_tables() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+def data_folder() -> str:
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", False)
+    return os.environ["TEST_DATA_DIR"]
 
 
 @pytest.fixture(scope="session")
-def medium_tables() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+def small_tables(data_folder) -> str:
+    return os.path.join(data_folder, "sf0.001")
+
+
+@pytest.fixture(scope="session")
+def medium_tables(data_folder) -> str:
+    return os.path.join(data_folder, "sf0.01")
 
 
 @pytest.fixture(scope="session")

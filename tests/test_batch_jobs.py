@@ -16,10 +16,11 @@ from flowscope.plans.reports import (
     publish_monitor_report,
     publish_static_report,
 )
+from flowscope.session import settings
 from flowscope.sources import job_store
 from flowscope.sources.tables import table_path
 from tests.builders import flow, write_tables
-from tests.checks import assert_rows, settings
+from tests.checks import assert_rows
 
 MONDAY = """\
 1,1,A,Z,6,p,q,10,5,1,1

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from flowscope.operators.joins import SkewedRows, join_lookup
 from flowscope.operators.ordering import count_marked, running_sums, top_per_group, with_ordinal
 from flowscope.operators.ranks import ExactRanks, with_blocks
+from flowscope.session import settings
 from flowscope.sources.scratch import checkpoint
-from tests.checks import assert_rows, final_plan, settings
+from tests.checks import assert_rows, final_plan
 
 WILD_IDS = [-(2**63), -5, *range(500), 10**9, 2**63 - 2, 2**63 - 1]
 
