@@ -1,8 +1,8 @@
 """A noisy-or model of sentences, fitted from labels of whole documents.
 
-A sentence offends with probability ``p = sigmoid(bias + the weights of its terms)``, and a document
-is toxic if any sentence offends: ``1 - prod(1 - p)``. The code works with the hazard
-``-log(1 - p)``, which adds up over sentences and does not underflow.
+A sentence's odds of offending are a base value plus the weights of its terms, and a document is
+toxic if any sentence offends: ``1 - prod(1 - p)``. The code works with the hazard ``-log(1 - p)``,
+which is ``log(1 + odds)``, adds up over sentences and does not underflow.
 """
 
 from dataclasses import dataclass
@@ -12,29 +12,28 @@ import pyarrow as pa
 
 from flowscope.llm.sentences import Sentences
 
-# Before any evidence, a sentence without known terms offends about once in a million.
-_PRIOR_BIAS = -14.0
-_BIAS_PENALTY = 0.25
-_WEIGHT_PENALTY = 0.2
-_STEPS = 800
+_LEAST_ODDS = 1e-8
+_FIRST_ODDS = 1e-3
+_L1_PENALTY = 0.4
+_L2_PENALTY = 0.1
+_STEPS = 300
 _FIRST_STEP_SIZE = 0.5
-# Adam's usual decay rates for the mean and the square of the gradient (Kingma and Ba, 2015).
-_DECAYS = (0.9, 0.99)
+_DECAY = 0.9
 
 
 @dataclass(frozen=True)
 class NoisyOrModel:
-    """The ``weights`` of the terms that raise a sentence's log-odds above ``bias``."""
+    """The ``weights`` that terms add to a sentence's ``base_odds`` of offending."""
 
     weights: dict[str, float]
-    bias: float
+    base_odds: float
 
     def hazards(self, sentences: Sentences) -> np.ndarray:
         """Each sentence's hazard."""
         sentence, term = sentences.find(pa.array(list(self.weights), pa.string()))
         weights = np.array(list(self.weights.values()))
         raised = np.bincount(sentence, weights[term], len(sentences.text_of))
-        return np.logaddexp(0, self.bias + raised)
+        return np.log1p(self.base_odds + raised)
 
     def scores(self, texts: pa.StringArray) -> np.ndarray:
         """Each text's probability of being toxic."""
@@ -63,33 +62,31 @@ def probability(hazard: np.ndarray) -> np.ndarray:
 
 
 def fit_noisy_or(bags: Bags, lexicon: list[str]) -> NoisyOrModel:
-    """Maximise the likelihood of the labels with non-negative weights, by projected Adam steps.
+    """Maximise the likelihood of the labels, by Adam steps on the logarithms of the odds.
 
-    An L1 penalty zeroes the terms that are not needed to explain a toxic document.
+    An elastic-net penalty shares the credit for a toxic document among its terms. Those that
+    explain many different documents end up heavy, and those that merely come along stay light.
     """
     places, row = np.unique(bags.document << 32 | bags.sentence, return_inverse=True)
     owner = places >> 32
     # Sentences without terms are alike, so they enter by their number.
     plain = bags.sentence_count - np.bincount(owner, minlength=len(bags.toxic))
 
-    def gradient(weights: np.ndarray, bias: float) -> np.ndarray:
-        hazard = np.logaddexp(0, bias + np.bincount(row, weights[bags.term], len(owner)))
-        plain_hazard = np.logaddexp(0, bias)
-        total = plain * plain_hazard + np.bincount(owner, hazard, len(plain))
-        by_total = np.where(bags.toxic, -1 / np.expm1(total.clip(1e-30, 50)), 1)
-        by_logit = by_total[owner] * probability(hazard)
-        by_weight = np.bincount(bags.term, by_logit[row], len(weights)) + _WEIGHT_PENALTY
-        by_bias = by_logit.sum() + (by_total * plain).sum() * probability(plain_hazard)
-        return np.append(by_weight, by_bias + _BIAS_PENALTY * (bias - _PRIOR_BIAS))
-
-    point = np.append(np.zeros(len(lexicon)), _PRIOR_BIAS)
-    decays = np.array(_DECAYS)[:, None]
+    def gradient(weights: np.ndarray, base_odds: float) -> np.ndarray:
+        odds = base_odds + np.bincount(row, weights[bags.term], len(owner))
+        hazard = plain * np.log1p(base_odds) + np.bincount(owner, np.log1p(odds), len(plain))
+        by_hazard = np.where(bags.toxic, -1 / np.expm1(hazard.clip(_LEAST_ODDS, 50)), 1)
+        by_odds = by_hazard[owner] / (1 + odds)
+        penalty = _L1_PENALTY + _L2_PENALTY * weights
+        by_weight = np.bincount(bags.term, by_odds[row], len(weights)) + penalty
+        return np.append(by_weight, by_odds.sum() + (by_hazard * plain).sum() / (1 + base_odds))
+
+    point = np.full(len(lexicon) + 1, _FIRST_ODDS if bags.toxic.any() else _LEAST_ODDS)
     moments = np.zeros((2, len(point)))
     for step in range(1, _STEPS + 1):
-        slope = gradient(point[:-1], point[-1])
-        moments = decays * moments + (1 - decays) * np.stack([slope, slope**2])
-        mean, square = moments / (1 - decays**step)
-        point -= _FIRST_STEP_SIZE * (1 - step / _STEPS) * mean / (np.sqrt(square) + 1e-9)
-        point[:-1] = point[:-1].clip(min=0)
-    weights = {term: float(weight) for term, weight in zip(lexicon, point) if weight > 0}
-    return NoisyOrModel(weights, float(point[-1]))
+        slope = point * gradient(point[:-1], point[-1])
+        moments = _DECAY * moments + (1 - _DECAY) * np.stack([slope, slope**2])
+        mean, square = moments / (1 - _DECAY**step)
+        change = _FIRST_STEP_SIZE * (1 - step / _STEPS) * mean / (np.sqrt(square) + 1e-12)
+        point = (point * np.exp(-change)).clip(_LEAST_ODDS, 1 / _LEAST_ODDS)
+    return NoisyOrModel(dict(zip(lexicon, point.tolist())), float(point[-1]))

@@ -1,7 +1,6 @@
-"""Cutting a batch of texts into sentences and terms, without a Python step per word."""
+"""Cutting a batch of texts into sentences and words, without a Python step per word."""
 
 import re
-from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -14,9 +13,6 @@ _ENDS = ".!?\n"
 _WIDE_ENDS = "。！？"
 _SENTENCE = re.compile(f"[^{_ENDS}{_WIDE_ENDS}]*(?:[{_ENDS}{_WIDE_ENDS}]|\\Z)")
 
-# Besides itself, a word gives its beginnings of these lengths as terms, to match its other forms.
-_STEM_LENGTHS = (4, 6)
-
 
 def _plain_byte(byte: int) -> int:
     if chr(byte) in _ENDS:
@@ -31,7 +27,7 @@ class Sentences:
     """The sentences of ``texts`` that hold a word, which is a lower-cased run of letters or digits.
 
     ``text_of`` gives each sentence's index in ``texts``, and ``number`` its index in
-    :func:`sentence_spans` of that text.
+    :func:`sentence_spans` of that text. ``vocabulary`` lists the distinct words.
     """
 
     def __init__(self, texts: pa.StringArray):
@@ -40,10 +36,10 @@ class Sentences:
         pieces = pc.split_pattern(pack(offsets, _PLAIN_BYTES.take(data)).view(pa.string()), "\n")
         words = pc.ascii_split_whitespace(pieces.flatten())
         coded = words.flatten().dictionary_encode()
-        self._vocabulary = coded.dictionary
+        self.vocabulary = coded.dictionary
 
         indices = coded.indices.to_numpy()
-        is_word = indices != self._vocabulary.index("").as_py()
+        is_word = indices != self.vocabulary.index("").as_py()
         piece_of_word = words.value_parent_indices().to_numpy()[is_word]
         has_word = np.bincount(piece_of_word, minlength=len(words)) > 0
         self._words = indices[is_word]
@@ -51,32 +47,20 @@ class Sentences:
         self.text_of = pieces.value_parent_indices().to_numpy()[has_word]
         self.number = np.flatnonzero(has_word) - pieces.offsets.to_numpy()[self.text_of]
 
-    def terms_by_text(self) -> Iterator[tuple[pa.StringArray, np.ndarray, np.ndarray]]:
-        """Per kind of term: the terms, and the indices of each text and term that occurs in it."""
-        text_of_word = self.text_of[self._sentence_of_word].astype(np.int64)
-        for terms in self._terms_of_words():
-            coded = terms.dictionary_encode()
-            term_of_word = coded.indices.fill_null(-1).to_numpy()[self._words]
-            pairs = distinct((text_of_word << 32 | term_of_word)[term_of_word >= 0])
-            yield coded.dictionary, pairs >> 32, pairs & 0xFFFFFFFF
+    def words_by_text(self) -> tuple[np.ndarray, np.ndarray]:
+        """The indices of each text and word of ``vocabulary`` that occurs in it."""
+        return _distinct_pairs(self.text_of[self._sentence_of_word], self._words)
 
     def find(self, lexicon: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
         """The indices of each sentence and term of ``lexicon`` that occurs in it, ascending."""
-        found = []
-        for terms in self._terms_of_words():
-            term_of_word = pc.index_in(terms, lexicon).fill_null(-1).to_numpy().take(self._words)
-            hits = np.flatnonzero(term_of_word >= 0)
-            found.append(self._sentence_of_word[hits] << 32 | term_of_word[hits])
-        pairs = distinct(np.concatenate(found))
-        return pairs >> 32, pairs & 0xFFFFFFFF
-
-    def _terms_of_words(self) -> Iterator[pa.StringArray]:
-        yield self._vocabulary
-        lengths = pc.utf8_length(self._vocabulary)
-        for length in _STEM_LENGTHS:
-            beginnings = pc.utf8_slice_codeunits(self._vocabulary, 0, length)
-            stems = pc.binary_join_element_wise(beginnings, "-", "")
-            yield pc.if_else(pc.greater_equal(lengths, length), stems, None)
+        terms = pc.index_in(self.vocabulary, lexicon).fill_null(-1).to_numpy().take(self._words)
+        hits = np.flatnonzero(terms >= 0)
+        return _distinct_pairs(self._sentence_of_word[hits], terms[hits])
+
+
+def _distinct_pairs(first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    pairs = distinct(first.astype(np.int64) << 32 | second)
+    return pairs >> 32, pairs & 0xFFFFFFFF
 
 
 def sentence_spans(text: str) -> list[tuple[int, int]]:

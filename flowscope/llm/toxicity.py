@@ -41,7 +41,7 @@ def train_toxicity(
     """Learn to score sentences from ``labels``, which mark each ``doc_id`` as ``toxic`` or not.
 
     Training uses a seeded sample of at most ``sample_size`` labelled documents with at most
-    ``sample_bytes`` of whole texts. Spark counts their terms, picks the ``max_terms`` that point to
+    ``sample_bytes`` of whole texts. Spark counts their words, picks the ``max_terms`` that point to
     toxicity most clearly, and cuts each document down to where those occur. Only that is collected
     for the fit. The model sees nothing but text.
 
@@ -138,10 +138,11 @@ def _candidate_terms(sample: DataFrame, max_terms: int) -> list[str]:
 def _count_terms(batches: Batches) -> Batches:
     for batch in small_batches(batches, "text", _BATCH_BYTES):
         is_toxic = batch["toxic"].to_numpy(zero_copy_only=False)
-        for terms, text, term in Sentences(batch["text"]).terms_by_text():
-            toxic = np.bincount(term[is_toxic[text]], minlength=len(terms))
-            clean = np.bincount(term, minlength=len(terms)) - toxic
-            yield pa.record_batch({"term": terms, "toxic": toxic, "clean": clean})
+        sentences = Sentences(batch["text"])
+        text, word = sentences.words_by_text()
+        toxic = np.bincount(word[is_toxic[text]], minlength=len(sentences.vocabulary))
+        clean = np.bincount(word, minlength=len(toxic)) - toxic
+        yield pa.record_batch({"term": sentences.vocabulary, "toxic": toxic, "clean": clean})
 
 
 def _bags(lexicon: list[str], batches: Batches) -> Batches:

@@ -1,6 +1,6 @@
 """Sentence scores are learnt from document labels. The insults here are invented words."""
 
-import math
+import os
 
 import pytest
 
@@ -34,7 +34,7 @@ def scores(spark, model: NoisyOrModel, texts: list) -> list[float]:
 
 
 def test_a_document_is_the_noisy_or_of_its_sentences(spark):
-    by_hand = NoisyOrModel({"bad": math.log(9)}, bias=-math.log(9))
+    by_hand = NoisyOrModel({"bad": 8 / 9}, base_odds=1 / 9)
     texts = [None, "", "?! ...", "fine", "BAD, bad.", "Bad! Fine.\nbad"]
     assert scores(spark, by_hand, texts) == pytest.approx([0, 0, 0, 0.1, 0.5, 1 - 0.5 * 0.9 * 0.5])
 
@@ -63,10 +63,11 @@ def test_without_labels_everything_is_clean(spark):
     assert offending_sentences(documents(spark, []), untaught).count() == 0
 
 
-def test_held_out_documents_are_judged_well(spark, medium_tables):
-    labels = queries.read_corpus_table(spark, medium_tables, "labels")
-    judged = queries.toxicity_scores(spark, medium_tables).where("held_out").join(labels, "doc_id")
+def test_held_out_documents_are_judged_well(spark, data_folder):
+    tables = os.path.join(data_folder, "sf0.1")
+    labels = queries.read_corpus_table(spark, tables, "labels")
+    judged = queries.toxicity_scores(spark, tables).where("held_out").join(labels, "doc_id")
     hits, flagged, toxic = judged.selectExpr(
         "sum(predicted * toxic)", "sum(predicted)", "sum(toxic)"
     ).first()
-    assert hits >= 0.9 * flagged and hits >= 0.75 * toxic > 0
+    assert hits >= 0.9 * flagged and hits >= 0.85 * toxic > 0
