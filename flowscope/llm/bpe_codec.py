@@ -6,20 +6,20 @@ itself a token is that token.
 """
 
 import heapq
-from collections.abc import Iterable
 
 import duckdb
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 
 from flowscope.llm.arrays import byte_lengths, offsets_of, pack, run_starts, spans, unpack
+from flowscope.llm.word_cache import WordCache
 
 # A recursion takes one step per merge over all that is left of a word, which is quadratic. Longer
 # words, such as rules or encoded data, are merged by the same rule through a heap.
 _MAX_RECURSIVE_BYTES = 128
-_QUERY_ROWS = 500_000
-_REMEMBERED_WORDS = 400_000
+_QUERY_ROWS = 200_000
 
 _MERGE_TABLE_SQL = """
 CREATE TABLE tokens AS SELECT id, hex(spelling) AS digits FROM vocabulary;
@@ -59,29 +59,25 @@ SELECT word, token FROM parts WHERE settled ORDER BY word, place
 """
 
 _DECODE_IDS_SQL = """
-SELECT unhex(string_agg(digits, '' ORDER BY place))
-FROM ids JOIN tokens USING (id)
-GROUP BY place // 65536
-ORDER BY place // 65536
+SELECT unhex(string_agg(digits, '' ORDER BY place)) FROM ids JOIN tokens USING (id)
 """
 
 
 class BpeCodec:
     """Encodes and decodes with ``tokens``, listed by rank, and words that match ``pattern``.
 
-    Ids are packed as little-endian unsigned 32-bit integers. Each distinct word is merged once and
-    remembered, up to a fixed number of words. Close the codec when it is no longer needed.
+    Ids are packed as little-endian unsigned 32-bit integers. Close the codec when it is done.
     """
 
     def __init__(self, tokens: list[bytes], pattern: str):
         self._pattern = regex.compile(pattern)
         self._ranks = {token: rank for rank, token in enumerate(tokens)}
         self._byte_ids = np.array([self._ranks[bytes([byte])] for byte in range(256)], np.int32)
-        self._lengths = np.array([len(token) for token in tokens], np.int32)
-        self._known: dict[str, bytes] = {}
+        self._tokens = pa.array(tokens, pa.binary())
+        self._cache = WordCache()
         self._database = duckdb.connect(config={"threads": 1, "temp_directory": ""})
         ids = np.arange(len(tokens), dtype=np.int32)
-        self._database.register("vocabulary", pa.table({"id": ids, "spelling": tokens}))
+        self._database.register("vocabulary", pa.table({"id": ids, "spelling": self._tokens}))
         self._database.execute(_MERGE_TABLE_SQL)
 
     def close(self) -> None:
@@ -90,17 +86,15 @@ class BpeCodec:
 
     def encode(self, texts: pa.StringArray) -> pa.BinaryArray:
         """The packed ids of each text."""
-        split = [self._pattern.findall(text, concurrent=False) for text in texts.to_pylist()]
-        if len(self._known) > _REMEMBERED_WORDS:
-            self._known.clear()
-        self._learn(set().union(*split).difference(self._known))
-        ids_of = self._known.__getitem__
-        return pa.array([b"".join(map(ids_of, words)) for words in split], pa.binary())
+        matches = (self._pattern.findall(text, concurrent=False) for text in texts.to_pylist())
+        split = [pa.array(words, pa.string()) for words in matches]
+        offsets, ids = unpack(self._cache.encode(pa.concat_arrays(split), self._encode_words))
+        return pack(offsets[offsets_of([len(words) for words in split])], ids)
 
     def decode(self, packed: pa.BinaryArray) -> pa.BinaryArray:
         """The bytes that each value's packed ids spell."""
         offsets, data = unpack(packed)
-        if (offsets % 4).any() or data.view("<u4").max(initial=0) >= len(self._lengths):
+        if (offsets % 4).any() or data.view("<u4").max(initial=0) >= len(self._tokens):
             raise ValueError("token ids must be 32-bit integers from the vocabulary")
         ids = data.view("<i4")
         pieces = []
@@ -109,25 +103,23 @@ class BpeCodec:
             places = np.arange(len(run), dtype=np.int32)
             self._database.register("ids", pa.table({"place": places, "id": run}))
             pieces += [piece for (piece,) in self._database.execute(_DECODE_IDS_SQL).fetchall()]
-        bounds = offsets_of(self._lengths.take(ids))[offsets // 4]
+        bounds = offsets_of(byte_lengths(self._tokens).take(ids))[offsets // 4]
         return pack(bounds, np.frombuffer(b"".join(pieces), np.uint8))
 
-    def _learn(self, words: Iterable[str]) -> None:
-        ordinary = []
-        for word in words:
-            spelling = word.encode()
-            if spelling in self._ranks:
-                self._known[word] = self._ranks[spelling].to_bytes(4, "little")
-            elif 0 < len(spelling) <= _MAX_RECURSIVE_BYTES:
-                ordinary.append(word)
-            else:
-                self._known[word] = np.array(self._merge_long(spelling), "<u4").tobytes()
-        spellings = pa.array(ordinary, pa.string())
-        for span in spans(byte_lengths(spellings), _QUERY_ROWS):
-            merged = self._merge(spellings[span]).to_numpy(zero_copy_only=False)
-            self._known.update(zip(ordinary[span], merged))
-
-    def _merge(self, words: pa.StringArray) -> pa.BinaryArray:
+    def _encode_words(self, words: pa.StringArray) -> pa.BinaryArray:
+        spellings, lengths = words.view(pa.binary()), byte_lengths(words)
+        is_token = pc.is_in(spellings, self._tokens).to_numpy(zero_copy_only=False)
+        is_special = is_token | (lengths == 0) | (lengths > _MAX_RECURSIVE_BYTES)
+        ordinary = spellings.filter(~is_special)
+        encoded = [self._merge(ordinary[span]) for span in spans(lengths[~is_special], _QUERY_ROWS)]
+        special = (
+            [self._ranks[word]] if word in self._ranks else self._merge_long(word)
+            for word in spellings.filter(is_special).to_pylist()
+        )
+        encoded.append(pa.array([np.array(ids, "<u4").tobytes() for ids in special], pa.binary()))
+        return pa.concat_arrays(encoded).take(is_special.argsort(kind="stable").argsort())
+
+    def _merge(self, words: pa.BinaryArray) -> pa.BinaryArray:
         offsets, data = unpack(words)
         word = np.repeat(np.arange(len(words), dtype=np.int32), np.diff(offsets))
         place = np.arange(len(data), dtype=np.int32) - offsets[word]

@@ -1,16 +1,16 @@
 """Encoding batches of texts with the ``tokenizers`` library, each distinct word only once."""
 
-import json
-
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
+from tokenizers.models import BPE
+from tokenizers.pre_tokenizers import ByteLevel
 
 from flowscope.llm.arrays import offsets_of, pack, unpack
+from flowscope.llm.word_cache import WordCache
 
-_REMEMBERED_WORDS = 500_000
-_LIBRARY_BATCH = 1_000
+_WORDS_PER_CALL = 500
 # The first bytes of the white space characters beyond ASCII, in UTF-8.
 _WIDE_SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
 
@@ -20,7 +20,7 @@ class TextEncoder:
 
     Most of the library's time goes into words that it has seen before. A plain byte-level
     tokenizer never merges across certain places, so texts are cut there and the library sees only
-    the words that are new. Any other tokenizer gets whole texts.
+    the words that are new. Any other tokenizer gets whole texts. All ids are below ``id_limit``.
     """
 
     def __init__(self, definition: str):
@@ -28,23 +28,25 @@ class TextEncoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._can_cut = _is_plain_byte_level(self._tokenizer)
-        self._added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
-        self._known: dict[str, bytes] = {}
-
-    @property
-    def id_limit(self) -> int:
-        """One more than the largest id."""
-        return max(self._tokenizer.get_vocab().values()) + 1
+        self._cache = WordCache()
+        vocabulary = self._tokenizer.get_vocab()
+        self.id_limit = max(vocabulary.values()) + 1
+        # A byte-level token is written with one character per byte.
+        self._token_bytes = np.zeros(self.id_limit, np.int32)
+        self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
+        added = self._tokenizer.get_added_tokens_decoder()
+        self._added = [token.content for token in added.values()]
+        self._token_bytes[list(added)] = [len(token.encode()) for token in self._added]
 
     def encode(self, texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
         """Where each text's ids start, with the end of the last, and all ids."""
         if not self._can_cut:
-            offsets, data = unpack(self._ask_library(texts.to_pylist()))
-            return offsets // 4, data.view("<u4")
+            encoded = [self._library_ids([text]) for text in texts.to_pylist()]
+            return offsets_of([len(ids) for ids in encoded]), np.concatenate(encoded)
         text_offsets, data = unpack(texts)
         cuts = self._cuts(texts, text_offsets, data)
-        words = pack(cuts, data).view(pa.string()).dictionary_encode()
-        offsets, data = unpack(self._look_up(words.dictionary).take(words.indices))
+        words = pack(cuts, data).view(pa.string())
+        offsets, data = unpack(self._cache.encode(words, self._encode_words))
         return offsets[cuts.searchsorted(text_offsets)] // 4, data.view("<u4")
 
     def _cuts(self, texts: pa.StringArray, offsets: np.ndarray, data: np.ndarray) -> np.ndarray:
@@ -63,27 +65,31 @@ class TextEncoder:
         cuts[offsets] = True
         return np.flatnonzero(cuts)
 
-    def _look_up(self, distinct_words: pa.StringArray) -> pa.BinaryArray:
-        if len(self._known) > _REMEMBERED_WORDS:
-            self._known.clear()
-        words = distinct_words.to_numpy(zero_copy_only=False).tolist()
-        new = [word for word in words if word not in self._known]
-        self._known.update(zip(new, self._ask_library(new).to_numpy(zero_copy_only=False)))
-        return pa.array(list(map(self._known.__getitem__, words)), pa.binary())
+    def _encode_words(self, words: pa.StringArray) -> pa.BinaryArray:
+        """Many words go into one call, and the tokens' lengths tell where each word's ids end."""
+        listed = words.to_numpy(zero_copy_only=False).tolist()
+        starts = range(0, max(len(listed), 1), _WORDS_PER_CALL)
+        ids = np.concatenate([self._library_ids(listed[n : n + _WORDS_PER_CALL]) for n in starts])
+        word_offsets, _ = unpack(words)
+        return pack(offsets_of(self._token_bytes.take(ids)).searchsorted(word_offsets), ids)
 
-    def _ask_library(self, texts: list[str]) -> pa.BinaryArray:
-        ids, lengths = [], []
-        for start in range(0, len(texts), _LIBRARY_BATCH):
-            batch = texts[start : start + _LIBRARY_BATCH]
-            for encoding in self._tokenizer.encode_batch_fast(batch, add_special_tokens=False):
-                ids += encoding.ids
-                lengths.append(len(encoding))
-        return pack(offsets_of(np.array(lengths, np.int64)), np.array(ids, "<u4"))
+    def _library_ids(self, parts: list[str]) -> np.ndarray:
+        (encoding,) = self._tokenizer.encode_batch_fast(
+            [parts], is_pretokenized=True, add_special_tokens=False
+        )
+        return np.array(encoding.ids, "<u4")
 
 
 def _is_plain_byte_level(tokenizer: Tokenizer) -> bool:
-    if tokenizer.normalizer or not tokenizer.pre_tokenizer:
-        return False
-    splitter = json.loads(tokenizer.pre_tokenizer.__getstate__())
-    is_byte_level = splitter["type"] == "ByteLevel"
-    return is_byte_level and splitter["use_regex"] and not splitter["add_prefix_space"]
+    """Whether words are split by the usual pattern, and their tokens spell exactly their bytes."""
+    splitter, model = tokenizer.pre_tokenizer, tokenizer.model
+    added = tokenizer.get_added_tokens_decoder().values()
+    return (
+        isinstance(splitter, ByteLevel)
+        and isinstance(model, BPE)
+        and splitter.use_regex
+        and not (tokenizer.normalizer or splitter.add_prefix_space)
+        and not (model.continuing_subword_prefix or model.end_of_word_suffix or model.dropout)
+        and not any(token.lstrip or token.rstrip for token in added)
+        and None not in map(model.token_to_id, ByteLevel.alphabet())
+    )

@@ -10,7 +10,7 @@ import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from flowscope.llm import bpe, bpe_codec, queries
+from flowscope.llm import bpe, bpe_codec, queries, word_cache
 from tests.checks import assert_rows, final_plan
 from tests.llm.corpora import ODD_ROWS, documents, prose
 
@@ -51,11 +51,11 @@ def test_equal_ranks_merge_from_the_left_in_words_of_any_length():
 
 
 def test_forgetting_words_and_splitting_queries_change_nothing(vocabulary, monkeypatch):
-    monkeypatch.setattr(bpe_codec, "_REMEMBERED_WORDS", 10)
+    monkeypatch.setattr(word_cache, "_MAX_BYTES", 5_000)
     monkeypatch.setattr(bpe_codec, "_QUERY_ROWS", 200)
     expected_ids = library_encoder(vocabulary)
     with closing(bpe_codec.BpeCodec(vocabulary.tokens, vocabulary.pattern)) as codec:
-        for text in (prose(200, 1), prose(300, 1)):
+        for text in (prose(length, 1) for length in (100, 50, 300, 400)):
             ids = codec.encode(pa.array([text]))
             assert ids.to_pylist() == [expected_ids(text)]
             assert codec.decode(ids).to_pylist() == [text.encode()]
