@@ -49,7 +49,7 @@ def visible_text(page: Column) -> Column:
 
 
 def remove_boilerplate(
-    pages: DataFrame, *, max_share: float = 0.1, min_pages: int = 3
+    pages: DataFrame, *, max_share: float = 0.02, min_pages: int = 3
 ) -> DataFrame:
     """Each ``page_id`` and ``host`` with its ``text`` less boilerplate, and how many lines it had.
 

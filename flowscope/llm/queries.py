@@ -183,10 +183,10 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def pages_without_boilerplate(spark: SparkSession, folder: str) -> DataFrame:
-    """Extract each page's text, less the lines that are on over a tenth of its host's pages."""
+    """Extract each page's text, less the lines that are on over 2% of its host's pages."""
     pages = read_corpus_table(spark, folder, "pages")
     texts = pages.select("page_id", "url", visible_text(F.col("html")).alias("text"))
-    return remove_boilerplate(stored(texts, "page-texts"), max_share=0.1, min_pages=3)
+    return remove_boilerplate(stored(texts, "page-texts"), max_share=0.02, min_pages=3)
 
 
 def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:

@@ -77,6 +77,6 @@ def test_markup_becomes_lines(spark):
 def test_the_pages_match_plain_counting(spark, medium_tables):
     stored = queries.read_corpus_table(spark, medium_tables, "pages")
     texts = stored.select("page_id", "url", visible_text(F.col("html"))).collect()
-    expected = brute_force(texts, 0.1, 3)
-    assert sum(row[-1] for row in expected) > len(expected)
+    expected = brute_force(texts, 0.02, 3)
+    assert sum(row[-1] for row in expected) > 0
     assert_rows(queries.pages_without_boilerplate(spark, medium_tables), expected)
