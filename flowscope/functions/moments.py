@@ -6,7 +6,8 @@ the order of summation, so the moments are kept as integers and every threshold
 *cutoff*: the least integer that passes it.
 
 The moments are the columns ``value_count``, ``value_sum`` and ``square_sum``. The threshold
-expressions read those and the columns that :func:`with_statistics` adds.
+expressions read those and the columns that :func:`with_statistics` adds. Their settings are
+numbers, or else name a column: of doubles for a share, and of integers for deviations.
 """
 
 from fractions import Fraction
@@ -53,32 +54,36 @@ def with_statistics(moments: DataFrame) -> DataFrame:
     )
 
 
-def outlier_threshold(deviations: float) -> str:
+def outlier_threshold(deviations: float | str) -> str:
     """The mean plus ``deviations`` standard deviations, as a double."""
-    return f"(mean + {double_literal(deviations)} * stddev)"
+    return f"(mean + {_setting(deviations)} * stddev)"
 
 
-def is_outlier(value: str, deviations: float, inclusive: bool = False) -> str:
+def is_outlier(value: str, deviations: float | str, inclusive: bool = False) -> str:
     """Whether the integer ``value`` is above, or if ``inclusive`` at, the outlier threshold.
 
     Both sides are squared with their signs kept, which takes the root out of the comparison.
     Doubles decide only where that needs more than 38 digits.
     """
     above = ">=" if inclusive else ">"
-    ratio = Fraction(deviations).limit_denominator(10**6)
+    if isinstance(deviations, str):
+        over, under = f"bigint({deviations}) * abs(bigint({deviations}))", 1
+    else:
+        ratio = Fraction(deviations).limit_denominator(10**6)
+        over, under = (ratio * abs(ratio)).as_integer_ratio()
     excess = f"({_wide(value)} * value_count - value_sum)"
-    left = f"try_multiply(try_multiply({excess}, abs({excess})), {ratio.denominator**2})"
-    right = f"try_multiply(spread, {ratio.numerator * abs(ratio.numerator)})"
+    left = f"try_multiply(try_multiply({excess}, abs({excess})), {under})"
+    right = f"try_multiply(spread, {over})"
     return f"coalesce({left} {above} {right}, {value} {above} {outlier_threshold(deviations)})"
 
 
-def outlier_cutoff(deviations: float, inclusive: bool = False) -> str:
+def outlier_cutoff(deviations: float | str, inclusive: bool = False) -> str:
     """The least outlier: the integer nearest to the threshold, or else the next one."""
     nearest = f"try_cast(rint({outlier_threshold(deviations)}) AS BIGINT)"
     return f"({nearest} + if({is_outlier(nearest, deviations, inclusive)}, 0, 1))"
 
 
-def share_cutoff(share: float | Fraction) -> str:
+def share_cutoff(share: float | Fraction | str) -> str:
     """The least integer that reaches ``share`` of the sum.
 
     A float is multiplied in double precision, a ``Fraction`` exactly.
@@ -86,7 +91,11 @@ def share_cutoff(share: float | Fraction) -> str:
     if isinstance(share, Fraction):
         product = f"({_wide('value_sum')} * {share.numerator})"
         return f"(({product} + pmod(-{product}, {share.denominator})) div {share.denominator})"
-    return f"ceil({double_literal(share)} * value_sum)"
+    return f"ceil({_setting(share)} * value_sum)"
+
+
+def _setting(value: float | str) -> str:
+    return value if isinstance(value, str) else double_literal(value)
 
 
 def _wide(integer: str) -> str:

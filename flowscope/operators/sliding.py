@@ -15,7 +15,7 @@ from flowscope.functions.counters import FLOW_PACKETS
 from flowscope.functions.moments import moments_of, with_statistics
 from flowscope.operators.monitors import Monitors, by_total, label_selected
 from flowscope.operators.totals import project_traffic
-from flowscope.operators.windows import EACH_WINDOW_OF_SPAN, WindowedFlows
+from flowscope.operators.windows import EACH_WINDOW_OF_SPAN, WindowedFlows, WindowShape
 from flowscope.session import partitions_for
 
 # A block covers this many window sizes, so that one flow in 32 is needed by two blocks.
@@ -34,6 +34,7 @@ def sliding_alerts(windowed: WindowedFlows, monitors: Monitors) -> DataFrame:
     spans = _spans(windowed)
     bars = _bars_by_block(spans, windowed.shape.size, monitors)
     own_entry = "bars[int(window_id - bars[0].window_id)]"
+    # A task has a bounded number of flows, and so of windows: its bars fit a hash table.
     judged = (
         spans.join(bars.hint("shuffle_hash"), "block")
         .selectExpr("*", EACH_WINDOW_OF_SPAN)
@@ -47,29 +48,62 @@ def sliding_alerts(windowed: WindowedFlows, monitors: Monitors) -> DataFrame:
     return label_selected(judged, monitors.threshold_tests | monitors.rank_tests, ["window_id"])
 
 
+def sliding_totals_by_size(widest: WindowedFlows, sizes: DataFrame, flow_count: int) -> DataFrame:
+    """:func:`sliding_totals`, with their ``block``, for each distinct ``window_size`` in ``sizes``.
+
+    ``widest`` has the largest size and the window ids of the smallest. Flows are dealt out once,
+    and each block is then evaluated at every size.
+    """
+    length, slide = _block_length(widest.shape), widest.shape.slide
+    window_count = f"({flow_count} - bigint(window_size)) div {slide} + 1 AS window_count"
+    in_blocks = sizes.selectExpr("window_size", window_count).selectExpr(
+        "*", f"explode(sequence(0L, (window_count - 1) div {length})) AS block"
+    )
+    entry = f"(ord - window_size + {slide - 1}) div {slide}"
+    enters = F.expr(f"greatest({entry}, block * {length})")
+    leaves = F.expr(f"least(leaves, window_count, (block + 1) * {length})")
+    sized = _deal(widest).join(in_blocks, "block").withColumns({"enters": enters, "leaves": leaves})
+    spans = _spans_in_blocks(sized.where("enters < leaves"), length, "window_size")
+    return spans.where(not_null("src_device")).selectExpr(
+        "block", "window_size", EACH_WINDOW_OF_SPAN, "src_device", "total_packets"
+    )
+
+
+def _block_length(shape: WindowShape) -> int:
+    return _SIZES_PER_BLOCK * math.ceil(shape.size / shape.slide)
+
+
+def _deal(windowed: WindowedFlows) -> DataFrame:
+    """Send each flow, with the windows where it ``enters`` and ``leaves``, to its blocks."""
+    length = _block_length(windowed.shape)
+    bounds = (f"{windowed.entry_window} AS enters", f"{windowed.exit_window} AS leaves")
+    stays = project_traffic(windowed.flows, "ord", *bounds).where("enters < leaves")
+    blocks = f"explode(sequence(enters div {length}, (leaves - 1) div {length})) AS block"
+    partitions = partitions_for(stays.sparkSession, windowed.flow_count)
+    return stays.selectExpr("*", blocks).repartition(partitions, "block")
+
+
 def _spans(windowed: WindowedFlows) -> DataFrame:
+    return _spans_in_blocks(_deal(windowed), _block_length(windowed.shape))
+
+
+def _spans_in_blocks(dealt: DataFrame, length: int, *by: str) -> DataFrame:
     """Add each flow where it enters and take it off where it leaves: two rows, whatever the size.
 
     Flows without a device stay in with a null total, so that every window has a span.
     """
-    length = _SIZES_PER_BLOCK * math.ceil(windowed.shape.size / windowed.shape.slide)
-    stays = project_traffic(
-        windowed.flows, f"{windowed.entry_window} AS enters", f"{windowed.exit_window} AS leaves"
-    ).where("enters < leaves")
-    blocks = f"explode(sequence(enters div {length}, (leaves - 1) div {length})) AS block"
-    partitions = partitions_for(stays.sparkSession, windowed.flow_count)
-    dealt = stays.selectExpr("*", blocks).repartition(partitions, "block")
+    scope = ["block", *by]
     changes = dealt.selectExpr(
         "*",
         f"""stack(2, greatest(enters, block * {length}), 1L,
                      least(leaves, (block + 1) * {length}), -1L) AS (first_window_id, sign)""",
     )
     # The leading number lets the sort settle most comparisons without looking at the names.
-    group = "shiftleft(block, 32) + hash(src_device), block, src_device"
+    group = f"shiftleft(block, 32) + hash(src_device), {', '.join(scope)}, src_device"
     in_order = f"PARTITION BY {group} ORDER BY first_window_id"
     so_far = f"OVER ({in_order} ROWS UNBOUNDED PRECEDING)"
     levels = changes.selectExpr(
-        "block",
+        *scope,
         "src_device",
         "first_window_id",
         f"lead(first_window_id) OVER ({in_order}) - 1 AS last_window_id",
@@ -80,7 +114,7 @@ def _spans(windowed: WindowedFlows) -> DataFrame:
     )
     has_total = "src_device IS NOT NULL AND src_count > 0 AND dst_count > 0"
     return levels.where("flow_count > 0 AND first_window_id <= last_window_id").selectExpr(
-        "block",
+        *scope,
         "src_device",
         "first_window_id",
         "last_window_id",

@@ -1,30 +1,21 @@
 """What other settings would report: help in choosing thresholds, windows and sampling rates."""
 
-from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import astuple, replace
 from fractions import Fraction
-from functools import reduce
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowscope.functions.columns import integer_array, named, not_null
 from flowscope.functions.draws import random_key
 from flowscope.operators.monitors import HeavyHitters, Monitor, Monitors, Outliers, TopK, alerts
-from flowscope.operators.ordering import Numbered, top_per_group
+from flowscope.operators.ordering import top_per_group
 from flowscope.operators.sampling import reservoir_sample
-from flowscope.operators.sliding import sliding_alerts
 from flowscope.operators.totals import device_totals, with_packets
-from flowscope.operators.windows import WindowedFlows, WindowShape, number_traffic
+from flowscope.operators.windows import number_traffic
 from flowscope.sources.tables import constant_table
 
-_MAX_SAVED_SETTINGS = 10_000
-_SETTING_ALERTS_SCHEMA = (
-    "setting_id BIGINT, monitor STRING, src_device STRING, window_count BIGINT, "
-    "first_window_id BIGINT"
-)
-
 
 def threshold_sweep(totals: DataFrame) -> DataFrame:
     """The devices and packets that each monitor selects at each position of its slider."""
@@ -47,51 +38,6 @@ def threshold_sweep(totals: DataFrame) -> DataFrame:
     return every.join(F.broadcast(selected), "label", "left").drop("label").fillna(0)
 
 
-def saved_settings_alerts(flows: DataFrame, settings: DataFrame, slide: int = 10) -> DataFrame:
-    """How often, and from when, each saved setting's sliding monitors would name each device.
-
-    Flows are numbered once, settings with one window size share their totals, and a monitor that
-    several of them hold is evaluated once.
-    """
-    saved = settings.where("window_size > 0").limit(_MAX_SAVED_SETTINGS + 1).collect()
-    if len(saved) > _MAX_SAVED_SETTINGS:
-        raise ValueError(f"replay at most {_MAX_SAVED_SETTINGS} saved settings at a time")
-    by_size = defaultdict(list)
-    for setting in saved:
-        by_size[setting.window_size].append(setting)
-    numbered = number_traffic(flows)
-    parts = [
-        _replay_settings(numbered, WindowShape(size, slide, allow_gaps=True), group)
-        for size, group in sorted(by_size.items())
-    ]
-    if not parts:
-        return constant_table(flows.sparkSession, [], _SETTING_ALERTS_SCHEMA)
-    return reduce(DataFrame.unionByName, parts)
-
-
-def _replay_settings(numbered: Numbered, shape: WindowShape, settings: Sequence[Row]) -> DataFrame:
-    uses = [
-        (setting.setting_id, monitor)
-        for setting in settings
-        for monitor in (
-            HeavyHitters(setting.min_share),
-            TopK(setting.top_k),
-            Outliers(setting.deviations, inclusive=True),
-        )
-    ]
-    users = constant_table(
-        numbered.rows.sparkSession,
-        [{"label": _label(used), "setting_id": user, "monitor": used.name} for user, used in uses],
-        "label STRING, setting_id BIGINT, monitor STRING",
-    )
-    counts = (
-        sliding_alerts(WindowedFlows.of(numbered, shape), _labelled([used for _, used in uses]))
-        .groupBy("src_device", *named(label="monitor"))
-        .agg(*named(window_count="count(*)", first_window_id="min(window_id)"))
-    )
-    return F.broadcast(users).join(counts, "label").drop("label")
-
-
 def _label(monitor: Monitor) -> str:
     """A name that tells monitors of one kind apart by their settings."""
     return "/".join(map(str, astuple(monitor)))

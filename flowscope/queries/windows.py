@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from flowscope.operators import cumulative, runs, sliding, tuning
+from flowscope.operators import cumulative, runs, saved_settings, sliding
 from flowscope.operators.monitors import HeavyHitters, Monitors, Outliers, TopK
 from flowscope.operators.windows import WindowedFlows, WindowShape, in_windows
 from flowscope.plans.reports import publish_monitor_report
@@ -137,7 +137,7 @@ TOP_K_TENURES_SQL = f"""
 def saved_settings_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """Replay history under every saved setting, and count the sliding alerts per device."""
     settings = read_table(spark, folder, "monitor_settings")
-    return tuning.saved_settings_alerts(read_table(spark, folder, "flows"), settings)
+    return saved_settings.saved_settings_alerts(read_table(spark, folder, "flows"), settings)
 
 
 _SIZED_WINDOW = ["window_size", "window_id"]
