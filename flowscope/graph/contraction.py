@@ -32,7 +32,7 @@ class Contraction:
         return relabel(rows, column, later, later_count)
 
     def groups(self, nodes: DataFrame, name: str) -> DataFrame:
-        """Each ``device`` of ``nodes``, its group's least device as ``name``, and ``<name>_size``."""
+        """Each ``device`` with its group's least device as ``name``, and ``<name>_size``."""
         labelled = checkpoint(self.label(nodes.selectExpr("device", "node AS label"), "label"))
         figures = {name: "min(device)", f"{name}_size": "count(*)"}
         summary = labelled.groupBy("label").agg(*named(**figures))

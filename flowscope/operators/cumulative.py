@@ -9,6 +9,7 @@ to being selected.
 from functools import reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from flowscope.functions.columns import named, not_null
 from flowscope.functions.moments import square, with_statistics
@@ -16,9 +17,8 @@ from flowscope.operators.joins import join_lookup, numeric_size
 from flowscope.operators.monitors import Monitors, by_total, label_selected
 from flowscope.operators.ordering import overall_running_sums, running_sums, top_per_group
 from flowscope.operators.shortlist import shortlist_spans
-from flowscope.operators.totals import project_traffic
+from flowscope.operators.totals import fold_traffic, project_traffic
 from flowscope.operators.windows import EACH_WINDOW_OF_SPAN, WindowedFlows
-from flowscope.session import hot_key_rows
 from flowscope.sources.scratch import checkpoint
 
 
@@ -26,13 +26,11 @@ def cumulative_totals(windowed: WindowedFlows) -> DataFrame:
     """Each device's all-history total as spans: one for every window that brings it a flow."""
     ids = windowed.window_ids
     entering = project_traffic(windowed.flows, f"{windowed.entry_window} AS window_id")
-    covered = entering.where(f"{not_null('src_device')} AND window_id < {ids.stop}")
+    covered = entering.where(f"window_id < {ids.stop}")
     sums = {"src_sum": "src_packets", "dst_sum": "dst_packets"}
-    # In a small batch, not even a device with a third of the flows is worth splitting.
-    is_small = windowed.flow_count <= 3 * hot_key_rows(covered.sparkSession)
-    block = None if is_small else windowed.window_block
-    levels = running_sums(covered, ["src_device"], "window_id", sums, block)
-    return levels.where("next_window_id IS DISTINCT FROM window_id").selectExpr(
+    folded = fold_traffic(covered, ["window_id"])
+    levels = running_sums(folded, ["src_device"], "window_id", sums, windowed.window_block)
+    return levels.selectExpr(
         "src_device",
         "window_id AS first_window_id",
         f"coalesce(next_window_id, {ids.stop}) - 1 AS last_window_id",
@@ -42,7 +40,7 @@ def cumulative_totals(windowed: WindowedFlows) -> DataFrame:
 
 def cumulative_places(windowed: WindowedFlows, k: int) -> DataFrame:
     """The ``k`` largest all-history totals in each window, each with its ``place``."""
-    spans = checkpoint(cumulative_totals(windowed))
+    spans = _with_idle_contenders(checkpoint(cumulative_totals(windowed)), windowed, k)
     return _places(shortlist_spans(spans, windowed.window_ids, k), k)
 
 
@@ -57,7 +55,8 @@ def cumulative_alerts(windowed: WindowedFlows, monitors: Monitors) -> DataFrame:
     statistics = with_statistics(_window_moments(spans, windowed))
     cutoffs = checkpoint(statistics.select("window_id", *named(**monitors.cutoffs)))
     lowest = cutoffs.selectExpr("window_id", f"{monitors.lowest_cutoff} AS cutoff")
-    shortlist = shortlist_spans(spans, ids, monitors.depth, lowest)
+    contenders = _with_idle_contenders(spans, windowed, monitors.depth, lowest)
+    shortlist = shortlist_spans(contenders, ids, monitors.depth, lowest)
 
     size = numeric_size(cutoffs, len(ids))
     judged = join_lookup(_expand(shortlist.where("may_pass")), cutoffs, "window_id", size=size)
@@ -68,6 +67,21 @@ def cumulative_alerts(windowed: WindowedFlows, monitors: Monitors) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
+def _with_idle_contenders(
+    spans: DataFrame, windowed: WindowedFlows, k: int, cutoffs: DataFrame | None = None
+) -> DataFrame:
+    """Add a span for the ``k`` leading idle devices, and for those that reach any cutoff."""
+    idle, ids = windowed.idle_totals, windowed.window_ids
+    if idle is None:
+        return spans
+    contenders = idle.orderBy(*by_total()).limit(k)
+    if cutoffs is not None:
+        passing = idle.where(F.col("total_packets") >= cutoffs.select(F.min("cutoff")).scalar())
+        contenders = contenders.unionByName(passing).distinct()
+    throughout = named(first_window_id=f"{ids.start}L", last_window_id=f"{ids.stop - 1}L")
+    return spans.unionByName(contenders.select("*", *throughout))
+
+
 def _window_moments(spans: DataFrame, windowed: WindowedFlows) -> DataFrame:
     """Count, sum and sum of squares of the totals that hold in each window."""
     ids = windowed.window_ids
@@ -78,6 +92,10 @@ def _window_moments(spans: DataFrame, windowed: WindowedFlows) -> DataFrame:
     every_window = spans.sparkSession.range(ids.start, ids.stop)
     unchanged = every_window.selectExpr("id AS window_id", "0L AS sign", "0L AS total_packets")
     reported = changes.where(f"window_id < {ids.stop}").unionByName(unchanged)
+    if windowed.idle_totals is not None:
+        from_start = (f"{ids.start}L AS window_id", "1L AS sign", "total_packets")
+        idle = windowed.idle_totals.where(not_null("total_packets"))
+        reported = reported.unionByName(idle.selectExpr(*from_start))
     net_changes = {
         "value_count": "sum(sign)",
         "value_sum": "sum(sign * total_packets)",

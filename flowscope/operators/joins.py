@@ -97,6 +97,14 @@ def join_lookup(
     return SkewedRows(rows, on).join(lookup, how, size)
 
 
+def split_by_keys(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows that match a row of ``keys`` in all its columns, and the other rows."""
+    keys = checkpoint(keys)
+    size = measure_size(keys)
+    skewed = SkewedRows(rows, *keys.columns)
+    return skewed.join(keys, "left_semi", size), skewed.join(keys, "left_anti", size)
+
+
 def attach_summary(rows: DataFrame, summary: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Put the columns of a summary, which has one row per ``by`` group, on its group's rows.
 

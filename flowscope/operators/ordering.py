@@ -85,18 +85,18 @@ def with_offsets(rows: DataFrame, order_by: Sequence[str], size: str, name: str)
 
 
 def running_sums(
-    rows: DataFrame, by: Sequence[str], order: str, sums: Mapping[str, str], block: str | None
+    rows: DataFrame, by: Sequence[str], order: str, sums: Mapping[str, str], block: str
 ) -> DataFrame:
     """Add running sums per ``by`` group, and the next row's ``order`` value as ``next_<order>``.
 
     ``sums`` maps each new column to the one it adds up; like ``sum``, it is null until it meets a
     value. ``block`` is an expression that rises with ``order`` and has about as many values as
     there are tasks. Sums run within a block, and one row per block carries them onwards, so a hot
-    group is spread over as many tasks as it has blocks. ``None`` promises that groups are small.
+    group is spread over as many tasks as it has blocks.
     """
     following = f"next_{order}"
-    keys = [*by, "_block"] if block else by
-    blocked = rows.selectExpr("*", f"{block} AS _block") if block else rows
+    keys = [*by, "_block"]
+    blocked = rows.selectExpr("*", f"{block} AS _block")
     in_block = f"PARTITION BY {', '.join(keys)} ORDER BY {order}"
     so_far = f"OVER ({in_block} ROWS UNBOUNDED PRECEDING)"
     local = blocked.selectExpr(
@@ -104,8 +104,6 @@ def running_sums(
         f"lead({order}) OVER ({in_block}) AS {following}",
         *(f"sum({source}) {so_far} AS {name}" for name, source in sums.items()),
     )
-    if not block:
-        return local
 
     over_blocks = f"PARTITION BY {', '.join(by)} ORDER BY _block"
     before = f"OVER ({over_blocks} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"

@@ -39,11 +39,16 @@ class WindowShape:
 
 @dataclass(frozen=True)
 class WindowedFlows:
-    """Flows numbered by ``ord``, and the full windows over them that are to be reported."""
+    """Flows numbered by ``ord``, and the full windows over them that are to be reported.
+
+    ``idle_totals`` are those of devices that have history but none of these flows. They count for
+    the cumulative monitors, without being summed or sorted again.
+    """
 
     flows: DataFrame
     shape: WindowShape
     window_ids: range
+    idle_totals: DataFrame | None = None
 
     @classmethod
     def of(cls, numbered: Numbered, shape: WindowShape) -> "WindowedFlows":
