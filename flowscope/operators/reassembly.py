@@ -11,7 +11,7 @@ from flowscope.functions.columns import named
 from flowscope.operators.joins import SkewedRows
 from flowscope.operators.messages import filter_counter_range, parse_records
 from flowscope.operators.ordering import count_marked, running_sums
-from flowscope.schema import FIELDS
+from flowscope.schema import FIELDS, INTEGER_FIELDS
 from flowscope.sources.scratch import checkpoint
 
 _OPENS = "contains(payload, '#')"
@@ -29,7 +29,7 @@ def reassemble_messages(messages: DataFrame) -> DataFrame:
     continued = "if(record_no = size(pieces) - 1, concat_ws('', piece, continuation), piece)"
     records = (
         SkewedRows(openers, *_OPENER)
-        .join(_continuations(openers.unionByName(others)), "left")
+        .join(_continuations(openers, others), "left")
         .selectExpr("msg_id", "continuation", "split(payload, '#+') AS pieces")
         .selectExpr("*", "posexplode(pieces) AS (record_no, piece)")
         .where("record_no > 0")
@@ -38,24 +38,50 @@ def reassemble_messages(messages: DataFrame) -> DataFrame:
     return filter_counter_range(parse_records(records))
 
 
-def _continuations(numbered: DataFrame) -> DataFrame:
+def _continuations(openers: DataFrame, others: DataFrame) -> DataFrame:
     """The text that follows each opener's last record in later messages.
 
-    Any number of unmarked messages may follow an opener. Those after the eleventh comma hold only
-    extra fields and are left out, so what is gathered is no more than the record itself.
+    Any number of unmarked messages may follow an opener, so only what can make a valid record is
+    gathered: nothing if the fields never reach eleven, nothing after the eleventh, and nothing
+    after a message that puts other text into an integer field.
     """
-    heads = numbered.where("NOT startswith(payload, '#')").selectExpr(
-        "connection_id",
-        f"opener_no - if({_OPENS}, 1, 0) AS opener_no",
-        "position",
-        "substring_index(payload, '#', 1) AS head",
+    heads = checkpoint(_heads_by_field(openers, others))
+    in_integer = f"field_no IN {tuple(FIELDS.index(name) for name in INTEGER_FIELDS)}"
+    spoils = rf"{in_integer} AND substring_index(head, ',', 1) RLIKE r'[^\s0-9+-]'"
+    limits = (
+        heads.groupBy(*_OPENER)
+        .agg(
+            *named(
+                last_field="max(field_no + commas)",
+                spoilt_at=f"min(position) FILTER (WHERE {spoils})",
+            )
+        )
+        .where(f"last_field >= {len(FIELDS) - 1}")
     )
-    counted = heads.selectExpr("*", "length(head) - length(replace(head, ',')) AS commas")
-    block = f"position div {_MESSAGES_PER_BLOCK}"
     in_order = "sort_array(collect_list(struct(position, head))).head"
     return (
-        running_sums(checkpoint(counted), _OPENER, "position", {"commas_so_far": "commas"}, block)
-        .where(f"commas_so_far - commas < {len(FIELDS)}")
+        SkewedRows(heads, *_OPENER)
+        .join(limits)
+        .where(f"field_no < {len(FIELDS)} AND position <= coalesce(spoilt_at, position)")
         .groupBy(*_OPENER)
         .agg(*named(continuation=f"array_join({in_order}, '')"))
     )
+
+
+def _heads_by_field(openers: DataFrame, others: DataFrame) -> DataFrame:
+    """The text before each message's first mark, and the ``field_no``, from 0, where it begins."""
+    unmarked = openers.unionByName(others).where("NOT startswith(payload, '#')")
+    heads = checkpoint(
+        unmarked.selectExpr(
+            "connection_id",
+            f"opener_no - if({_OPENS}, 1, 0) AS opener_no",
+            "position",
+            "substring_index(payload, '#', 1) AS head",
+        ).selectExpr("*", "regexp_count(head, ',') AS commas")
+    )
+    continued = SkewedRows(openers, *_OPENER).join(heads.select(*_OPENER).distinct(), "left_semi")
+    begun = "regexp_count(substring_index(payload, '#', -1), ',') AS opener_commas"
+    block = f"position div {_MESSAGES_PER_BLOCK}"
+    counted = running_sums(heads, _OPENER, "position", {"commas_so_far": "commas"}, block)
+    placed = SkewedRows(counted, *_OPENER).join(continued.selectExpr(*_OPENER, begun))
+    return placed.selectExpr(*heads.columns, "opener_commas + commas_so_far - commas AS field_no")

@@ -1,5 +1,8 @@
 """The message format. The damaged messages are made up for the tests."""
 
+from unittest.mock import Mock
+
+from flowscope.operators import reassembly
 from flowscope.operators.messages import encode_messages, judge_messages, valid_flows
 from flowscope.operators.reassembly import reassemble_messages
 from flowscope.schema import FIELDS
@@ -60,3 +63,22 @@ def test_records_are_rejoined_within_their_own_connection(spark, as_on_a_cluster
         records.select("msg_id", "record_no", "src_device", "dst_bytes"),
         [(0, 1, "A", 6), (0, 3, "CCC", 78), (20, 1, "E", 6), (62, 1, "G", 9)],
     )
+
+
+def test_text_that_cannot_complete_a_record_is_not_gathered(spark, monkeypatch):
+    noise = ["log text"] * 300
+    connections = [
+        ["#1,2,never ends", *noise],
+        ["#1,2,A,B,6,p,q,3,", *noise, "4,5,6"],
+        ["#1,2,", *["x"] * 20, ",B,6,p,q,3,4,5,", " ", "6,extra", *noise],
+    ]
+    messages = [
+        message(1_000 * number + n, payload, number)
+        for number, payloads in enumerate(connections)
+        for n, payload in enumerate(payloads)
+    ]
+    parser = Mock(wraps=reassembly.parse_records)
+    monkeypatch.setattr(reassembly, "parse_records", parser)
+    records = reassemble_messages(frame(spark, "flow_messages", messages))
+    assert_rows(records.select("msg_id", "src_device", "dst_bytes"), [(2_000, "x" * 20, 6)])
+    assert max(len(row.record) for row in parser.call_args.args[0].collect()) < 60
