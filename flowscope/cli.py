@@ -10,7 +10,9 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 from flowscope.plans.archive_jobs import load_archive, merge_archive_totals, publish_archive_as_feed
+from flowscope.plans.link_capacity import publish_link_capacity
 from flowscope.plans.packet_summaries import store_packet_summaries
+from flowscope.plans.replay_audit import audit_archive_replay
 from flowscope.plans.reports import (
     publish_daily_report,
     publish_monitor_report,
@@ -27,6 +29,7 @@ from flowscope.streaming.job import StreamJob
 from flowscope.streaming.leaders import ApproxHeavyHitters, DecayedTopK
 from flowscope.streaming.live_monitor import LiveMonitor
 from flowscope.streaming.one_time_alerts import ClosedHourAlerts, QuotaAlerts
+from flowscope.streaming.retention import FlowRetention
 from flowscope.streaming.shedding import BudgetShedding, ReservoirMonitor, SystematicMonitor
 from flowscope.streaming.time_windows import TimeWindowMonitor
 
@@ -36,6 +39,8 @@ BATCH_JOBS = {
     "daily-report": publish_daily_report,
     "load-archive": load_archive,
     "archive-to-feed": publish_archive_as_feed,
+    "replay-audit": audit_archive_replay,
+    "link-capacity": publish_link_capacity,
     "merge-totals": merge_archive_totals,
     "packet-summaries": store_packet_summaries,
 }
@@ -51,6 +56,7 @@ STREAM_JOBS = {
     "feed-health": FeedHealth,
     "drop-repeats": DropRepeats,
     "hourly-totals": HourlyTotals,
+    "retention": FlowRetention,
     "sessions": DeviceSessions,
     "closed-hour-alerts": ClosedHourAlerts,
     "quota-alerts": QuotaAlerts,

@@ -1,5 +1,8 @@
 """UTC calendar arithmetic on Unix seconds. None of it depends on the session's time zone."""
 
+from collections.abc import Iterable
+from itertools import pairwise
+
 HOUR = 3_600
 DAY = 86_400
 
@@ -14,6 +17,24 @@ def day_number(seconds: str) -> str:
     return f"int({period_start(seconds, DAY)} div {DAY})"
 
 
+def hour_number(seconds: str) -> str:
+    """Whole hours since 1970-01-01."""
+    return f"int({period_start(seconds, HOUR)} div {HOUR})"
+
+
+def time_ranges(periods: Iterable[int], length: int, limit: int = 32) -> list[tuple[int, int]]:
+    """Up to ``limit`` pairs of first and last second that cover the numbered ``periods``.
+
+    They are few enough to be pushed into a scan. Only the widest gaps are left out.
+    """
+    ordered = sorted(periods)
+    gaps = [(after - before, before, after) for before, after in pairwise(ordered)]
+    widest = [gap for gap in sorted(gaps, reverse=True)[: limit - 1] if gap[0] > 1]
+    firsts = ordered[:1] + sorted(after for _, _, after in widest)
+    lasts = sorted(before for _, before, _ in widest) + ordered[-1:]
+    return [(first * length, (last + 1) * length - 1) for first, last in zip(firsts, lasts)]
+
+
 def unix_seconds(timestamp_ntz: str) -> str:
     """Whole Unix seconds of a zoneless timestamp that holds UTC."""
     return (

@@ -90,7 +90,7 @@ def external_bandwidth_hitters(
     for end in ("src", "dst"):
         lookup = listed.toDF(f"{end}_device", f"{end}_listed")
         sized = join_lookup(sized, lookup, f"{end}_device", "left", size)
-    used = (
+    used = checkpoint(
         sized.where("src_listed IS DISTINCT FROM dst_listed")
         .groupBy("hour_start", *named(device="if(src_listed, src_device, dst_device)"))
         .agg(*named(external_bytes="sum(bytes)"))
@@ -101,6 +101,47 @@ def external_bandwidth_hitters(
     )
 
 
+def inventory_audit(flows: DataFrame, devices: DataFrame) -> DataFrame:
+    """Every ``name`` in the inventory or the traffic, with its ``status`` and its flows.
+
+    A listed name is ``active``, ``target_only`` or ``silent``. Any other is ``misspelt`` if it
+    differs from a listed one, ``listed_as``, only in case and outer spaces, and else ``unlisted``.
+    """
+    ends = flows.selectExpr(
+        "flow_time",
+        "stack(2, src_device, true, nullif(dst_device, src_device), false) AS (name, is_source)",
+    )
+    listed = devices.selectExpr("device AS name", "true AS is_listed")
+    figures = named(
+        is_listed="bool_or(is_listed)",
+        is_source="bool_or(is_source)",
+        flow_count="count(is_source)",
+        last_seen="bigint(max(flow_time))",
+    )
+    mentions = ends.unionByName(listed, allowMissingColumns=True).where(not_null("name"))
+    spelling = named(spelling="lower(trim(name))")
+    names = mentions.groupBy("name").agg(*figures).select("*", *spelling)
+    spellings = listed.groupBy(*spelling).agg(*named(meant="min(name)"))
+    status = """CASE WHEN is_listed AND is_source THEN 'active'
+                     WHEN is_listed AND flow_count > 0 THEN 'target_only'
+                     WHEN is_listed THEN 'silent'
+                     WHEN meant IS NOT NULL THEN 'misspelt' ELSE 'unlisted' END"""
+    verdict = named(status=status, listed_as="if(is_listed, name, meant)")
+    matched = join_lookup(names, spellings, "spelling", "left")
+    return matched.select("name", *verdict, "flow_count", "last_seen")
+
+
+def with_sites(flows: DataFrame, devices: DataFrame) -> DataFrame:
+    """Add ``src_site`` and ``dst_site``: ``(outside)`` if unlisted, ``(unknown)`` if not given."""
+    sites = _places(devices).select("device", "site")
+    size = measure_size(sites)
+    for end in ("src", "dst"):
+        lookup = sites.toDF(f"{end}_device", "site")
+        placed = join_lookup(flows, lookup, f"{end}_device", "left", size)
+        flows = placed.selectExpr("* EXCEPT (site)", f"coalesce(site, {_OUTSIDE}) AS {end}_site")
+    return flows
+
+
 def _places(devices: DataFrame) -> DataFrame:
     return devices.select(
         "device", *named(site=f"coalesce(site, {_UNKNOWN})", subnet=f"coalesce(subnet, {_UNKNOWN})")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from flowscope.functions.columns import named, not_null
 from flowscope.functions.draws import random_fraction, random_key
-from flowscope.operators.messages import valid_flows
+from flowscope.operators.messages import judge_messages, valid_flows
 from flowscope.operators.ordering import Numbered, top_per_group, with_ordinal
 from flowscope.operators.ranks import ExactRanks
 from flowscope.operators.totals import with_packets
@@ -26,6 +26,14 @@ def systematic_sample(arrivals: DataFrame, interval: int = 2) -> DataFrame:
     return valid_flows(arrivals.where(f"seq % {int(interval)} = 0"))
 
 
+def systematic_outcomes(arrivals: DataFrame, interval: int = 2) -> DataFrame:
+    """Each numbered message with its ``outcome``: ``shed``, a reason to reject it, or ``kept``."""
+    survives = f"seq % {int(interval)} = 0"
+    unshed = arrivals.withColumn("payload", F.expr(f"if({survives}, payload, NULL)"))
+    outcome = f"if({survives}, coalesce(reason, 'kept'), 'shed') AS outcome"
+    return judge_messages(unshed).selectExpr(*arrivals.columns, outcome)
+
+
 def reservoir_sample(
     rows: DataFrame, size: int = 10_000, seed: int = 42, id_column: str = "flow_id"
 ) -> DataFrame:

@@ -7,6 +7,7 @@ from flowscope.functions.columns import double_literal, named, not_null
 from flowscope.functions.counters import FLOW_PACKETS
 from flowscope.operators.joins import attach_summary
 from flowscope.operators.totals import device_totals, fold_traffic
+from flowscope.sources.scratch import checkpoint
 
 _OPEN_SECONDS = "greatest(bigint(duration), 1)"
 _CLOSES_AT = f"(flow_time + {_OPEN_SECONDS})"
@@ -25,9 +26,13 @@ def time_window_totals(flows: DataFrame, length: int = HOUR, step: int = 600) ->
     if step < 1 or length < step or length % step:
         raise ValueError(f"the length, {length}, must be a multiple of the step, {step}")
     stepped = _timed(flows).selectExpr("*", f"{period_start('flow_time', step)} AS step_start")
+    return totals_over_steps(fold_traffic(stepped, ["step_start"]), length, step)
+
+
+def totals_over_steps(traffic: DataFrame, length: int, step: int) -> DataFrame:
+    """Device totals per ``window_start``, from traffic that is folded per ``step_start``."""
     windows = f"explode(sequence(step_start - {length - step}, step_start, {step})) AS window_start"
-    shares = fold_traffic(stepped, ["step_start"]).selectExpr("*", windows)
-    return device_totals(shares, ["window_start"])
+    return device_totals(traffic.selectExpr("*", windows), ["window_start"])
 
 
 def heavy_changers(flows: DataFrame, share: float = 0.01) -> DataFrame:
@@ -49,6 +54,7 @@ def heavy_changers(flows: DataFrame, share: float = 0.01) -> DataFrame:
             packet_change="coalesce(sum(today), 0) - coalesce(sum(yesterday), 0)",
         )
     )
+    changes = checkpoint(changes)
     dates = changes.groupBy("flow_date").agg(
         *named(
             all_changes="sum(abs(packet_change))",

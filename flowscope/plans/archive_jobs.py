@@ -5,14 +5,16 @@ from pyspark.sql import DataFrame, SparkSession
 from flowscope.functions.columns import named, text_literal
 from flowscope.operators.totals import directional_totals
 from flowscope.sources.archive import FILE_KEY, archive_file_names, scan_flows_csv, scan_lines
-from flowscope.sources.job_store import Commit, JobStore, Table
-from flowscope.sources.tables import replace_partitions, replace_table
+from flowscope.sources.files import deliver_in_order, exists, is_folder, list_names
+from flowscope.sources.job_store import Commit, JobStore, Log, Table
+from flowscope.sources.tables import replace_partitions
 
 TOTALS = Table(
     "totals",
     "src_device STRING, flow_count BIGINT, src_packets_sum BIGINT, dst_packets_sum BIGINT, "
     "total_packets BIGINT, last_file STRING",
 )
+_OUTBOX = Log("outbox", "msg_id BIGINT, payload STRING")
 
 
 def load_archive(spark: SparkSession, input_path: str, output_path: str) -> DataFrame:
@@ -27,11 +29,36 @@ def load_archive(spark: SparkSession, input_path: str, output_path: str) -> Data
 def publish_archive_as_feed(spark: SparkSession, input_path: str, output_path: str) -> DataFrame:
     """Frame the archive's lines as the table ``messages``, for the live monitors to follow.
 
-    Lines keep their order and their faults, as if a collector had sent the files one by one.
+    Lines keep their order and their faults, as if a collector had sent the files one by one. A
+    rerun sends only the files that are new. Messages are committed to an outbox first, so a run
+    that is stopped while it delivers them is finished by the next.
     """
-    lines = scan_lines(spark, input_path)
-    messages = lines.selectExpr("line_id AS msg_id", "concat('#', line_text) AS payload")
-    return replace_table(messages, output_path, "messages")
+    if not exists(spark, input_path):
+        raise ValueError(f"there is no archive at {input_path}")
+    store = JobStore(spark, f"{output_path}/_sender", {"job": "publish_archive_as_feed"})
+    sent = store.latest().counters.get("files", [])
+    if unsent := sorted(set(list_names(spark, input_path)) - set(sent)):
+        folder = input_path if is_folder(spark, input_path) else f"{input_path}/.."
+        with store.next_step() as step:
+            line_count = step.counters.get("lines", 0)
+            lines = scan_lines(spark, [f"{folder}/{name}" for name in unsent], line_count + 1)
+            messages = lines.rows.select(*named(msg_id="line_id", payload="concat('#', line_text)"))
+            step.append(_OUTBOX, messages)
+            step.counters.update(files=sent + unsent, lines=line_count + lines.row_count)
+
+    feed = f"{output_path}/messages"
+    deliver_in_order(spark, _undelivered(store.latest()), feed)
+    return spark.read.schema(_OUTBOX.schema).parquet(feed)
+
+
+def _undelivered(commit: Commit) -> list[str]:
+    """The outbox's files in the order of their ids: by step, and then by task."""
+    files = []
+    for step in range(commit.step + 1):
+        folder = f"{commit.path}/{_OUTBOX.name}/step={step}"
+        parts = sorted(list_names(commit.spark, folder), key=lambda name: int(name.split("-")[1]))
+        files += [f"{folder}/{part}" for part in parts]
+    return files
 
 
 def merge_archive_totals(spark: SparkSession, input_path: str, output_path: str) -> DataFrame:

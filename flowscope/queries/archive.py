@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from flowscope.operators import quality
 from flowscope.plans.archive_jobs import load_archive, merge_archive_totals
+from flowscope.plans.replay_audit import audit_archive_replay
 from flowscope.plans.reports import publish_static_report
 from flowscope.queries import plain_sql as sql
 from flowscope.schema import FIELDS, INTEGER_FIELDS
-from flowscope.sources.archive import restore_archive, split_text_fields
+from flowscope.sources.archive import restore_archive, restore_in_line_order, split_text_fields
 from flowscope.sources.scratch import scratch_folder
 from flowscope.sources.tables import read_table
 
@@ -74,3 +75,24 @@ CSV_FIELD_QUALITY_SQL = f"""
                AS invalid_count
     FROM (SELECT *, unnest(range(1, 12)) AS field_no FROM {_SPLIT_LINES})
     GROUP BY file_name, field_no"""
+
+
+def archive_replay_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Replay the archive as the live feed, and compare each device's live and static totals."""
+    scratch = scratch_folder(spark, "audit")
+    archive, feed, report = (f"{scratch}/{name}" for name in ("archive", "feed", "report"))
+    restore_in_line_order(read_table(spark, folder, "flow_lines"), archive)
+    return audit_archive_replay(spark, archive, report, feed_path=feed)
+
+
+_SENT_LINES = sql.parsed("(SELECT line_id, ltrim(line_text, '#') AS record FROM flow_lines)")
+ARCHIVE_REPLAY_AUDIT_SQL = f"""
+    SELECT src_device, coalesce(static_flows, 0) AS static_flows,
+           coalesce(live_flows, 0) AS live_flows, static_packets, live_packets, last_ord
+    FROM (SELECT src_device, count(*) AS static_flows, {sql.TOTAL} AS static_packets
+          FROM ({SCAN_FLOWS_CSV_SQL}) WHERE src_device IS NOT NULL GROUP BY src_device)
+    FULL JOIN (
+        SELECT src_device, count(*) AS live_flows, {sql.TOTAL} AS live_packets, max(ord) AS last_ord
+        FROM (SELECT *, row_number() OVER (ORDER BY line_id) AS ord
+              FROM {_SENT_LINES} WHERE {sql.IN_RANGE})
+        GROUP BY src_device) USING (src_device)"""

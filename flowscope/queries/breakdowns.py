@@ -3,7 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from flowscope.operators import breakdowns, inventory
+from flowscope.plans.link_capacity import publish_link_capacity
 from flowscope.queries import plain_sql as sql
+from flowscope.sources.scratch import scratch_folder
 from flowscope.sources.tables import read_table, read_tables
 
 
@@ -112,3 +114,60 @@ EXTERNAL_BANDWIDTH_HITTERS_SQL = f"""
           LEFT JOIN devices s ON s.device = src_device LEFT JOIN devices d ON d.device = dst_device
           WHERE dst_device IS NOT NULL AND (s.device IS NULL) <> (d.device IS NULL) GROUP BY 1, 2)
     QUALIFY external_bytes > 0 AND 10 * external_bytes >= hour_bytes"""
+
+
+def site_link_capacity(spark: SparkSession, folder: str) -> DataFrame:
+    """The bytes between sites and the outside, with peak and 95th-percentile five-minute loads."""
+    return publish_link_capacity(spark, folder, scratch_folder(spark, "links"))
+
+
+SITE_LINK_CAPACITY_SQL = """
+    WITH sites AS (SELECT device, coalesce(site, '(unknown)') AS site FROM devices),
+    used AS (
+        SELECT flow_time::BIGINT AS start, start + greatest(duration, 1) AS stop, src_bytes,
+               dst_bytes, coalesce(s.site, '(outside)') AS a, coalesce(d.site, '(outside)') AS b
+        FROM flows LEFT JOIN sites s ON s.device = src_device
+                   LEFT JOIN sites d ON d.device = dst_device
+        WHERE flow_time IS NOT NULL AND src_device IS NOT NULL AND dst_device IS NOT NULL),
+    sent AS (
+        FROM (SELECT a AS from_site, b AS to_site, start, stop, src_bytes AS bytes FROM used
+              UNION ALL SELECT b, a, start, stop, dst_bytes FROM used)
+        WHERE bytes > 0 AND from_site <> to_site),
+    loads AS (
+        SELECT from_site, to_site, slot,
+               sum(bytes * (least(stop, slot + 300) - greatest(start, slot)) / (stop - start))
+                   AS load
+        FROM (SELECT *, unnest(range(floor(start / 300)::BIGINT * 300, stop, 300)) AS slot
+              FROM sent)
+        GROUP BY ALL),
+    slots AS (
+        SELECT unnest(range(floor(min(start) / 300)::BIGINT * 300, max(stop), 300)) AS slot
+        FROM used)
+    SELECT from_site, to_site, total_bytes, max(load) AS peak_bytes,
+           list_sort(list(coalesce(load, 0)))[(95 * count(*) + 99) // 100] AS p95_bytes
+    FROM (SELECT from_site, to_site, sum(bytes)::BIGINT AS total_bytes FROM sent GROUP BY ALL)
+    JOIN slots ON true LEFT JOIN loads USING (from_site, to_site, slot)
+    GROUP BY from_site, to_site, total_bytes"""
+
+
+def inventory_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Silent devices, unlisted hosts, and misspelt names that split a device's total."""
+    return inventory.inventory_audit(*read_tables(spark, folder, "flows", "devices"))
+
+
+INVENTORY_AUDIT_SQL = """
+    WITH seen AS (
+        SELECT name, count(*) AS flow_count, max(flow_time)::BIGINT AS last_seen
+        FROM (SELECT flow_time, unnest(list_distinct([src_device, dst_device])) AS name FROM flows)
+        WHERE name IS NOT NULL GROUP BY name),
+    names AS (
+        SELECT name, name IN (SELECT device FROM devices) AS listed,
+               (SELECT min(device) FROM devices
+                WHERE lower(trim(device, ' ')) = lower(trim(name, ' '))) AS meant
+        FROM (SELECT name FROM seen UNION SELECT device FROM devices))
+    SELECT name,
+           CASE WHEN NOT listed THEN if(meant IS NULL, 'unlisted', 'misspelt')
+                WHEN name IN (SELECT src_device FROM flows) THEN 'active'
+                WHEN flow_count > 0 THEN 'target_only' ELSE 'silent' END AS status,
+           if(listed, name, meant) AS listed_as, coalesce(flow_count, 0) AS flow_count, last_seen
+    FROM names LEFT JOIN seen USING (name)"""

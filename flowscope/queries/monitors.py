@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from flowscope.operators import outliers, tuning
+from flowscope.operators import hit_rates, outliers, tuning
 from flowscope.operators.monitors import (
     HeavyHitters,
     Monitor,
@@ -17,7 +17,7 @@ from flowscope.operators.totals import device_totals
 from flowscope.plans import reports
 from flowscope.queries import plain_sql as sql
 from flowscope.sources.scratch import scratch_folder
-from flowscope.sources.tables import read_table, table_path
+from flowscope.sources.tables import read_table, read_tables, table_path
 
 
 def _totals(spark: SparkSession, folder: str) -> DataFrame:
@@ -168,3 +168,26 @@ ROBUST_OUTLIERS_SQL = f"""
 def peel_outliers(spark: SparkSession, folder: str) -> DataFrame:
     """Remove outliers and test again until none remain, to uncover those that larger ones hide."""
     return outliers.peel_outliers(_totals(spark, folder))
+
+
+def monitor_hit_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """Each hourly monitor's alerts by the analysts' verdicts, and the hostile cases it misses."""
+    monitors = three_monitors(share=0.1, k=3, deviations=2, inclusive=True)
+    flows, labels = read_tables(spark, folder, "flows", "flow_labels")
+    return hit_rates.monitor_hit_rates(flows, labels, monitors)
+
+
+_HOURLY_ALERTS = sql.report(
+    sql.totals(sql.TIMED_FLOWS, ["hour_start"]), 0.1, 3, 2, True, ["hour_start"]
+)
+MONITOR_HIT_RATES_SQL = f"""
+    WITH cases AS (
+        SELECT hour_start, src_device, max(is_hostile) AS hostile
+        FROM {sql.TIMED_FLOWS} JOIN flow_labels USING (flow_id) GROUP BY ALL)
+    SELECT monitor, count(*) FILTER (hostile) AS hostile_alerts,
+           count(*) FILTER (NOT hostile) AS harmless_alerts,
+           count(src_device) FILTER (hostile IS NULL) AS unreviewed_alerts,
+           (SELECT count(*) FROM cases WHERE hostile) - hostile_alerts AS missed_hostile
+    FROM (SELECT unnest(['heavy_hitter', 'top_k', 'outlier']) AS monitor)
+    LEFT JOIN ({_HOURLY_ALERTS}) USING (monitor) LEFT JOIN cases USING (hour_start, src_device)
+    GROUP BY monitor"""

@@ -3,15 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from flowscope.queries import plain_sql as sql
-from flowscope.queries.monitors import TIME_WINDOW_MONITOR_SQL
 from flowscope.sources.tables import read_table
 from flowscope.streaming.activity import DeviceSessions, HourlyTotals
-from flowscope.streaming.adaptive_shedding import AdaptiveShedding, mean_message_rate
+from flowscope.streaming.adaptive_shedding import AdaptiveShedding
 from flowscope.streaming.ingest import DropRepeats, FeedHealth, FlowIngest
 from flowscope.streaming.leaders import ApproxHeavyHitters, DecayedTopK
 from flowscope.streaming.live_monitor import LiveMonitor
 from flowscope.streaming.one_time_alerts import ClosedHourAlerts, QuotaAlerts
 from flowscope.streaming.replay import replay
+from flowscope.streaming.retention import FlowRetention
 from flowscope.streaming.shedding import BudgetShedding, ReservoirMonitor, SystematicMonitor
 from flowscope.streaming.time_windows import TimeWindowMonitor
 
@@ -58,13 +58,18 @@ STREAM_CUMULATIVE_MONITOR_SQL = sql.window_report(sql.VALID_MESSAGES, "cumulativ
 
 
 def stream_time_window_monitor(spark: SparkSession, folder: str) -> DataFrame:
-    """Backfill the monitors over the hour-long windows of flow time that a watermark has closed."""
-    return replay(_flows(spark, folder), TimeWindowMonitor, deliveries=1).result()
+    """The three monitors over the last hour, every ten minutes, once it is an hour old."""
+    return replay(_flows(spark, folder), TimeWindowMonitor, deliveries=3).result()
 
 
-STREAM_TIME_WINDOW_MONITOR_SQL = f"""
-    SELECT * FROM ({TIME_WINDOW_MONITOR_SQL})
-    WHERE window_start + 7200 <= (SELECT max(flow_time) FROM {sql.TIMED_FLOWS})"""
+_PUNCTUAL_FLOWS_IN_CLOSED_WINDOWS = """(
+    FROM (SELECT *, step_start - 600 * unnest(range(6)) AS window_start
+          FROM (SELECT *, floor(flow_time / 600)::BIGINT * 600 AS step_start FROM flows
+                QUALIFY max(flow_time) OVER (ORDER BY flow_id) < step_start + 4200))
+    WHERE window_start + 7200 <= (SELECT max(flow_time) FROM flows))"""
+
+_CLOSED_TOTALS = sql.totals(_PUNCTUAL_FLOWS_IN_CLOSED_WINDOWS, ["window_start"])
+STREAM_TIME_WINDOW_MONITOR_SQL = sql.report(_CLOSED_TOTALS, 0.1, 3, 2, True, ["window_start"])
 
 
 def stream_systematic_monitor(spark: SparkSession, folder: str) -> DataFrame:
@@ -75,6 +80,20 @@ def stream_systematic_monitor(spark: SparkSession, folder: str) -> DataFrame:
 STREAM_SYSTEMATIC_MONITOR_SQL = sql.report(sql.totals(sql.EVERY_SECOND_MESSAGE), 0.01, 5, 1)
 
 
+def stream_systematic_rejects(spark: SparkSession, folder: str) -> DataFrame:
+    """How many messages of each hour the systematic monitor sheds, rejects and keeps."""
+    return replay(_messages(spark, folder), SystematicMonitor).outcomes()
+
+
+STREAM_SYSTEMATIC_REJECTS_SQL = f"""
+    SELECT floor(epoch(received_at) / 3600)::BIGINT * 3600 AS hour_start,
+           CASE WHEN seq % 2 = 1 THEN 'shed' WHEN record IS NULL THEN 'unframed'
+                WHEN NOT ({sql.WELL_FORMED}) THEN 'malformed'
+                WHEN NOT ({sql.IN_RANGE}) THEN 'out_of_range' ELSE 'kept' END AS outcome,
+           count(*) AS message_count
+    FROM {sql.PARSED_MESSAGES} GROUP BY ALL"""
+
+
 def stream_reservoir_monitor(spark: SparkSession, folder: str) -> DataFrame:
     """Hold a uniform sample of 10,000 valid messages, and publish the three monitors over it."""
     return replay(_messages(spark, folder), ReservoirMonitor).result()
@@ -86,11 +105,8 @@ def stream_budget_shedding(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_adaptive_shedding(spark: SparkSession, folder: str) -> DataFrame:
-    """Weighted totals per ten minutes from a monitor that can only handle the feed's mean rate."""
-    messages = _messages(spark, folder)
-    capacity = mean_message_rate(messages)
-    job = replay(messages, AdaptiveShedding, capacity=capacity, interval=600, max_delay=2_400)
-    return job.result()
+    """Weighted device totals, with their errors, from a monitor that sheds to keep within 5 s."""
+    return replay(_messages(spark, folder), AdaptiveShedding, deliveries=3, max_delay=5).result()
 
 
 def stream_feed_health(spark: SparkSession, folder: str) -> DataFrame:
@@ -187,3 +203,22 @@ STREAM_DECAYED_TOP_K_SQL = f"""
 def stream_approx_heavy_hitters(spark: SparkSession, folder: str) -> DataFrame:
     """The devices with at least 1% of all packets, followed in bounded memory."""
     return replay(_flows(spark, folder), ApproxHeavyHitters).result()
+
+
+def flow_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """The flow history with flows two days old folded per hour, and five days old per day."""
+    return replay(_flows(spark, folder), FlowRetention).result()
+
+
+FLOW_RETENTION_SQL = """
+    WITH aged AS (SELECT *, max(floor(flow_time / 86400)) OVER () - floor(flow_time / 86400) AS age
+                  FROM flows),
+    tiered AS (
+        SELECT *, CASE WHEN age IS NULL OR age < 2 OR src_device IS NULL THEN 'flow'
+                       WHEN age < 5 THEN 'hour' ELSE 'day' END AS tier,
+               CASE tier WHEN 'flow' THEN 1 WHEN 'hour' THEN 3600 ELSE 86400 END AS span
+        FROM aged)
+    SELECT tier, floor(flow_time / span)::BIGINT * span AS period_start, src_device,
+           if(tier = 'flow', flow_id, NULL) AS flow_id, count(*) AS flow_count,
+           sum(src_packets)::BIGINT AS src_packets, sum(dst_packets)::BIGINT AS dst_packets
+    FROM tiered GROUP BY ALL"""

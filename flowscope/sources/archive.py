@@ -4,6 +4,8 @@ Collectors leave plain files there. An archive that Spark restored holds each fi
 parts, ``file_key=<URL-encoded name>``, so that no single task has to write a whole day.
 """
 
+import re
+from collections.abc import Sequence
 from urllib.parse import unquote, unquote_plus
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +13,7 @@ from pyspark.sql import functions as F
 
 from flowscope.functions.columns import named
 from flowscope.functions.parsing import bare_int
-from flowscope.operators.ordering import with_ordinal
+from flowscope.operators.ordering import Numbered, with_ordinal
 from flowscope.schema import FIELDS, INTEGER_FIELDS
 from flowscope.sources.files import list_names
 
@@ -74,19 +76,24 @@ def scan_flows_csv(spark: SparkSession, path: str) -> DataFrame:
     return typed_flows(scan_text_fields(spark, path))
 
 
-def scan_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Every ``line_text`` with its ``line_id``, counted from 1 through the files in name order."""
-    placed = spark.read.text(path).selectExpr(
+def scan_lines(spark: SparkSession, paths: Sequence[str], start: int = 1) -> Numbered:
+    """Every ``line_text`` with its ``line_id``, from ``start`` through the files by name."""
+    literal_paths = [re.sub(r"[][{}*?\\]", r"\\\g<0>", path) for path in paths]
+    placed = spark.read.text(literal_paths, recursiveFileLookup=True).selectExpr(
         "_metadata.file_path",
         "_metadata.file_block_start",
         "monotonically_increasing_id() AS read_no",
         "value AS line_text",
     )
-    numbered = with_ordinal(placed, ["file_path", "file_block_start", "read_no"], "line_id")
-    return numbered.rows.select("line_id", "line_text")
+    return with_ordinal(placed, ["file_path", "file_block_start", "read_no"], "line_id", start)
 
 
 def restore_archive(lines: DataFrame, path: str) -> None:
     """Turn a table of ``file_name`` and ``line_text`` back into CSV files, in a new folder."""
     files = lines.selectExpr(f"{FILE_KEY} AS file_key", "line_text")
     files.write.partitionBy("file_key").text(path)
+
+
+def restore_in_line_order(lines: DataFrame, path: str) -> None:
+    """Turn a table of ``line_id`` and ``line_text`` into CSV files whose names keep that order."""
+    lines.orderBy("line_id").select("line_text").write.text(path)

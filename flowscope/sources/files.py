@@ -1,6 +1,7 @@
 """The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
 
-from collections.abc import Collection
+import time
+from collections.abc import Collection, Sequence
 from uuid import uuid4
 
 from py4j.java_gateway import JavaObject
@@ -18,6 +19,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether there is a folder at ``path``."""
+    file_system, location = _locate(spark, path)
+    return file_system.exists(location) and file_system.getFileStatus(location).isDirectory()
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder, less those that Spark hides. A missing folder has none."""
     file_system, location = _locate(spark, folder)
@@ -59,6 +66,21 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
         raise FileExistsError(path)
 
 
+def deliver_in_order(spark: SparkSession, files: Sequence[str], folder: str) -> None:
+    """Move ``files`` one by one into ``folder``, where a stream will take them in that order.
+
+    Streams go by modification time, which the tasks of one write set in no particular order.
+    """
+    file_system, target = _locate(spark, folder)
+    file_system.mkdirs(target)
+    for path in files:
+        _, location = _locate(spark, path)
+        time.sleep(0.001)
+        file_system.setTimes(location, time.time_ns() // 10**6, -1)
+        if not file_system.rename(location, _locate(spark, f"{folder}/{location.getName()}")[1]):
+            raise OSError(f"cannot move {path} to {folder}")
+
+
 class OwnFiles:
     """The paths that one job created in this run, which are the only ones it may remove."""
 

@@ -6,12 +6,12 @@ leaves nothing visible, and running it again gives the same result::
 
     <output>/_commits/7.json          settings, counters, and which folders are current
     <output>/totals/step=7/           a table that every step replaces
-    <output>/hourly/step=6/day=20154/ a table in which a step replaces only the days it touches
+    <output>/usage/step=6/day=20154/  a table in which a step replaces only the days it touches
     <output>/alerts/step=0/ ...       a log, to which every step adds rows
 """
 
 import json
-from collections.abc import Collection, Iterator, Mapping
+from collections.abc import Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import Any
@@ -25,21 +25,28 @@ from flowscope.sources.tables import constant_table
 
 @dataclass(frozen=True)
 class Table:
-    """A table whose rows are replaced: all at once, or by day if ``day`` computes a row's day."""
+    """A table whose rows are replaced: all at once, or in folders by ``period``.
+
+    ``period`` computes the number of a row's ``unit`` of time.
+    """
 
     name: str
     schema: str
-    day: str | None = None
+    period: str | None = None
+    unit: str = "day"
 
-    def days_in(self, rows: DataFrame) -> list[int]:
-        """The distinct day numbers of ``rows``, of which the calendar allows only so many."""
-        return [row.day for row in rows.selectExpr(f"{self.day} AS day").distinct().collect()]
+    def periods_in(self, rows: DataFrame) -> list[int]:
+        """The distinct periods of ``rows``, of which the calendar allows only so many."""
+        return [period for (period,) in rows.selectExpr(self.period).distinct().collect()]
 
     def conform(self, rows: DataFrame) -> DataFrame:
-        """``rows`` with exactly the table's columns and types, and the day if there is one."""
+        """``rows`` with exactly the table's columns and types, gathered by period if it has one."""
         fields = StructType.fromDDL(self.schema)
         casts = [f"cast({f.name} AS {f.dataType.simpleString()}) AS {f.name}" for f in fields]
-        return rows.selectExpr(*casts, *([f"{self.day} AS day"] if self.day else []))
+        if not self.period:
+            return rows.selectExpr(*casts)
+        # Few files per period, while a large period is still written by many tasks.
+        return rows.selectExpr(*casts, f"{self.period} AS {self.unit}").hint("rebalance", self.unit)
 
 
 @dataclass(frozen=True)
@@ -60,18 +67,18 @@ class Commit:
         self.counters: dict[str, Any] = record.get("counters", {})
         self.folders: dict[str, list[str]] = record.get("folders", {})
 
-    def days(self, table: Table) -> list[int]:
-        """The days that a replaceable table holds."""
-        return [_day_of(folder) for folder in self.folders.get(table.name, [])]
+    def periods(self, table: Table) -> set[int]:
+        """The periods that a replaceable table holds."""
+        return {_period_of(folder) for folder in self.folders.get(table.name, [])}
 
-    def read(self, table: Table, days: Collection[int] | None = None) -> DataFrame:
-        """The table's committed rows; with ``days``, only those folders are listed and read."""
+    def read(self, table: Table, periods: Collection[int] | None = None) -> DataFrame:
+        """The table's committed rows; with ``periods``, only those folders are listed and read."""
         root = f"{self.path}/{table.name}"
-        paths = self._paths_of(table, root, days)
+        paths = self._paths_of(table, root, periods)
         if not paths:
             return constant_table(self.spark, [], table.schema).limit(0)
         reader = self.spark.read.schema(f"{table.schema}, step BIGINT").option("basePath", root)
-        return reader.parquet(*paths).where(f"step <= {self.step}").drop("step", "day")
+        return reader.parquet(*paths).where(f"step <= {self.step}").drop("step", table.unit)
 
     def current_paths(self) -> list[str]:
         """The folders that hold the replaceable tables, for any Parquet reader."""
@@ -85,19 +92,23 @@ class Commit:
             for version in list_names(self.spark, root):
                 if version in current or int(version.removeprefix("step=")) >= self.step:
                     continue
-                days = {f"{version}/{name}" for name in list_names(self.spark, f"{root}/{version}")}
-                unused = [version] if days.isdisjoint(current) else sorted(days.difference(current))
+                periods = list_names(self.spark, f"{root}/{version}")
+                parts = {f"{version}/{period}" for period in periods}
+                unused = [version] if parts.isdisjoint(current) else sorted(parts - set(current))
                 superseded += [f"{root}/{name}" for name in unused]
         return superseded
 
-    def _paths_of(self, table: Table, root: str, days: Collection[int] | None) -> list[str]:
+    def _paths_of(self, table: Table, root: str, periods: Collection[int] | None) -> list[str]:
         if not isinstance(table, Log):
             names = self.folders.get(table.name, [])
-        elif days is not None:
+        elif periods is not None:
             names = list_names(self.spark, root)
         else:
             return [root] if exists(self.spark, root) else []
-        return [f"{root}/{name}" for name in names if days is None or _day_of(name) in days]
+        if periods is not None:
+            wanted = set(periods)
+            names = [name for name in names if _period_of(name) in wanted]
+        return [f"{root}/{name}" for name in names]
 
 
 class Step:
@@ -110,13 +121,17 @@ class Step:
         self.folders = dict(before.folders)
         self.replacements: list[str] = []
 
-    def append(self, log: Log, rows: DataFrame) -> None:
-        """Add this step's rows to a log, in place of any from an interrupted attempt."""
+    def append(self, log: Log, rows: DataFrame, sort_by: Sequence[str] = ()) -> None:
+        """Add this step's rows to a log, in place of any from an interrupted attempt.
+
+        ``sort_by`` orders the files of each period, which lets later scans skip parts of them.
+        """
         root = f"{self.before.path}/{log.name}"
-        if log.day:
+        if log.period:
             stamped = log.conform(rows).selectExpr("*", f"{self.number} AS step")
-            writer = stamped.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-            writer.partitionBy("day", "step").parquet(root)
+            ordered = stamped.sortWithinPartitions(log.unit, "step", *sort_by)
+            writer = ordered.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+            writer.partitionBy(log.unit, "step").parquet(root)
         else:
             log.conform(rows).write.mode("overwrite").parquet(f"{root}/step={self.number}")
 
@@ -129,14 +144,14 @@ class Step:
         self.replacements.append(path)
         return self.before.spark.read.schema(table.schema).parquet(path)
 
-    def replace_days(self, table: Table, days: Collection[int], rows: DataFrame) -> None:
-        """Replace the stored ``days`` by ``rows``, which may also open days not stored yet."""
+    def replace_periods(self, table: Table, periods: Collection[int], rows: DataFrame) -> None:
+        """Drop the stored rows of ``periods``, and add ``rows``, which may be of any period."""
         root = f"{self.before.path}/{table.name}"
         path = f"{root}/step={self.number}"
-        table.conform(rows).write.mode("overwrite").partitionBy("day").parquet(path)
+        table.conform(rows).write.mode("overwrite").partitionBy(table.unit).parquet(path)
         written = [f"step={self.number}/{name}" for name in list_names(self.before.spark, path)]
-        replaced = set(days)
-        kept = [name for name in self.folders.get(table.name, []) if _day_of(name) not in replaced]
+        gone = set(periods)
+        kept = [name for name in self.folders.get(table.name, []) if _period_of(name) not in gone]
         self.folders[table.name] = kept + written
         self.replacements += [path, *(f"{root}/{name}" for name in written)]
 
@@ -188,5 +203,5 @@ def _paths_in(path: str, folders: Mapping[str, list[str]]) -> list[str]:
     return [f"{path}/{table}/{name}" for table, names in folders.items() for name in names]
 
 
-def _day_of(folder: str) -> int:
-    return int(folder.rpartition("day=")[2])
+def _period_of(folder: str) -> int:
+    return int(folder.rpartition("=")[2])

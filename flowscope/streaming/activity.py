@@ -1,20 +1,25 @@
 """Tables of device activity along flow time, corrected whenever a late flow arrives.
 
 No flow is too late, so there is no watermark. The stored table is itself the state, and a batch
-rewrites only the days that it can change.
+rewrites only the hours that it changes.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from flowscope.functions.clock import DAY, FLOW_HOUR, day_number
+from flowscope.functions.clock import FLOW_HOUR, HOUR, hour_number, time_ranges
 from flowscope.functions.columns import named, not_null
 from flowscope.functions.counters import TOTAL_PACKETS
+from flowscope.operators.joins import split_by_keys
 from flowscope.operators.runs import merge_sessions, session_fragments
 from flowscope.operators.totals import project_traffic
 from flowscope.schema import TRAFFIC_FIELDS, TRAFFIC_SCHEMA
-from flowscope.sources.job_store import Step, Table
+from flowscope.sources.job_store import Commit, Step, Table
+from flowscope.sources.scratch import checkpoint
 from flowscope.streaming.job import FLOWS, StreamJob, require_positive
 
+_HOURLY_KEY = ("hour_start", "src_device")
+
 
 class HourlyTotals(StreamJob):
     """Keep each device's flow count and total per hour current.
@@ -26,22 +31,26 @@ class HourlyTotals(StreamJob):
     HOURS = Table(
         "hourly_totals",
         f"hour_start BIGINT, {TRAFFIC_SCHEMA}, flow_count BIGINT, total_packets BIGINT",
-        day=day_number("hour_start"),
+        period=hour_number("hour_start"),
+        unit="hour",
     )
 
     def process(self, batch: DataFrame, step: Step) -> None:
         timed = batch.where(not_null("flow_time", "src_device"))
         arrived = project_traffic(timed, f"{FLOW_HOUR} AS hour_start", "1L AS flow_count")
-        days = self.HOURS.days_in(arrived)
-        stored = step.before.read(self.HOURS, days).drop("total_packets")
+        hours = self.HOURS.periods_in(arrived)
+        stored = step.before.read(self.HOURS, hours)
+        keys = arrived.select(*_HOURLY_KEY).distinct()
         figures = named(
             src_packets="sum(src_packets)",
             dst_packets="sum(dst_packets)",
             flow_count="sum(flow_count)",
             total_packets=TOTAL_PACKETS,
         )
-        merged = stored.unionByName(arrived).groupBy("hour_start", "src_device").agg(*figures)
-        step.replace_days(self.HOURS, days, merged)
+        changing, unchanged = split_by_keys(stored, keys)
+        both = changing.drop("total_packets").unionByName(arrived)
+        changed = both.groupBy(*_HOURLY_KEY).agg(*figures)
+        step.replace_periods(self.HOURS, hours, unchanged.unionByName(changed))
 
     def result(self) -> DataFrame:
         return self.read(self.HOURS).drop("src_packets", "dst_packets")
@@ -50,15 +59,17 @@ class HourlyTotals(StreamJob):
 class DeviceSessions(StreamJob):
     """Keep each device's sessions current: its flows with no pause above ``gap`` seconds.
 
-    Sessions are stored under the day on which they end. One that ends more than ``gap`` before a
-    batch's earliest flow cannot change, so its day is not read.
+    Sessions are stored under the hour in which they end. A batch's times are pushed into the scan,
+    only the sessions within ``gap`` of one of its flows are merged, and only the hours that held
+    those are rewritten. New sessions are added beside what is stored.
     """
 
     feed = FLOWS.only("flow_time", *TRAFFIC_FIELDS)
     SESSIONS = Table(
         "sessions",
         "src_device STRING, first_time BIGINT, last_time BIGINT, flow_count BIGINT, packets BIGINT",
-        day=day_number("last_time"),
+        period=hour_number("last_time"),
+        unit="hour",
     )
 
     def __init__(self, spark: SparkSession, input_path: str, output_path: str, *, gap: int = 1_800):
@@ -67,14 +78,31 @@ class DeviceSessions(StreamJob):
         super().__init__(spark, input_path, output_path, gap=gap)
 
     def process(self, batch: DataFrame, step: Step) -> None:
-        earliest = batch.selectExpr("min(flow_time)").first()[0]
-        if earliest is None:
-            return
-        first_day = (earliest - self._gap) // DAY
-        days = [day for day in step.before.days(self.SESSIONS) if day >= first_day]
-        stored = step.before.read(self.SESSIONS, days)
-        fragments = stored.unionByName(session_fragments(batch, self._gap))
-        step.replace_days(self.SESSIONS, days, merge_sessions(fragments, self._gap))
+        fragments = checkpoint(session_fragments(batch, self._gap))
+        reached = checkpoint(self._sessions_near(fragments, step.before))
+        hours = self.SESSIONS.periods_in(reached)
+        stored = step.before.read(self.SESSIONS, hours)
+        _, unchanged = split_by_keys(stored, reached.select("src_device", "first_time"))
+        merged = merge_sessions(reached.unionByName(fragments), self._gap)
+        step.replace_periods(self.SESSIONS, hours, unchanged.unionByName(merged))
+
+    def _sessions_near(self, fragments: DataFrame, before: Commit) -> DataFrame:
+        def near(first: int | str, last: int | str) -> str:
+            return (
+                f"(old.last_time >= bigint({first}) - {self._gap}"
+                f" AND old.first_time <= bigint({last}) + {self._gap})"
+            )
+
+        periods = fragments.selectExpr(f"floor(first_time / {self._gap})").distinct().collect()
+        ranges = time_ranges((period for (period,) in periods), self._gap)
+        if not ranges:
+            return fragments
+        first_hour = (ranges[0][0] - self._gap) // HOUR
+        hours = [hour for hour in before.periods(self.SESSIONS) if hour >= first_hour]
+        stored = before.read(self.SESSIONS, hours).alias("old")
+        candidates = stored.where(" OR ".join(near(first, last) for first, last in ranges))
+        meets = f"old.src_device = new.src_device AND {near('new.first_time', 'new.last_time')}"
+        return candidates.join(fragments.alias("new"), F.expr(meets), "left_semi")
 
     def result(self) -> DataFrame:
         return self.read(self.SESSIONS)

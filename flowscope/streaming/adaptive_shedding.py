@@ -1,80 +1,43 @@
-"""Shedding whose rate follows the monitor's backlog."""
+"""Shedding whose rate follows the monitor's measured speed and the input that waits for it."""
 
-from collections.abc import Iterable
-from dataclasses import asdict, dataclass
+import json
+from time import monotonic
 
 from pyspark.sql import DataFrame, SparkSession
 
-from flowscope.functions.clock import RECEIVED_SECOND, period_start
-from flowscope.functions.columns import named
+from flowscope.functions.columns import double_literal, named
 from flowscope.functions.counters import FLOW_PACKETS
 from flowscope.functions.draws import random_fraction
-from flowscope.operators.joins import join_lookup, numeric_size
 from flowscope.operators.messages import valid_flows
 from flowscope.operators.monitors import alerts, three_monitors
 from flowscope.schema import REPORT_SCHEMA
+from flowscope.sources.files import create_text, exists, read_text
 from flowscope.sources.job_store import Log, Step, Table
-from flowscope.sources.scratch import checkpoint
 from flowscope.sources.tables import constant_table
 from flowscope.streaming.job import MESSAGES, StreamJob, require_positive
 
 
-@dataclass(frozen=True)
-class Admission:
-    """The share of an interval's messages that was let in, and the backlog that they met."""
-
-    interval_start: int
-    message_count: int
-    backlog: float
-    keep_rate: float
-
-
-@dataclass
-class Backlog:
-    """The messages that the monitor has yet to work off at the second ``clock``."""
-
-    messages: float = 0.0
-    clock: int | None = None
-
-    def admit(
-        self, arrivals: Iterable[tuple[int, int]], capacity: float, max_delay: int
-    ) -> list[Admission]:
-        """Set a keep rate for each pair of interval start and message count, in time order.
-
-        An interval may fill half of the room left below ``capacity * max_delay``. The rate thus
-        falls as the backlog grows and recovers as it drains, and it never reaches zero, so every
-        message keeps a chance and the weighted totals stay unbiased.
-        """
-        admissions = []
-        for start, count in sorted(arrivals):
-            if self.clock is None or start > self.clock:
-                elapsed = 0 if self.clock is None else start - self.clock
-                self.messages = max(0.0, self.messages - capacity * elapsed)
-                self.clock = start
-            allowance = max((capacity * max_delay - self.messages) / 2, 1.0)
-            admissions.append(Admission(start, count, self.messages, min(1.0, allowance / count)))
-            self.messages += min(allowance, count)
-        return admissions
-
-
 class AdaptiveShedding(StreamJob):
-    """Shed just enough for a monitor of given ``capacity`` to stay within ``max_delay`` seconds.
+    """Shed just enough to work off the waiting messages within ``max_delay`` seconds.
+
+    The job times each batch, which gives its *allowance*: how many messages it can take in
+    ``max_delay``. Until then that is ``first_allowance``. A batch keeps each message with
+    probability allowance / backlog, but no less than ``min_rate``, where the backlog is all input
+    not processed yet. The rate is stored first, so a retried batch sheds the same messages.
 
-    ``capacity`` is in messages per second. The backlog is reckoned on the messages' times of
-    receipt and not on the wall clock, so a retried batch sheds the same messages. A kept message
-    counts ``1 / keep_rate`` times in the totals over which the three monitors are published.
+    A kept message counts ``1 / keep_rate`` times, so the totals under the three monitors are
+    unbiased. Each comes with its estimated ``standard_error`` (Horvitz and Thompson, 1952).
     """
 
-    feed = MESSAGES.only("received_at", "payload")
+    feed = MESSAGES.only("payload")
+    in_order = True
     RATES = Log(
-        "rates", "interval_start BIGINT, message_count BIGINT, backlog DOUBLE, keep_rate DOUBLE"
+        "rates",
+        "batch_id BIGINT, backlog BIGINT, message_count BIGINT, keep_rate DOUBLE, seconds DOUBLE",
     )
-    ESTIMATES = Log(
-        "estimates",
-        "interval_start BIGINT, backlog DOUBLE, keep_rate DOUBLE, src_device STRING, "
-        "kept_flows BIGINT, estimated_packets DOUBLE",
+    TOTALS = Table(
+        "totals", "src_device STRING, kept_flows BIGINT, estimated_packets DOUBLE, variance DOUBLE"
     )
-    TOTALS = Table("totals", "src_device STRING, estimated_packets DOUBLE")
     REPORT = Table("report", REPORT_SCHEMA)
 
     def __init__(
@@ -83,58 +46,64 @@ class AdaptiveShedding(StreamJob):
         input_path: str,
         output_path: str,
         *,
-        capacity: float = 2_000,
-        max_delay: int = 120,
-        interval: int = 30,
+        max_delay: float = 60,
+        first_allowance: int = 10_000,
+        min_rate: float = 0.01,
         seed: int = 42,
         share: float = 0.01,
         k: int = 5,
         deviations: float = 1,
     ):
-        require_positive(capacity=capacity, interval=interval)
-        if max_delay < 2 * interval:
-            raise ValueError("a max_delay below two intervals would leave the monitor idle")
-        self._capacity = capacity
+        require_positive(max_delay=max_delay, first_allowance=first_allowance, min_rate=min_rate)
         self._max_delay = max_delay
-        self._interval = interval
+        self._first_allowance = first_allowance
+        self._min_rate = min_rate
         self._seed = seed
         self._monitors = three_monitors(share, k, deviations)
-        super().__init__(spark, input_path, output_path, interval=interval)
+        super().__init__(spark, input_path, output_path, seed=seed)
 
     def process(self, batch: DataFrame, step: Step) -> None:
-        interval_start = period_start(RECEIVED_SECOND, self._interval)
-        arrived = batch.selectExpr("msg_id", "payload", f"{interval_start} AS interval_start")
-        backlog = Backlog(**step.counters.get("backlog", {}))
-        arrivals = arrived.groupBy("interval_start").count().collect()
-        admissions = backlog.admit(arrivals, self._capacity, self._max_delay)
-        step.counters["backlog"] = asdict(backlog)
-
-        rates = constant_table(self.spark, [asdict(one) for one in admissions], self.RATES.schema)
-        step.append(self.RATES, rates)
-        size = numeric_size(rates, len(admissions))
-        rated = join_lookup(arrived, rates, "interval_start", size=size)
-        kept = valid_flows(rated.where(f"{random_fraction('msg_id', self._seed)} < keep_rate"))
-        estimates = checkpoint(
-            kept.groupBy("interval_start", "backlog", "keep_rate", "src_device").agg(
-                *named(kept_flows="count(*)", estimated_packets=f"sum({FLOW_PACKETS}) / keep_rate")
-            )
-        )
-        step.append(self.ESTIMATES, estimates)
-        self._publish(estimates, step)
-
-    def _publish(self, estimates: DataFrame, step: Step) -> None:
-        stored = step.before.read(self.TOTALS)
-        history = stored.unionByName(estimates.selectExpr(*stored.columns))
-        sums = history.groupBy("src_device").agg(*named(estimated_packets="sum(estimated_packets)"))
+        started = monotonic()
+        allowance = step.counters.get("allowance", self._first_allowance)
+        decision = self._decide(batch, step, allowance)
+        self._monitor(batch, step, decision["keep_rate"])
+        seconds = monotonic() - started
+
+        measured = decision["message_count"] * decision["keep_rate"] * self._max_delay / seconds
+        # A small batch is mostly overhead, so one that ends in time never lowers the allowance.
+        in_time = seconds <= self._max_delay
+        step.counters["allowance"] = max(allowance, measured) if in_time else measured
+        entry = {"batch_id": step.number, "seconds": seconds, **decision}
+        step.append(self.RATES, constant_table(self.spark, [entry], self.RATES.schema))
+
+    def _decide(self, batch: DataFrame, step: Step, allowance: float) -> dict:
+        """The batch's backlog, size and keep rate, as its first attempt found them."""
+        path = f"{self.output_path}/_decisions/{step.number}.json"
+        if not exists(self.spark, path):
+            waiting = self.spark.read.schema(self.feed.schema).parquet(self.input_path)
+            if "last_id" in step.before.counters:
+                waiting = waiting.where(f"msg_id > {step.before.counters['last_id']}")
+            backlog = waiting.count()
+            keep_rate = min(max(allowance / max(backlog, 1), self._min_rate), 1.0)
+            decision = {"backlog": backlog, "message_count": batch.count(), "keep_rate": keep_rate}
+            create_text(self.spark, path, json.dumps(decision))
+        return json.loads(read_text(self.spark, path))
+
+    def _monitor(self, batch: DataFrame, step: Step, keep_rate: float) -> None:
+        rate = double_literal(keep_rate)
+        kept = valid_flows(batch.where(f"{random_fraction('msg_id', self._seed)} < {rate}"))
+        figures = {
+            "kept_flows": "1L",
+            "estimated_packets": f"{FLOW_PACKETS} / {rate}",
+            "variance": f"pow({FLOW_PACKETS} / {rate}, 2) * (1 - {rate})",
+        }
+        weighted = kept.select("src_device", *named(**figures))
+        history = step.before.read(self.TOTALS).unionByName(weighted).groupBy("src_device")
+        sums = history.agg(*named(**{name: f"sum({name})" for name in figures}))
         totals = step.replace(self.TOTALS, sums)
         whole = totals.selectExpr("src_device", "bigint(rint(estimated_packets)) AS total_packets")
         step.replace(self.REPORT, alerts(whole, self._monitors))
 
     def result(self) -> DataFrame:
-        return self.read(self.ESTIMATES)
-
-
-def mean_message_rate(messages: DataFrame) -> float:
-    """Messages per second over a stored feed: the least capacity that could keep up with it."""
-    span = f"max({RECEIVED_SECOND}) - min({RECEIVED_SECOND}) + 1"
-    return messages.selectExpr(f"coalesce(count(*) / ({span}), 1D)").first()[0]
+        totals = self.read(self.TOTALS)
+        return totals.selectExpr("* EXCEPT (variance)", "sqrt(variance) AS standard_error")

@@ -3,23 +3,26 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowscope.functions.clock import FLOW_DAY, day_number
+from flowscope.functions.clock import day_number, hour_number, time_ranges
 from flowscope.functions.columns import named
-from flowscope.operators.joins import numeric_size
+from flowscope.operators.joins import join_lookup
 from flowscope.operators.messages import IS_REJECTED, IS_VALID, judge_in_order
 from flowscope.operators.ordering import number_rows
 from flowscope.operators.quality import feed_health
 from flowscope.schema import FIELDS, FLOW_SCHEMA, RECORD_SCHEMA
-from flowscope.session import broadcast_bytes
-from flowscope.sources.job_store import Log, Step, Table
+from flowscope.sources.job_store import Commit, Log, Step, Table
 from flowscope.sources.scratch import checkpoint
 from flowscope.streaming.job import FLOWS, MESSAGES, StreamJob
 
+# Flows without a time are filed under the first hour of 1970.
+_FILED_TIME = "coalesce(flow_time, 0)"
+
 
 class FlowIngest(StreamJob):
     """Turn messages into typed flows, numbered in arrival order, and quarantine the rest."""
 
     feed = MESSAGES.only("payload")
+    in_order = True
     VALID = Log("flows", f"msg_id BIGINT, ord BIGINT, {RECORD_SCHEMA}")
     REJECTS = Log("rejects", "msg_id BIGINT, payload STRING, reason STRING")
 
@@ -40,30 +43,37 @@ class DropRepeats(StreamJob):
     """Keep only the first copy of each flow record, however far apart the copies arrive.
 
     The output doubles as the memory of what was seen. Copies share their ``flow_time``, so a batch
-    is compared only with the stored days that it has flows for. ``dropDuplicates`` would hold all
-    history in the state store, and keep any one of a batch's copies rather than the first.
+    reads only the stored fingerprints of its own minutes, and whole rows only of the minutes in
+    which one matches. ``dropDuplicates`` would hold all history in the state store, and keep any
+    one of a batch's copies rather than the first.
     """
 
     feed = FLOWS
-    UNIQUE = Log("flows", FLOW_SCHEMA, day=f"coalesce({FLOW_DAY}, 0)")
+    in_order = True
+    UNIQUE = Log("flows", f"{FLOW_SCHEMA}, fingerprint BIGINT", hour_number(_FILED_TIME), "hour")
 
     def process(self, batch: DataFrame, step: Step) -> None:
-        flows_by_day = dict(batch.groupBy(*named(day=self.UNIQUE.day)).count().collect())
-        seen = step.before.read(self.UNIQUE, flows_by_day).drop("flow_id")
-
-        # A small batch's fingerprints thin out the stored days before anything is shuffled.
-        fingerprint = f"xxhash64({', '.join(FIELDS)}) AS fingerprint"
-        wanted = batch.selectExpr(fingerprint)
-        if numeric_size(wanted, sum(flows_by_day.values())) <= broadcast_bytes(self.spark):
-            stamped = seen.selectExpr("*", fingerprint)
-            seen = stamped.join(F.broadcast(wanted), "fingerprint", "left_semi")
-
-        copies = batch.unionByName(seen, allowMissingColumns=True).groupBy(*FIELDS)
+        arrived = batch.withColumn("fingerprint", F.xxhash64(*FIELDS))
+        known = self._stored_near(arrived, step.before).select("fingerprint", "flow_time")
+        wanted = arrived.select("fingerprint").distinct()
+        hits = checkpoint(join_lookup(known, wanted, "fingerprint", "left_semi"))
+        suspects = self._stored_near(hits, step.before).drop("flow_id")
+        seen = join_lookup(suspects, hits.select("fingerprint"), "fingerprint", "left_semi")
+
+        copies = arrived.unionByName(seen, allowMissingColumns=True).groupBy("fingerprint", *FIELDS)
         firsts = copies.agg(*named(flow_id="min(flow_id)", stored="bool_or(flow_id IS NULL)"))
-        step.append(self.UNIQUE, firsts.where("NOT stored"))
+        step.append(self.UNIQUE, firsts.where("NOT stored"), sort_by=["flow_time"])
+
+    def _stored_near(self, flows: DataFrame, before: Commit) -> DataFrame:
+        """The stored rows in the minutes of ``flows``, and few others."""
+        distinct_minutes = flows.selectExpr(f"floor({_FILED_TIME} / 60)").distinct()
+        minutes = [minute for (minute,) in distinct_minutes.collect()]
+        times = [f"flow_time BETWEEN {low} AND {high}" for low, high in time_ranges(minutes, 60)]
+        stored = before.read(self.UNIQUE, {minute // 60 for minute in minutes})
+        return stored.where(" OR ".join(["flow_time IS NULL", *times]))
 
     def result(self) -> DataFrame:
-        return self.read(self.UNIQUE)
+        return self.read(self.UNIQUE).drop("fingerprint")
 
 
 class FeedHealth(StreamJob):
@@ -79,7 +89,7 @@ class FeedHealth(StreamJob):
         "health",
         "connection_id BIGINT, hour_start BIGINT, message_count BIGINT, valid_count BIGINT, "
         "late_count BIGINT, max_delay BIGINT",
-        day=day_number("hour_start"),
+        period=day_number("hour_start"),
     )
 
     def __init__(
@@ -93,10 +103,10 @@ class FeedHealth(StreamJob):
 
     def process(self, batch: DataFrame, step: Step) -> None:
         changed = checkpoint(batch)
-        days = self.HEALTH.days_in(changed)
+        days = self.HEALTH.periods_in(changed)
         stored = step.before.read(self.HEALTH, days)
         unchanged = stored.join(changed, ["connection_id", "hour_start"], "left_anti")
-        step.replace_days(self.HEALTH, days, unchanged.unionByName(changed))
+        step.replace_periods(self.HEALTH, days, unchanged.unionByName(changed))
 
     def result(self) -> DataFrame:
         return self.read(self.HEALTH)

@@ -46,9 +46,13 @@ class StreamJob(ABC):
     ``settings`` are the parameters that the stored state depends on. Resuming with other values
     raises ``ValueError``. If ``after_batch`` is set, it is called after every commit, before the
     job looks for more files.
+
+    A job whose result depends on arrival order sets ``in_order``. It then refuses, before writing
+    anything, a batch with an id that is not above all earlier ones.
     """
 
     feed: ClassVar[Feed]
+    in_order: ClassVar[bool] = False
     output_mode: ClassVar[str] = "append"
 
     def __init__(self, spark: SparkSession, input_path: str, output_path: str, **settings: Any):
@@ -102,6 +106,8 @@ class StreamJob(ABC):
             batch.write.format("noop").mode("append").save()
         elif batch_id == committed + 1:
             with self.store.next_step() as step:
+                if self.in_order:
+                    self._check_order(batch, step)
                 self.process(batch, step)
             if self.after_batch:
                 self.after_batch()
@@ -110,6 +116,18 @@ class StreamJob(ABC):
                 f"{self.output_path} is at batch {committed}, but its checkpoint is at {batch_id}"
             )
 
+    def _check_order(self, batch: DataFrame, step: Step) -> None:
+        name = self.feed.id_column
+        least, greatest = batch.selectExpr(f"min({name})", f"max({name})").first()
+        if least is None:
+            return
+        if least <= step.counters.get("last_id", least - 1):
+            raise ValueError(
+                f"files in {self.input_path} arrived out of order: {name} {least} follows"
+                f" {step.counters['last_id']}. Deliver them in id order, or take all in one batch"
+            )
+        step.counters["last_id"] = greatest
+
 
 def require_positive(**settings: float) -> None:
     """Refuse a job's settings unless each is above zero."""

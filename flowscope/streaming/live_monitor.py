@@ -6,13 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from flowscope.functions.columns import named
 from flowscope.operators.dashboard import SCOPES, dashboard_report
+from flowscope.operators.joins import split_by_keys
 from flowscope.operators.messages import IS_VALID, judge_in_order, reject_counts
 from flowscope.operators.monitors import three_monitors
 from flowscope.operators.ordering import number_rows
-from flowscope.operators.totals import fold_traffic, project_traffic
+from flowscope.operators.totals import fold_traffic, folded_totals, project_traffic
 from flowscope.operators.windows import WindowedFlows, WindowShape
 from flowscope.schema import TRAFFIC_FIELDS, TRAFFIC_SCHEMA, WINDOW_REPORT_SCHEMA
 from flowscope.sources.job_store import Log, Step, Table
+from flowscope.sources.tables import constant_table
 from flowscope.streaming.job import MESSAGES, StreamJob
 
 
@@ -21,9 +23,12 @@ class LiveMonitor(StreamJob):
 
     Between batches the job keeps the fewer than ``window_size`` flows that open windows still
     need, and one row per device for everything before them. A batch may fill no window or millions.
+    Only its own devices are summed and sorted. The thresholds may change between runs, and
+    :meth:`thresholds` tells which held for which windows.
     """
 
     feed = MESSAGES.only("payload")
+    in_order = True
     REPORT = Log("report", WINDOW_REPORT_SCHEMA)
     REJECTS = Log("reject_counts", "reason STRING, message_count BIGINT")
     RECENT = Table("recent_flows", f"ord BIGINT, {TRAFFIC_SCHEMA}")
@@ -47,6 +52,7 @@ class LiveMonitor(StreamJob):
         self._scopes = sorted(set(scopes))
         self._shape = WindowShape(window_size, slide)
         self._monitors = three_monitors(share, k, deviations, inclusive=True)
+        self._thresholds = {"share": share, "k": k, "deviations": deviations}
         fixed = {"window_size": window_size, "slide": slide, "scopes": self._scopes}
         super().__init__(spark, input_path, output_path, **fixed)
 
@@ -59,19 +65,35 @@ class LiveMonitor(StreamJob):
         flow_count = step.counters["flows"] = seen + arrived.row_count
         filled = range(self._shape.window_count(seen), self._shape.window_count(flow_count))
 
-        # At position 0, earlier traffic is in every cumulative scope and in no sliding one.
-        flows = (
-            project_traffic(step.before.read(self.EARLIER), "0L AS ord")
-            .unionByName(step.before.read(self.RECENT))
-            .unionByName(project_traffic(arrived.rows, "ord"))
-        )
+        flows = step.before.read(self.RECENT).unionByName(project_traffic(arrived.rows, "ord"))
         left_behind = f"ord <= {filled.stop * self._shape.slide}"
         step.replace(self.RECENT, flows.where(f"NOT ({left_behind})"))
-        if filled:
-            windowed = WindowedFlows(flows, self._shape, filled)
-            step.append(self.REPORT, dashboard_report(windowed, self._monitors, self._scopes))
-            if "cumulative" in self._scopes:
-                step.replace(self.EARLIER, fold_traffic(flows.where(left_behind)))
+        if not filled:
+            return
+        self._record_thresholds(step, filled.start)
+
+        idle_totals = None
+        if "cumulative" in self._scopes:
+            devices = flows.select("src_device").distinct()
+            active, idle = split_by_keys(step.before.read(self.EARLIER), devices)
+            # At position 0, earlier traffic is in every cumulative scope and in no sliding one.
+            flows = flows.unionByName(project_traffic(active, "0L AS ord"))
+            step.replace(self.EARLIER, idle.unionByName(fold_traffic(flows.where(left_behind))))
+            idle_totals = folded_totals(idle)
+        windowed = WindowedFlows(flows, self._shape, filled, idle_totals)
+        step.append(self.REPORT, dashboard_report(windowed, self._monitors, self._scopes))
+
+    def _record_thresholds(self, step: Step, first_window_id: int) -> None:
+        eras = step.counters.get("thresholds", [])
+        if not eras or any(eras[-1][name] != value for name, value in self._thresholds.items()):
+            era = {"first_window_id": first_window_id, **self._thresholds}
+            step.counters["thresholds"] = [*eras, era]
+
+    def thresholds(self) -> DataFrame:
+        """The share, k and deviations of the reports, each from its first window on."""
+        schema = "first_window_id BIGINT, share DOUBLE, k INT, deviations DOUBLE"
+        eras = self.store.latest().counters.get("thresholds", [])
+        return constant_table(self.spark, eras, schema)
 
     def result(self) -> DataFrame:
         return self.read(self.REPORT)

@@ -1,15 +1,10 @@
 """Alerts that are raised once, at a particular flow, and never revised."""
 
-from bisect import bisect_left
-from collections.abc import Mapping
-from itertools import accumulate
-
 from pyspark.sql import DataFrame, SparkSession
 
-from flowscope.functions.clock import FLOW_DATE, FLOW_HOUR, HOUR
+from flowscope.functions.clock import FLOW_DATE, HOUR
 from flowscope.functions.columns import named, not_null
 from flowscope.functions.counters import FLOW_PACKETS
-from flowscope.operators.joins import attach_summary
 from flowscope.operators.monitors import HeavyHitters, Monitors, alerts
 from flowscope.operators.ordering import running_sums
 from flowscope.operators.ranks import with_blocks
@@ -17,20 +12,18 @@ from flowscope.operators.totals import fold_traffic, folded_totals, project_traf
 from flowscope.schema import FLOW_SCHEMA, TRAFFIC_FIELDS, TRAFFIC_SCHEMA
 from flowscope.sources.job_store import Log, Step, Table
 from flowscope.sources.scratch import checkpoint
-from flowscope.sources.tables import constant_table
+from flowscope.streaming.closing import close_periods
 from flowscope.streaming.job import FLOWS, StreamJob
 
-_BEFORE_ANY_HOUR = -(2**32)
-
 
 class ClosedHourAlerts(StreamJob):
     """Announce each hour's heavy hitters once a flow from ``wait_hours`` after its end arrives.
 
-    Spark's watermark moves only between batches, which would make lateness depend on batching.
-    Here an hour closes at a particular flow: whatever follows it goes to ``late_flows``.
+    Flows of an hour that is closed go to ``late_flows``, wherever batches end.
     """
 
     feed = FLOWS
+    in_order = True
     ALERTS = Log("alerts", "hour_start BIGINT, src_device STRING, total_packets BIGINT")
     LATE = Log("late_flows", FLOW_SCHEMA)
     OPEN_HOURS = Table("open_hours", f"hour_start BIGINT, {TRAFFIC_SCHEMA}")
@@ -46,43 +39,22 @@ class ClosedHourAlerts(StreamJob):
     ):
         if wait_hours < 0:
             raise ValueError(f"wait_hours must not be negative, not {wait_hours}")
-        self._closing_delay = (1 + wait_hours) * HOUR
+        self._wait = wait_hours * HOUR
         self._monitors = Monitors(HeavyHitters(share))
         super().__init__(spark, input_path, output_path, wait_hours=wait_hours)
 
     def process(self, batch: DataFrame, step: Step) -> None:
-        timed = batch.where(not_null("flow_time")).selectExpr("*", f"{FLOW_HOUR} AS hour_start")
-        first_ids = dict(timed.groupBy("hour_start").min("flow_id").collect())
-        closed_before = step.counters.get("last_closed_hour", _BEFORE_ANY_HOUR)
-        closed_now = max([closed_before, *(hour - self._closing_delay for hour in first_ids)])
-        step.counters["last_closed_hour"] = closed_now
-
-        judged = attach_summary(timed, self._closings(first_ids), ["hour_start"])
-        is_late = f"(hour_start <= {closed_before} OR flow_id > closing_id)"
-        step.append(self.LATE, judged.where(is_late))
+        hours = close_periods(batch, step, HOUR, self._wait)
+        step.append(self.LATE, hours.late)
 
-        punctual = project_traffic(judged.where(f"{is_late} IS NOT TRUE"), "hour_start")
+        punctual = project_traffic(hours.punctual, "period_start AS hour_start")
         pending = step.before.read(self.OPEN_HOURS).unionByName(punctual)
         traffic = checkpoint(fold_traffic(pending, ["hour_start"]))
-        step.replace(self.OPEN_HOURS, traffic.where(f"hour_start > {closed_now}"))
-        if closed_now > closed_before:
-            totals = folded_totals(traffic.where(f"hour_start <= {closed_now}"), ["hour_start"])
-            heavy = alerts(totals, self._monitors, ["hour_start"])
-            step.append(self.ALERTS, heavy)
-
-    def _closings(self, first_ids: Mapping[int, int]) -> DataFrame:
-        """Each hour of the batch, with the batch's first flow that is new enough to close it."""
-        hours = sorted(first_ids)
-        backwards = accumulate((first_ids[hour] for hour in reversed(hours)), min)
-        first_from = [*reversed(list(backwards)), None]
-        closings = [
-            {
-                "hour_start": hour,
-                "closing_id": first_from[bisect_left(hours, hour + self._closing_delay)],
-            }
-            for hour in hours
-        ]
-        return constant_table(self.spark, closings, "hour_start BIGINT, closing_id BIGINT")
+        step.replace(self.OPEN_HOURS, traffic.where(f"hour_start > {hours.closed_now}"))
+        if hours.closed_now > hours.closed_before:
+            closed = traffic.where(f"hour_start <= {hours.closed_now}")
+            totals = folded_totals(closed, ["hour_start"])
+            step.append(self.ALERTS, alerts(totals, self._monitors, ["hour_start"]))
 
     def result(self) -> DataFrame:
         return self.read(self.ALERTS)
@@ -96,11 +68,12 @@ class QuotaAlerts(StreamJob):
     """
 
     feed = FLOWS.only("flow_time", *TRAFFIC_FIELDS)
+    in_order = True
     ALERTS = Log("alerts", "src_device STRING, flow_date DATE, flow_id BIGINT, packets BIGINT")
     USAGE = Table(
         "usage",
         "src_device STRING, flow_date DATE, packets BIGINT, alerted BOOLEAN",
-        day="unix_date(flow_date)",
+        period="unix_date(flow_date)",
     )
 
     def __init__(
@@ -114,7 +87,7 @@ class QuotaAlerts(StreamJob):
         arrived = batch.where(not_null("flow_time", "src_device")).selectExpr(
             "src_device", f"{FLOW_DATE} AS flow_date", "flow_id", f"{FLOW_PACKETS} AS packets"
         )
-        days = self.USAGE.days_in(arrived)
+        days = self.USAGE.periods_in(arrived)
         carried = step.before.read(self.USAGE, days).selectExpr("*", "-1 AS block")
         entries = carried.unionByName(with_blocks(arrived, "flow_id"), allowMissingColumns=True)
         over_quota = f"if(used >= {self._quota}, flow_id, NULL)"
@@ -133,7 +106,7 @@ class QuotaAlerts(StreamJob):
         new_alerts = accounts.where("flow_id IS NOT NULL AND NOT alerted")
         step.append(self.ALERTS, new_alerts.selectExpr(*account, "flow_id", "used AS packets"))
         alerted = "alerted OR flow_id IS NOT NULL AS alerted"
-        step.replace_days(self.USAGE, days, accounts.selectExpr(*account, "packets", alerted))
+        step.replace_periods(self.USAGE, days, accounts.selectExpr(*account, "packets", alerted))
 
     def result(self) -> DataFrame:
         return self.read(self.ALERTS)

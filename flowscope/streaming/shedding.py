@@ -8,25 +8,29 @@ from flowscope.functions.counters import TOTAL_PACKETS
 from flowscope.functions.draws import random_key
 from flowscope.operators.messages import valid_flows
 from flowscope.operators.monitors import alerts, three_monitors
+from flowscope.operators.ordering import with_ordinal
 from flowscope.operators.sampling import (
-    number_arrivals,
     reservoir_sample,
     sample_per_group,
+    systematic_outcomes,
     systematic_sample,
 )
 from flowscope.operators.totals import device_totals, fold_traffic, folded_totals, project_traffic
 from flowscope.schema import RECORD_SCHEMA, REPORT_SCHEMA, TRAFFIC_SCHEMA
-from flowscope.sources.job_store import Step, Table
+from flowscope.sources.job_store import Log, Step, Table
 from flowscope.streaming.job import MESSAGES, StreamJob, require_positive
 
 
 class SystematicMonitor(StreamJob):
     """Keep every ``interval``-th message, and publish the three monitors over all that was kept.
 
-    Totals are not scaled up. The state is the message count and one row per device.
+    Totals are not scaled up. The state is the message count and one row per device. Every message
+    is accounted for in :meth:`outcomes`, so that a broken feed does not look like a quiet one.
     """
 
-    feed = MESSAGES.only("payload")
+    feed = MESSAGES.only("received_at", "payload")
+    in_order = True
+    OUTCOMES = Log("outcomes", "hour_start BIGINT, outcome STRING, message_count BIGINT")
     REPORT = Table("report", REPORT_SCHEMA)
     TRAFFIC = Table("traffic", TRAFFIC_SCHEMA)
 
@@ -48,7 +52,12 @@ class SystematicMonitor(StreamJob):
 
     def process(self, batch: DataFrame, step: Step) -> None:
         seen = step.counters.get("messages", 0)
-        arrivals = number_arrivals(batch, start=seen + 1)
+        hourly = batch.selectExpr("msg_id", "payload", f"{RECEIVED_HOUR} AS hour_start")
+        arrivals = with_ordinal(hourly, ["msg_id"], "seq", start=seen + 1)
+        judged = systematic_outcomes(arrivals.rows, self._interval)
+        counts = judged.groupBy("hour_start", "outcome").agg(*named(message_count="count(*)"))
+        step.append(self.OUTCOMES, counts)
+
         kept = project_traffic(systematic_sample(arrivals.rows, self._interval))
         history = step.before.read(self.TRAFFIC).unionByName(kept)
         traffic = step.replace(self.TRAFFIC, fold_traffic(history))
@@ -58,6 +67,11 @@ class SystematicMonitor(StreamJob):
     def result(self) -> DataFrame:
         return self.read(self.REPORT)
 
+    def outcomes(self) -> DataFrame:
+        """How many messages of each hour were shed, rejected for each reason, or kept."""
+        counts = self.read(self.OUTCOMES).groupBy("hour_start", "outcome")
+        return counts.agg(*named(message_count="sum(message_count)"))
+
 
 class ReservoirMonitor(StreamJob):
     """Hold a uniform sample of the valid messages, and publish the three monitors over it.
@@ -124,7 +138,7 @@ class BudgetShedding(StreamJob):
     SAMPLE = Table(
         "sample",
         "msg_id BIGINT, hour_start BIGINT, payload STRING, weight DOUBLE, message_count BIGINT",
-        day=day_number("hour_start"),
+        period=day_number("hour_start"),
     )
 
     def __init__(
@@ -143,7 +157,7 @@ class BudgetShedding(StreamJob):
 
     def process(self, batch: DataFrame, step: Step) -> None:
         arrived = batch.selectExpr("msg_id", f"{RECEIVED_HOUR} AS hour_start", "payload")
-        days = self.SAMPLE.days_in(arrived)
+        days = self.SAMPLE.periods_in(arrived)
         pool = step.before.read(self.SAMPLE, days).unionByName(arrived, allowMissingColumns=True)
         # Held rows all carry their hour's count so far; new rows carry none.
         message_count = "coalesce(max(message_count), 0) + count_if(message_count IS NULL)"
@@ -153,7 +167,7 @@ class BudgetShedding(StreamJob):
         )
         weight = f"message_count / least(message_count, {self._budget}) AS weight"
         weighted = drawn.join(counts, "hour_start").selectExpr("*", weight)
-        step.replace_days(self.SAMPLE, days, weighted)
+        step.replace_periods(self.SAMPLE, days, weighted)
 
     def result(self) -> DataFrame:
         return self.read(self.SAMPLE).drop("message_count")

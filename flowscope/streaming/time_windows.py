@@ -1,27 +1,31 @@
-"""The three monitors over windows of flow time, closed by a watermark."""
-
-import math
+"""The three monitors over windows of flow time, each reported once."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from flowscope.functions.clock import HOUR
 from flowscope.operators.monitors import alerts, three_monitors
-from flowscope.operators.totals import device_totals
-from flowscope.schema import REPORT_SCHEMA, TRAFFIC_FIELDS
-from flowscope.sources.job_store import Log, Step
+from flowscope.operators.timeline import totals_over_steps
+from flowscope.operators.totals import fold_traffic, project_traffic
+from flowscope.schema import FLOW_SCHEMA, REPORT_SCHEMA, TRAFFIC_SCHEMA
+from flowscope.sources.job_store import Log, Step, Table
+from flowscope.sources.scratch import checkpoint
+from flowscope.streaming.closing import close_periods
 from flowscope.streaming.job import FLOWS, StreamJob, require_positive
 
 
 class TimeWindowMonitor(StreamJob):
-    """Report each window of ``length`` seconds once flow time is ``wait`` seconds past its end.
+    """Report each window of ``length`` seconds at the first flow from ``wait`` after its end.
 
-    A window starts every ``slide`` seconds. Spark's state store holds only the open ones, and drops
-    flows that arrive in a later batch than the one that closed their window.
+    A window starts every ``slide`` seconds. A flow counts in all its windows, unless it arrives
+    after one of them was closed: then it counts in none and goes to ``late_flows``. Neither table
+    depends on where batches end. The state is each device's traffic per slide of an open window.
     """
 
-    feed = FLOWS.only("flow_time", *TRAFFIC_FIELDS)
+    feed = FLOWS
+    in_order = True
     REPORT = Log("report", f"window_start BIGINT, {REPORT_SCHEMA}")
+    LATE = Log("late_flows", FLOW_SCHEMA)
+    OPEN_TRAFFIC = Table("open_traffic", f"step_start BIGINT, {TRAFFIC_SCHEMA}")
 
     def __init__(
         self,
@@ -36,22 +40,30 @@ class TimeWindowMonitor(StreamJob):
         k: int = 3,
         deviations: float = 2,
     ):
-        require_positive(length=length, slide=slide, wait=wait)
-        self._window = F.window("started", f"{length} seconds", f"{slide} seconds")
-        self._wait = f"{wait} seconds"
-        # A watermark starts at 1970, so times move on by whole slides until none can lie before it.
-        self._shift = math.ceil(2**32 / slide) * slide
+        require_positive(length=length, slide=slide)
+        if length % slide or wait % slide or wait < 0:
+            raise ValueError(f"length and wait must be whole numbers of slides of {slide} seconds")
+        self._length = length
+        self._slide = slide
+        self._wait = wait
         self._monitors = three_monitors(share, k, deviations, inclusive=True)
-        super().__init__(spark, input_path, output_path, length=length, slide=slide)
-
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        timed = stream.selectExpr("*", f"timestamp_seconds(flow_time + {self._shift}) AS started")
-        windowed = timed.withWatermark("started", self._wait).withColumn("window", self._window)
-        start = f"unix_seconds(window.start) - {self._shift} AS window_start"
-        return device_totals(windowed, ["window"]).selectExpr(start, "src_device", "total_packets")
+        super().__init__(spark, input_path, output_path, length=length, slide=slide, wait=wait)
 
     def process(self, batch: DataFrame, step: Step) -> None:
-        step.append(self.REPORT, alerts(batch, self._monitors, ["window_start"]))
+        slides = close_periods(batch, step, self._slide, self._wait)
+        step.append(self.LATE, slides.late)
+
+        punctual = project_traffic(slides.punctual, "period_start AS step_start")
+        pending = step.before.read(self.OPEN_TRAFFIC).unionByName(punctual)
+        traffic = checkpoint(fold_traffic(pending, ["step_start"]))
+        # A window closes with its last slide.
+        reported = slides.closed_before + self._slide - self._length
+        closed = slides.closed_now + self._slide - self._length
+        step.replace(self.OPEN_TRAFFIC, traffic.where(f"step_start > {closed}"))
+        if closed > reported:
+            totals = totals_over_steps(traffic, self._length, self._slide)
+            due = totals.where(f"window_start > {reported} AND window_start <= {closed}")
+            step.append(self.REPORT, alerts(due, self._monitors, ["window_start"]))
 
     def result(self) -> DataFrame:
         return self.read(self.REPORT)

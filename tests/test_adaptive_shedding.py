@@ -1,44 +1,73 @@
-"""The shedding rate follows the backlog, and the weights make up for what is shed."""
+"""The shedding rate follows the monitor's speed, and the weights make up for what is shed."""
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
-from flowscope.streaming.adaptive_shedding import AdaptiveShedding, Backlog
-from flowscope.streaming.replay import replay
-from tests.builders import flow, frame, message, payload_of
-
-QUIET, BURST = 30, 1_500
-MESSAGES_PER_MINUTE = [QUIET] * 3 + [BURST] * 8 + [QUIET] * 9
-ARRIVALS = [(60 * minute, count) for minute, count in enumerate(MESSAGES_PER_MINUTE)]
-
-
-def test_the_rate_falls_with_the_backlog_and_recovers():
-    admissions = Backlog().admit(ARRIVALS, capacity=5, max_delay=240)
-    rates = [admission.keep_rate for admission in admissions]
-    assert rates[:3] + rates[11:] == [1.0] * 12
-    assert rates[3:11] == sorted(set(rates[3:11]), reverse=True)
-    assert rates[10] == pytest.approx(5 * 60 / BURST, rel=0.02)
-    assert all(a.backlog + a.keep_rate * a.message_count < 5 * 240 for a in admissions)
-    assert admissions[-1].backlog == 0
-
-
-def test_a_clock_that_runs_backwards_drains_nothing():
-    backlog = Backlog(messages=100, clock=600)
-    [admission] = backlog.admit([(0, 10)], capacity=1, max_delay=100)
-    assert (admission.backlog, backlog.clock) == (100, 600)
-    assert 0 < admission.keep_rate < 1
-
-
-def test_weighted_totals_match_the_unshed_feed(spark):
-    seconds = [second for second, count in ARRIVALS for _ in range(count)]
-    messages = [
-        message(n, payload_of(flow(n, "busy" if n % 4 else "calm", 10)), second=second)
-        for n, second in enumerate(seconds)
-    ]
-    feed = frame(spark, "flow_messages", [*messages, message(-1, None)])
-    job = replay(feed, AdaptiveShedding, deliveries=3, capacity=5, max_delay=240, interval=60, k=1)
-
-    assert sum(row.kept_flows for row in job.result().collect()) < len(messages) / 3
-    assert sum(row.message_count for row in job.read(job.RATES).collect()) == len(messages) + 1
-    expected = {"busy": 7.5 * len(messages), "calm": 2.5 * len(messages)}
-    assert dict(job.read(job.TOTALS).collect()) == pytest.approx(expected, rel=0.1)
-    assert job.read(job.REPORT).where("monitor = 'top_k'").first().src_device == "busy"
+from flowscope.streaming import adaptive_shedding
+from flowscope.streaming.adaptive_shedding import AdaptiveShedding
+
+
+class SlowedMonitor(AdaptiveShedding):
+    """The real job on a clock that moves by ``cost`` seconds for each message that it keeps."""
+
+    cost = 0.0
+    clock = 0.0
+    fails = False
+
+    def _monitor(self, batch, step, keep_rate):
+        super()._monitor(batch, step, keep_rate)
+        self.clock += 1 + self.cost * keep_rate * batch.count()
+        if self.fails:
+            raise InterruptedError("planned stop")
+
+    def receive(self, ids: range) -> None:
+        payload = "concat('#1,1,pc', id % 3, ',b,6,p,q,', 1 + id % 7, ',0,1,1') AS payload"
+        messages = self.spark.range(ids.start, ids.stop).selectExpr("id AS msg_id", payload)
+        messages.coalesce(1).write.mode("append").parquet(self.input_path)
+
+    def logged(self, column: str) -> list:
+        return [row[column] for row in self.read(self.RATES).orderBy("batch_id").collect()]
+
+
+@pytest.fixture
+def job(spark, tmp_path, monkeypatch) -> SlowedMonitor:
+    paths = (str(tmp_path / "input"), str(tmp_path / "output"))
+    slowed = SlowedMonitor(spark, *paths, max_delay=10, first_allowance=3_000)
+    monkeypatch.setattr(adaptive_shedding, "monotonic", lambda: slowed.clock)
+    return slowed
+
+
+def test_the_rate_falls_when_the_monitor_slows_down_and_then_recovers(job):
+    for number, cost in enumerate([0.001, 0.03, 0.03, 0.03, 0.0001, 0.0001, 0.0001]):
+        job.cost = cost
+        job.receive(range(3_000 * number, 3_000 * (number + 1)))
+        job.catch_up()
+    rates = job.logged("keep_rate")
+    assert rates[:2] == [1, 1] and rates[2:5] == pytest.approx([0.1] * 3, abs=0.015)
+    assert rates[5] > 0.9 and rates[6] == 1
+    assert job.logged("seconds")[3] == pytest.approx(10, rel=0.02)
+
+    totals = job.result().collect()
+    assert sorted(row.src_device for row in totals) == ["pc0", "pc1", "pc2"]
+    for row in totals:
+        assert abs(row.estimated_packets - 28_000) < 3 * row.standard_error < 0.1 * 28_000
+
+
+def test_small_batches_do_not_lower_the_rate_and_a_burst_does(job):
+    for ids in (range(5), range(5, 10), range(10, 3_000), range(3_000, 603_000)):
+        job.cost = 0.003
+        job.receive(ids)
+        job.catch_up()
+    assert job.logged("keep_rate") == [1, 1, 1, 0.01]
+
+
+def test_a_retried_batch_keeps_its_rate_although_more_input_waits(job):
+    job.fails = True
+    job.receive(range(6_000))
+    with pytest.raises(StreamingQueryException, match="planned stop"):
+        job.catch_up()
+    job.fails = False
+    job.receive(range(6_000, 30_000))
+    job.catch_up()
+    assert job.logged("backlog") == [6_000, 24_000]
+    assert job.logged("keep_rate")[0] == 0.5

@@ -6,8 +6,15 @@ from itertools import accumulate
 import pytest
 from pyspark.sql import functions as F
 
-from flowscope.operators.joins import SkewedRows, join_lookup
-from flowscope.operators.ordering import count_marked, running_sums, top_per_group, with_ordinal
+from flowscope.functions.clock import time_ranges
+from flowscope.operators.joins import SkewedRows, attach_summary, join_lookup
+from flowscope.operators.ordering import (
+    count_marked,
+    running_sums,
+    top_per_group,
+    with_offsets,
+    with_ordinal,
+)
 from flowscope.operators.ranks import ExactRanks, with_blocks
 from flowscope.session import settings
 from flowscope.sources.scratch import checkpoint
@@ -97,3 +104,22 @@ def test_only_a_small_lookup_is_broadcast(spark):
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         assert "Broadcast" in final_plan(join_lookup(rows, small, "key").select("key"))
         assert "Broadcast" not in final_plan(join_lookup(rows, wide, "key").select("key"))
+
+
+@pytest.mark.parametrize("key", ["id", "least(id, 5)"])
+def test_a_large_summary_is_neither_broadcast_nor_hashed_in_memory(spark, as_on_a_cluster, key):
+    rows = spark.range(100).selectExpr("id", f"{key} AS key")
+    plan = final_plan(attach_summary(rows, rows.groupBy("key").count(), ["key"]))
+    assert "SortMergeJoin" in plan and "HashJoin" not in plan
+
+
+def test_offsets_carry_over_partitions(wild_ids, as_on_a_cluster):
+    sized = wild_ids.selectExpr("id", "pmod(id, 7) AS size")
+    starts = accumulate((value % 7 for value in WILD_IDS), initial=0)
+    assert_rows(with_offsets(sized, ["id"], "size", "start").drop("size"), zip(WILD_IDS, starts))
+
+
+def test_time_ranges_leave_out_the_widest_gaps():
+    assert time_ranges([9, -3, 0, 1, 3], 10) == [(-30, -21), (0, 19), (30, 39), (90, 99)]
+    assert time_ranges([9, -3, 0, 1, 3], 10, limit=2) == [(-30, 39), (90, 99)]
+    assert time_ranges([], 10) == []

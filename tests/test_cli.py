@@ -4,7 +4,8 @@ from datetime import date
 
 from flowscope.cli import build_parser, main
 from flowscope.queries.catalog import ANALYSES
-from tests.builders import flow, frame
+from tests import brute_force
+from tests.builders import flow, frame, text_fields
 from tests.checks import assert_rows
 
 
@@ -47,6 +48,17 @@ def test_a_stream_job_that_is_run_twice_and_its_folders(spark, tmp_path, capsys)
     ]
 
 
+def test_an_archive_sent_in_many_parts_is_monitored_in_line_order(spark, tmp_path, as_on_a_cluster):
+    flows = [flow(n, f"pc{n * n % 17}", n % 23, n % 5) for n in range(160)]
+    (tmp_path / "day [1].csv").write_text("\n".join(",".join(text_fields(one)) for one in flows))
+    for _ in range(2):
+        run_command(spark, "archive-to-feed", tmp_path / "day [1].csv", tmp_path)
+    assert len(list(tmp_path.glob("messages/part-*"))) == 4
+    run_command(spark, "live-monitor", tmp_path / "messages", tmp_path, "--files-per-batch", 1)
+    report = spark.read.parquet(str(tmp_path / "report")).drop("step")
+    assert_rows(report, brute_force.dashboard(flows, 100, 10, 0.1, 3, 2))
+
+
 def test_an_analysis(spark, small_tables, tmp_path):
     run_command(spark, "analyse", "top_k_devices", small_tables, tmp_path)
     assert spark.read.parquet(str(tmp_path / "top_k_devices")).count() == 3

@@ -12,7 +12,7 @@ from tests.checks import assert_rows
 
 EVENTS = Log("events", "id BIGINT")
 LATEST = Table("latest", "id BIGINT")
-DAILY = Table("daily", "id BIGINT", day="int(id div 10)")
+DAILY = Table("daily", "id BIGINT", period="int(id div 10)")
 
 
 def ids(rows) -> list[int]:
@@ -46,11 +46,11 @@ def test_an_interrupted_step_leaves_nothing_visible(spark, tmp_path):
 def test_only_the_named_days_are_replaced(spark, tmp_path):
     store = JobStore(spark, str(tmp_path), {})
     with store.next_step() as step:
-        step.replace_days(DAILY, [], spark.range(0, 30, 10))
+        step.replace_periods(DAILY, [], spark.range(0, 30, 10))
     with store.next_step() as step:
-        step.replace_days(DAILY, [1, 2], spark.range(25, 40, 10))
+        step.replace_periods(DAILY, [1, 2], spark.range(25, 40, 10))
     assert ids(store.latest().read(DAILY)) == [0, 25, 35]
-    assert ids(store.latest().read(DAILY, days=[0, 1, 3])) == [0, 35]
+    assert ids(store.latest().read(DAILY, periods=[0, 1, 3])) == [0, 35]
 
 
 def test_a_run_removes_only_what_it_wrote_itself(spark, tmp_path):

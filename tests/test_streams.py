@@ -1,5 +1,6 @@
 """Stream jobs give the same result wherever batches end and whenever they are stopped."""
 
+import math
 import os
 from collections import Counter
 from itertools import pairwise
@@ -19,10 +20,11 @@ from flowscope.streaming.leaders import ApproxHeavyHitters, DecayedTopK
 from flowscope.streaming.live_monitor import LiveMonitor
 from flowscope.streaming.one_time_alerts import ClosedHourAlerts, QuotaAlerts
 from flowscope.streaming.replay import replay
+from flowscope.streaming.retention import FlowRetention
 from flowscope.streaming.shedding import BudgetShedding, ReservoirMonitor, SystematicMonitor
 from flowscope.streaming.time_windows import TimeWindowMonitor
 from tests import brute_force
-from tests.builders import flow, frame
+from tests.builders import flow, frame, message, payload_of
 from tests.checks import assert_matches_sql, assert_rows, run_sql
 
 # The batches are smaller than a window, uneven, smaller than a slide, and the rest.
@@ -68,7 +70,7 @@ def run_with_stops(spark, odd_tables, tmp_path, monkeypatch):
 @pytest.mark.parametrize(
     ("job_type", "statement"),
     [
-        (SystematicMonitor, streams.STREAM_SYSTEMATIC_MONITOR_SQL),
+        (FlowRetention, streams.FLOW_RETENTION_SQL),
         (FeedHealth, streams.STREAM_FEED_HEALTH_SQL),
         (DropRepeats, streams.STREAM_DROP_REPEATS_SQL),
         (HourlyTotals, streams.STREAM_HOURLY_TOTALS_SQL),
@@ -89,6 +91,53 @@ def test_the_live_monitor_reports_windows_and_rejects_once(run_with_stops, odd_t
     assert job.read(job.RECENT).count() < 100
 
 
+def test_the_live_monitor_records_which_thresholds_held_for_which_windows(spark, tmp_path):
+    paths = (str(tmp_path / "input"), str(tmp_path / "output"))
+    for first, k in [(0, 1), (2, 1), (4, 2)]:
+        sent = [message(n, payload_of(flow(n, "ab"[n % 2]))) for n in (first, first + 1)]
+        frame(spark, "flow_messages", sent).write.mode("append").parquet(paths[0])
+        job = LiveMonitor(spark, *paths, window_size=2, slide=2, k=k, scopes=["sliding"])
+        job.catch_up()
+    assert_rows(job.thresholds(), [(0, 0.1, 1, 2.0), (2, 0.1, 2, 2.0)])
+    places = job.result().where("monitor = 'top_k'").groupBy("window_id").count()
+    assert_rows(places, [(0, 1), (1, 1), (2, 2)])
+
+
+def test_the_systematic_monitor_accounts_for_every_message_once(run_with_stops, odd_tables):
+    job = run_with_stops(SystematicMonitor)
+    assert_matches_sql(job.result(), odd_tables, streams.STREAM_SYSTEMATIC_MONITOR_SQL)
+    assert_matches_sql(job.outcomes(), odd_tables, streams.STREAM_SYSTEMATIC_REJECTS_SQL)
+
+
+@pytest.mark.parametrize(
+    "job_type",
+    [
+        FlowIngest,
+        LiveMonitor,
+        SystematicMonitor,
+        AdaptiveShedding,
+        ClosedHourAlerts,
+        TimeWindowMonitor,
+        QuotaAlerts,
+        DropRepeats,
+    ],
+)
+def test_a_file_out_of_order_is_refused_before_anything_is_written(spark, tmp_path, job_type):
+    job = job_type(spark, str(tmp_path / "input"), str(tmp_path / "output"))
+
+    def send(*ids: int) -> None:
+        rows = [flow(n, "a") | message(n, payload_of(flow(n, "a"))) for n in ids]
+        table = "flows" if job.feed.id_column == "flow_id" else "flow_messages"
+        frame(spark, table, rows).write.mode("append").parquet(job.input_path)
+        job.catch_up()
+
+    send(1, 5)
+    with pytest.raises(StreamingQueryException, match="out of order"):
+        send(4, 9)
+    assert job.store.latest().step == 0
+    assert not list(tmp_path.glob("output/**/step=1"))
+
+
 def test_every_message_is_ingested_or_quarantined(run_with_stops, odd_tables):
     job = run_with_stops(FlowIngest)
     assert_matches_sql(job.result(), odd_tables, streams.READ_FLOW_STREAM_SQL)
@@ -128,6 +177,24 @@ def test_the_reservoir_is_bounded_repeatable_and_flagged(spark, run_with_stops,
     assert flagged == set(brute_force.report(totals, 0.01, 5, 1, inclusive=False))
 
 
+def test_the_reservoir_is_even_over_devices_and_over_arrival_order(spark):
+    payload = "concat('#1,1,pc', least(id % 10, 5), ',b,6,p,q,1,1,1,1') AS payload"
+    messages = spark.range(60_000).selectExpr("id AS msg_id", payload)
+    report = replay(messages, ReservoirMonitor, deliveries=3).result().collect()
+    shares = {row.src_device: len(row.msg_ids) / 10_000 for row in report}
+    assert shares == pytest.approx({f"pc{n}": 0.1 for n in range(5)} | {"pc5": 0.5}, abs=0.025)
+    tenths = Counter(msg_id // 6_000 for row in report for msg_id in row.msg_ids)
+    assert [tenths[n] / 10_000 for n in range(10)] == pytest.approx([0.1] * 10, abs=0.025)
+
+
+def test_the_budget_is_drawn_evenly_within_each_hour(spark):
+    received_at = "timestamp_ntz'2025-01-01' + make_dt_interval(0, int(id div 1000)) AS received_at"
+    messages = spark.range(40_000).selectExpr("id AS msg_id", received_at, "'' AS payload")
+    drawn = replay(messages, BudgetShedding, deliveries=3).result()
+    count, mean_rank = drawn.selectExpr("count(*)", "avg((msg_id % 1000 + 0.5D) / 1000)").first()
+    assert count == 4_000 and abs(mean_rank - 0.5) <= 1.5 / math.sqrt(count)
+
+
 def test_the_budget_holds_and_weights_restore_each_hour(spark, run_with_stops, odd_tables):
     sample = run_with_stops(BudgetShedding, budget=14).result()
     messages = read_table(spark, odd_tables, "flow_messages")
@@ -140,11 +207,10 @@ def test_the_budget_holds_and_weights_restore_each_hour(spark, run_with_stops, o
 
 
 def test_adaptive_shedding_counts_every_message_once(run_with_stops, odd_tables):
-    job = run_with_stops(AdaptiveShedding, capacity=0.002, interval=3_600, max_delay=14_400)
-    rates = job.read(job.RATES).selectExpr("sum(message_count)", "min(keep_rate) < 1")
-    assert_rows(rates, run_sql(odd_tables, "SELECT count(*), true FROM flow_messages"))
-    summed = job.result().groupBy("src_device").sum("estimated_packets")
-    assert_rows(job.read(job.TOTALS), summed.collect())
+    job = run_with_stops(AdaptiveShedding, first_allowance=100)
+    figures = ("sum(message_count)", "max(backlog)", "min(keep_rate) < 1")
+    rates = job.read(job.RATES).selectExpr(*figures)
+    assert_rows(rates, run_sql(odd_tables, "SELECT count(*), count(*), true FROM flow_messages"))
 
 
 def test_a_summary_with_room_for_all_devices_stays_exact(run_with_stops, odd_tables):
@@ -169,25 +235,31 @@ def test_approximate_heavy_hitters_keep_their_bounds_in_a_small_summary(spark):
     assert job.read(job.SUMMARY).count() <= 50
 
 
-def test_stops_do_not_change_the_time_windows(spark, run_with_stops, tmp_path):
-    stopped = run_with_stops(TimeWindowMonitor)
-    undisturbed = TimeWindowMonitor(spark, stopped.input_path, str(tmp_path / "undisturbed"))
-    undisturbed.catch_up(files_per_batch=1)
-    expected = undisturbed.result().collect()
-    assert expected
-    assert_rows(stopped.result(), expected)
+def assert_time_windows_and_late_flows(job: TimeWindowMonitor, folder: str) -> None:
+    assert_matches_sql(job.result(), folder, streams.STREAM_TIME_WINDOW_MONITOR_SQL)
+    late = """FROM flows
+              QUALIFY max(flow_time) OVER (ORDER BY flow_id)
+                      >= floor(flow_time / 600) * 600 + 4200"""
+    assert_matches_sql(job.read(job.LATE), folder, late)
 
 
-def test_a_time_window_takes_late_flows_until_the_watermark_closes_it(spark, tmp_path):
-    times = [1_000, 1_140, 1_010, 1_150, 1_020, 1_300]
-    flows = [flow(n, "a", 10**n, flow_time=time) for n, time in enumerate(times)]
-    paths = (str(tmp_path / "input"), str(tmp_path / "output"))
-    job = TimeWindowMonitor(spark, *paths, length=100, slide=100, wait=50)
-    for pair in (flows[:2], flows[2:4], flows[4:]):
-        frame(spark, "flows", pair).write.mode("append").parquet(job.input_path)
-        job.catch_up()
+def test_stops_do_not_change_the_time_windows(run_with_stops, odd_tables):
+    assert_time_windows_and_late_flows(run_with_stops(TimeWindowMonitor), odd_tables)
+
+
+@pytest.mark.parametrize("deliveries", [1, 2, 12])
+def test_batching_does_not_change_the_time_windows(spark, odd_tables, deliveries):
+    job = replay(read_table(spark, odd_tables, "flows"), TimeWindowMonitor, deliveries)
+    assert_time_windows_and_late_flows(job, odd_tables)
+
+
+def test_a_time_window_takes_late_flows_until_a_flow_closes_it(spark):
+    times = [1_000, 1_199, 1_010, 1_200, 1_020, 1_300]
+    flows = frame(spark, "flows", [flow(n, "a", 10**n, flow_time=t) for n, t in enumerate(times)])
+    job = replay(flows, TimeWindowMonitor, deliveries=1, length=100, slide=100, wait=100)
     leaders = job.result().where("monitor = 'top_k'").select("window_start", "total_packets")
-    assert_rows(leaders, [(1_000, 101), (1_100, 1_010)])
+    assert_rows(leaders, [(1_000, 101), (1_100, 10)])
+    assert_rows(job.read(job.LATE).select("flow_time"), [(1_020,)])
 
 
 def test_a_late_flow_joins_two_sessions_across_midnight(spark):
