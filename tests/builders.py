@@ -165,8 +165,14 @@ def odd_lines(count: int, seed: int = 3) -> list[dict]:
     return lines
 
 
+def giant_in_a_crowd(first_id: int) -> list[dict]:
+    """Enough devices, on a day of their own, for one total to lie over 20 deviations out."""
+    counters = [("giant", INT_MAX, INT_MAX)] * 20 + [(f"crowd{n}", 1, 0) for n in range(450)]
+    return [flow(first_id + n, *entry, flow_time=400_000 + n) for n, entry in enumerate(counters)]
+
+
 def odd_network() -> dict[str, list[dict]]:
-    """All input tables, full of edge cases, with a scanner and a beacon planted among the flows."""
+    """All input tables, full of edge cases, with a scanner, a beacon and a giant in them."""
     rng = random.Random(4)
     flows = odd_flows(800)
     last_id = flows[-1]["flow_id"]
@@ -185,12 +191,17 @@ def odd_network() -> dict[str, list[dict]]:
         {"flow_id": flow_id, "is_hostile": rng.choice([True, False, False, False, None])}
         for flow_id in [*(f["flow_id"] for f in rng.choices(flows[500:], k=60)), last_id + 999]
     ]
+    crowd = giant_in_a_crowd(last_id + 100)
+    lines = odd_lines(400) + [
+        {"line_id": line_id, "file_name": "007", "line_text": ",".join(text_fields(record))}
+        for line_id, record in enumerate(crowd, start=1_000)
+    ]
     columns = ("setting_id", "window_size", "min_share", "top_k", "deviations")
     saved = [(1, 100, 0.07, 3, 2), (2, 100, 0.07, 20, 0), (3, 7, 0.0, 0, -1), (4, 0, 0.1, 3, 2)]
     return {
-        "flows": flows,
+        "flows": flows + crowd,
         "flow_messages": odd_messages(600),
-        "flow_lines": odd_lines(400),
+        "flow_lines": lines,
         "devices": devices,
         "flow_labels": labels,
         "monitor_settings": [dict(zip(columns, setting)) for setting in saved],

@@ -3,13 +3,24 @@
 import pytest
 
 from flowscope.queries.catalog import ANALYSES, statement_of
-from tests.checks import assert_matches_sql
+from tests.checks import assert_matches_sql, run_sql
 
 SPECIFIED = [name for name in ANALYSES if statement_of(name)]
+WHOLE_JOBS = (
+    "static_report",
+    "monitor_report",
+    "live_monitor",
+    "stream_systematic_monitor",
+    "stream_reservoir_monitor",
+    "archive_replay_audit",
+    "site_link_capacity",
+    "flow_retention",
+)
 
 
 @pytest.mark.parametrize("name", SPECIFIED)
 def test_odd_rows_on_the_paths_for_large_tables(spark, odd_tables, as_on_a_cluster, name):
+    assert run_sql(odd_tables, statement_of(name)), "an empty result would prove nothing"
     assert_matches_sql(ANALYSES[name](spark, odd_tables), odd_tables, statement_of(name))
 
 
@@ -19,8 +30,16 @@ def test_a_week_of_traffic(spark, medium_tables, name):
     assert_matches_sql(ANALYSES[name](spark, medium_tables), medium_tables, statement_of(name))
 
 
-@pytest.mark.slow
-@pytest.mark.parametrize("name", ANALYSES)
+@pytest.mark.parametrize("name", ["static_report", "write_report", "daily_report"])
+def test_the_odd_rows_hold_an_outlier_of_twenty_deviations(odd_tables, name):
+    outliers = f"SELECT src_device FROM ({statement_of(name)}) WHERE monitor = 'outlier'"
+    assert run_sql(odd_tables, outliers) == [("giant",)]
+
+
+@pytest.mark.parametrize(
+    "name",
+    [pytest.param(name, marks=() if name in WHOLE_JOBS else pytest.mark.slow) for name in ANALYSES],
+)
 def test_empty_tables(spark, empty_tables, name):
     result = ANALYSES[name](spark, empty_tables)
     if name in SPECIFIED:
