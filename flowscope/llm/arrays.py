@@ -67,7 +67,7 @@ def unpack(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def pack(offsets: np.ndarray, data: np.ndarray) -> pa.BinaryArray:
-    """The stretches of contiguous ``data`` between item ``offsets``, as bytes and without a copy."""
+    """The stretches of contiguous ``data`` between item ``offsets``, as bytes, uncopied."""
     bounds = pa.array(np.asarray(offsets, np.int64) * data.itemsize, pa.int32())
     buffers = [None, bounds.buffers()[1], pa.py_buffer(data)]
     return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)

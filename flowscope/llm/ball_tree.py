@@ -16,7 +16,7 @@ _SLACK = 1e-9
 
 
 class Ball:
-    """A node of a ball tree: two ``children``, or as a leaf the ``ids`` and ``points`` themselves."""
+    """A node of a ball tree: two ``children``, or as a leaf the ``ids`` and ``points``."""
 
     def __init__(self, ids: np.ndarray, points: np.ndarray, leaf_size: int):
         self._centre = points.mean(axis=0)

@@ -78,7 +78,7 @@ def exact_duplicates(docs: DataFrame, fingerprint_bits: int = 64) -> DataFrame:
 
 
 def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
-    """One row of ``docs``, with all its columns, per distinct text; see :func:`exact_duplicates`."""
+    """One row, with all its columns, per distinct text; see :func:`exact_duplicates`."""
     return apply_verdicts(docs, _verdicts(docs))
 
 

@@ -57,7 +57,7 @@ class JaccardJoin:
         self._sets = stored(sets.selectExpr("*", group_id, "set_id AS label"), "prefix-groups")
 
     def components(self) -> DataFrame:
-        """For every row: ``doc_id``, ``n_shingles``, and as ``component_id`` the least id it reaches.
+        """Each row's ``doc_id``, ``n_shingles`` and ``component_id``, the least id it reaches.
 
         A null id is never the least, unless there is no other. Repeated rows get the same answer.
         """
@@ -96,7 +96,8 @@ class JaccardJoin:
         labelled = connected_components(self._links_between_labels(families)).label(
             families.select("set_id", "label"), "label"
         )
-        rows = join_lookup(self._rows.select("doc_key", "size", "set_id"), labelled, "set_id", "left")
+        members = self._rows.select("doc_key", "size", "set_id")
+        rows = join_lookup(members, labelled, "set_id", "left")
         first_key = "min_by(doc_key, struct(doc_key.doc_id IS NULL, doc_key))"
         firsts = rows.where(not_null("label")).groupBy("label").agg(*named(first_key=first_key))
         return join_lookup(rows, firsts, "label", "left").withColumn(

@@ -51,7 +51,7 @@ def standard_mixture(docs: DataFrame) -> Mixture:
 
 
 def encoded_with_digests(docs: DataFrame) -> DataFrame:
-    """Each row's ``token_ids`` in the 50k vocabulary, with digests of them and of their decoding."""
+    """Each row's ``token_ids`` in the 50k vocabulary, with digests of them and their decoding."""
     vocabulary = bpe.read_ranks(tokenizer_file("byte_bpe_50k.tiktoken"))
     digests = named(
         n_tokens="length(token_ids) div 4",

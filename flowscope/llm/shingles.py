@@ -165,7 +165,11 @@ def _total_bucket(cells: pa.Table) -> pa.Table:
 
 
 def _pack_cells(
-    buckets: np.ndarray, blocks: np.ndarray, bounds: np.ndarray, keys: np.ndarray, counts: np.ndarray
+    buckets: np.ndarray,
+    blocks: np.ndarray,
+    bounds: np.ndarray,
+    keys: np.ndarray,
+    counts: np.ndarray,
 ) -> pa.Table:
     keys, counts = (pack(bounds, values.astype("<u4")) for values in (keys, counts))
     return pa.table({"bucket": buckets, "block": blocks, "keys": keys, "counts": counts})

@@ -50,7 +50,7 @@ class TextEncoder:
         return offsets[cuts.searchsorted(text_offsets)] // 4, data.view("<u4")
 
     def _cuts(self, texts: pa.StringArray, offsets: np.ndarray, data: np.ndarray) -> np.ndarray:
-        """Between texts, before a space that leads a word, and between a letter and an ASCII mark."""
+        """Between texts, before a space that leads a word, and where letters meet ASCII marks."""
         cuts = np.zeros(len(data) + 1, bool)
         leads_word = (data[:-1] == ord(" ")) & (data[1:] > ord(" "))
         for lead in _WIDE_SPACE_LEADS:

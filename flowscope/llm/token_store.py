@@ -76,7 +76,7 @@ def read_documents(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_range(spark: SparkSession, path: str, start: int, stop: int) -> DataFrame:
-    """The stream from position ``start`` up to ``stop``, as a ``start`` and ``token_ids`` per shard.
+    """The stream from ``start`` up to ``stop``, as a ``start`` and ``token_ids`` per shard.
 
     Only the symbols that cover the range are expanded. Positions beyond the stream give nothing.
     """

@@ -82,9 +82,8 @@ def _search_tile(k: int, leaf_size: int, shard: pa.Table, block: pa.Table) -> pa
     if len(shard) and len(block):
         search.run(Ball(shard["vec_id"].to_numpy(), points, leaf_size))
     found = np.nonzero(search.scores != NO_SCORE)
-    return pa.table(
-        {"query_id": query_ids[found[0]], "vec_id": search.ids[found], "score": search.scores[found]}
-    )
+    columns = [query_ids[found[0]], search.ids[found], search.scores[found]]
+    return pa.table(columns, ["query_id", "vec_id", "score"])
 
 
 def _matrices(*columns: pa.ListArray) -> list[np.ndarray]:

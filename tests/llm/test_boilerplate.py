@@ -19,10 +19,12 @@ def pages(spark, rows: list):
 def brute_force(rows: list, max_share: float, min_pages: int) -> list[tuple]:
     split = [(n, urlsplit(url or "").hostname, (text or "").split("\n")) for n, url, text in rows]
     sizes = Counter(host for _, host, _ in split)
-    counts = Counter(
-        (host, line) for _, host, lines in split for line in {*map(str.strip, lines)} if host and line
-    )
-    unwanted = {key for key, n in counts.items() if n >= min_pages and n / sizes[key[0]] > max_share}
+    counts = Counter((host, line) for _, host, lines in split for line in {*map(str.strip, lines)})
+    unwanted = {
+        (host, line)
+        for (host, line), count in counts.items()
+        if host and line and count >= min_pages and count / sizes[host] > max_share
+    }
     cleaned = []
     for page_id, host, lines in split:
         kept = [line for line in lines if (host, line.strip()) not in unwanted]
@@ -71,7 +73,8 @@ def test_markup_becomes_lines(spark):
         "<p class=x>1 < 2 &amp; <b>bold</b><br/>next</p>\n<li>&lt;li&gt;"
     )
     frame = spark.createDataFrame([(page,), (None,)], "html STRING")
-    assert_rows(frame.select(visible_text(F.col("html"))), [("T\n1 < 2 & bold\nnext\n<li>",), ("",)])
+    texts = frame.select(visible_text(F.col("html")))
+    assert_rows(texts, [("T\n1 < 2 & bold\nnext\n<li>",), ("",)])
 
 
 def test_the_pages_match_plain_counting(spark, medium_tables):

@@ -32,7 +32,8 @@ def test_odd_rows_encode_like_the_library_and_decode_to_themselves(spark, vocabu
     expected_ids = library_encoder(vocabulary)
     encoded = bpe.encode(documents(spark, ODD_ROWS), vocabulary)
     assert_rows(encoded, [(n, expected_ids(text)) for n, text in ODD_ROWS])
-    assert_rows(bpe.decode(encoded, vocabulary), [(n, (text or "").encode()) for n, text in ODD_ROWS])
+    decoded = bpe.decode(encoded, vocabulary)
+    assert_rows(decoded, [(n, (text or "").encode()) for n, text in ODD_ROWS])
 
 
 def test_equal_ranks_merge_from_the_left_in_words_of_any_length():

@@ -13,15 +13,15 @@ from tests.llm.corpora import ODD_ROWS, documents, prose
 def run_stages(spark, folder, rows: list, labels: list) -> dict[str, list]:
     docs = documents(spark, rows, ", source STRING")
     docs.write.parquet(f"{folder}/documents.parquet")
-    spark.createDataFrame(labels, "doc_id BIGINT, toxic INT").write.parquet(f"{folder}/labels.parquet")
-    encoded = corpus_pipeline.run(spark, str(folder), f"{folder}/out")
-    tables = {name: spark.read.parquet(f"{folder}/out/{name}") for name, _ in corpus_pipeline.STAGES}
+    verdicts = spark.createDataFrame(labels, "doc_id BIGINT, toxic INT")
+    verdicts.write.parquet(f"{folder}/labels.parquet")
+    encoded = corpus_pipeline.run(spark, str(folder), str(folder))
+    tables = {name: spark.read.parquet(f"{folder}/{name}") for name, _ in corpus_pipeline.STAGES}
     assert [table.columns for table in tables.values()][:-1] == 4 * [docs.columns]
 
     kept = {name: table.collect() for name, table in tables.items()}
-    digests = [
-        (row.doc_id, hashlib.sha256((row.text or "").encode()).hexdigest()) for row in kept["mixing"]
-    ]
+    mixed = [(row.doc_id, (row.text or "").encode()) for row in kept["mixing"]]
+    digests = [(doc_id, hashlib.sha256(text).hexdigest()) for doc_id, text in mixed]
     assert_rows(encoded.select("doc_id", "decoded_sha256"), digests)
     return kept
 

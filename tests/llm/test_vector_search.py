@@ -44,7 +44,8 @@ def test_unusable_vectors_take_no_part_and_large_scores_stay_exact(spark):
     vectors = vectors_of(spark, [*usable, *usable, *unusable, (None, [1.0])])
     by_id = {1: [2**30 + 1, -1], 2: [2**30 + 1, 128], 3: [-256] * 3_000}
     assert dict(vectors.collect()) == by_id
-    assert_rows(top_k_inner_products(vectors, vectors, 5, shard_rows=1), brute_force(by_id, by_id, 5))
+    found = top_k_inner_products(vectors, vectors, 5, shard_rows=1)
+    assert_rows(found, brute_force(by_id, by_id, 5))
 
 
 def test_nothing_to_search_or_nothing_to_ask(spark):
