@@ -14,7 +14,7 @@ from flowscope.llm.sentences import Sentences
 
 _LEAST_ODDS = 1e-8
 _FIRST_ODDS = 1e-3
-_L1_PENALTY = 0.4
+_L1_PENALTY = 0.8
 _L2_PENALTY = 0.1
 _STEPS = 300
 _FIRST_STEP_SIZE = 0.5

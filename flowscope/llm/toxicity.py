@@ -25,8 +25,8 @@ THRESHOLD = 0.3
 _BATCH_BYTES = 2 * 2**20
 # A candidate term is at least so many times as common in toxic documents as in clean ones...
 _MIN_LIFT = 3
-# ...and its G statistic passes the 0.1% level of chi-squared with one degree of freedom.
-_MIN_EVIDENCE = 10.83
+# ...and its G statistic passes the 5% level of chi-squared with one degree of freedom.
+_MIN_EVIDENCE = 3.84
 
 
 def train_toxicity(

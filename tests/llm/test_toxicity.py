@@ -52,7 +52,7 @@ def test_training_does_not_depend_on_partitioning(spark, model, as_on_a_cluster)
     assert train_toxicity(docs.repartition(3), labels.repartition(2)) == model
 
 
-@pytest.mark.parametrize("bound", [{"sample_size": 3}, {"sample_bytes": 1_000}])
+@pytest.mark.parametrize("bound", [{"sample_size": 3}, {"sample_bytes": 600}])
 def test_a_tiny_sample_teaches_no_terms(spark, bound):
     assert not train_toxicity(*labelled_corpus(spark), **bound).weights
 
