@@ -9,6 +9,7 @@ count as the same.
 """
 
 from fractions import Fraction
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,10 +18,16 @@ from flowscope.functions.columns import named, not_null
 from flowscope.graph.components import connected_components
 from flowscope.llm.corpus import apply_verdicts
 from flowscope.llm.shingles import ordered_shingle_sets
-from flowscope.operators.joins import join_lookup
-from flowscope.sources.scratch import stored
+from flowscope.operators.joins import SkewedRows, join_lookup
+from flowscope.sources.scratch import checkpoint, stored
 
 _WITHIN_REACH = "a.size <= b.reach AND b.size <= a.reach"
+_MEMBER = "struct(label, size, shared)"
+
+# When the search for hubs ends. That decides only how much is left to the full join.
+_SMALL_CROWD = 100
+_LEAST_PROGRESS = 0.05
+_FRUITLESS_PASSES = 3
 
 
 class JaccardJoin:
@@ -54,6 +61,7 @@ class JaccardJoin:
         self._prefix = f"slice(shared, 1, int(size(shared) - {least_overlap} + 1))"
         group_id = f"unhex(md5(to_json(struct(size, {self._prefix})))) AS group_id"
         sets = self._rows.where(not_null("set_id")).drop("doc_key").dropDuplicates(["set_id"])
+        # A label names a part of a component that is known to be connected: at first, one set.
         self._sets = stored(sets.selectExpr("*", group_id, "set_id AS label"), "prefix-groups")
 
     def components(self) -> DataFrame:
@@ -105,11 +113,28 @@ class JaccardJoin:
         )
 
     def _links_to_hubs(self) -> DataFrame:
-        """Verify each set against the most typical one whose prefix meets its own."""
+        """Many sets that one hub turns away may be a family of their own, so they choose again."""
+        links, loose, fruitless_passes = [], self._sets, 0
+        while True:
+            compared = checkpoint(self._compare_with_hubs(loose))
+            links.append(compared.where("is_similar"))
+            turned_away = compared.where("NOT is_similar")
+            crowds = compared.groupBy("b").agg(
+                *named(linked="count_if(is_similar)", refused="count_if(NOT is_similar)")
+            )
+            is_crowded, is_fruitless = crowds.selectExpr(
+                f"max(refused) > {_SMALL_CROWD}", f"sum(linked) < {_LEAST_PROGRESS} * sum(refused)"
+            ).first()
+            fruitless_passes += bool(is_fruitless)
+            if not is_crowded or fruitless_passes == _FRUITLESS_PASSES:
+                return reduce(DataFrame.union, links)
+            loose = join_lookup(loose, turned_away.selectExpr("a AS set_id"), "set_id", "left_semi")
+            loose = stored(loose, "loose-sets")
+
+    def _compare_with_hubs(self, sets: DataFrame) -> DataFrame:
+        """Verify each set against its hub: the most typical one whose prefix meets its own."""
         best = "max(struct(typicality, set_id))"
-        groups = self._sets.groupBy("group_id").agg(
-            *named(prefix=f"first({self._prefix})", best=best)
-        )
+        groups = sets.groupBy("group_id").agg(*named(prefix=f"first({self._prefix})", best=best))
         postings = groups.selectExpr("group_id", "best", "explode(prefix) AS shingle")
         hubs = (
             postings.groupBy("shingle")
@@ -121,18 +146,20 @@ class JaccardJoin:
             .groupBy("group_id")
             .agg(*named(hub_id="max(coalesce(hub, best)).set_id"))
         )
-        followers = join_lookup(self._sets, chosen, "group_id").where("set_id <> hub_id")
-        to_hub = F.expr("a.hub_id = b.set_id")
-        return self._verify(followers.alias("a").join(self._sets.alias("b"), to_hub))
+        followers = join_lookup(sets, chosen, "group_id").where("set_id <> hub_id")
+        leaders = sets.select(*named(hub_id="set_id", b=_MEMBER))
+        following = SkewedRows(followers.select("hub_id", *named(a=_MEMBER)), "hub_id")
+        return self._verify(following.shuffle_join(leaders))
 
     def _links_between_labels(self, sets: DataFrame) -> DataFrame:
-        """All similar pairs of ``sets`` with different labels. Labels split the groups."""
+        """The labels of all similar ``sets`` whose labels differ. Labels split the groups."""
         sets = sets.selectExpr("*", "struct(group_id, label) AS part")
-        pairs = self._group_pairs(sets)
-        expanded = pairs.join(sets.alias("a"), F.expr("smaller = a.part")).join(
-            sets.alias("b"), F.expr("larger = b.part")
+        expanded = (
+            self._group_pairs(sets)
+            .join(sets.select(*named(smaller="part", a=_MEMBER)), "smaller")
+            .join(sets.select(*named(larger="part", b=_MEMBER)), "larger")
         )
-        return self._verify(expanded)
+        return self._verify(expanded).where("is_similar").drop("is_similar")
 
     def _group_pairs(self, sets: DataFrame) -> DataFrame:
         """The pairs of groups that pass the prefix, length and position filters.
@@ -169,7 +196,8 @@ class JaccardJoin:
     def _verify(self, pairs: DataFrame) -> DataFrame:
         overlap = "bigint(size(array_intersect(a.shared, b.shared)))"
         measured = pairs.select(
-            *named(a="a.set_id", b="b.set_id", overlap=overlap, sizes="a.size + b.size")
+            *named(a="a.label", b="b.label", overlap=overlap, sizes="a.size + b.size")
         )
-        similar = measured.where(f"overlap * {self._over + self._under} >= sizes * {self._over}")
-        return similar.selectExpr("a", "b", "overlap / (sizes - overlap) AS similarity")
+        is_similar = f"overlap * {self._over + self._under} >= sizes * {self._over}"
+        verdict = named(similarity="overlap / (sizes - overlap)", is_similar=is_similar)
+        return measured.select("a", "b", *verdict)

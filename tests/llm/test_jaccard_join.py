@@ -72,6 +72,22 @@ def test_no_link_is_lost_without_broadcasts(spark, as_on_a_cluster):
     assert_rows(join.components(), expected_components(rows))
 
 
+def test_neighbouring_families_are_connected_without_pairing_their_members(spark, monkeypatch):
+    common = words(88, 1)
+    bases = 150 * [common + words(16, 2)] + 120 * [common + words(16, 3)]
+    rows = [(n, " ".join([*base, f"own{n}"])) for n, base in enumerate(bases)]
+    group_pairs, pair_counts = JaccardJoin._group_pairs, []
+
+    def counted(join, sets):
+        pair_counts.append(group_pairs(join, sets).count())
+        return group_pairs(join, sets)
+
+    monkeypatch.setattr(JaccardJoin, "_group_pairs", counted)
+    found = JaccardJoin(documents(spark, rows)).components()
+    assert_rows(found.groupBy("component_id").count(), [(0, 150), (150, 120)])
+    assert pair_counts == [0]
+
+
 def test_one_whole_row_stays_per_component(spark):
     docs = documents(spark, ODD_ROWS)
     kept = JaccardJoin(docs).deduplicated()
