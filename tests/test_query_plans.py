@@ -14,6 +14,20 @@ def plan_of(spark, small_tables):
     return lambda name: final_plan(ANALYSES[name](spark, small_tables))
 
 
+@pytest.fixture
+def all_plans_of(spark, plan_of, monkeypatch):
+    """An analysis's final plan, followed by those of all the checkpoints on the way to it."""
+    frame_type, plans = type(spark.range(0)), []
+    checkpoint = frame_type.checkpoint
+
+    def recorded(rows):
+        plans.append(final_plan(rows))
+        return checkpoint(rows)
+
+    monkeypatch.setattr(frame_type, "checkpoint", recorded)
+    return lambda name: "\n".join([plan_of(name), *plans])
+
+
 def nodes(plan: str, name: str) -> int:
     return len(re.findall(rf"[+:]- (\*\(\d+\) )?{name}", plan))
 
@@ -36,8 +50,8 @@ def test_totals_take_one_pruned_scan_and_one_combined_shuffle(plan_of):
         "external_bandwidth_hitters",
     ],
 )
-def test_statistics_and_selection_share_one_scan_of_the_flows(plan_of, name):
-    plan = plan_of(name)
+def test_statistics_and_selection_share_one_scan_of_the_flows(all_plans_of, name):
+    plan = all_plans_of(name)
     assert nodes(plan, r"FileScan parquet \[[^\]]*(src|dst)_device") == 1
     assert not re.search("NestedLoop|Cartesian|Python", plan)
 
