@@ -16,6 +16,8 @@ _LEAST_ODDS = 1e-8
 _FIRST_ODDS = 1e-3
 _L1_PENALTY = 0.8
 _L2_PENALTY = 0.1
+# Lighter terms are dropped: they single out no sentence, but would add up over a long text.
+_LEAST_WEIGHT = 0.2
 _STEPS = 300
 _FIRST_STEP_SIZE = 0.5
 _DECAY = 0.9
@@ -89,4 +91,6 @@ def fit_noisy_or(bags: Bags, lexicon: list[str]) -> NoisyOrModel:
         mean, square = moments / (1 - _DECAY**step)
         change = _FIRST_STEP_SIZE * (1 - step / _STEPS) * mean / (np.sqrt(square) + 1e-12)
         point = (point * np.exp(-change)).clip(_LEAST_ODDS, 1 / _LEAST_ODDS)
-    return NoisyOrModel(dict(zip(lexicon, point.tolist())), float(point[-1]))
+    *weights, base_odds = point.tolist()
+    heavy = {term: weight for term, weight in zip(lexicon, weights) if weight >= _LEAST_WEIGHT}
+    return NoisyOrModel(heavy, base_odds)
