@@ -54,13 +54,15 @@ def write_token_store(
     each other in the order of their texts. Other columns are ignored, and an empty table makes an
     empty store.
     """
-    definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text("utf-8"))
+    # A worker keeps a broadcast value between tasks, and with it the words that it has encoded.
+    definition = Path(tokenizer_file).read_text("utf-8")
+    encoder = docs.sparkSession.sparkContext.broadcast(TextEncoder(definition))
     ordered = (
         docs.select(*named(doc_id="bigint(doc_id)", text=TEXT))
         .repartitionByRange("doc_id")
         .sortWithinPartitions("doc_id", "text")
     )
-    task = partial(_compress_shards, definition, end_id, shard_bytes, max_rules)
+    task = partial(_compress_shards, encoder, end_id, shard_bytes, max_rules)
     shards = write_new(ordered.mapInArrow(task, _SHARD_SCHEMA), f"{path}/shards")
     sizes = shards.select("shard", "token_count")
     write_new(with_offsets(sizes, ["shard"], "token_count", "start"), f"{path}/index")
@@ -94,11 +96,11 @@ def _placed_shards(spark: SparkSession, path: str, condition: str) -> DataFrame:
 
 
 def _compress_shards(
-    definition: Broadcast, end_id: int, shard_bytes: int, max_rules: int, batches: Batches
+    shared: Broadcast, end_id: int, shard_bytes: int, max_rules: int, batches: Batches
 ) -> Batches:
     # Spark already runs a task on every core.
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    encoder = TextEncoder(definition.value)
+    encoder = shared.value
     first_rule = max(encoder.id_limit, end_id + 1)
     first_shard = TaskContext.get().partitionId() << 32
     for shard, batch in enumerate(small_batches(batches, "text", shard_bytes), first_shard):

@@ -1,10 +1,12 @@
-"""Remembering the token ids of words within a task, since most words of a corpus are repeats."""
+"""Remembering the token ids of words, since most words of a corpus are repeats."""
 
 from collections.abc import Callable
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
-_MAX_BYTES = 24 * 2**20
+_MAX_BYTES = 48 * 2**20
 
 
 class WordCache:
@@ -19,12 +21,22 @@ class WordCache:
         """The packed ids of each word. ``encode_new`` gets the unknown ones, each once."""
         if self._words.nbytes + self._ids.nbytes > _MAX_BYTES:
             self._forget()
-        known = len(self._words)
-        # A dictionary lists values as they first appear, so known words keep their places.
-        coded = pa.concat_arrays([self._words, words]).dictionary_encode()
-        self._words = coded.dictionary
-        self._ids = pa.concat_arrays([self._ids, encode_new(self._words[known:])])
-        return self._ids.take(coded.indices[known:])
+        coded = words.dictionary_encode()
+        # The batch's words are far fewer than the known ones, so they make the hash table.
+        matches = pc.index_in(self._words, coded.dictionary).fill_null(-1).to_numpy()
+        known = np.flatnonzero(matches >= 0)
+        is_new = np.ones(len(coded.dictionary), bool)
+        is_new[matches[known]] = False
+        new_words = coded.dictionary.filter(is_new)
+        new_ids = encode_new(new_words)
+
+        ids = pa.concat_arrays([self._ids.take(known), new_ids])
+        places = np.concatenate([matches[known], np.flatnonzero(is_new)])
+        self._words, self._ids = (
+            pa.concat_arrays([self._words, new_words]),
+            pa.concat_arrays([self._ids, new_ids]),
+        )
+        return ids.take(places.argsort()).take(coded.indices)
 
     def _forget(self) -> None:
         self._words = pa.array([], pa.string())
