@@ -12,6 +12,8 @@ from flowscope.llm.ball_tree import NO_SCORE, Ball, Search
 from flowscope.operators.ordering import top_per_group
 from flowscope.sources.scratch import stored
 
+_WAVE_GROWTH = 8
+
 
 def quantize(embeddings: DataFrame, scale: float = 256) -> DataFrame:
     """Each ``vec_id`` with the integer ``vector`` of ``floor(scale * x)`` over its ``embedding``.
@@ -43,8 +45,8 @@ def top_k_inner_products(
     all. Shorter vectors count as padded with zeros. If either input is empty, so is the result.
 
     A task holds one shard of about ``shard_rows`` vectors and one block of about ``block_rows``
-    queries. Each query first searches a single shard. Its k-th score there goes with it to all
-    other shards, which prune by it and report only what reaches it.
+    queries. A query visits the shards in waves of growing size, starting with a single one. Its
+    k-th score so far goes with it, and the shards prune by it and report only what reaches it.
     """
     if min(k, shard_rows, block_rows, leaf_size) < 1:
         raise ValueError("k and all sizes must be positive")
@@ -54,25 +56,30 @@ def top_k_inner_products(
     shards = vectors.selectExpr("vec_id", "vector", f"{own_shard} AS shard")
     queries = queries.selectExpr("vec_id AS query_id", "vector AS query", f"{own_shard} AS home")
 
-    def search(visits: DataFrame, block_count: int) -> DataFrame:
+    def search(asking: DataFrame, steps: range) -> DataFrame:
+        """Send each query to the shards that lie so many ``steps`` after its home."""
+        block_count = query_count * len(steps) // (shard_count * block_rows) + 1
         copies = shards.selectExpr("*", f"explode(sequence(0L, {block_count - 1})) AS block")
-        blocks = visits.selectExpr("*", f"pmod(xxhash64(query_id, shard), {block_count}) AS block")
+        blocks = (
+            asking.selectExpr("*", f"explode(sequence({steps[0]}, {steps[-1]})) AS step")
+            .selectExpr("query_id", "query", "kth_score", f"(home + step) % {shard_count} AS shard")
+            .selectExpr("*", f"pmod(xxhash64(query_id, shard), {block_count}) AS block")
+        )
         tiles = copies.groupBy("shard", "block").cogroup(blocks.groupBy("shard", "block"))
         schema = "query_id BIGINT, vec_id BIGINT, score BIGINT"
         return tiles.applyInArrow(partial(_search_tile, k, leaf_size), schema)
 
-    at_home = queries.selectExpr("*", "home AS shard", "bigint(NULL) AS kth_score")
-    first = stored(search(at_home, query_count // (shard_count * block_rows) + 1), "first-matches")
-    kth_score = f"if(count(*) = {int(k)}, min(score), NULL)"
-    reached = first.groupBy("query_id").agg(*named(kth_score=kth_score))
-    abroad = (
-        queries.join(reached, "query_id", "left")
-        .selectExpr("*", f"explode(sequence(0L, {shard_count - 1})) AS shard")
-        .where("shard <> home")
-    )
-    matches = first.unionByName(search(abroad, query_count // block_rows + 1))
-    best = top_per_group(matches, ["query_id"], [F.desc("score"), "vec_id"], k)
-    return best.selectExpr("query_id", "place AS rank", "vec_id", "score")
+    steps = range(1)
+    matches = search(queries.selectExpr("*", "bigint(NULL) AS kth_score"), steps)
+    while True:
+        best = top_per_group(matches, ["query_id"], [F.desc("score"), "vec_id"], k)
+        if steps.stop == shard_count:
+            return best.selectExpr("query_id", "place AS rank", "vec_id", "score")
+        best = stored(best, "best-matches")
+        reached = best.where(F.col("place") == k).selectExpr("query_id", "score AS kth_score")
+        steps = range(steps.stop, min(_WAVE_GROWTH * steps.stop, shard_count))
+        found = search(queries.join(reached, "query_id", "left"), steps)
+        matches = best.drop("place").unionByName(found)
 
 
 def _search_tile(k: int, leaf_size: int, shard: pa.Table, block: pa.Table) -> pa.Table:

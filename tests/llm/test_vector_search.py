@@ -31,7 +31,7 @@ def test_many_shards_and_blocks_with_ties_copies_and_odd_lengths(spark):
     rows = [*enumerate(points.tolist()), (700, []), (707, [-1.0]), (-7, [0.0, 0.0, 0.0, 0.0, 9.0])]
     vectors = vectors_of(spark, rows)
     found = top_k_inner_products(
-        vectors, vectors.where("vec_id % 7 = 0"), 5, shard_rows=130, block_rows=9, leaf_size=4
+        vectors, vectors.where("vec_id % 7 = 0"), 5, shard_rows=50, block_rows=9, leaf_size=4
     )
     by_id = dict(vectors.collect())
     assert_rows(found, brute_force(by_id, [n for n in by_id if n % 7 == 0], 5))
