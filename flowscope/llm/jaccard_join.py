@@ -27,7 +27,7 @@ _MEMBER = "struct(label, size, shared)"
 # When the search for hubs ends. That decides only how much is left to the full join.
 _SMALL_CROWD = 100
 _LEAST_PROGRESS = 0.05
-_FRUITLESS_PASSES = 3
+_FRUITLESS_PASSES = 2
 
 
 class JaccardJoin:
@@ -113,14 +113,17 @@ class JaccardJoin:
         )
 
     def _links_to_hubs(self) -> DataFrame:
-        """Many sets that one hub turns away may be a family of their own, so they choose again."""
+        """Many sets that one hub turns away may be a family of their own, so they choose again.
+
+        That leaves out sets with too many shingles of their own to link with any of their size.
+        """
         links, loose, fruitless_passes = [], self._sets, 0
+        is_loose = f"NOT is_similar AND {self._reach('shared_count')} >= size"
         while True:
             compared = checkpoint(self._compare_with_hubs(loose))
             links.append(compared.where("is_similar"))
-            turned_away = compared.where("NOT is_similar")
             crowds = compared.groupBy("b").agg(
-                *named(linked="count_if(is_similar)", refused="count_if(NOT is_similar)")
+                *named(linked="count_if(is_similar)", refused=f"count_if({is_loose})")
             )
             is_crowded, is_fruitless = crowds.selectExpr(
                 f"max(refused) > {_SMALL_CROWD}", f"sum(linked) < {_LEAST_PROGRESS} * sum(refused)"
@@ -128,8 +131,8 @@ class JaccardJoin:
             fruitless_passes += bool(is_fruitless)
             if not is_crowded or fruitless_passes == _FRUITLESS_PASSES:
                 return reduce(DataFrame.union, links)
-            loose = join_lookup(loose, turned_away.selectExpr("a AS set_id"), "set_id", "left_semi")
-            loose = stored(loose, "loose-sets")
+            refused = compared.where(is_loose).selectExpr("a AS set_id")
+            loose = stored(join_lookup(loose, refused, "set_id", "left_semi"), "loose-sets")
 
     def _compare_with_hubs(self, sets: DataFrame) -> DataFrame:
         """Verify each set against its hub: the most typical one whose prefix meets its own."""
@@ -159,7 +162,7 @@ class JaccardJoin:
             .join(sets.select(*named(smaller="part", a=_MEMBER)), "smaller")
             .join(sets.select(*named(larger="part", b=_MEMBER)), "larger")
         )
-        return self._verify(expanded).where("is_similar").drop("is_similar")
+        return self._verify(expanded).where("is_similar").select("a", "b", "similarity")
 
     def _group_pairs(self, sets: DataFrame) -> DataFrame:
         """The pairs of groups that pass the prefix, length and position filters.
@@ -172,7 +175,7 @@ class JaccardJoin:
         groups = sets.select(
             "part", "label", "size", *named(prefix=self._prefix, shared_count="size(shared)")
         ).distinct()
-        reach = f"(shared_count - position) * {self._over + self._under}L div {self._over} - size"
+        reach = self._reach("shared_count - position")
         postings = groups.selectExpr("*", "posexplode(prefix) AS (position, shingle)").selectExpr(
             "shingle", "part", "label", "size", f"{reach} AS reach"
         )
@@ -193,11 +196,21 @@ class JaccardJoin:
         met = probes.alias("a").join(postings.alias("b"), F.expr(larger_group))
         return met.selectExpr("a.part AS smaller", "b.part AS larger").distinct()
 
+    def _reach(self, overlap: str) -> str:
+        """The size of the largest partner with which ``overlap`` links a set of ``size``."""
+        return f"({overlap}) * {self._over + self._under}L div {self._over} - size"
+
     def _verify(self, pairs: DataFrame) -> DataFrame:
-        overlap = "bigint(size(array_intersect(a.shared, b.shared)))"
-        measured = pairs.select(
-            *named(a="a.label", b="b.label", overlap=overlap, sizes="a.size + b.size")
+        measured = pairs.selectExpr(
+            "a.label AS a",
+            "b.label AS b",
+            "a.size",
+            "size(a.shared) AS shared_count",
+            "b.size AS partner_size",
+            "size(array_intersect(a.shared, b.shared)) AS overlap",
+        )
+        verdict = named(
+            similarity="overlap / (size + partner_size - overlap)",
+            is_similar=f"{self._reach('overlap')} >= partner_size",
         )
-        is_similar = f"overlap * {self._over + self._under} >= sizes * {self._over}"
-        verdict = named(similarity="overlap / (sizes - overlap)", is_similar=is_similar)
-        return measured.select("a", "b", *verdict)
+        return measured.select("*", *verdict)
