@@ -2,6 +2,9 @@
 
 Run it as ``spark-submit corpus_pipeline.py TABLES OUTPUT``. Every stage is written as Parquet and
 read again by the next, so the loss of an executor never repeats an earlier stage.
+
+Each stage takes whole texts of any length, and gives no rows for no rows. All but the last return
+the columns that they were given, whatever their names.
 """
 
 import argparse
@@ -17,27 +20,42 @@ from flowscope.sources.scratch import scratch_folder, write_new
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn toxicity from the folder's labels, and drop the documents that the model rejects."""
+    """Learn toxicity from the folder's labels, and drop the documents that the model rejects.
+
+    Null and empty texts are clean. Equal texts share a verdict, and ids play no part in it.
+    """
     return drop_toxic(docs, queries.toxicity_model(docs, sf_dir))
 
 
 def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of identical texts, keep the document with the largest id."""
+    """Of identical texts, keep the document with the largest id.
+
+    A null text equals the empty one, a null id loses to any other, and a repeated row stays once.
+    """
     return drop_exact_duplicates(docs)
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each connected group of similar texts, keep the document with the smallest id."""
+    """Of each connected group of similar texts, keep the document with the smallest id.
+
+    Texts without words all stay. A null id loses to any other, and other repeated rows stay once.
+    """
     return JaccardJoin(docs, threshold=0.75, width=5).deduplicated()
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out or repeat documents until each source has its share of the words."""
+    """Leave out or repeat documents until each source has its share of the words.
+
+    The null source is a source, and a null text has no words. Repeated rows share their fate.
+    """
     return queries.standard_mixture(docs).documents()
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Encode every row of the mixture, with digests that show the ids to decode to its text."""
+    """Encode every row of the mixture, with digests that show the ids to decode to its text.
+
+    A null text has no ids. Every row gives one row, whatever its id and however often it repeats.
+    """
     return queries.encoded_with_digests(docs)
 
 
