@@ -16,8 +16,9 @@ _MAX_SEGMENTS = 256
 def with_chunks(rows: DataFrame, *keep: str) -> DataFrame:
     """One row per ``chunk`` of each ``text``, with its ``position`` and the columns to ``keep``.
 
-    A chunk ends after a segment whose hash has a chosen remainder, so an edit moves only the
-    boundaries next to it. The chunks in order spell the text; an empty text has one empty chunk.
+    A chunk ends after a segment whose hash has a chosen remainder, so most chunks survive an edit.
+    A rare cut by position bounds their size. The chunks in order spell the text, and an empty text
+    has one empty chunk.
     """
     ends_chunk = (
         f"n = size(segments) OR n % {_MAX_SEGMENTS} = 0"
