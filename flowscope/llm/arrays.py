@@ -27,6 +27,8 @@ def small_batches(
     for batch in batches:
         for span in spans(byte_lengths(batch[column]), max_bytes):
             yield batch[span]
+            # Arrow would keep what the batch needed, although the worker outlives its task.
+            pa.default_memory_pool().release_unused()
 
 
 def run_starts(values: np.ndarray) -> np.ndarray:

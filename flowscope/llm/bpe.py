@@ -22,7 +22,7 @@ from flowscope.llm.corpus import TEXT
 # The split pattern published with the 50k byte-level vocabularies.
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
-_BATCH_BYTES = 2 * 2**20
+_BATCH_BYTES = 2**20
 
 
 @dataclass(frozen=True)

@@ -19,7 +19,7 @@ from flowscope.llm.word_cache import WordCache
 # A recursion takes one step per merge over all that is left of a word, which is quadratic. Longer
 # words, such as rules or encoded data, are merged by the same rule through a heap.
 _MAX_RECURSIVE_BYTES = 128
-_QUERY_ROWS = 200_000
+_QUERY_ROWS = 100_000
 
 _MERGE_TABLE_SQL = """
 CREATE TABLE tokens AS SELECT id, hex(spelling) AS digits FROM vocabulary;
