@@ -80,7 +80,7 @@ class Mixture:
         taken = self._with_copies().where("copies > 0")
         copies = taken.selectExpr("struct(doc_key, source_key.source) AS entry", "copies")
         entry = "struct(doc_key, string(doc.source) AS source) AS entry"
-        rows = join_lookup(keyed_rows(self._docs).selectExpr(entry, "doc"), copies, "entry")
+        rows = keyed_rows(self._docs).selectExpr(entry, "doc").join(copies, "entry")
         return rows.selectExpr("doc", "explode(sequence(1, copies))").select("doc.*")
 
     def _fill(self, sources: DataFrame, budget: float) -> DataFrame:
