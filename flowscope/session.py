@@ -1,8 +1,10 @@
 """Session set-up for the command line, and the settings that operators read from any session."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 BROADCAST_BYTES_SETTING = "spark.flowscope.broadcastBytes"
@@ -46,6 +48,14 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
                 spark.conf.set(key, value)
 
 
+def concurrently(spark: SparkSession, *actions: Callable[[], object]) -> None:
+    """Run independent Spark actions side by side. Once all have ended, raise the first error."""
+    with ThreadPoolExecutor(len(actions)) as pool:
+        runs = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    for run in runs:
+        run.result()
+
+
 def task_count(spark: SparkSession) -> int:
     """How many tasks share a shuffle, and so how many ways a hot key is worth splitting."""
     shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -10,6 +10,7 @@ from flowscope.operators.messages import IS_REJECTED, IS_VALID, judge_in_order
 from flowscope.operators.ordering import number_rows
 from flowscope.operators.quality import feed_health
 from flowscope.schema import FIELDS, FLOW_SCHEMA, RECORD_SCHEMA
+from flowscope.session import concurrently
 from flowscope.sources.job_store import Commit, Log, Step, Table
 from flowscope.sources.scratch import checkpoint
 from flowscope.streaming.job import FLOWS, MESSAGES, StreamJob
@@ -31,8 +32,11 @@ class FlowIngest(StreamJob):
         rejected_payload = f"if({IS_REJECTED}, payload, NULL) AS payload"
         judged = judge_in_order(batch, "msg_id", rejected_payload, *FIELDS)
         valid = number_rows(judged.where(IS_VALID), start=seen + 1)
-        step.append(self.VALID, valid.rows)
-        step.append(self.REJECTS, judged.where(IS_REJECTED))
+        concurrently(
+            self.spark,
+            lambda: step.append(self.VALID, valid.rows),
+            lambda: step.append(self.REJECTS, judged.where(IS_REJECTED)),
+        )
         step.counters["flows"] = seen + valid.row_count
 
     def result(self) -> DataFrame:

@@ -1,6 +1,7 @@
 """The live dashboard: the three monitors at every slide of a count window."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,6 +14,7 @@ from flowscope.operators.ordering import number_rows
 from flowscope.operators.totals import fold_traffic, folded_totals, project_traffic
 from flowscope.operators.windows import WindowedFlows, WindowShape
 from flowscope.schema import TRAFFIC_FIELDS, TRAFFIC_SCHEMA, WINDOW_REPORT_SCHEMA
+from flowscope.session import concurrently
 from flowscope.sources.job_store import Log, Step, Table
 from flowscope.sources.tables import constant_table
 from flowscope.streaming.job import MESSAGES, StreamJob
@@ -58,8 +60,6 @@ class LiveMonitor(StreamJob):
 
     def process(self, batch: DataFrame, step: Step) -> None:
         judged = judge_in_order(batch, *TRAFFIC_FIELDS)
-        step.append(self.REJECTS, reject_counts(judged))
-
         seen = step.counters.get("flows", 0)
         arrived = number_rows(judged.where(IS_VALID), start=seen + 1)
         flow_count = step.counters["flows"] = seen + arrived.row_count
@@ -67,26 +67,29 @@ class LiveMonitor(StreamJob):
 
         flows = step.before.read(self.RECENT).unionByName(project_traffic(arrived.rows, "ord"))
         left_behind = f"ord <= {filled.stop * self._shape.slide}"
-        step.replace(self.RECENT, flows.where(f"NOT ({left_behind})"))
-        if not filled:
-            return
-        self._record_thresholds(step, filled.start)
-
+        writes = [
+            partial(step.append, self.REJECTS, reject_counts(judged)),
+            partial(step.replace, self.RECENT, flows.where(f"NOT ({left_behind})")),
+        ]
         idle_totals = None
-        if "cumulative" in self._scopes:
+        if filled and "cumulative" in self._scopes:
             devices = flows.select("src_device").distinct()
             active, idle = split_by_keys(step.before.read(self.EARLIER), devices)
             # At position 0, earlier traffic is in every cumulative scope and in no sliding one.
             flows = flows.unionByName(project_traffic(active, "0L AS ord"))
-            step.replace(self.EARLIER, idle.unionByName(fold_traffic(flows.where(left_behind))))
+            earlier = idle.unionByName(fold_traffic(flows.where(left_behind)))
+            writes.append(partial(step.replace, self.EARLIER, earlier))
             idle_totals = folded_totals(idle)
-        windowed = WindowedFlows(flows, self._shape, filled, idle_totals)
-        step.append(self.REPORT, dashboard_report(windowed, self._monitors, self._scopes))
+        if filled:
+            windowed = WindowedFlows(flows, self._shape, filled, idle_totals)
+            writes.append(partial(self._report, step, windowed))
+        concurrently(self.spark, *writes)
 
-    def _record_thresholds(self, step: Step, first_window_id: int) -> None:
+    def _report(self, step: Step, windowed: WindowedFlows) -> None:
+        step.append(self.REPORT, dashboard_report(windowed, self._monitors, self._scopes))
         eras = step.counters.get("thresholds", [])
         if not eras or any(eras[-1][name] != value for name, value in self._thresholds.items()):
-            era = {"first_window_id": first_window_id, **self._thresholds}
+            era = {"first_window_id": windowed.window_ids.start, **self._thresholds}
             step.counters["thresholds"] = [*eras, era]
 
     def thresholds(self) -> DataFrame:

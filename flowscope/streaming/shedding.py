@@ -17,6 +17,7 @@ from flowscope.operators.sampling import (
 )
 from flowscope.operators.totals import device_totals, fold_traffic, folded_totals, project_traffic
 from flowscope.schema import RECORD_SCHEMA, REPORT_SCHEMA, TRAFFIC_SCHEMA
+from flowscope.session import concurrently
 from flowscope.sources.job_store import Log, Step, Table
 from flowscope.streaming.job import MESSAGES, StreamJob, require_positive
 
@@ -56,13 +57,18 @@ class SystematicMonitor(StreamJob):
         arrivals = with_ordinal(hourly, ["msg_id"], "seq", start=seen + 1)
         judged = systematic_outcomes(arrivals.rows, self._interval)
         counts = judged.groupBy("hour_start", "outcome").agg(*named(message_count="count(*)"))
-        step.append(self.OUTCOMES, counts)
-
         kept = project_traffic(systematic_sample(arrivals.rows, self._interval))
+        concurrently(
+            self.spark,
+            lambda: step.append(self.OUTCOMES, counts),
+            lambda: self._publish(kept, step),
+        )
+        step.counters["messages"] = seen + arrivals.row_count
+
+    def _publish(self, kept: DataFrame, step: Step) -> None:
         history = step.before.read(self.TRAFFIC).unionByName(kept)
         traffic = step.replace(self.TRAFFIC, fold_traffic(history))
         step.replace(self.REPORT, alerts(folded_totals(traffic), self._monitors))
-        step.counters["messages"] = seen + arrivals.row_count
 
     def result(self) -> DataFrame:
         return self.read(self.REPORT)
