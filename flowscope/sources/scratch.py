@@ -22,7 +22,7 @@ def shared_folder(spark: SparkSession) -> str:
     if not folder:
         if not context.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="flowscope-")
+        folder = make_temporary_folder(spark, tempfile.gettempdir(), "flowscope")
     if not in_use:
         context.setCheckpointDir(folder)
     return folder

@@ -11,7 +11,7 @@ from flowscope.functions.draws import random_fraction
 from flowscope.operators.messages import valid_flows
 from flowscope.operators.monitors import alerts, three_monitors
 from flowscope.schema import REPORT_SCHEMA
-from flowscope.sources.files import create_text, exists, read_text
+from flowscope.sources.files import OwnFiles, create_text, exists, read_text
 from flowscope.sources.job_store import Log, Step, Table
 from flowscope.sources.tables import constant_table
 from flowscope.streaming.job import MESSAGES, StreamJob, require_positive
@@ -59,6 +59,7 @@ class AdaptiveShedding(StreamJob):
         self._first_allowance = first_allowance
         self._min_rate = min_rate
         self._seed = seed
+        self._decisions = OwnFiles(spark)
         self._monitors = three_monitors(share, k, deviations)
         super().__init__(spark, input_path, output_path, seed=seed)
 
@@ -87,6 +88,8 @@ class AdaptiveShedding(StreamJob):
             keep_rate = min(max(allowance / max(backlog, 1), self._min_rate), 1.0)
             decision = {"backlog": backlog, "message_count": batch.count(), "keep_rate": keep_rate}
             create_text(self.spark, path, json.dumps(decision))
+            self._decisions.add(path)
+            self._decisions.keep_only([path])
         return json.loads(read_text(self.spark, path))
 
     def _monitor(self, batch: DataFrame, step: Step, keep_rate: float) -> None:
