@@ -54,15 +54,14 @@ def write_token_store(
     each other in the order of their texts. Other columns are ignored, and an empty table makes an
     empty store.
     """
-    # A worker keeps a broadcast value between tasks, and with it the words that it has encoded.
     definition = Path(tokenizer_file).read_text("utf-8")
-    encoder = docs.sparkSession.sparkContext.broadcast(TextEncoder(definition))
+    shared = docs.sparkSession.sparkContext.broadcast({"definition": definition})
     ordered = (
         docs.select(*named(doc_id="bigint(doc_id)", text=TEXT))
         .repartitionByRange("doc_id")
         .sortWithinPartitions("doc_id", "text")
     )
-    task = partial(_compress_shards, encoder, end_id, shard_bytes, max_rules)
+    task = partial(_compress_shards, shared, end_id, shard_bytes, max_rules)
     shards = write_new(ordered.mapInArrow(task, _SHARD_SCHEMA), f"{path}/shards")
     sizes = shards.select("shard", "token_count")
     write_new(with_offsets(sizes, ["shard"], "token_count", "start"), f"{path}/index")
@@ -100,7 +99,10 @@ def _compress_shards(
 ) -> Batches:
     # Spark already runs a task on every core.
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    encoder = shared.value
+    # A worker keeps a broadcast value between tasks, and with it the words that it has encoded.
+    if "encoder" not in shared.value:
+        shared.value["encoder"] = TextEncoder(shared.value["definition"])
+    encoder = shared.value["encoder"]
     first_rule = max(encoder.id_limit, end_id + 1)
     first_shard = TaskContext.get().partitionId() << 32
     for shard, batch in enumerate(small_batches(batches, "text", shard_bytes), first_shard):
