@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from flowscope.functions.draws import random_key
 from flowscope.llm.corpus import keyed_rows
+from flowscope.llm.repeats import with_occurrence
 from flowscope.operators.joins import measure_size
 from flowscope.operators.ordering import with_offsets
 from flowscope.sources.scratch import write_new
@@ -28,20 +29,17 @@ def shuffle_into_shards(
     and the arguments, so a retried task reproduces it.
 
     Null, empty and very long values are carried as they are, and an empty table stays empty.
-    Copies of a text scatter like any other rows. Rows that repeat both id and text share a bucket,
-    where each gets a slot. Input columns named ``shard`` or ``slot`` are replaced.
+    Copies of a text and wholly repeated rows scatter like any others, and each gets a slot. Input
+    columns named ``shard`` or ``slot`` are replaced.
     """
     if shard_count < 1 or bucket_bytes < 1:
         raise ValueError("shard_count and bucket_bytes must be positive")
     docs = docs.drop("shard", "slot")
     bucket_count = max(measure_size(docs) // bucket_bytes + 1, _MIN_BUCKETS)
-    draw = F.expr(random_key("doc_key", seed))
-    scattered = keyed_rows(docs).select(
-        (draw % bucket_count).alias("bucket"),
-        draw.alias("draw"),
-        F.xxhash64(F.to_json(F.col("doc").dropFields("text"))).alias("tie_break"),
-        "doc",
-    )
+    digest = F.xxhash64("doc_key", F.isnull("doc.text"), F.to_json(F.col("doc").dropFields("text")))
+    digested = keyed_rows(docs).select(digest.alias("digest"), "doc")
+    bucket = f"{random_key('digest, occurrence', seed)} % {bucket_count} AS bucket"
+    scattered = with_occurrence(digested, "doc.doc_id", "digest").selectExpr("*", bucket)
     starts = with_offsets(scattered.groupBy("bucket").count(), ["bucket"], "count", "start")
     row_count = starts.selectExpr("coalesce(sum(count), 0)").first()[0]
     per_shard, longer_shards = divmod(row_count, shard_count)
@@ -73,7 +71,7 @@ def _shuffle_bucket(
 ) -> pa.Table:
     (bucket,) = start.to_pylist()
     # Rows leave a shuffle in any order, so they are put into a fixed one before they are permuted.
-    fixed = np.lexsort((rows["tie_break"].to_numpy(), rows["draw"].to_numpy()))
+    fixed = np.lexsort((rows["occurrence"].to_numpy(), rows["digest"].to_numpy()))
     permutation = fisher_yates(len(rows), np.random.default_rng([seed % 2**64, bucket["bucket"]]))
     positions = bucket["start"] + np.arange(len(rows))
     shards = np.searchsorted(shard_starts, positions, side="right") - 1
