@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowscope.functions.columns import named, text_literal
+from flowscope.llm.repeats import with_occurrence
 from flowscope.operators.joins import SkewedRows, join_lookup
 from flowscope.sources.scratch import stored, write_new
 
@@ -42,9 +43,9 @@ def archive_pages(
 
     The payload is the html in UTF-8, of any length; null is empty. Of equal payloads with at least
     ``min_revisit_bytes``, the largest ``page_id`` is the response and the others revisit it; a null
-    id loses to any other. All else is a response. White space in a URL is percent-encoded, and a
-    null URL becomes ``about:blank``. Rows that repeat all three columns are one record. Other
-    columns are ignored, and an empty table makes an empty archive.
+    id loses to any other. All else is a response, as are rows that tie for the largest id. White
+    space in a URL is percent-encoded, and a null URL becomes ``about:blank``. A repeated row gets a
+    record and a record id of its own. Other columns are ignored; no rows make an empty archive.
     """
     uri = "coalesce(url, 'about:blank')"
     for code in b" \t\r\n":
@@ -55,10 +56,10 @@ def archive_pages(
     facts = named(address=_ADDRESS, sha1="sha1(payload)", length="octet_length(payload)")
     record_id = (
         f"concat('{_RECORD_ID_PREFIX}', coalesce(string(page_id), ''), ':',"
-        " md5(concat(address, binary(uri))), '>') AS record_id"
+        " md5(concat(address, binary(uri))), ':', occurrence, '>') AS record_id"
     )
-    described = captures.select("page_id", "uri", *facts).distinct().selectExpr("*", record_id)
-    described = stored(described, "captures")
+    described = stored(captures.select("page_id", "uri", *facts), "captures")
+    described = with_occurrence(described, "page_id", "uri", "address").selectExpr("*", record_id)
     originals = (
         described.where(F.col("length") >= min_revisit_bytes)
         .groupBy("address")
@@ -66,7 +67,7 @@ def archive_pages(
         .where("copies > 1")
     )
     judged = join_lookup(described, originals, "address", "left").withColumn(
-        "holds_payload", F.expr("original IS NULL OR original.record_id = record_id")
+        "holds_payload", F.expr("original IS NULL OR original.page_id <=> page_id")
     )
     records = judged.select(_page_head(captured_at).alias("head"), "address", "holds_payload")
     write_new(records, f"{path}/records")

@@ -42,7 +42,7 @@ def test_large_copies_revisit_the_last_page(spark, tmp_path, as_on_a_cluster):
         warc.page_id_in(warc.header("WARC-Refers-To")),
     )
     expected = []
-    for page_id, _, html in set(PAGES):
+    for page_id, _, html in PAGES:
         payload = (html or "").encode()
         kind = ("revisit", 129) if html == LARGE and page_id != 129 else ("response", None)
         expected.append((page_id, payload, f"sha1:{hashlib.sha1(payload).hexdigest()}", *kind))
@@ -50,8 +50,9 @@ def test_large_copies_revisit_the_last_page(spark, tmp_path, as_on_a_cluster):
     assert spark.read.parquet(f"{tmp_path}/payloads").count() == len({row[1] for row in expected})
 
 
-def test_records_survive_export_to_files_and_import(spark, tmp_path):
+def test_records_have_distinct_ids_and_survive_export_and_import(spark, tmp_path):
     records = archive(spark, tmp_path / "first", PAGES)
+    assert records.select(warc.header("WARC-Record-ID")).distinct().count() == len(PAGES)
     warc.export_warc_files(records, f"{tmp_path}/files")
     warc.archive_warc_files(spark, f"{tmp_path}/files", f"{tmp_path}/second")
     assert_rows(warc.read_archive(spark, f"{tmp_path}/second"), records.collect())
