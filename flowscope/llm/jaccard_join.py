@@ -10,6 +10,7 @@ count as the same.
 
 from fractions import Fraction
 from functools import reduce
+from math import isqrt
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,10 +20,12 @@ from flowscope.graph.components import connected_components
 from flowscope.llm.corpus import apply_verdicts
 from flowscope.llm.shingles import ordered_shingle_sets
 from flowscope.operators.joins import SkewedRows, join_lookup
+from flowscope.session import task_count
 from flowscope.sources.scratch import checkpoint, stored
 
 _WITHIN_REACH = "a.size <= b.reach AND b.size <= a.reach"
 _MEMBER = "struct(label, size, shared)"
+_LABELS_PER_STRIPE = 256
 
 # When the search for hubs ends. That decides only how much is left to the full join.
 _SMALL_CROWD = 100
@@ -39,7 +42,7 @@ class JaccardJoin:
     ``doc_id`` and ``text`` are ignored, and an empty table gives empty results.
 
     The corpus is shingled when the join is made. A task needs about ten times ``block_bytes`` of
-    memory for that; larger blocks make a smaller shuffle.
+    memory for that; larger blocks make a smaller shuffle. The default suits the corpus's size.
     """
 
     def __init__(
@@ -48,7 +51,7 @@ class JaccardJoin:
         *,
         threshold: float = 0.75,
         width: int = 5,
-        block_bytes: int = 8 * 2**20,
+        block_bytes: int | None = None,
     ):
         if not 0 < threshold <= 1 or width < 1:
             raise ValueError("threshold must lie above 0 and up to 1, and width must be positive")
@@ -60,7 +63,8 @@ class JaccardJoin:
         least_overlap = f"(size * {self._over} + {self._under - 1}) div {self._under}"
         self._prefix = f"slice(shared, 1, int(size(shared) - {least_overlap} + 1))"
         group_id = f"unhex(md5(to_json(struct(size, {self._prefix})))) AS group_id"
-        sets = self._rows.where(not_null("set_id")).drop("doc_key").dropDuplicates(["set_id"])
+        linkable = self._rows.where(not_null("set_id")).drop("doc_key", "occurrence")
+        sets = linkable.dropDuplicates(["set_id"])
         # A label names a part of a component that is known to be connected: at first, one set.
         self._sets = stored(sets.selectExpr("*", group_id, "set_id AS label"), "prefix-groups")
 
@@ -104,7 +108,7 @@ class JaccardJoin:
         labelled = connected_components(self._links_between_labels(families)).label(
             families.select("set_id", "label"), "label"
         )
-        members = self._rows.select("doc_key", "size", "set_id")
+        members = self._rows.select("doc_key", "occurrence", "size", "set_id")
         rows = join_lookup(members, labelled, "set_id", "left")
         first_key = "min_by(doc_key, struct(doc_key.doc_id IS NULL, doc_key))"
         firsts = rows.where(not_null("label")).groupBy("label").agg(*named(first_key=first_key))
@@ -167,26 +171,27 @@ class JaccardJoin:
     def _group_pairs(self, sets: DataFrame) -> DataFrame:
         """The pairs of groups that pass the prefix, length and position filters.
 
-        If a shingle is the first that two sets share, they overlap at most in the shingles from
-        there on. ``reach`` is the size of the largest partner for which that is enough. A group
-        first meets one summary per shingle and other label, so the groups of its own label, which
-        may be very many, cost it nothing.
+        A group first meets one summary per shingle and other label, so the groups of its own label,
+        which may be very many, cost it nothing. A shingle's labels are dealt into stripes, and each
+        two stripes meet on their own, so that many tasks share a shingle of many labels.
         """
-        groups = sets.select(
-            "part", "label", "size", *named(prefix=self._prefix, shared_count="size(shared)")
-        ).distinct()
-        reach = self._reach("shared_count - position")
-        postings = groups.selectExpr("*", "posexplode(prefix) AS (position, shingle)").selectExpr(
-            "shingle", "part", "label", "size", f"{reach} AS reach"
-        )
-        summaries = postings.groupBy("shingle", "label").agg(
+        postings = stored(self._contested_postings(sets), "postings")
+        summaries = postings.groupBy("shingle", "stripe_count", "label").agg(
             *named(size="min(size)", reach="max(reach)")
         )
-        other_label = f"a.shingle = b.shingle AND a.label <> b.label AND {_WITHIN_REACH}"
+        stripes = named(
+            stripe="pmod(xxhash64(label), stripe_count)",
+            facing="explode(sequence(0L, stripe_count - 1))",
+        )
+        other_label = (
+            "a.shingle = b.shingle AND a.stripe = b.facing AND a.facing = b.stripe"
+            f" AND a.label <> b.label AND {_WITHIN_REACH}"
+        )
         probes = (
             postings.where("reach >= size")
+            .select("*", *stripes)
             .alias("a")
-            .join(summaries.alias("b"), F.expr(other_label))
+            .join(summaries.select("*", *stripes).alias("b"), F.expr(other_label))
             .selectExpr("a.*", "b.label AS other")
         )
         larger_group = (
@@ -196,6 +201,29 @@ class JaccardJoin:
         met = probes.alias("a").join(postings.alias("b"), F.expr(larger_group))
         return met.selectExpr("a.part AS smaller", "b.part AS larger").distinct()
 
+    def _contested_postings(self, sets: DataFrame) -> DataFrame:
+        """A row per group and shingle of its prefix through which it may meet another label.
+
+        If a shingle is the first that two sets share, they overlap at most in the shingles from
+        there on. ``reach`` is the size of the largest partner for which that is enough.
+        """
+        groups = sets.select(
+            "part", "label", "size", *named(prefix=self._prefix, shared_count="size(shared)")
+        ).distinct()
+        reach = self._reach("shared_count - position")
+        postings = groups.selectExpr("*", "posexplode(prefix) AS (position, shingle)").selectExpr(
+            "shingle", "part", "label", "size", f"{reach} AS reach"
+        )
+        bounds = named(labels="count(DISTINCT label)", smallest="min(size)", furthest="max(reach)")
+        contested = postings.groupBy("shingle").agg(*bounds).where("labels > 1")
+        most_stripes = 2 * isqrt(task_count(sets.sparkSession))
+        stripe_count = f"least(labels div {_LABELS_PER_STRIPE} + 1, {most_stripes})"
+        return (
+            join_lookup(postings, contested.where("smallest <= furthest"), "shingle")
+            .where("size <= furthest AND smallest <= reach")
+            .select(*postings.columns, *named(stripe_count=stripe_count))
+        )
+
     def _reach(self, overlap: str) -> str:
         """The size of the largest partner with which ``overlap`` links a set of ``size``."""
         return f"({overlap}) * {self._over + self._under}L div {self._over} - size"

@@ -16,6 +16,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 from itertools import pairwise
+from math import isqrt
 
 import numpy as np
 import pyarrow as pa
@@ -33,36 +34,44 @@ from flowscope.llm.arrays import (
     value_counts,
 )
 from flowscope.llm.corpus import DOC_KEY, TEXT
+from flowscope.llm.repeats import with_occurrence
 from flowscope.operators.joins import measure_size
 from flowscope.session import task_count
 
 _BATCH_BYTES = 4 * 2**20
+_LEAST_BLOCK_BYTES = 8 * 2**20
+# With less text behind it, a cell would be more overhead than hashes.
+_TEXT_BYTES_PER_CELL = 128
 # An odd multiplier with well-mixed bits: 2**64 divided by the golden ratio.
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 _CELLS = "bucket BIGINT, block BIGINT, keys BINARY, counts BINARY"
 _SETS = (
-    "doc_key STRUCT<doc_id: BIGINT, text_hash: BIGINT>, size BIGINT, set_id BINARY, "
-    "shared ARRAY<BIGINT>, typicality DOUBLE"
+    "doc_key STRUCT<doc_id: BIGINT, text_hash: BIGINT>, occurrence BIGINT, size BIGINT, "
+    "set_id BINARY, shared ARRAY<BIGINT>, typicality DOUBLE"
 )
 
 
 def ordered_shingle_sets(
-    docs: DataFrame, width: int, threshold: Fraction, block_bytes: int
+    docs: DataFrame, width: int, threshold: Fraction, block_bytes: int | None
 ) -> DataFrame:
-    """For each row: its ``doc_key`` and the ``size`` of its set of shingles.
+    """For each row: its ``doc_key``, which ``occurrence`` of that it is, and the ``size`` of its set.
 
     Three more columns are null unless ``threshold`` of the set occurs in other rows too, without
     which it cannot be that similar to any. ``set_id`` is equal for equal sets, ``shared`` lists
     the shingles that occur elsewhere, rarest first, and ``typicality`` is the mean logarithm of
     the frequencies.
+
+    Cells are as many as the square of the blocks. So without ``block_bytes``, blocks grow with the
+    square root of the corpus: 8 MB up to half a terabyte, and about 110 MB at 100 TB.
     """
-    block_count = max(
-        measure_size(docs.select("text")) // block_bytes + 1, task_count(docs.sparkSession)
-    )
+    text_bytes = measure_size(docs.select("text"))
+    block_bytes = block_bytes or max(_LEAST_BLOCK_BYTES, isqrt(text_bytes * _TEXT_BYTES_PER_CELL))
+    block_count = max(text_bytes // block_bytes + 1, task_count(docs.sparkSession))
     census = _Census(width, threshold, bucket_bits=block_count.bit_length())
     texts = docs.select(*named(doc_key=DOC_KEY, text=TEXT))
-    blocks = texts.selectExpr("*", f"pmod(xxhash64(doc_key), {block_count}) AS block")
+    block = f"pmod(xxhash64(doc_key, occurrence), {block_count}) AS block"
+    blocks = with_occurrence(texts, "doc_key.doc_id", "doc_key.text_hash").selectExpr("*", block)
     cells = blocks.groupBy("block").applyInArrow(lambda rows: census.count_block(rows), _CELLS)
     totals = cells.groupBy("bucket").applyInArrow(_total_bucket, _CELLS)
     both = blocks.groupBy("block").cogroup(totals.groupBy("block"))
@@ -127,6 +136,7 @@ class _Census:
                 "doc_key": rows["doc_key"].cast(
                     pa.struct({"doc_id": pa.int64(), "text_hash": pa.int64()})
                 ),
+                "occurrence": rows["occurrence"],
                 "size": pa.array(sizes, pa.int64()),
                 "set_id": pa.array(set_ids, pa.binary()),
                 "shared": pa.array(shared, pa.list_(pa.int64())),

@@ -6,7 +6,7 @@ from itertools import combinations
 
 import pytest
 
-from flowscope.llm import queries
+from flowscope.llm import jaccard_join, queries
 from flowscope.llm.jaccard_join import JaccardJoin
 from tests.checks import assert_rows
 from tests.llm.corpora import ODD_ROWS, assert_matches_sql, documents, words
@@ -61,7 +61,8 @@ def test_components_equal_brute_force(spark, threshold, width):
     assert_rows(join.components(), expected_components(rows, threshold, width))
 
 
-def test_no_link_is_lost_without_broadcasts(spark, as_on_a_cluster):
+def test_no_link_is_lost_in_stripes_and_without_broadcasts(spark, as_on_a_cluster, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "_LABELS_PER_STRIPE", 5)
     rows = tangled_rows()
     join = JaccardJoin(documents(spark, rows))
     set_id = dict(join.membership().collect())
