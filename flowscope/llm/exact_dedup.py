@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 
 from flowscope.functions.columns import named
 from flowscope.llm.corpus import DOC_KEY, TEXT, apply_verdicts
+from flowscope.llm.repeats import repeat_rows
 from flowscope.operators.joins import join_lookup
 from flowscope.sources.scratch import stored
 
@@ -74,7 +75,7 @@ def exact_duplicates(docs: DataFrame, fingerprint_bits: int = 64) -> DataFrame:
     and text all count in ``group_size`` and get the same verdict. Other columns are ignored, and an
     empty table gives no rows.
     """
-    rows = _verdicts(docs, fingerprint_bits).selectExpr("*", "explode(sequence(1, repeats))")
+    rows = repeat_rows(_verdicts(docs, fingerprint_bits), "doc_key", "repeats")
     return rows.select("doc_key.doc_id", "keep_id", "group_size", "kept", "text_sha256")
 
 

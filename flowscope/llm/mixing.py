@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from flowscope.functions.columns import double_literal, named
 from flowscope.functions.draws import random_fraction
 from flowscope.llm.corpus import DOC_KEY, TEXT, keyed_rows
+from flowscope.llm.repeats import repeat_rows
 from flowscope.operators.joins import join_lookup
 from flowscope.operators.ordering import running_sums, with_ordinal
 from flowscope.session import task_count
@@ -70,8 +71,7 @@ class Mixture:
 
         Sizes, the source's target and what is taken of the row are in words.
         """
-        rows = self._with_copies().selectExpr("*", "explode(sequence(1, repeats))")
-        return rows.selectExpr(
+        return repeat_rows(self._with_copies(), "doc_key", "repeats").selectExpr(
             "doc_key.doc_id", "size", "source_size", "target", "copies * size AS taken", "copies"
         )
 

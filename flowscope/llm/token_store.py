@@ -22,6 +22,7 @@ from flowscope.functions.columns import named
 from flowscope.llm.arrays import offsets_of, pack, small_batches, spans
 from flowscope.llm.corpus import TEXT
 from flowscope.llm.re_pair import Grammar, compress
+from flowscope.llm.repeats import with_occurrence
 from flowscope.llm.text_encoder import TextEncoder
 from flowscope.operators.ordering import with_offsets
 from flowscope.sources.scratch import write_new
@@ -51,15 +52,18 @@ def write_token_store(
     ``max_rules`` keeps symbols within 16 bits for a vocabulary of 50k.
 
     A null or empty text is just the end id. Null ids come first, and rows with the same id follow
-    each other in the order of their texts. Other columns are ignored, and an empty table makes an
-    empty store.
+    each other by their texts' CRC-32, which lets many tasks share them. Repeated rows are all
+    stored. Other columns are ignored, and an empty table makes an empty store.
     """
     definition = Path(tokenizer_file).read_text("utf-8")
     shared = docs.sparkSession.sparkContext.broadcast({"definition": definition})
+    texts = docs.select(*named(doc_id="bigint(doc_id)", text=TEXT))
+    order = ["doc_id", "checksum", "occurrence"]
     ordered = (
-        docs.select(*named(doc_id="bigint(doc_id)", text=TEXT))
-        .repartitionByRange("doc_id")
-        .sortWithinPartitions("doc_id", "text")
+        with_occurrence(texts, "doc_id", "text")
+        .selectExpr("*", "crc32(binary(text)) AS checksum")
+        .repartitionByRange(*order)
+        .sortWithinPartitions(*order, "text")
     )
     task = partial(_compress_shards, shared, end_id, shard_bytes, max_rules)
     shards = write_new(ordered.mapInArrow(task, _SHARD_SCHEMA), f"{path}/shards")

@@ -26,8 +26,11 @@ def tokenizer_file() -> str:
 
 
 def expected_documents(rows: list, tokenizer_file: str) -> list[tuple]:
+    def place(row: tuple) -> tuple:
+        return row[0] is not None, row[0] or 0, zlib.crc32((row[1] or "").encode())
+
     tokenizer = Tokenizer.from_file(tokenizer_file)
-    rows = sorted(rows, key=lambda row: (row[0] is not None, row[0] or 0, row[1] or ""))
+    rows = sorted(rows, key=place)
     encoded = [tokenizer.encode(text or "", add_special_tokens=False).ids + [2] for _, text in rows]
     starts = accumulate(map(len, encoded), initial=0)
     return [
