@@ -82,19 +82,25 @@ def build_parser() -> argparse.ArgumentParser:
     folders.set_defaults(action=_list_folders)
 
     for name, job in (BATCH_JOBS | STREAM_JOBS).items():
-        purpose = inspect.getdoc(job)
-        command = commands.add_parser(name, help=purpose.splitlines()[0], description=purpose)
-        command.add_argument("input_path")
-        command.add_argument("output_path")
-        for setting in _settings_of(job):
-            _add_option(command, setting)
+        command = add_job(commands, name, job)
         if name in STREAM_JOBS:
             command.add_argument("--files-per-batch", type=int, help="default: all that wait")
             command.add_argument("--follow", type=int, metavar="SECONDS", help="keep polling")
-        command.set_defaults(action=_run_job, job=job)
     return parser
 
 
+def add_job(commands: argparse.Action, name: str, job: Callable) -> argparse.ArgumentParser:
+    """Add a subcommand that calls ``job`` with a session, two paths and its options."""
+    purpose = inspect.getdoc(job)
+    command = commands.add_parser(name, help=purpose.splitlines()[0], description=purpose)
+    command.add_argument("input_path")
+    command.add_argument("output_path")
+    for setting in _settings_of(job):
+        _add_option(command, setting)
+    command.set_defaults(action=_run_job, job=job)
+    return command
+
+
 def main(argv: Sequence[str] | None = None) -> None:
     """Parse the command line and run it in a new session."""
     parser = build_parser()
@@ -103,6 +109,11 @@ def main(argv: Sequence[str] | None = None) -> None:
         for name, analysis in ANALYSES.items():
             print(f"{name:28} {inspect.getdoc(analysis)}")
         return
+    run_command(parser, arguments)
+
+
+def run_command(parser: argparse.ArgumentParser, arguments: argparse.Namespace) -> None:
+    """Run a parsed subcommand in a new session. Bad settings or input end it with a message."""
     spark = build_session(f"flowscope {arguments.command}")
     try:
         arguments.action(spark, arguments)
@@ -147,10 +158,12 @@ def _settings_of(job: Callable) -> list[inspect.Parameter]:
 def _add_option(command: argparse.ArgumentParser, setting: inspect.Parameter) -> None:
     repeats = get_origin(setting.annotation) is Sequence
     kind = get_args(setting.annotation)[0] if repeats else setting.annotation
+    required = setting.default is setting.empty
     command.add_argument(
         f"--{setting.name.replace('_', '-')}",
         type=date.fromisoformat if kind is date else kind,
         nargs="+" if repeats else None,
+        required=required,
         default=setting.default,
-        help=f"default: {setting.default}",
+        help="required" if required else f"default: {setting.default}",
     )
