@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame
 
 from flowscope.operators.joins import split_by_keys
 from flowscope.operators.ordering import running_sums
-from flowscope.session import task_count
 from flowscope.sources.scratch import checkpoint, stored
 
 _RUN_ROWS = 10_000
@@ -37,6 +36,5 @@ def with_occurrence(rows: DataFrame, id_column: str, *content: str) -> DataFrame
 def repeat_rows(rows: DataFrame, key: str, times: str) -> DataFrame:
     """Each row as often as its positive ``times`` says. Many repeats are made by many tasks."""
     runs = rows.selectExpr("*", f"explode(sequence(0L, {times} - 1, {_RUN_ROWS}L)) AS _made")
-    spread = runs.repartition(task_count(rows.sparkSession), key, "_made")
     run = f"explode(sequence(1, least({times} - _made, {_RUN_ROWS})))"
-    return spread.selectExpr("*", run).select(*rows.columns)
+    return runs.repartition(key, "_made").selectExpr("*", run).select(*rows.columns)

@@ -35,7 +35,7 @@ def test_equal_rows_are_numbered_from_one(spark, rows):
     assert_rows(with_occurrence(frame, "doc_id", "text"), expected)
 
 
-def test_many_repeats_are_made_by_several_tasks(spark):
+def test_many_repeats_are_made_by_several_tasks(spark, as_on_a_cluster):
     wanted = [(1, 1), (2, 10_000), (3, 10_001), (None, 400_000)]
     repeated = repeat_rows(spark.createDataFrame(wanted, "key INT, times BIGINT"), "key", "times")
     assert_rows(repeated.groupBy("key").count(), wanted)
