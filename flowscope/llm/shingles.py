@@ -55,7 +55,7 @@ _SETS = (
 def ordered_shingle_sets(
     docs: DataFrame, width: int, threshold: Fraction, block_bytes: int | None
 ) -> DataFrame:
-    """For each row: its ``doc_key``, which ``occurrence`` of that it is, and the ``size`` of its set.
+    """For each row: its ``doc_key`` and ``occurrence``, and the ``size`` of its set of shingles.
 
     Three more columns are null unless ``threshold`` of the set occurs in other rows too, without
     which it cannot be that similar to any. ``set_id`` is equal for equal sets, ``shared`` lists
