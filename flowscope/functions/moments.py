@@ -10,6 +10,7 @@ expressions read those and the columns that :func:`with_statistics` adds. Their
 numbers, or else name a column: of doubles for a share, and of integers for deviations.
 """
 
+from collections.abc import Callable
 from fractions import Fraction
 
 from pyspark.sql import DataFrame
@@ -31,15 +32,35 @@ def moments_of(value: str, max_flows: int | None = None) -> dict[str, str]:
     by halves in 64-bit integers, which cannot overflow then and are much faster than decimals.
     """
     squares = f"sum({square(value)})"
-    if max_flows is not None and max_flows < 2 ** (_HALF_BITS - 1):
-        high, low = f"shiftright({value}, {_HALF_BITS})", f"({value} & {2**_HALF_BITS - 1})"
-        squares = (
-            f"{_wide(f'sum({high} * {high})')} * {4**_HALF_BITS}"
-            f" + {_wide(f'sum({high} * {low})')} * {2 * 2**_HALF_BITS} + sum({low} * {low})"
-        )
+    if _fits_halves(max_flows):
+        squares = _squares_by_halves(value, lambda term: f"sum({term})")
     return {"value_count": f"count({value})", "value_sum": f"sum({value})", "square_sum": squares}
 
 
+def moments_of_array(values: str, max_flows: int | None = None) -> dict[str, str]:
+    """Like :func:`moments_of`, for one row's array without nulls. An empty array sums to zero."""
+
+    def total(term: str, zero: str = "0L") -> str:
+        return f"aggregate({values}, {zero}, (so_far, value) -> so_far + {term})"
+
+    squares = total(square("value"), "cast(0 AS DECIMAL(38, 0))")
+    if _fits_halves(max_flows):
+        squares = _squares_by_halves("value", total)
+    return {"value_count": f"size({values})", "value_sum": total("value"), "square_sum": squares}
+
+
+def _fits_halves(max_flows: int | None) -> bool:
+    return max_flows is not None and max_flows < 2 ** (_HALF_BITS - 1)
+
+
+def _squares_by_halves(value: str, total: Callable[[str], str]) -> str:
+    high, low = f"shiftright({value}, {_HALF_BITS})", f"({value} & {2**_HALF_BITS - 1})"
+    return (
+        f"{_wide(total(f'{high} * {high}'))} * {4**_HALF_BITS}"
+        f" + {_wide(total(f'{high} * {low}'))} * {2 * 2**_HALF_BITS} + {total(f'{low} * {low}')}"
+    )
+
+
 def with_statistics(moments: DataFrame) -> DataFrame:
     """Add ``mean``, the population ``stddev`` and ``spread``.
 

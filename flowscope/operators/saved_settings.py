@@ -4,10 +4,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowscope.functions.columns import named
-from flowscope.functions.moments import moments_of, outlier_cutoff, share_cutoff, with_statistics
+from flowscope.functions.moments import (
+    moments_of_array,
+    outlier_cutoff,
+    share_cutoff,
+    with_statistics,
+)
 from flowscope.operators.joins import join_lookup
 from flowscope.operators.sliding import sliding_totals_by_size
-from flowscope.operators.windows import WindowedFlows, WindowShape, number_traffic
+from flowscope.operators.windows import (
+    EACH_WINDOW_OF_SPAN,
+    WindowedFlows,
+    WindowShape,
+    number_traffic,
+)
 
 # A setting is three rules, each with only the value that its monitor reads. Adding zero makes
 # the shares 0.0 and -0.0 one rule.
@@ -15,6 +25,9 @@ _RULES = """stack(3, 'heavy_hitter', min_share + 0D, NULL, NULL,
                      'top_k', NULL, top_k, NULL,
                      'outlier', NULL, NULL, deviations) AS (monitor, share, k, deviations)"""
 
+# Most cutoffs fall within so many places, and the rest of the ranking then needs no test.
+_LEADING_PLACES = 16
+
 
 def saved_settings_alerts(flows: DataFrame, settings: DataFrame, slide: int = 10) -> DataFrame:
     """How often, and from when, each saved setting's sliding monitors would name each device.
@@ -30,14 +43,15 @@ def saved_settings_alerts(flows: DataFrame, settings: DataFrame, slide: int = 10
     )
     widest = WindowedFlows(numbered.rows, largest, range(smallest.window_count(numbered.row_count)))
     sizes = usable.select("window_size").distinct()
-    windows = _rank_windows(sliding_totals_by_size(widest, sizes, numbered.row_count), largest.size)
+    stretches = _rank_stretches(sliding_totals_by_size(widest, sizes, numbered.row_count))
 
     uses = usable.selectExpr("setting_id", "window_size", _RULES).selectExpr(
         "setting_id", "window_size", "struct(monitor, share, k, deviations) AS rule"
     )
     rules = uses.groupBy("window_size").agg(*named(rules="collect_set(rule)"))
+    windows = _rank_windows(join_lookup(stretches, rules, "window_size"), largest.size)
     counts = (
-        _select_devices(join_lookup(windows, rules, "window_size"))
+        _select_devices(windows)
         .groupBy("window_size", "rule", "src_device")
         .agg(*named(window_count="count(*)", first_window_id="min(window_id)"))
     )
@@ -46,15 +60,32 @@ def saved_settings_alerts(flows: DataFrame, settings: DataFrame, slide: int = 10
     )
 
 
-def _rank_windows(totals: DataFrame, largest_size: int) -> DataFrame:
+def _rank_stretches(spans: DataFrame) -> DataFrame:
+    """One row per stretch of windows, with its ``spans``: at most three per flow of a window."""
     # Sorts like the ranking: the largest total first, null last, and then by name.
-    entry = f"struct(coalesce(-total_packets, {2**63 - 1}) AS handicap, src_device, total_packets)"
-    figures = {
-        "ranking": f"sort_array(collect_list({entry}))",
-        **moments_of("total_packets", max_flows=largest_size),
-    }
-    windows = totals.groupBy("window_id", "window_size", "block")
-    return with_statistics(windows.agg(*named(**figures)))
+    entry = f"""struct(coalesce(-total_packets, {2**63 - 1}) AS handicap, src_device,
+                       total_packets, first_window_id, last_window_id)"""
+    figures = named(
+        spans=f"sort_array(collect_list({entry}))",
+        first_window_id="min(first_window_id)",
+        last_window_id="max(last_window_id)",
+    )
+    return spans.groupBy("stretch", "window_size", "block").agg(*figures)
+
+
+def _rank_windows(stretches: DataFrame, largest_size: int) -> DataFrame:
+    """A window's ``ranking`` is the spans that cover it, which are already in order.
+
+    So the totals of every device in every window, which far outnumber the flows, are never sorted
+    or held beyond their own window.
+    """
+    covering = "span -> span.first_window_id <= window_id AND span.last_window_id >= window_id"
+    windows = (
+        stretches.selectExpr("*", EACH_WINDOW_OF_SPAN)
+        .selectExpr("*", f"filter(spans, {covering}) AS ranking")
+        .selectExpr("*", "array_compact(ranking.total_packets) AS totals")
+    )
+    return with_statistics(windows.select("*", *named(**moments_of_array("totals", largest_size))))
 
 
 def _select_devices(windows: DataFrame) -> DataFrame:
@@ -62,8 +93,11 @@ def _select_devices(windows: DataFrame) -> DataFrame:
     cutoff = f"""CASE rule.monitor
         WHEN 'heavy_hitter' THEN {share_cutoff("rule.share")}
         WHEN 'outlier' THEN {outlier_cutoff("rule.deviations", inclusive=True)} END"""
-    selected = """if(cutoff IS NULL, slice(ranking, 1, least(greatest(rule.k, 0), size(ranking))),
-                     filter(ranking, entry -> entry.total_packets >= cutoff))"""
+    candidates = f"""if(get(ranking, {_LEADING_PLACES}).total_packets >= cutoff,
+                        ranking, slice(ranking, 1, {_LEADING_PLACES}))"""
+    leaders = "slice(ranking, 1, least(greatest(rule.k, 0), size(ranking)))"
+    passing = f"filter({candidates}, entry -> entry.total_packets >= cutoff)"
+    selected = f"if(cutoff IS NULL, {leaders}, {passing})"
     return (
         windows.selectExpr("*", "explode(rules) AS rule")
         .withColumn("cutoff", F.expr(cutoff))

@@ -21,6 +21,8 @@ from flowscope.session import partitions_for
 # A block covers this many window sizes, so that one flow in 32 is needed by two blocks.
 _SIZES_PER_BLOCK = 32
 _MAX_LANES = 16
+# At each size, a flow is sorted as two changes and then as at most three pieces of spans.
+_SORTED_ROWS_PER_SIZE = 5
 
 
 def sliding_totals(windowed: WindowedFlows) -> DataFrame:
@@ -49,42 +51,57 @@ def sliding_alerts(windowed: WindowedFlows, monitors: Monitors) -> DataFrame:
 
 
 def sliding_totals_by_size(widest: WindowedFlows, sizes: DataFrame, flow_count: int) -> DataFrame:
-    """:func:`sliding_totals`, with their ``block``, for each distinct ``window_size`` in ``sizes``.
+    """:func:`sliding_totals`, as spans, for each distinct ``window_size`` in ``sizes``.
 
     ``widest`` has the largest size and the window ids of the smallest. Flows are dealt out once,
-    and each block is then evaluated at every size.
+    and each ``block`` is then evaluated at every size: the more sizes, the fewer flows a block and
+    a task take. Spans are cut at each ``stretch``, which has as many windows as a flow stays in.
     """
-    length, slide = _block_length(widest.shape), widest.shape.slide
-    window_count = f"({flow_count} - bigint(window_size)) div {slide} + 1 AS window_count"
-    in_blocks = sizes.selectExpr("window_size", window_count).selectExpr(
-        "*", f"explode(sequence(0L, (window_count - 1) div {length})) AS block"
-    )
+    size_count, slide = max(sizes.count(), 1), widest.shape.slide
+    length = _block_length(widest.shape, size_count)
+    each_size = F.explode(sizes.selectExpr("collect_list(bigint(window_size))").scalar())
+    dealt = _deal(widest, length, _SORTED_ROWS_PER_SIZE * size_count)
+    window_count = f"({flow_count} - window_size) div {slide} + 1"
     entry = f"(ord - window_size + {slide - 1}) div {slide}"
-    enters = F.expr(f"greatest({entry}, block * {length})")
-    leaves = F.expr(f"least(leaves, window_count, (block + 1) * {length})")
-    sized = _deal(widest).join(in_blocks, "block").withColumns({"enters": enters, "leaves": leaves})
+    bounds = {
+        "enters": F.expr(f"greatest({entry}, block * {length})"),
+        "leaves": F.expr(f"least(leaves, {window_count}, (block + 1) * {length})"),
+    }
+    sized = dealt.withColumn("window_size", each_size).withColumns(bounds)
     spans = _spans_in_blocks(sized.where("enters < leaves"), length, "window_size")
-    return spans.where(not_null("src_device")).selectExpr(
-        "block", "window_size", EACH_WINDOW_OF_SPAN, "src_device", "total_packets"
+    stay = f"((window_size + {slide - 1}) div {slide})"
+    stretches = f"sequence(first_window_id div {stay}, last_window_id div {stay})"
+    pieces = spans.where(not_null("src_device")).selectExpr("*", f"explode({stretches}) AS stretch")
+    return pieces.selectExpr(
+        "block",
+        "window_size",
+        "stretch",
+        "src_device",
+        f"greatest(first_window_id, stretch * {stay}) AS first_window_id",
+        f"least(last_window_id, (stretch + 1) * {stay} - 1) AS last_window_id",
+        "total_packets",
     )
 
 
-def _block_length(shape: WindowShape) -> int:
-    return _SIZES_PER_BLOCK * math.ceil(shape.size / shape.slide)
+def _block_length(shape: WindowShape, size_count: int = 1) -> int:
+    return math.ceil(_SIZES_PER_BLOCK / size_count) * math.ceil(shape.size / shape.slide)
 
 
-def _deal(windowed: WindowedFlows) -> DataFrame:
-    """Send each flow, with the windows where it ``enters`` and ``leaves``, to its blocks."""
-    length = _block_length(windowed.shape)
+def _deal(windowed: WindowedFlows, length: int, rows_per_flow: int = 1) -> DataFrame:
+    """Send each flow, with the windows where it ``enters`` and ``leaves``, to its blocks.
+
+    A block has ``length`` windows. Tasks are sized for the ``rows_per_flow`` that they will hold.
+    """
     bounds = (f"{windowed.entry_window} AS enters", f"{windowed.exit_window} AS leaves")
     stays = project_traffic(windowed.flows, "ord", *bounds).where("enters < leaves")
     blocks = f"explode(sequence(enters div {length}, (leaves - 1) div {length})) AS block"
-    partitions = partitions_for(stays.sparkSession, windowed.flow_count)
+    partitions = partitions_for(stays.sparkSession, windowed.flow_count * rows_per_flow)
     return stays.selectExpr("*", blocks).repartition(partitions, "block")
 
 
 def _spans(windowed: WindowedFlows) -> DataFrame:
-    return _spans_in_blocks(_deal(windowed), _block_length(windowed.shape))
+    length = _block_length(windowed.shape)
+    return _spans_in_blocks(_deal(windowed, length), length)
 
 
 def _spans_in_blocks(dealt: DataFrame, length: int, *by: str) -> DataFrame:

@@ -1,9 +1,10 @@
 """Ways to run plain SQL, compare results and look at plans."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 
 import duckdb
 import pytest
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame
 
 from flowscope.schema import TABLE_SCHEMAS
@@ -50,6 +51,29 @@ def final_plan(rows: DataFrame) -> str:
     return "\n".join(kept)
 
 
+def final_steps(rows: DataFrame) -> list[JavaObject]:
+    """The steps of the physical plan as it ran. A shuffle that is read twice is listed once."""
+    rows.collect()
+    return list(steps_from(rows._jdf.queryExecution().executedPlan()))
+
+
+def steps_from(step: JavaObject) -> Iterator[JavaObject]:
+    """A step of a physical plan, followed by those that feed it."""
+    if step.nodeName() == "AdaptiveSparkPlan":
+        yield from steps_from(step.executedPlan())
+    elif step.nodeName().endswith("QueryStage"):
+        yield from steps_from(step.plan())
+    else:
+        yield step
+        for index in range(step.children().size()):
+            yield from steps_from(step.children().apply(index))
+
+
+def metric(steps: Iterable[JavaObject], name: str) -> list[int]:
+    """A metric's value in each of the steps that have it."""
+    return [step.metrics().apply(name).value() for step in steps if step.metrics().contains(name)]
+
+
 def _exact_values(row: tuple) -> str:
     return repr([float if isinstance(value, float) else value for value in row])
 
