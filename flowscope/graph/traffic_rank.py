@@ -1,15 +1,19 @@
 """Weighted PageRank: how much of the network's traffic leads to each device."""
 
 import math
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 from flowscope.functions.columns import double_literal, named
 from flowscope.graph.links import devices_on, link_nodes, number_nodes, packet_edges
-from flowscope.operators.joins import SkewedRows, join_lookup
-from flowscope.sources.scratch import LoopTable, checkpoint
+from flowscope.session import hot_key_rows, partitions_for
+from flowscope.sources.scratch import checkpoint, fixed_partitions, stored
 
-_HOPS_PER_SAVE = 10
+_HOPS_PER_TEST = 10
+# A node with more than this share of all links is a hub.
+_HUB_SHARE = 0.001
 
 
 def device_traffic_rank(
@@ -26,15 +30,51 @@ def device_traffic_rank(
     spark = flows.sparkSession
     edges = checkpoint(packet_edges(flows))
     nodes = number_nodes(devices_on(edges))
-    routes = SkewedRows(LoopTable(spark, "routes").replace(_routes(edges, nodes, damping)), "node")
-    table = LoopTable(spark, "rank")
-    state = table.replace(nodes.selectExpr("node", "1D AS arriving", "1D AS score", "1D AS aged"))
-    hops, more_hops = 0, _HOPS_PER_SAVE
+    numbered = link_nodes(edges, nodes).selectExpr("a AS node", "b AS target", "packets")
+    links = stored(numbered, "links")
+    link_count = links.count()
+    partitions = partitions_for(spark, link_count)
+    most_links = max(min(int(_HUB_SHARE * link_count), hot_key_rows(spark)), partitions)
+    with fixed_partitions(spark, partitions):
+        scores = _scores(nodes, _Routes(links, damping, most_links), damping, tolerance)
+    return nodes.join(scores, "node").select("device", "score")
+
+
+class _Routes:
+    """The share that each node hands to each target, partitioned once so that no hop moves it.
+
+    A route lies with its source, and only the sums for its target are shuffled. The routes of a
+    hub, which has over ``most_links``, lie with their targets instead, and what arrives at the few
+    hubs is broadcast. So a hub is spread over all tasks and adds nothing to the shuffle.
+    """
+
+    def __init__(self, links: DataFrame, damping: float, most_links: int):
+        senders = links.groupBy("node").agg(*named(link_count="count(*)", sent="sum(packets)"))
+        hubs = checkpoint(senders.where(f"link_count > {most_links}"))
+        self._is_hub = F.col("node").isin([hub.node for hub in hubs.collect()])
+        route = ("node", "target", f"{double_literal(damping)} * packets / sent AS share")
+        of_hubs = links.join(F.broadcast(hubs), "node")
+        self._by_target = checkpoint(of_hubs.selectExpr(*route).repartition("target"))
+        sent = F.sum("packets").over(Window.partitionBy("node"))
+        of_others = links.where(~self._is_hub).withColumn("sent", sent)
+        self._by_source = checkpoint(of_others.selectExpr(*route))
+
+    def hop(self, arrivals: DataFrame) -> DataFrame:
+        """What is ``arriving`` at each ``node`` one hop after ``arrivals``."""
+        passed_on = ("target AS node", "arriving * share AS arriving")
+        from_hubs = self._by_target.join(F.broadcast(arrivals.where(self._is_hub)), "node")
+        from_others = self._by_source.join(arrivals.hint("merge"), "node")
+        shuffled = _sum_by_node(from_others.selectExpr(*passed_on))
+        return checkpoint(_sum_by_node(shuffled, from_hubs.selectExpr(*passed_on)))
+
+
+def _scores(nodes: DataFrame, routes: _Routes, damping: float, tolerance: float) -> DataFrame:
+    units = nodes.selectExpr("node", "1D AS arriving", "1D AS score", "1D AS aged")
+    state = checkpoint(units.repartition("node"))
+    hops, more_hops = 0, _HOPS_PER_TEST
     while True:
-        for _ in range(more_hops):
-            state = _hop(routes.shuffle_join(state))
+        state = _advance(state, routes, more_hops)
         hops += more_hops
-        state = table.replace(state)
         total, growth, path_length = state.selectExpr(
             "coalesce(sum(score), 1)",
             "coalesce(max(arriving / (score - arriving)), 0)",
@@ -44,28 +84,24 @@ def device_traffic_rank(
         # most growth / (1 - growth * hops) times a device's score times its mean path length.
         times_too_large = growth * (path_length / tolerance + hops)
         if times_too_large <= 1:
-            score = f"score / {double_literal(total)} AS score"
-            return nodes.join(state, "node").selectExpr("device", score)
-        more_hops = min(math.ceil(-math.log(times_too_large, damping)), _HOPS_PER_SAVE)
-
+            return state.selectExpr("node", f"score / {double_literal(total)} AS score")
+        more_hops = min(math.ceil(-math.log(times_too_large, damping)), _HOPS_PER_TEST)
 
-def _routes(edges: DataFrame, nodes: DataFrame, damping: float) -> DataFrame:
-    """The share that each node hands to each target.
 
-    Every node also has an empty route to itself, on which its score travels. A hop is then one
-    join and one aggregation, with no second join to add the score back.
-    """
-    sent = edges.groupBy("src_device").agg(*named(sent="sum(packets)"))
-    links = link_nodes(join_lookup(edges, sent, "src_device"), nodes)
-    share = f"{double_literal(damping)} * packets / sent AS share"
-    own = nodes.selectExpr("node", "node AS target", "0D AS share")
-    return own.unionByName(links.selectExpr("a AS node", "b AS target", share))
+def _advance(state: DataFrame, routes: _Routes, hops: int) -> DataFrame:
+    """``aged`` adds up the score after every hop, and so tells how long ago the score arrived."""
+    parts = [state.selectExpr("node", "0D AS arriving", "score", f"aged + {hops} * score AS aged")]
+    arrivals = state.select("node", "arriving")
+    for age in range(hops, 0, -1):
+        arrivals = routes.hop(arrivals)
+        latest = "arriving" if age == 1 else "0D"
+        figures = named(arriving=latest, score="arriving", aged=f"{age} * arriving")
+        parts.append(arrivals.select("node", *figures))
+    return checkpoint(_sum_by_node(*parts))
 
 
-def _hop(loaded_routes: DataFrame) -> DataFrame:
-    """``aged`` adds up the score after every hop, and so tells how long ago the score arrived."""
-    arriving = "sum(arriving * share)"
-    score = f"sum(score) FILTER (WHERE node = target) + {arriving}"
-    aged = f"sum(aged) FILTER (WHERE node = target) + {score}"
-    figures = named(arriving=arriving, score=score, aged=aged)
-    return loaded_routes.groupBy("target").agg(*figures).withColumnRenamed("target", "node")
+def _sum_by_node(*parts: DataFrame) -> DataFrame:
+    """Add up all other columns. Parts that are all partitioned by ``node`` need no shuffle."""
+    rows = reduce(DataFrame.unionByName, parts)
+    sums = {name: f"sum({name})" for name in rows.columns if name != "node"}
+    return rows.groupBy("node").agg(*named(**sums))

@@ -4,6 +4,7 @@ They all live in the shared folder that the cluster names in ``spark.checkpoint.
 """
 
 import tempfile
+from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -39,6 +40,16 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def fixed_partitions(spark: SparkSession, count: int) -> AbstractContextManager[None]:
+    """A block whose shuffles have ``count`` partitions, and whose checkpoints remember their keys.
+
+    Such checkpoints are joined and grouped by those keys without another shuffle. Under adaptive
+    execution, a checkpoint forgets how it is partitioned.
+    """
+    fixed = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": str(count)}
+    return settings(spark, fixed)
+
+
 def write_new(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
     """Write bulky ``rows`` as Parquet to a ``path`` that does not exist yet, and read them back."""
     spark = rows.sparkSession

@@ -6,6 +6,7 @@ from itertools import combinations, pairwise
 
 import numpy as np
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from flowscope.graph.communities import device_communities
 from flowscope.graph.components import device_components
@@ -14,7 +15,7 @@ from flowscope.graph.traffic_rank import device_traffic_rank
 from flowscope.sources.tables import read_table, read_tables
 from tests import brute_force
 from tests.builders import device, flow, frame, odd_flows
-from tests.checks import assert_rows
+from tests.checks import assert_rows, final_steps, metric
 
 
 def answered(*pairs: tuple) -> list[dict]:
@@ -51,6 +52,21 @@ def expected_ranks(flows) -> dict[str, float]:
     return dict(zip(index, np.linalg.solve(system, np.full(len(index), 0.15 / len(index)))))
 
 
+@pytest.fixture
+def shuffled_rows(spark, monkeypatch) -> list[int]:
+    """The rows of each shuffle on the way to a checkpoint or a written table."""
+    frame_type, counts = type(spark.range(0)), []
+    checkpoint = frame_type.checkpoint
+
+    def recorded(rows):
+        counts.extend(metric(final_steps(rows), "shuffleRecordsWritten"))
+        return rows
+
+    monkeypatch.setattr(frame_type, "checkpoint", lambda rows: checkpoint(recorded(rows)))
+    monkeypatch.setattr(frame_type, "write", property(lambda rows: DataFrameWriter(recorded(rows))))
+    return counts
+
+
 def test_components_of_a_long_chain_a_star_and_odd_links(spark, as_on_a_cluster):
     chain = random.Random(0).sample([f"link{n}" for n in range(150)], 150)
     star = [f"leaf{n}" for n in range(200)]
@@ -77,6 +93,16 @@ def test_rank_reaches_the_end_of_a_long_chain_behind_a_hub(spark, as_on_a_cluste
     assert sum(scores.values()) == pytest.approx(1)
 
 
+def test_rank_moves_no_routes_or_scores_from_hop_to_hop(spark, as_on_a_cluster, shuffled_rows):
+    star = [pair for n in range(1_000) for pair in ((f"leaf{n}", "hub"), ("hub", f"leaf{n}"))]
+    flows = answered(*star)
+    session_settings = spark.conf.getAll
+    scores = dict(device_traffic_rank(frame(spark, "flows", flows)).collect())
+    assert scores == pytest.approx(expected_ranks(flows), rel=0.01)
+    assert len(flows) <= sum(shuffled_rows) <= 10 * len(flows)
+    assert spark.conf.getAll == session_settings
+
+
 def test_rank_of_a_week_of_traffic(spark, small_tables):
     flows = read_table(spark, small_tables, "flows")
     scores = dict(device_traffic_rank(flows).collect())
