Keep sorted flows in place in saved_settings_alerts

Symptom: saved_settings_alerts wrote and read 126 MB of shuffle for 0.06 GB of flows.
Evidence: The sort that numbers the flows moved 47 MB; dealing the same, already adjacent flows into blocks of windows moved another 54 MB.
Fix: Sort into one range per task and let the checkpoint remember it. Blocks inside a range are evaluated there, and only blocks that reach over a range's end are shuffled.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2676 -> 2599 s, shuffle 1.42 -> 0.83 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 0.29 GB, longest task 15 -> 12 s, peak JVM execution memory of a task 268 -> 201 MB; at 6 GB of input CPU 13939 -> 14035 s, shuffle 9.31 -> 5.45 GB, spill 0.00 -> 0.00 GB, read 2.46 -> 1.77 GB, longest task 16 -> 17 s, peak JVM execution memory of a task 369 -> 336 MB; with hot keys, at 1 GB of input CPU 2682 -> 2434 s, shuffle 1.42 -> 0.83 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 0.29 GB, longest task 16 -> 11 s, peak JVM execution memory of a task 268 -> 201 MB.

@@ -8,8 +8,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowscope.functions.columns import constant, named
+from flowscope.operators.ranks import with_blocks
 from flowscope.session import task_count
-from flowscope.sources.scratch import checkpoint
+from flowscope.sources.scratch import checkpoint, fixed_partitions
 
 Ordering = Sequence[Column | str]
 
@@ -25,20 +26,45 @@ class Numbered(NamedTuple):
 
 
 def with_ordinal(
-    rows: DataFrame, order_by: Sequence[str], name: str = "ord", start: int = 1
+    rows: DataFrame,
+    order_by: Sequence[str],
+    name: str = "ord",
+    start: int = 1,
+    cuts: Sequence[float] = (),
 ) -> Numbered:
-    """Number rows from ``start`` without gaps, in the order of the unique key ``order_by``."""
-    return number_rows(checkpoint(rows.orderBy(*order_by)), name, start)
+    """Number rows from ``start`` without gaps, in the order of the unique key ``order_by``.
+
+    With ``cuts``, ascending values of the key's first column, each range between them is sorted
+    by one task. Its rows get a ``range_id``, by which they can be grouped without another shuffle,
+    and the positions that the range covers: from ``range_start`` to before ``range_stop``.
+    """
+    if not cuts:
+        return number_rows(checkpoint(rows.orderBy(*order_by)), name, start)
+    range_count = len(cuts) + 1
+    ranges = (
+        with_blocks(rows, order_by[0], cuts)
+        .selectExpr("coalesce(block, 0) AS range_id", *rows.columns)
+        .repartitionById(range_count, "range_id")
+    )
+    with fixed_partitions(rows.sparkSession, range_count):
+        ordered = checkpoint(ranges.sortWithinPartitions(*order_by))
+    return number_rows(ordered, name, start, with_bounds=True)
 
 
-def number_rows(ordered: DataFrame, name: str = "ord", start: int = 1) -> Numbered:
+def number_rows(
+    ordered: DataFrame, name: str = "ord", start: int = 1, with_bounds: bool = False
+) -> Numbered:
     """Number the rows of a sorted checkpoint, or those that a filter on it leaves.
 
     The sort has cut the order into balanced ranges, so a position is the number of rows in
     earlier partitions plus the index in its own. Only one count per partition is collected.
     """
     (counts,) = _partition_counts(ordered, "true")
-    return Numbered(ordered.withColumn(name, _position(counts, start)), sum(counts))
+    columns = {name: _position(counts, start)}
+    if with_bounds:
+        columns["range_start"] = _first_position(counts, start, F.spark_partition_id())
+        columns["range_stop"] = _first_position(counts, start, F.spark_partition_id() + 1)
+    return Numbered(ordered.withColumns(columns), sum(counts))
 
 
 def count_marked(
@@ -67,8 +93,11 @@ def _partition_counts(ordered: DataFrame, *conditions: str) -> list[list[int]]:
 
 
 def _position(counts: Sequence[int], start: int = 1) -> Column:
-    offsets = constant(list(accumulate(counts, initial=start)), "ARRAY<BIGINT>")
-    return F.get(offsets, F.spark_partition_id()) + F.expr(_INDEX_IN_PARTITION)
+    return _first_position(counts, start, F.spark_partition_id()) + F.expr(_INDEX_IN_PARTITION)
+
+
+def _first_position(counts: Sequence[int], start: int, partition: Column) -> Column:
+    return F.get(constant(list(accumulate(counts, initial=start)), "ARRAY<BIGINT>"), partition)
 
 
 def with_offsets(rows: DataFrame, order_by: Sequence[str], size: str, name: str) -> DataFrame:

@@ -1,14 +1,18 @@
 """Values at given ranks, found without sorting or shuffling the rows."""
 
 import math
+from collections.abc import Sequence
 
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Row
 
 from flowscope.functions.columns import named
-from flowscope.session import task_count
+from flowscope.session import partitions_for, task_count
+from flowscope.sources.scratch import checkpoint
 
 _BUCKETS_PER_PASS = 4_096
+_ROWS_PER_SAMPLED_ID = 100
+_MIN_SAMPLED_IDS_PER_RANGE = 50
 
 # At most 22,400 buckets over the whole 64-bit range, and one each for small numbers.
 _MAGNITUDE = "bigint(signum(value) * log1p(abs(double(value))) * 256)"
@@ -72,8 +76,24 @@ def cut_points(rows: DataFrame, column: str, parts: int) -> list[float]:
     return sorted(set(rows.approxQuantile(column, shares, 0.1 / parts))) if shares else []
 
 
-def with_blocks(rows: DataFrame, column: str) -> DataFrame:
-    """Add ``block``, which rises with ``column`` and cuts the rows into one range per task."""
-    cuts = cut_points(rows, column, task_count(rows.sparkSession)) or [0.0]
+def task_cuts(rows: DataFrame, id_column: str, weight: int) -> list[float]:
+    """Ids that cut the rows into ranges for one task each, if a row counts ``weight`` times.
+
+    As in Spark's own sort, a sample of the ids places the cuts. There are none if the ranges would
+    be uneven: too short for the sample to tell, or shorter than a run of equal or null ids.
+    """
+    ids = rows.selectExpr(f"coalesce({id_column}, {-(2**63)}) AS id")
+    sample = checkpoint(ids.sample(1 / _ROWS_PER_SAMPLED_ID, seed=0))
+    sampled = sample.count()
+    parts = partitions_for(rows.sparkSession, sampled * _ROWS_PER_SAMPLED_ID * weight)
+    if sampled < _MIN_SAMPLED_IDS_PER_RANGE * parts:
+        return []
+    cuts = cut_points(sample, "id", parts)
+    return cuts if len(cuts) == parts - 1 else []
+
+
+def with_blocks(rows: DataFrame, column: str, cuts: Sequence[float] = ()) -> DataFrame:
+    """Add ``block``, which rises with ``column``: at ``cuts``, or else once per task."""
+    cuts = cuts or cut_points(rows, column, task_count(rows.sparkSession)) or [0.0]
     bucketizer = Bucketizer(splits=[-math.inf, *cuts, math.inf], inputCol=column, outputCol="block")
     return bucketizer.transform(rows).selectExpr(*rows.columns, "int(block) AS block")

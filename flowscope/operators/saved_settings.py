@@ -1,5 +1,7 @@
 """Replaying history under any number of saved dashboard settings, which stay rows throughout."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,7 +13,8 @@ from flowscope.functions.moments import (
     with_statistics,
 )
 from flowscope.operators.joins import join_lookup
-from flowscope.operators.sliding import sliding_totals_by_size
+from flowscope.operators.ranks import task_cuts
+from flowscope.operators.sliding import SORTED_ROWS_PER_SIZE, block_key, sliding_totals_by_size
 from flowscope.operators.windows import (
     EACH_WINDOW_OF_SPAN,
     WindowedFlows,
@@ -35,15 +38,19 @@ def saved_settings_alerts(flows: DataFrame, settings: DataFrame, slide: int = 10
     Each window of each size becomes one row with its statistics and its ranking, which is no longer
     than the window. A rule that several settings share is applied to that row once.
     """
-    numbered = number_traffic(flows)
+    size_count = settings.where("window_size >= 1").select("window_size").distinct().count()
+    cuts = task_cuts(flows, "flow_id", SORTED_ROWS_PER_SIZE * max(size_count, 1))
+    numbered = number_traffic(flows, cuts)
     usable = settings.where(f"window_size BETWEEN 1 AND {numbered.row_count}")
     extremes = ("coalesce(min(window_size), 1)", "coalesce(max(window_size), 1)")
     smallest, largest = (
         WindowShape(size, slide, allow_gaps=True) for size in usable.selectExpr(*extremes).first()
     )
-    widest = WindowedFlows(numbered.rows, largest, range(smallest.window_count(numbered.row_count)))
+    window_ids = range(smallest.window_count(numbered.row_count))
+    widest = WindowedFlows(numbered.rows, largest, window_ids, cuts=cuts)
     sizes = usable.select("window_size").distinct()
-    stretches = _rank_stretches(sliding_totals_by_size(widest, sizes, numbered.row_count))
+    parts = sliding_totals_by_size(widest, sizes, numbered.row_count)
+    stretches = reduce(DataFrame.unionByName, map(_rank_stretches, parts))
 
     uses = usable.selectExpr("setting_id", "window_size", _RULES).selectExpr(
         "setting_id", "window_size", "struct(monitor, share, k, deviations) AS rule"
@@ -70,7 +77,7 @@ def _rank_stretches(spans: DataFrame) -> DataFrame:
         first_window_id="min(first_window_id)",
         last_window_id="max(last_window_id)",
     )
-    return spans.groupBy("stretch", "window_size", "block").agg(*figures)
+    return spans.groupBy("stretch", "window_size", *block_key(spans)).agg(*figures).drop("range_id")
 
 
 def _rank_windows(stretches: DataFrame, largest_size: int) -> DataFrame:

@@ -1,11 +1,16 @@
 """Totals and monitors over sliding count windows.
 
-Windows are dealt out to tasks in short blocks, each with the flows that it needs. That is the only
-shuffle: totals, statistics and rankings are all grouped within a block, whose size is set by the
-window and not by any device's share of the traffic.
+Windows are evaluated in short blocks, each with the flows that it needs. Totals, statistics and
+rankings are all grouped within a block, whose size is set by the window and not by any device's
+share of the traffic.
+
+A block whose flows were all numbered in one range stays there. The others are dealt out to tasks,
+which is the only shuffle. The two *parts* are united only after their last grouping, because a
+union forgets how its inputs are partitioned.
 """
 
 import math
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -22,58 +27,76 @@ from flowscope.session import partitions_for
 _SIZES_PER_BLOCK = 32
 _MAX_LANES = 16
 # At each size, a flow is sorted as two changes and then as at most three pieces of spans.
-_SORTED_ROWS_PER_SIZE = 5
+SORTED_ROWS_PER_SIZE = 5
 
 
 def sliding_totals(windowed: WindowedFlows) -> DataFrame:
     """``total_packets`` for each ``window_id`` and each ``src_device`` with a flow in it."""
-    spans = _spans(windowed).where(not_null("src_device"))
-    return spans.selectExpr(EACH_WINDOW_OF_SPAN, "src_device", "total_packets")
+    columns = (EACH_WINDOW_OF_SPAN, "src_device", "total_packets")
+    parts = [spans.where(not_null("src_device")).selectExpr(*columns) for spans in _spans(windowed)]
+    return reduce(DataFrame.unionByName, parts)
 
 
 def sliding_alerts(windowed: WindowedFlows, monitors: Monitors) -> DataFrame:
     """Run the monitors on the sliding scope of every window."""
-    spans = _spans(windowed)
-    bars = _bars_by_block(spans, windowed.shape.size, monitors)
+    parts = [_alerts_in_blocks(spans, windowed.shape.size, monitors) for spans in _spans(windowed)]
+    return reduce(DataFrame.unionByName, parts)
+
+
+def _alerts_in_blocks(spans: DataFrame, window_size: int, monitors: Monitors) -> DataFrame:
+    bars = _bars_by_block(spans, window_size, monitors)
     own_entry = "bars[int(window_id - bars[0].window_id)]"
     # A task has a bounded number of flows, and so of windows: its bars fit a hash table.
     judged = (
-        spans.join(bars.hint("shuffle_hash"), "block")
+        spans.join(bars.hint("shuffle_hash"), block_key(spans))
         .selectExpr("*", EACH_WINDOW_OF_SPAN)
         .selectExpr("*", *(f"{own_entry}.{name} AS {name}" for name in ["bar", *monitors.cutoffs]))
         .where("if(bar IS NULL, src_device IS NOT NULL, total_packets >= bar)")
     )
     if monitors.depth:
         # What reaches the bar is the head of the window's ranking, so nothing else is sorted.
-        ranking = Window.partitionBy("window_id", "block").orderBy(*by_total())
+        ranking = Window.partitionBy("window_id", *block_key(spans)).orderBy(*by_total())
         judged = judged.withColumn("place", F.row_number().over(ranking))
     return label_selected(judged, monitors.threshold_tests | monitors.rank_tests, ["window_id"])
 
 
-def sliding_totals_by_size(widest: WindowedFlows, sizes: DataFrame, flow_count: int) -> DataFrame:
-    """:func:`sliding_totals`, as spans, for each distinct ``window_size`` in ``sizes``.
+def sliding_totals_by_size(
+    widest: WindowedFlows, sizes: DataFrame, flow_count: int
+) -> list[DataFrame]:
+    """:func:`sliding_totals`, as each part's spans, for each distinct ``window_size`` in ``sizes``.
 
-    ``widest`` has the largest size and the window ids of the smallest. Flows are dealt out once,
+    ``widest`` has the largest size and the window ids of the smallest. Blocks are formed once,
     and each ``block`` is then evaluated at every size: the more sizes, the fewer flows a block and
     a task take. Spans are cut at each ``stretch``, which has as many windows as a flow stays in.
     """
     size_count, slide = max(sizes.count(), 1), widest.shape.slide
     length = _block_length(widest.shape, size_count)
     each_size = F.explode(sizes.selectExpr("collect_list(bigint(window_size))").scalar())
-    dealt = _deal(widest, length, _SORTED_ROWS_PER_SIZE * size_count)
+    parts = _deal(widest, length, SORTED_ROWS_PER_SIZE * size_count)
     window_count = f"({flow_count} - window_size) div {slide} + 1"
     entry = f"(ord - window_size + {slide - 1}) div {slide}"
     bounds = {
         "enters": F.expr(f"greatest({entry}, block * {length})"),
         "leaves": F.expr(f"least(leaves, {window_count}, (block + 1) * {length})"),
     }
-    sized = dealt.withColumn("window_size", each_size).withColumns(bounds)
-    spans = _spans_in_blocks(sized.where("enters < leaves"), length, "window_size")
+    sized = [part.withColumn("window_size", each_size).withColumns(bounds) for part in parts]
+    return [
+        _cut_spans(_spans_in_blocks(part.where("enters < leaves"), length, "window_size"), slide)
+        for part in sized
+    ]
+
+
+def block_key(part: DataFrame) -> list[str]:
+    """The columns by which the blocks of a part are grouped without a shuffle."""
+    return ["block", "range_id"] if "range_id" in part.columns else ["block"]
+
+
+def _cut_spans(spans: DataFrame, slide: int) -> DataFrame:
     stay = f"((window_size + {slide - 1}) div {slide})"
     stretches = f"sequence(first_window_id div {stay}, last_window_id div {stay})"
     pieces = spans.where(not_null("src_device")).selectExpr("*", f"explode({stretches}) AS stretch")
     return pieces.selectExpr(
-        "block",
+        *block_key(spans),
         "window_size",
         "stretch",
         "src_device",
@@ -87,21 +110,35 @@ def _block_length(shape: WindowShape, size_count: int = 1) -> int:
     return math.ceil(_SIZES_PER_BLOCK / size_count) * math.ceil(shape.size / shape.slide)
 
 
-def _deal(windowed: WindowedFlows, length: int, rows_per_flow: int = 1) -> DataFrame:
-    """Send each flow, with the windows where it ``enters`` and ``leaves``, to its blocks.
+def _deal(windowed: WindowedFlows, length: int, rows_per_flow: int = 1) -> list[DataFrame]:
+    """Put each flow, with the windows where it ``enters`` and ``leaves``, into its blocks.
 
     A block has ``length`` windows. Tasks are sized for the ``rows_per_flow`` that they will hold.
     """
     bounds = (f"{windowed.entry_window} AS enters", f"{windowed.exit_window} AS leaves")
-    stays = project_traffic(windowed.flows, "ord", *bounds).where("enters < leaves")
+    ranges = ("range_id", "range_start", "range_stop") if windowed.range_count else ()
+    stays = project_traffic(windowed.flows, "ord", *ranges, *bounds).where("enters < leaves")
     blocks = f"explode(sequence(enters div {length}, (leaves - 1) div {length})) AS block"
-    partitions = partitions_for(stays.sparkSession, windowed.flow_count * rows_per_flow)
-    return stays.selectExpr("*", blocks).repartition(partitions, "block")
+    blocked = stays.selectExpr("*", blocks)
+    if not ranges:
+        return [_shuffle_blocks(blocked, windowed.flow_count * rows_per_flow)]
+
+    stride = length * windowed.shape.slide
+    extent = stride - windowed.shape.slide + windowed.shape.size
+    in_range = f"block * {stride} + 1 >= range_start AND block * {stride} + {extent} < range_stop"
+    # At most two blocks reach over the end of a range.
+    moved = min(windowed.flow_count, 2 * extent * windowed.range_count)
+    straddling = blocked.where(f"NOT ({in_range})").drop(*ranges)
+    return [blocked.where(in_range), _shuffle_blocks(straddling, moved * rows_per_flow)]
+
+
+def _shuffle_blocks(blocked: DataFrame, row_count: int) -> DataFrame:
+    return blocked.repartition(partitions_for(blocked.sparkSession, row_count), "block")
 
 
-def _spans(windowed: WindowedFlows) -> DataFrame:
+def _spans(windowed: WindowedFlows) -> list[DataFrame]:
     length = _block_length(windowed.shape)
-    return _spans_in_blocks(_deal(windowed, length), length)
+    return [_spans_in_blocks(part, length) for part in _deal(windowed, length)]
 
 
 def _spans_in_blocks(dealt: DataFrame, length: int, *by: str) -> DataFrame:
@@ -109,7 +146,7 @@ def _spans_in_blocks(dealt: DataFrame, length: int, *by: str) -> DataFrame:
 
     Flows without a device stay in with a null total, so that every window has a span.
     """
-    scope = ["block", *by]
+    scope = [*block_key(dealt), *by]
     changes = dealt.selectExpr(
         "*",
         f"""stack(2, greatest(enters, block * {length}), 1L,
@@ -144,7 +181,7 @@ def _bars_by_block(spans: DataFrame, window_size: int, monitors: Monitors) -> Da
 
     For the ranking, devices are hashed into lanes. The best totals of k lanes belong to k different
     devices, so the k-th of them is never above the window's k-th total, and it takes no sort. With
-    fewer than k lanes filled, the bar is null. Joining by block alone avoids a second shuffle.
+    fewer than k lanes filled, the bar is null. Joining by block alone avoids another shuffle.
     """
     aggregates = moments_of("total_packets", max_flows=window_size)
     bar = monitors.lowest_cutoff
@@ -157,13 +194,13 @@ def _bars_by_block(spans: DataFrame, window_size: int, monitors: Monitors) -> Da
     windows = (
         spans.selectExpr("*", f"pmod(hash(src_device), {lanes}) AS lane")
         .selectExpr("*", EACH_WINDOW_OF_SPAN)
-        .groupBy("window_id", "block")
+        .groupBy("window_id", *block_key(spans))
         .agg(*named(**aggregates))
     )
     return (
         with_statistics(windows)
         .select("*", *named(**monitors.cutoffs))
-        .selectExpr("block", f"{entry} AS entry")
-        .groupBy("block")
+        .selectExpr(*block_key(spans), f"{entry} AS entry")
+        .groupBy(*block_key(spans))
         .agg(*named(bars="sort_array(collect_list(entry))"))
     )

@@ -7,6 +7,7 @@ A device's total changes only when one of its flows enters or leaves, so both sc
 as *spans*: rows of ``src_device``, ``first_window_id``, ``last_window_id`` and ``total_packets``.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -43,12 +44,15 @@ class WindowedFlows:
 
     ``idle_totals`` are those of devices that have history but none of these flows. They count for
     the cumulative monitors, without being summed or sorted again.
+
+    If the flows were numbered in ranges between ``cuts``, most work is done where they lie.
     """
 
     flows: DataFrame
     shape: WindowShape
     window_ids: range
     idle_totals: DataFrame | None = None
+    cuts: Sequence[float] = ()
 
     @classmethod
     def of(cls, numbered: Numbered, shape: WindowShape) -> "WindowedFlows":
@@ -71,6 +75,11 @@ class WindowedFlows:
         """How many flows lie in the sliding scopes of the reported windows, at most."""
         return len(self.window_ids) * self.shape.slide + self.shape.size
 
+    @property
+    def range_count(self) -> int:
+        """How many ranges the flows were numbered in; zero if they have no ``range_id``."""
+        return len(self.cuts) + 1 if self.cuts else 0
+
     @property
     def window_block(self) -> str:
         """The number, from 0, of a ``window_id``'s range when there is one range per task."""
@@ -78,9 +87,9 @@ class WindowedFlows:
         return f"(window_id - {self.window_ids.start}) div {length}"
 
 
-def number_traffic(flows: DataFrame) -> Numbered:
+def number_traffic(flows: DataFrame, cuts: Sequence[float] = ()) -> Numbered:
     """The traffic fields of stored flows, numbered by ``ord`` in ``flow_id`` order."""
-    return with_ordinal(project_traffic(flows, "flow_id"), ["flow_id"])
+    return with_ordinal(project_traffic(flows, "flow_id"), ["flow_id"], cuts=cuts)
 
 
 def in_windows(flows: DataFrame, shape: WindowShape) -> WindowedFlows:

@@ -33,6 +33,15 @@ def test_many_sizes_share_short_blocks(spark, tmp_path, as_on_a_cluster):
     assert_matches_sql(saved_settings_alerts(spark, folder), folder, SAVED_SETTINGS_ALERTS_SQL)
 
 
+def test_numbered_flows_are_shuffled_only_at_the_ends_of_their_ranges(spark, tmp_path):
+    flows = odd_flows(30_000)
+    settings = saved((7, 0.0, 1, 0), (30, 0.1, 3, 2), (0, 0.1, 3, 2), (10**9, 0.1, 3, 2))
+    folder = write_tables(tmp_path, flows=flows + flows[::9], monitor_settings=settings)
+    counts = saved_settings_alerts(spark, folder)
+    assert sum(metric(final_steps(counts), "shuffleRecordsWritten")) < len(flows) / 5
+    assert_matches_sql(counts, folder, SAVED_SETTINGS_ALERTS_SQL)
+
+
 @pytest.mark.parametrize("max_flows", [None, 1_000])
 def test_moments_of_an_array_are_exact(spark, max_flows):
     totals = [2**40 + 1, -(2**39) - 3, 0, 7]
