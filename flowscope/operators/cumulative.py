Compute both scopes of monitor_report in the sorted ranges

Symptom: monitor_report wrote 301 MB and read 391 MB of shuffle for 0.06 GB of flows.
Evidence: After the 47 MB sort, the flows moved again for the sliding blocks (48 MB), the fold (42 MB) and the running sums (45 MB). That scattered the windows, so their moments took another 42 MB.
Fix: Leave the flows in the ranges of the sort. Only blocks at a range's end, one carried sum per device and range, and the few long spans that could overload a task are moved.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1412 -> 1281 s, shuffle 3.94 -> 1.68 GB, spill 0.00 -> 0.00 GB, read 0.63 -> 0.52 GB, longest task 15 -> 20 s, peak JVM execution memory of a task 728 -> 344 MB; at 6 GB of input CPU 5543 -> 5024 s, shuffle 25.27 -> 10.91 GB, spill 0.00 -> 0.00 GB, read 3.94 -> 3.27 GB, longest task 22 -> 27 s, peak JVM execution memory of a task 761 -> 621 MB; with hot keys, at 1 GB of input CPU 1305 -> 1207 s, shuffle 3.94 -> 1.68 GB, spill 0.00 -> 0.00 GB, read 0.63 -> 0.52 GB, longest task 18 -> 9 s, peak JVM execution memory of a task 728 -> 344 MB.

@@ -21,27 +21,41 @@ from flowscope.operators.totals import fold_traffic, project_traffic
 from flowscope.operators.windows import EACH_WINDOW_OF_SPAN, WindowedFlows
 from flowscope.sources.scratch import checkpoint
 
+# Shuffling a span of so many windows costs next to nothing beside expanding it.
+_LONG_SPAN = 100
+
 
 def cumulative_totals(windowed: WindowedFlows) -> DataFrame:
     """Each device's all-history total as spans: one for every window that brings it a flow."""
     ids = windowed.window_ids
-    entering = project_traffic(windowed.flows, f"{windowed.entry_window} AS window_id")
-    covered = entering.where(f"window_id < {ids.stop}")
+    ranges = ["range_id"] if windowed.range_count else []
+    entering = project_traffic(windowed.flows, *ranges, f"{windowed.entry_window} AS window_id")
+    covered = entering.where(f"window_id < {ids.stop}").where(not_null("src_device"))
     sums = {"src_sum": "src_packets", "dst_sum": "dst_packets"}
-    folded = fold_traffic(covered, ["window_id"])
-    levels = running_sums(folded, ["src_device"], "window_id", sums, windowed.window_block)
-    return levels.selectExpr(
+    if ranges:
+        # Only what is shuffled is worth folding: here, one row per device and range.
+        folded = fold_traffic(covered, ranges, window_id="min(window_id)")
+        levels = running_sums(
+            covered, ["src_device"], "window_id", sums, "range_id", folded, windowed.range_count
+        )
+    else:
+        folded = fold_traffic(covered, ["window_id"])
+        levels = running_sums(folded, ["src_device"], "window_id", sums, windowed.window_block)
+    spans = levels.selectExpr(
         "src_device",
         "window_id AS first_window_id",
         f"coalesce(next_window_id, {ids.stop}) - 1 AS last_window_id",
         "src_sum + dst_sum AS total_packets",
     )
+    # Of a device's rows in one window, all but the last give an empty span.
+    return spans.where("first_window_id <= last_window_id")
 
 
 def cumulative_places(windowed: WindowedFlows, k: int) -> DataFrame:
     """The ``k`` largest all-history totals in each window, each with its ``place``."""
     spans = _with_idle_contenders(checkpoint(cumulative_totals(windowed)), windowed, k)
-    return _places(shortlist_spans(spans, windowed.window_ids, k), k)
+    shortlist = shortlist_spans(spans, windowed.window_ids, k)
+    return _places(_spread_long(shortlist, windowed), k)
 
 
 def cumulative_alerts(windowed: WindowedFlows, monitors: Monitors) -> DataFrame:
@@ -56,7 +70,7 @@ def cumulative_alerts(windowed: WindowedFlows, monitors: Monitors) -> DataFrame:
     cutoffs = checkpoint(statistics.select("window_id", *named(**monitors.cutoffs)))
     lowest = cutoffs.selectExpr("window_id", f"{monitors.lowest_cutoff} AS cutoff")
     contenders = _with_idle_contenders(spans, windowed, monitors.depth, lowest)
-    shortlist = shortlist_spans(contenders, ids, monitors.depth, lowest)
+    shortlist = _spread_long(shortlist_spans(contenders, ids, monitors.depth, lowest), windowed)
 
     size = numeric_size(cutoffs, len(ids))
     judged = join_lookup(_expand(shortlist.where("may_pass")), cutoffs, "window_id", size=size)
@@ -105,6 +119,15 @@ def _window_moments(spans: DataFrame, windowed: WindowedFlows) -> DataFrame:
     return overall_running_sums(per_window, "window_id", list(net_changes), windowed.window_block)
 
 
+def _spread_long(spans: DataFrame, windowed: WindowedFlows) -> DataFrame:
+    """Share out the long spans, which lie in one range if heavy devices fall silent together."""
+    if not windowed.range_count:
+        return spans
+    is_long = F.expr(f"last_window_id - first_window_id >= {_LONG_SPAN}")
+    spread = spans.where(is_long).repartition(windowed.range_count, "src_device", "first_window_id")
+    return spans.where(~is_long).unionByName(spread)
+
+
 def _expand(spans: DataFrame) -> DataFrame:
     return spans.selectExpr(EACH_WINDOW_OF_SPAN, "src_device", "total_packets")
 

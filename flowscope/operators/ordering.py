@@ -114,14 +114,24 @@ def with_offsets(rows: DataFrame, order_by: Sequence[str], size: str, name: str)
 
 
 def running_sums(
-    rows: DataFrame, by: Sequence[str], order: str, sums: Mapping[str, str], block: str
+    rows: DataFrame,
+    by: Sequence[str],
+    order: str,
+    sums: Mapping[str, str],
+    block: str,
+    blocks: DataFrame | None = None,
+    range_count: int = 0,
 ) -> DataFrame:
     """Add running sums per ``by`` group, and the next row's ``order`` value as ``next_<order>``.
 
     ``sums`` maps each new column to the one it adds up; like ``sum``, it is null until it meets a
     value. ``block`` is an expression that rises with ``order`` and has about as many values as
     there are tasks. Sums run within a block, and one row per block carries them onwards, so a hot
-    group is spread over as many tasks as it has blocks.
+    group is spread over as many tasks as it has blocks. Those rows may be given as ``blocks``,
+    with the columns of ``rows``: each block's sums and its least ``order``.
+
+    If ``block`` is the ``range_id`` of :func:`with_ordinal`, give the ``range_count``. The rows
+    then stay in their ranges, and only the carrying rows are shuffled.
     """
     following = f"next_{order}"
     keys = [*by, "_block"]
@@ -136,13 +146,18 @@ def running_sums(
 
     over_blocks = f"PARTITION BY {', '.join(by)} ORDER BY _block"
     before = f"OVER ({over_blocks} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-    block_sums = {name: f"sum({source})" for name, source in sums.items()}
-    blocks = blocked.groupBy(*keys).agg(*named(_first=f"min({order})", **block_sums))
+    if blocks is None:
+        block_sums = {name: f"sum({source})" for name, source in sums.items()}
+        blocks = blocked.groupBy(*keys).agg(*named(_first=f"min({order})", **block_sums))
+    else:
+        blocks = blocks.select(*by, *named(_block=block, _first=order, **sums))
     carried = blocks.selectExpr(
         *keys,
         f"lead(_first) OVER ({over_blocks}) AS _later_first",
         *(f"sum({name}) {before} AS _carry_{name}" for name in sums),
     )
+    if range_count:
+        carried = carried.repartitionById(range_count, "_block")
     return local.join(carried.hint("merge"), keys, "left").selectExpr(
         *rows.columns,
         f"coalesce({following}, _later_first) AS {following}",

@@ -128,7 +128,8 @@ def _deal(windowed: WindowedFlows, length: int, rows_per_flow: int = 1) -> list[
     in_range = f"block * {stride} + 1 >= range_start AND block * {stride} + {extent} < range_stop"
     # At most two blocks reach over the end of a range.
     moved = min(windowed.flow_count, 2 * extent * windowed.range_count)
-    straddling = blocked.where(f"NOT ({in_range})").drop(*ranges)
+    near_ends = stays.where(f"least(ord - range_start, range_stop - ord) < {extent}")
+    straddling = near_ends.selectExpr("*", blocks).where(f"NOT ({in_range})").drop(*ranges)
     return [blocked.where(in_range), _shuffle_blocks(straddling, moved * rows_per_flow)]
 
 

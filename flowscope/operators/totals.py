@@ -43,9 +43,12 @@ def directional_totals(flows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return flows.where(not_null("src_device")).groupBy(*by, "src_device").agg(*figures)
 
 
-def fold_traffic(flows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Fold each device's flows into one row that counts the same in any later total."""
-    sums = named(src_packets="sum(src_packets)", dst_packets="sum(dst_packets)")
+def fold_traffic(flows: DataFrame, by: Sequence[str] = (), **figures: str) -> DataFrame:
+    """Fold each device's flows into one row that counts the same in any later total.
+
+    ``figures`` are further aggregates for that row.
+    """
+    sums = named(src_packets="sum(src_packets)", dst_packets="sum(dst_packets)", **figures)
     return flows.where(not_null("src_device")).groupBy(*by, "src_device").agg(*sums)
 
 

@@ -13,11 +13,17 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from flowscope.operators.ordering import Numbered, with_ordinal
+from flowscope.operators.ranks import task_cuts
 from flowscope.operators.totals import project_traffic
 from flowscope.session import task_count
 
 EACH_WINDOW_OF_SPAN = "explode(sequence(first_window_id, last_window_id)) AS window_id"
 
+# The sliding monitors sort a flow as two changes, on both sides of a join.
+_SORTED_ROWS_PER_FLOW = 4
+# With longer windows, too many blocks would reach over a range's end and be shuffled anyway.
+_LONGEST_WINDOW_IN_RANGES = 2_000
+
 
 @dataclass(frozen=True)
 class WindowShape:
@@ -55,9 +61,11 @@ class WindowedFlows:
     cuts: Sequence[float] = ()
 
     @classmethod
-    def of(cls, numbered: Numbered, shape: WindowShape) -> "WindowedFlows":
+    def of(
+        cls, numbered: Numbered, shape: WindowShape, cuts: Sequence[float] = ()
+    ) -> "WindowedFlows":
         """All full windows over flows that are numbered from 1."""
-        return cls(numbered.rows, shape, range(shape.window_count(numbered.row_count)))
+        return cls(numbered.rows, shape, range(shape.window_count(numbered.row_count)), cuts=cuts)
 
     @property
     def entry_window(self) -> str:
@@ -94,4 +102,6 @@ def number_traffic(flows: DataFrame, cuts: Sequence[float] = ()) -> Numbered:
 
 def in_windows(flows: DataFrame, shape: WindowShape) -> WindowedFlows:
     """Lay windows over stored flows. Every flow takes a position, whatever its fields hold."""
-    return WindowedFlows.of(number_traffic(flows), shape)
+    in_ranges = shape.size <= _LONGEST_WINDOW_IN_RANGES
+    cuts = task_cuts(flows, "flow_id", _SORTED_ROWS_PER_FLOW) if in_ranges else ()
+    return WindowedFlows.of(number_traffic(flows, cuts), shape, cuts)

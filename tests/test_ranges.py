@@ -2,14 +2,16 @@
 
 import pytest
 
+from flowscope.operators.cumulative import cumulative_alerts, cumulative_totals
 from flowscope.operators.dashboard import dashboard_report
-from flowscope.operators.monitors import three_monitors
+from flowscope.operators.monitors import HeavyHitters, Monitors, three_monitors
 from flowscope.operators.ordering import with_ordinal
 from flowscope.operators.ranks import task_cuts
-from flowscope.operators.windows import WindowedFlows, WindowShape, number_traffic
+from flowscope.operators.sliding import sliding_alerts
+from flowscope.operators.windows import WindowedFlows, WindowShape, in_windows, number_traffic
 from tests import brute_force
-from tests.builders import frame, odd_flows
-from tests.checks import assert_rows
+from tests.builders import flow, frame, odd_flows
+from tests.checks import assert_rows, final_steps, metric
 
 
 def test_null_repeated_and_extreme_ids_keep_their_positions(spark):
@@ -45,3 +47,25 @@ def test_windows_reach_over_short_and_empty_ranges(spark, size, slide):
     windowed = WindowedFlows(numbered.rows, shape, range(shape.window_count(560)), cuts=cuts)
     report = dashboard_report(windowed, three_monitors(0.2, 2, 1, inclusive=True))
     assert_rows(report, brute_force.dashboard(flows, size, slide, 0.2, 2, 1))
+
+
+@pytest.mark.parametrize(
+    "scope",
+    [cumulative_totals, lambda windowed: sliding_alerts(windowed, three_monitors(0.1, 3, 2))],
+    ids=["cumulative", "sliding"],
+)
+def test_neither_scope_shuffles_the_numbered_flows_again(spark, scope):
+    rows, shape = odd_flows(45_000), WindowShape(20, 10)
+    flows = frame(spark, "flows", rows + rows[::9] + [flow(None, "no id")] * 3)
+    in_place = scope(in_windows(flows, shape))
+    assert sum(metric(final_steps(in_place), "shuffleRecordsWritten")) < len(rows) / 5
+    assert_rows(in_place, scope(WindowedFlows.of(number_traffic(flows), shape)).collect())
+
+
+def test_heavy_devices_that_fall_silent_together_are_reported_by_several_tasks(spark):
+    burst = [flow(n, f"burst{n}", 10**6) for n in range(20)]
+    flows = frame(spark, "flows", burst + [flow(n, "quiet") for n in range(20, 45_000)])
+    report = cumulative_alerts(in_windows(flows, WindowShape()), Monitors(HeavyHitters(0.04)))
+    per_task = report.selectExpr("spark_partition_id() AS task").groupBy("task").count()
+    sizes = [size for _, size in per_task.collect()]
+    assert sum(sizes) == 20 * 4_491 and max(sizes) < sum(sizes) / 2
