Scan each batch twice, not four times, in stream_drop_repeats

Symptom: stream_drop_repeats read 18.0 million rows for 2.4 million flows.
Evidence: Each batch was scanned for its id order, its minutes, its fingerprints and its records, and every fingerprint was broadcast even when nothing was stored for its hour.
Fix: One pass gives the id bounds and the fingerprints of the flows in stored hours. Only those are looked up, and an empty store needs no lookup.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1155 -> 979 s, shuffle 4.07 -> 3.58 GB, spill 0.00 -> 0.00 GB, read 4.86 -> 3.26 GB, longest task 12 -> 15 s, peak JVM execution memory of a task 436 -> 436 MB; at 6 GB of input CPU 4854 -> 3947 s, shuffle 24.58 -> 21.46 GB, spill 0.35 -> 0.35 GB, read 30.31 -> 20.59 GB, longest task 31 -> 29 s, peak JVM execution memory of a task 906 -> 906 MB; with hot keys, at 1 GB of input CPU 1416 -> 1053 s, shuffle 4.05 -> 3.55 GB, spill 0.00 -> 0.00 GB, read 4.65 -> 3.12 GB, longest task 14 -> 16 s, peak JVM execution memory of a task 436 -> 436 MB.

@@ -71,6 +71,10 @@ class Commit:
         """The periods that a replaceable table holds."""
         return {_period_of(folder) for folder in self.folders.get(table.name, [])}
 
+    def logged_periods(self, log: Log) -> set[int]:
+        """The periods that a log has folders for, including those of an interrupted step."""
+        return {_period_of(name) for name in list_names(self.spark, f"{self.path}/{log.name}")}
+
     def read(self, table: Table, periods: Collection[int] | None = None) -> DataFrame:
         """The table's committed rows; with ``periods``, only those folders are listed and read."""
         root = f"{self.path}/{table.name}"

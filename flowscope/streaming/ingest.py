@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowscope.functions.clock import day_number, hour_number, time_ranges
-from flowscope.functions.columns import named
+from flowscope.functions.clock import HOUR, day_number, hour_number, time_ranges
+from flowscope.functions.columns import named, not_null
 from flowscope.operators.joins import join_lookup
 from flowscope.operators.messages import IS_REJECTED, IS_VALID, judge_in_order
 from flowscope.operators.ordering import number_rows
@@ -50,24 +50,50 @@ class DropRepeats(StreamJob):
     reads only the stored fingerprints of its own minutes, and whole rows only of the minutes in
     which one matches. ``dropDuplicates`` would hold all history in the state store, and keep any
     one of a batch's copies rather than the first.
+
+    Files must arrive in id order. The job checks that itself, in the pass that finds which flows
+    to look up, because ``in_order`` would read the batch once more.
     """
 
     feed = FLOWS
-    in_order = True
     UNIQUE = Log("flows", f"{FLOW_SCHEMA}, fingerprint BIGINT", hour_number(_FILED_TIME), "hour")
 
     def process(self, batch: DataFrame, step: Step) -> None:
         arrived = batch.withColumn("fingerprint", F.xxhash64(*FIELDS))
-        known = self._stored_near(arrived, step.before).select("fingerprint", "flow_time")
-        wanted = arrived.select("fingerprint").distinct()
-        hits = checkpoint(join_lookup(known, wanted, "fingerprint", "left_semi"))
-        suspects = self._stored_near(hits, step.before).drop("flow_id")
-        seen = join_lookup(suspects, hits.select("fingerprint"), "fingerprint", "left_semi")
-
-        copies = arrived.unionByName(seen, allowMissingColumns=True).groupBy("fingerprint", *FIELDS)
+        stored_hours = step.before.logged_periods(self.UNIQUE)
+        if stored_hours:
+            outline = checkpoint(self._outline(arrived, stored_hours))
+            self._check_order(outline.selectExpr("stack(2, first_id, last_id) AS flow_id"), step)
+            seen = self._stored_matches(outline.where(not_null("fingerprint")), step.before)
+            records = arrived.unionByName(seen, allowMissingColumns=True)
+        else:
+            self._check_order(batch, step)
+            records = arrived
+
+        copies = records.groupBy("fingerprint", *FIELDS)
         firsts = copies.agg(*named(flow_id="min(flow_id)", stored="bool_or(flow_id IS NULL)"))
         step.append(self.UNIQUE, firsts.where("NOT stored"), sort_by=["flow_time"])
 
+    @staticmethod
+    def _outline(arrived: DataFrame, stored_hours: set[int]) -> DataFrame:
+        """The first and last id for each fingerprint and time that may be stored already.
+
+        Flows of new hours, usually nearly all, cannot be. They share one row without a fingerprint.
+        """
+        ranges = time_ranges(stored_hours, HOUR)
+        is_old = " OR ".join(f"{_FILED_TIME} BETWEEN {low} AND {high}" for low, high in ranges)
+        keys = {name: f"if({is_old}, {name}, NULL)" for name in ("fingerprint", "flow_time")}
+        ids = named(first_id="min(flow_id)", last_id="max(flow_id)")
+        return arrived.groupBy(*named(**keys)).agg(*ids)
+
+    def _stored_matches(self, wanted: DataFrame, before: Commit) -> DataFrame:
+        """The stored records, without their ids, that have one of the ``wanted`` fingerprints."""
+        known = self._stored_near(wanted, before).select("fingerprint", "flow_time")
+        fingerprints = wanted.select("fingerprint")
+        hits = checkpoint(join_lookup(known, fingerprints, "fingerprint", "left_semi"))
+        suspects = self._stored_near(hits, before).drop("flow_id")
+        return join_lookup(suspects, hits.select("fingerprint"), "fingerprint", "left_semi")
+
     def _stored_near(self, flows: DataFrame, before: Commit) -> DataFrame:
         """The stored rows in the minutes of ``flows``, and few others."""
         distinct_minutes = flows.selectExpr(f"floor({_FILED_TIME} / 60)").distinct()
